@@ -32,3 +32,8 @@ def float_to_decimal(value: Column, float_type: DataType, scale: int = 10) -> Co
 def sum_or_zero(value: Column | str) -> Column:
     """A sum in which nulls, and a group of nothing but nulls, count as zero."""
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def floor_divide(dividend: Column, divisor: Column | int) -> Column:
+    """The quotient of whole numbers, rounded down, without a detour through floating point."""
+    return F.call_function("div", dividend - F.pmod(dividend, F.lit(divisor)), F.lit(divisor))

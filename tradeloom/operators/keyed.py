@@ -32,6 +32,12 @@ def match_keys(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tupl
     return target.join(batch_keys, list(keys), "left_semi"), target.join(batch_keys, list(keys), "left_anti")
 
 
+def upsert_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A keyed table with each batch row replacing the whole row of its key, or added. Each side is computed once."""
+    merged = compare_by_key(target, batch, keys).select(*keys, F.coalesce("after", "before").alias("row"))
+    return merged.select(*keys, "row.*").select(target.columns)
+
+
 def align_by_name(batch: DataFrame, target: DataFrame) -> DataFrame:
     """Give a batch the target's columns, null where it has none; refuse columns that the target cannot hold."""
     types = dict(target.dtypes)

@@ -36,6 +36,18 @@ class OrderedGroups:
         local = F.sum(value).over(self._up_to_row)
         return self._with(name, local, F.sum(value), F.sum("_summary").over(self._earlier_slices), _add)
 
+    def with_running_min(self, name: str, value: Column | str) -> "OrderedGroups":
+        """Take the least value of the row and all before it."""
+        local = F.min(value).over(self._up_to_row)
+        return self._with(name, local, F.min(value), F.min("_summary").over(self._earlier_slices), F.least)
+
+    def with_total(self, name: str, value: Column | str) -> "OrderedGroups":
+        """Sum a value over the whole group."""
+        every_row = (Window.unboundedPreceding, Window.unboundedFollowing)
+        local = F.sum(value).over(self._within_slice.rowsBetween(*every_row))
+        carried = F.sum("_summary").over(self._across_slices.rowsBetween(*every_row))
+        return self._with(name, local, F.sum(value), carried, lambda of_slice, of_all: F.coalesce(of_all, of_slice))
+
     def with_previous(self, name: str, *columns: str) -> "OrderedGroups":
         """Add the previous row's ``columns`` as a struct, which is null only on a group's first row."""
         row = F.struct(*columns)
