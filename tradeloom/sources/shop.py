@@ -10,6 +10,8 @@ from tradeloom.errors import SchemaMismatch
 from tradeloom.folders import Folder
 from tradeloom.sources.schemas import SOURCE_SCHEMAS
 
+STREAM_BATCH_BYTES = 64 * 2**30
+
 
 class Shop:
     """The shop's tables by name. Each is opened when a job first asks for it."""
@@ -61,9 +63,9 @@ def reach_shop(spark: SparkSession, source_dir: str) -> Shop:
     return open_shop(spark, source_dir)
 
 
-def stream_table(spark: SparkSession, source_dir: str, name: str, batch_size: str = "64g") -> DataFrame:
-    """Follow a source table as its files arrive, in micro-batches of about ``batch_size`` and at least one file."""
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[name]).option("maxBytesPerTrigger", batch_size)
+def stream_table(spark: SparkSession, source_dir: str, name: str, batch_bytes: int = STREAM_BATCH_BYTES) -> DataFrame:
+    """Follow a source table as its files arrive, in micro-batches of about ``batch_bytes`` and at least one file."""
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # By default a stream skips files that are a week older than the newest one it has seen.
     reader = reader.option("maxFileAge", "36500d")
     # A stream takes a single file only when it is named by a pattern.

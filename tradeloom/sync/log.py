@@ -31,7 +31,7 @@ class SyncRun:
 
     ``since`` is the mark that the run extracted from and ``mark`` the one up to which the table is loaded after it.
     ``rows_removed`` counts the stored rows that the run replaced or deleted. ``quarantine`` names the folder of the
-    rows that it set aside.
+    rows that it set aside. ``stream_batches`` counts the batches of the change feed that the table has absorbed.
     """
 
     table_name: str
@@ -48,13 +48,15 @@ class SyncRun:
     rows_removed: int = 0
     target_rows: int = 0
     quarantine: str | None = None
+    stream_batches: int = 0
 
     @classmethod
     def following(cls, previous: "SyncRun | None", table_name: str, started_at: datetime) -> "SyncRun":
         """A run that has changed nothing yet."""
         if previous is None:
             return cls(table_name, 1, started_at)
-        return cls(table_name, previous.run_id + 1, started_at, mark=previous.mark, target_rows=previous.target_rows)
+        standing = {name: getattr(previous, name) for name in ("mark", "target_rows", "stream_batches")}
+        return cls(table_name, previous.run_id + 1, started_at, **standing)
 
     @classmethod
     def from_record(cls, record: Mapping[str, Any]) -> "SyncRun":
@@ -71,6 +73,13 @@ def _column_type(annotation: type) -> str:
 LOG_COLUMNS = {column.name: _column_type(column.type) for column in fields(SyncRun)}
 
 
+def require_success(run: SyncRun) -> SyncRun:
+    """Turn a logged failure into an exception, for callers that cannot go on without the table."""
+    if run.status == FAILED:
+        raise RuntimeError(f"run {run.run_id} of {run.table_name} failed: {run.error}")
+    return run
+
+
 def sync_state(history: DataFrame) -> DataFrame:
     """One row per table, from its latest attempt, so a success clears an earlier error."""
     latest = latest_per_key(history, ["table_name"], ["run_id"])

@@ -21,7 +21,7 @@ from tradeloom.sinks.table import DatePartitioning, Table
 from tradeloom.sources.shop import Shop, open_shop
 from tradeloom.sync import jobs, log
 from tradeloom.sync.database_warehouse import DatabaseWarehouse
-from tradeloom.sync.log import FAILED, SyncRun, fixed_clock
+from tradeloom.sync.log import SyncRun, fixed_clock, require_success
 from tradeloom.sync.orders import OrderSync
 from tradeloom.sync.policy import DEFAULT_POLICY, MarkFrom, OnNullKey, Replace, SyncPolicy
 from tradeloom.sync.warehouse import BY_ORDER_MONTH, ORDERS, PRODUCTS, FileWarehouse, Warehouse
@@ -72,7 +72,7 @@ def sync_orders_scheduled(spark: SparkSession, source_dir: str) -> DataFrame:
     """The logged mark and counts of a run at each time of ``SCHEDULE``, over the changes that had arrived by then."""
     shop, target = open_shop(spark, source_dir), _new_warehouse(spark)
     for moment in SCHEDULE:
-        _succeeded(jobs.sync_orders(with_changes_applied(shop, arrived_by=moment), target, clock=fixed_clock(moment)))
+        require_success(jobs.sync_orders(with_changes_applied(shop, arrived_by=moment), target, clock=fixed_clock(moment)))
     return _run_counts(target)
 
 
@@ -224,11 +224,11 @@ def _new_database_warehouse(spark: SparkSession, database: Database | None) -> D
 
 
 def _load_snapshot(shop: Shop, target: Warehouse, policy: SyncPolicy = DEFAULT_POLICY) -> SyncRun:
-    return _succeeded(jobs.sync_orders(shop, target, policy, clock=fixed_clock(SNAPSHOT_AT)))
+    return require_success(jobs.sync_orders(shop, target, policy, clock=fixed_clock(SNAPSHOT_AT)))
 
 
 def _load_changes(shop: Shop, target: Warehouse, policy: SyncPolicy = DEFAULT_POLICY) -> SyncRun:
-    return _succeeded(jobs.sync_orders(with_changes_applied(shop), target, policy, clock=fixed_clock(FEED_ENDS_AT)))
+    return require_success(jobs.sync_orders(with_changes_applied(shop), target, policy, clock=fixed_clock(FEED_ENDS_AT)))
 
 
 def _load_snapshot_then_changes(shop: Shop, target: Warehouse, policy: SyncPolicy = DEFAULT_POLICY) -> SyncRun:
@@ -237,7 +237,7 @@ def _load_snapshot_then_changes(shop: Shop, target: Warehouse, policy: SyncPolic
 
 
 def _load_products(shop: Shop, target: Warehouse) -> DataFrame:
-    _succeeded(jobs.sync_products(shop, target, clock=fixed_clock(SNAPSHOT_AT)))
+    require_success(jobs.sync_products(shop, target, clock=fixed_clock(SNAPSHOT_AT)))
     return target.read(PRODUCTS)
 
 
@@ -257,9 +257,3 @@ def _run_counts(target: Warehouse) -> DataFrame:
         F.col("rows_removed").alias("rows_replaced"),
         *("target_rows", "status"),
     )
-
-
-def _succeeded(run: SyncRun) -> SyncRun:
-    if run.status == FAILED:
-        raise RuntimeError(f"run {run.run_id} of {run.table_name} failed: {run.error}")
-    return run

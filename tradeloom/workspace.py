@@ -37,9 +37,12 @@ def new_scratch(spark: SparkSession) -> ScratchFolder:
     return ScratchFolder(spark, workspace_root(spark))
 
 
-def materialize(rows: DataFrame, within: ScratchFolder | None = None) -> DataFrame:
-    """Compute ``rows`` once and read them back, which cuts the lineage and tells the planner their true size."""
-    spark = rows.sparkSession
+def materialize(rows: DataFrame, within: ScratchFolder | None = None, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once and read them back, which cuts the lineage and tells the planner their true size.
+
+    The files lie ``within`` a scratch folder, or else stay in the workspace. ``spark`` reads them in another session.
+    """
+    spark = spark or rows.sparkSession
     path = f"{within.path}/{uuid4().hex}" if within else new_location(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
