@@ -1 +1 @@
-"""The shop's tables, read from Parquet files or from a relational database."""
+"""The shop's tables, read from Parquet files, Spark's catalog or a relational database."""

@@ -29,8 +29,9 @@ SOURCE_SCHEMAS = {
     "product_category": "id string, handle string",
 }
 
-# What the two batch syncs read: everything but the change feed.
+# What the two batch syncs read: everything but the change feed. The order sync needs neither prices nor categories.
 SYNCED_TABLES = tuple(name for name in SOURCE_SCHEMAS if name != "order_change")
+ORDER_TABLES = tuple(name for name in SYNCED_TABLES if name not in ("money_amount", "product_category"))
 
 # For each table that hangs off an order: its own column, and the order's column that it must match.
 ORDER_LINKS = {

@@ -1,4 +1,4 @@
-"""The source tables as one bundle, and how to read them from a folder of Parquet data."""
+"""The source tables as one bundle, and how to read them from Parquet data or from Spark's catalog."""
 
 from collections.abc import Callable
 from functools import cache
@@ -56,6 +56,11 @@ def open_shop(spark: SparkSession, source_dir: str, checked: bool = False) -> Sh
     return Shop(lambda name: read(spark, source_dir, name))
 
 
+def open_catalog_shop(spark: SparkSession, namespace: str) -> Shop:
+    """The tables in a namespace of Spark's catalog, brought to their declared schemas."""
+    return Shop(lambda name: spark.table(f"{namespace}.{name}").to(StructType.fromDDL(SOURCE_SCHEMAS[name])))
+
+
 def reach_shop(spark: SparkSession, source_dir: str) -> Shop:
     """``open_shop``, but raise at once if the folder is not there."""
     if not Folder(spark, source_dir).exists():

@@ -45,6 +45,11 @@ def sync_orders_incremental(spark: SparkSession, source_dir: str, policy: SyncPo
     return target.read(ORDERS)
 
 
+def sync_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """An incremental sync whose mark is the newest update that it has seen, so no clock needs to be trusted."""
+    return sync_orders_incremental(spark, source_dir, SyncPolicy(mark_from=MarkFrom.DATA))
+
+
 def sync_orders_lookback(spark: SparkSession, source_dir: str, lookback: timedelta = timedelta(hours=72)) -> DataFrame:
     """An incremental sync that takes its mark from the data and starts ``lookback`` before it, for late commits."""
     return sync_orders_incremental(spark, source_dir, SyncPolicy(mark_from=MarkFrom.DATA, lookback=lookback))
