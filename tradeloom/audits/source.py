@@ -11,9 +11,16 @@ from tradeloom.functions.documents import json_keys
 from tradeloom.functions.money import minor_to_major
 from tradeloom.functions.numbers import sum_or_zero
 from tradeloom.functions.times import month_start, utc_literal
-from tradeloom.operators.dedup import latest_per_key, latest_with_totals
+from tradeloom.operators.dedup import latest_with_totals
 from tradeloom.operators.joins import skew_join
-from tradeloom.plans.order_lines import ORDER_KEY, join_discounts, join_payments, placed_orders, provider_payments
+from tradeloom.plans.order_lines import (
+    ORDER_KEY,
+    join_discounts,
+    join_payments,
+    last_payments,
+    placed_orders,
+    provider_sessions,
+)
 from tradeloom.plans.rules import DEFAULT_RULES, START_OF_HISTORY, ShopRules
 from tradeloom.plans.sales import line_value, with_line_totals
 from tradeloom.sources.shop import Shop
@@ -40,7 +47,7 @@ def order_exclusion_reasons(
 ) -> DataFrame:
     """Each order that is not in the extract, with the first filter that it fails and how many it fails."""
     customers = shop["shop_customer"].selectExpr("id AS customer_id", "ts_pincode", "true AS has_customer")
-    paid_carts = provider_payments(shop["payment_session"], rules).selectExpr("cart_id", "true AS is_paid").distinct()
+    paid_carts = provider_sessions(shop["payment_session"], rules).selectExpr("cart_id", "true AS is_paid").distinct()
     orders = skew_join(shop["shop_order"].join(customers, "customer_id", "left"), paid_carts, "cart_id", "left")
 
     status, code = F.col("ts_order_status"), F.col("ts_pincode")
@@ -107,10 +114,9 @@ def json_key_inventory(shop: Shop) -> DataFrame:
 
 def payment_reconciliation(shop: Shop, rules: ShopRules = DEFAULT_RULES) -> DataFrame:
     """The placed orders whose last payment plus loyalty discount differs from the value of their lines."""
-    payments = latest_per_key(provider_payments(shop["payment_session"], rules), ["cart_id"], ["session_id"])
     orders = (
         placed_orders(shop["shop_order"], rules)
-        .transform(join_payments, payments)
+        .transform(join_payments, last_payments(shop["payment_session"], rules))
         .transform(join_discounts, shop["loyalty_ledger"])
         .transform(with_line_totals, shop["line_item"])
         .fillna(0, ["paid", "discount"])

@@ -28,6 +28,6 @@ def json_keys(document: Column) -> Column:
 
 def _parse_object(document: Column, shape: DataType) -> Column:
     # Spark's parser ignores whatever follows the first value. Inside an envelope it has to read to the end.
-    envelope = F.concat(F.lit('[{"body":'), document, F.lit("}]"))
+    envelope = F.concat(F.lit('[{"body":'), document, F.lit("},{}]"))
     parsed = F.from_json(envelope, ArrayType(StructType([StructField("body", shape)])), _STRICT_JSON)
-    return F.get(parsed, 0).getField("body")
+    return F.try_element_at(parsed, F.lit(-2)).getField("body")

@@ -19,7 +19,10 @@ PLATFORMS = (*(platform for _, platform in PLATFORM_PATTERNS), DEFAULT_PLATFORM)
 
 def clean_text(value: Column) -> Column:
     """Strip surrounding white space, then turn a placeholder into null."""
-    stripped = F.btrim(value.cast("string"), F.lit(WHITE_SPACE))
+    text = value.cast("string")
+    # Trimming by a set of characters is slow, and text that begins and ends in visible ASCII needs none.
+    is_bare = text.between("!", "~") & F.substring(text.cast("binary"), -1, 1).between(b"!", b"~")
+    stripped = F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
     return F.when(~stripped.isin(*PLACEHOLDERS), stripped)
 
 

@@ -1,7 +1,7 @@
 """The order-line fact: orders with their retailer, payment, discount, product, place and platform.
 
-Everything known per order is joined before the lines multiply the rows, and everything known per line is joined
-before the order's columns widen them. JSON is reduced to the one wanted value before any shuffle.
+Everything known per order, its header, is joined, computed and cleaned before the lines multiply the rows. Everything
+known per line is joined before the header widens them. JSON is reduced to the one wanted value before any shuffle.
 """
 
 from collections.abc import Sequence
@@ -14,8 +14,8 @@ from tradeloom.functions.documents import json_text
 from tradeloom.functions.money import gross_total, line_amount
 from tradeloom.functions.text import classify_platform
 from tradeloom.functions.times import day_after
-from tradeloom.operators.cleaning import CleaningProfile, clean_table, clean_values
-from tradeloom.operators.dedup import latest_per_key, latest_with_totals
+from tradeloom.operators.cleaning import CleaningProfile, clean_strings, clean_values
+from tradeloom.operators.dedup import latest_per_key
 from tradeloom.operators.filters import changed_since, exclude_values, keep_value
 from tradeloom.operators.joins import expand_children, skew_join
 from tradeloom.plans.rules import DEFAULT_RULES, START_OF_HISTORY, ShopRules
@@ -66,53 +66,56 @@ def order_lines(
     and has a payment with the shop's provider. An order without lines keeps one row. ``total_amount`` belongs to the
     order and repeats on its rows. ``carry`` names further columns to keep, such as ``updated_at`` or ``line_id``.
     """
-    payments = provider_payments(shop["payment_session"], rules)
-    return project_order_lines(join_sources(shop, payments, since, rules), rules, carry)
+    headers = order_headers(shop, provider_payments(shop["payment_session"], rules), since, rules)
+    return with_lines(headers, shop).select(*ORDER_COLUMNS, *carry)
 
 
 def cleaned_order_lines(shop: Shop, since: datetime = START_OF_HISTORY, rules: ShopRules = DEFAULT_RULES) -> DataFrame:
     """The extract, cleaned, with the last row of each order and variant. Earlier ones are dropped, not summed."""
     # Only a cart's last payment can win, so the others are dropped before they multiply the lines.
-    payments = latest_per_key(provider_payments(shop["payment_session"], rules), ["cart_id"], ["session_id"])
-    rows = project_order_lines(join_sources(shop, payments, since, rules), rules, ORDER_CLEANING.last_by)
-    return clean_table(rows, ORDER_CLEANING).select(*ORDER_COLUMNS)
+    headers = order_headers(shop, last_payments(shop["payment_session"], rules), since, rules)
+    return latest_per_key(with_cleaned_lines(headers, shop), ORDER_KEY, ORDER_CLEANING.last_by).select(*ORDER_COLUMNS)
 
 
 def order_fact(shop: Shop, since: datetime = START_OF_HISTORY, rules: ShopRules = DEFAULT_RULES) -> DataFrame:
     """The rows that a sync from ``since`` would load, without storing anything."""
-    return cleaned_order_lines(shop, since, rules).where(F.col("variant_id").isNotNull())
+    return cleaned_order_lines(shop, since, rules).where("variant_id IS NOT NULL")
 
 
-def order_batch(shop: Shop, since: datetime, rules: ShopRules, version: str = "updated_at") -> DataFrame:
-    """The rows of ``cleaned_order_lines`` with the bookkeeping that a sync needs.
-
-    ``copies`` counts the extracted rows that each row stands for. ``version`` is the order column that tells a later
-    state of an order from an earlier one, and is kept too.
-    """
-    paid = F.coalesce("paid", F.lit(0))
-    totals = {"copies": F.count("*"), "least_paid": F.min(paid), "most_paid": F.max(paid)}
-    payments = latest_with_totals(provider_payments(shop["payment_session"], rules), ["cart_id"], ["session_id"], totals)
-    # A corrupt amount must fail the run even if its payment loses, so both extremes go through the range check.
-    least, most = (gross_total(F.col(name), F.col("discount")) for name in ("least_paid", "most_paid"))
-    joined = join_sources(shop, payments, since, rules).withColumn("copies", F.when(least <= most, F.col("copies")))
-
-    last_by = [version, "line_id", "session_id"]
-    rows = clean_values(project_order_lines(joined, rules, [*last_by, "copies"]), ORDER_CLEANING)
-    kept = latest_with_totals(rows, ORDER_KEY, last_by, {"copies": F.sum("copies")})
-    return kept.select(*ORDER_COLUMNS, version, "copies")
-
-
-def join_sources(shop: Shop, payments: DataFrame, since: datetime, rules: ShopRules) -> DataFrame:
-    """Join the qualifying orders to everything that the fact draws on."""
-    orders = placed_orders(changed_since(shop["shop_order"], since), rules)
-    headers = (
-        join_discounts(orders, shop["loyalty_ledger"])
+def order_headers(shop: Shop, payments: DataFrame, since: datetime, rules: ShopRules) -> DataFrame:
+    """One row per qualifying order and payment of its cart, with the fact's columns that no line affects."""
+    joined = (
+        placed_orders(changed_since(shop["shop_order"], since), rules)
+        .transform(join_discounts, shop["loyalty_ledger"])
         .transform(join_customer, shop["shop_customer"], rules)
-        .transform(join_payments, payments)
-        .transform(join_lookups, shop["distributor"], shop["cart"], rules)
+        .transform(join_payments, join_platform(payments, shop["cart"], rules))
+        .transform(join_place, shop["distributor"])
     )
+    derived = {
+        "order_id": F.col("display_id"),
+        "order_date": F.col("created_at"),
+        "dispatch_date": day_after(F.col("shipped_at"), rules.zone),
+        "delivered_date": day_after(F.col("delivered_at"), rules.zone),
+        "total_amount": gross_total(F.col("paid"), F.col("discount")),
+    }
+    return joined.withColumns(derived)
+
+
+def with_lines(headers: DataFrame, shop: Shop) -> DataFrame:
+    """Expand rows of ``order_headers`` to their lines, which adds the rest of the fact's columns."""
     lines = join_variant_product(shop["line_item"], shop["product_variant"], shop["product"])
-    return join_lines(headers, lines, order_ids=orders)
+    derived = {
+        "size": F.col("description"),
+        "quantity": F.col("quantity").cast("bigint"),
+        "line_item_amount": line_amount(F.col("unit_price"), F.col("quantity")),
+    }
+    return join_lines(headers, lines, order_ids=shop["shop_order"]).withColumns(derived)
+
+
+def with_cleaned_lines(headers: DataFrame, shop: Shop) -> DataFrame:
+    """``with_lines`` with all values cleaned, those of a header once and not on each of its lines."""
+    rows = with_lines(clean_values(headers, ORDER_CLEANING), shop)
+    return clean_strings(rows, set(ORDER_CLEANING.texts) - set(headers.columns))
 
 
 def placed_orders(orders: DataFrame, rules: ShopRules = DEFAULT_RULES) -> DataFrame:
@@ -139,6 +142,11 @@ def provider_payments(sessions: DataFrame, rules: ShopRules = DEFAULT_RULES) ->
     )
 
 
+def last_payments(sessions: DataFrame, rules: ShopRules = DEFAULT_RULES) -> DataFrame:
+    """Of each cart's ``provider_payments``, the one with the greatest id."""
+    return latest_per_key(provider_payments(sessions, rules), ["cart_id"], ["session_id"])
+
+
 def cart_platforms(carts: DataFrame, rules: ShopRules = DEFAULT_RULES) -> DataFrame:
     """Carts as ``cart_id``, ``created_at`` and the ``platform`` on which they were filled."""
     agents = carts.withColumn("user_agent", json_text(F.col("context"), "user_agent"))
@@ -168,17 +176,17 @@ def join_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
     return skew_join(orders, payments, "cart_id")
 
 
-def join_lookups(
-    orders: DataFrame, distributors: DataFrame, carts: DataFrame, rules: ShopRules = DEFAULT_RULES
-) -> DataFrame:
-    """Attach place, distributor and platform. A miss gives nulls, or the platform of an unknown user agent."""
+def join_platform(rows: DataFrame, carts: DataFrame, rules: ShopRules = DEFAULT_RULES) -> DataFrame:
+    """Attach the ``platform`` of each row's cart; for a cart that is gone, that of an unknown user agent."""
     no_agent = classify_platform(F.lit(None).cast("string"), rules.platform_patterns)
-    return (
-        orders.select("*", "billing_address.city", "billing_address.province")
-        .join(cart_platforms(carts, rules).drop("created_at"), "cart_id", "left")
-        .join(distributors.selectExpr("id AS distributor_id", "business_name AS distributor"), "distributor_id", "left")
-        .withColumn("platform", F.coalesce("platform", no_agent))
-    )
+    found = rows.join(cart_platforms(carts, rules).drop("created_at"), "cart_id", "left")
+    return found.withColumn("platform", F.coalesce("platform", no_agent))
+
+
+def join_place(orders: DataFrame, distributors: DataFrame) -> DataFrame:
+    """Attach ``city``, ``province`` and ``distributor``. A miss gives nulls."""
+    names = distributors.selectExpr("id AS distributor_id", "business_name AS distributor")
+    return orders.join(names, "distributor_id", "left").select("*", "billing_address.*")
 
 
 def join_variant_product(lines: DataFrame, variants: DataFrame, products: DataFrame) -> DataFrame:
@@ -197,18 +205,3 @@ def join_lines(orders: DataFrame, lines: DataFrame, order_ids: DataFrame) -> Dat
     """One row per order and line, and one with null line columns for an order without lines."""
     by_order = lines.withColumnRenamed("id", "line_id").withColumnRenamed("order_id", "id")
     return expand_children(orders, by_order, "id", order_ids)
-
-
-def project_order_lines(joined: DataFrame, rules: ShopRules = DEFAULT_RULES, carry: Sequence[str] = ()) -> DataFrame:
-    """Derive and select the fact's columns from the result of ``join_sources``."""
-    derived = {
-        "order_id": F.col("display_id"),
-        "order_date": F.col("created_at"),
-        "dispatch_date": day_after(F.col("shipped_at"), rules.zone),
-        "delivered_date": day_after(F.col("delivered_at"), rules.zone),
-        "size": F.col("description"),
-        "quantity": F.col("quantity").cast("bigint"),
-        "line_item_amount": line_amount(F.col("unit_price"), F.col("quantity")),
-        "total_amount": gross_total(F.col("paid"), F.col("discount")),
-    }
-    return joined.withColumns(derived).select(*ORDER_COLUMNS, *carry)

@@ -37,7 +37,7 @@ def join_customer(spark: SparkSession, source_dir: str) -> DataFrame:
 def join_lookups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every order with its place, distributor and platform."""
     shop = open_shop(spark, source_dir)
-    joined = fact.join_lookups(shop["shop_order"], shop["distributor"], shop["cart"])
+    joined = fact.join_place(fact.join_platform(shop["shop_order"], shop["cart"]), shop["distributor"])
     return joined.select("id", "city", "province", "distributor", "platform")
 
 

@@ -13,7 +13,7 @@ from tradeloom.plans.sales import line_value, with_product_id
 _HLL_BITS = 14
 # A quantile's rank is off by at most the number of values over this.
 _QUANTILE_ACCURACY = 1000
-# Frequent-item sketches are first merged in this many groups, so that no task has to merge all of them.
+# Frequent-item sketches are merged in this many groups, so that no task has to merge all of them.
 _MERGE_GROUPS = 256
 
 
@@ -50,19 +50,14 @@ def line_amount_quantiles(lines: DataFrame, variants: DataFrame) -> DataFrame:
 def frequent_variants(lines: DataFrame, share: float = 0.001) -> DataFrame:
     """Every variant with more than ``share`` of all lines and none with under half of that, with estimated counts.
 
-    A sketch of ``m`` counters overestimates by at most ``3.5 / m`` of all lines. It is sized to stay within a quarter
-    of ``share``, and variants are reported from three quarters of ``share`` on.
+    A sketch of ``m`` counters is off by at most ``7 / m`` of its lines, counting the variants that it does not report.
+    The sketches are sized to stay within a quarter of ``share``, and variants are reported from three quarters on.
     """
-    counters, candidates = F.lit(ceil(14 / share)), F.lit(ceil(2 / share))
-    named = lines.where("variant_id IS NOT NULL").withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
-    sketches = named.groupBy("merge_group").agg(
-        F.count("*").alias("lines"),
-        F.call_function("approx_top_k_accumulate", F.col("variant_id"), counters).alias("sketch"),
-    )
-    merged = sketches.agg(
-        F.sum("lines").alias("total_lines"),
-        F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
-    )
-    top = merged.select(F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), candidates)), "total_lines")
-    frequent = top.where(F.col("count") >= 0.75 * share * F.col("total_lines"))
-    return frequent.toDF("variant_id", "estimated_lines", "total_lines")
+    named = lines.where("variant_id IS NOT NULL")
+    total = named.count()
+    counters, candidates = F.lit(ceil(28 / share)), F.lit(ceil(8 / share))
+    groups = named.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("merge_group")
+    tops = groups.agg(F.call_function("approx_top_k", F.col("variant_id"), candidates, counters).alias("top"))
+    summed = tops.select(F.inline("top")).groupBy("item").sum("count").toDF("variant_id", "estimated_lines")
+    frequent = summed.where(F.col("estimated_lines") >= 0.75 * share * total)
+    return frequent.withColumn("total_lines", F.lit(total).cast("bigint"))

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tradeloom.functions.documents import json_text
 from tradeloom.functions.money import minor_to_major
 from tradeloom.functions.numbers import sum_or_zero
-from tradeloom.functions.text import DEFAULT_PLATFORM, PLATFORMS, clean_text
+from tradeloom.functions.text import PLATFORMS, clean_text
 from tradeloom.functions.times import day_after, month_start
 from tradeloom.operators.ordered import ordered_groups
-from tradeloom.plans.order_lines import cart_platforms, placed_orders, provider_sessions
+from tradeloom.plans.order_lines import cart_platforms, join_platform, placed_orders, provider_sessions
 from tradeloom.sources.shop import Shop
 
 
@@ -32,11 +32,10 @@ def conversion_funnel(shop: Shop) -> DataFrame:
 def payment_mode_by_platform(sessions: DataFrame, carts: DataFrame) -> DataFrame:
     """The provider's payment attempts per month and cleaned mode, with one count for each platform."""
     attempts = provider_sessions(sessions).withColumn("mode", json_text(F.col("data"), "mode"))
-    placed = attempts.join(cart_platforms(carts).drop("created_at"), "cart_id", "left")
     month, mode = month_start(F.col("created_at")).alias("created_month"), clean_text(F.col("mode")).alias("mode")
-    platform = F.coalesce("platform", F.lit(DEFAULT_PLATFORM))
-    return placed.groupBy(month, mode).agg(
-        *(F.count_if(platform == name).alias(name) for name in PLATFORMS),
+    per_month_and_mode = join_platform(attempts, carts).groupBy(month, mode)
+    return per_month_and_mode.agg(
+        *(F.count_if(F.col("platform") == name).alias(name) for name in PLATFORMS),
         minor_to_major(sum_or_zero("amount")).alias("amount"),
     )
 

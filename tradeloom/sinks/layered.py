@@ -30,7 +30,8 @@ class LayeredTable:
         version = self._table.current()
         layers = self._table.read(version) if version.schema else self._blank
         if matching is not None:
-            layers = layers.join(matching, matching.columns, "left_semi").select(layers.columns)
+            agrees = [F.expr(f"stored.{key} <=> wanted.{key}") for key in matching.columns]
+            layers = layers.alias("stored").join(matching.alias("wanted"), agrees, "left_semi")
         current = latest_per_key(layers, self._keys, ["_batch"]) if len(version.folders) > 1 else layers
         return current.where("NOT _deleted").drop("_batch", "_deleted")
 

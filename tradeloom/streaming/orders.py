@@ -11,19 +11,21 @@ from pyspark.sql.streaming import DataStreamWriter
 from tradeloom.folders import ScratchFolder
 from tradeloom.functions.times import utc_literal
 from tradeloom.operators.dedup import latest_per_key
-from tradeloom.plans.order_lines import ORDER_KEY, order_batch
+from tradeloom.plans.batches import change_batch
+from tradeloom.plans.order_lines import ORDER_KEY
 from tradeloom.sinks.layered import LayeredTable
 from tradeloom.sources.schemas import SOURCE_SCHEMAS
 from tradeloom.sources.shop import open_shop, read_table
+from tradeloom.streaming.job import StreamJob, UpsertingJob
 from tradeloom.sync.jobs import sync_orders
 from tradeloom.sync.log import require_success
 from tradeloom.sync.orders import OrderSync, narrow_to_orders
 from tradeloom.sync.warehouse import ORDERS, FileWarehouse
-from tradeloom.streaming.job import StreamJob, UpsertingJob
 from tradeloom.workspace import materialize
 
 # The number under which a table's starting rows are applied, ahead of a stream's first batch.
 _SEED_BATCH = -1
+_CHANGES_PER_FILE = 2_000_000
 
 
 class OrderLineSync(UpsertingJob):
@@ -52,7 +54,7 @@ class OrderLineSync(UpsertingJob):
         started = replace(sync.begin(), since=sync.policy.start, stream_batches=batch_id + 1)
         # The other tables are opened anew for every batch, so that it finds the lines and payments of new orders.
         shop = narrow_to_orders(open_shop(self.spark, self.source_dir), batch)
-        rows = materialize(order_batch(shop, started.since, sync.rules, version="change_id"), staging)
+        rows = materialize(change_batch(shop, started.since, sync.rules), staging)
         run, load = sync.write(sync.check(materialize(self._newer_than_stored(rows), staging), started, "change_id"))
         load.publish(run)
 
@@ -75,7 +77,9 @@ class ChangeLanding(StreamJob):
     def stream(self) -> DataFrame:
         changes = self.follow("order_change").dropDuplicates(["change_id"])
         area = F.when(F.isnull("updated_at"), "quarantine").otherwise("landed")
-        return changes.withColumns({"area": area, "arrival_date": F.col("arrived_at").cast("date")})
+        placed = changes.withColumns({"area": area, "arrival_date": F.col("arrived_at").cast("date")})
+        # A quiet day gets one file, and a busy one is spread over many tasks.
+        return placed.repartition("area", "arrival_date", F.expr(f"change_id div {_CHANGES_PER_FILE}"))
 
     def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
         return writer.format("parquet").partitionBy("area", "arrival_date").option("path", f"{self.location}/changes")
@@ -116,7 +120,7 @@ class StatusCounts(UpsertingJob):
         return self._versions(self.follow("order_change"))
 
     def store(self, batch: DataFrame, batch_id: int, staging: ScratchFolder) -> None:
-        before = materialize(self.orders.read(matching=batch.select("id")), staging)
+        before = materialize(self.orders.read(matching=batch.select("id").distinct()), staging)
         after = materialize(latest_per_key(before.unionByName(batch), ["id"], ["change_id"]), staging)
         counts = self._add_up(self.counts.read().union(self._tally(before, -1)).union(self._tally(after, 1)))
         # The counts go first: they can only be worked out while the stored orders are still the old ones.

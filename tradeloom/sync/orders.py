@@ -10,8 +10,10 @@ from tradeloom.errors import KeyViolation
 from tradeloom.folders import ScratchFolder
 from tradeloom.functions.numbers import sum_or_zero
 from tradeloom.operators.filters import changed_since
+from tradeloom.operators.joins import skew_join
 from tradeloom.operators.keyed import has_null_key
-from tradeloom.plans.order_lines import ORDER_COLUMNS, ORDER_KEY, order_batch
+from tradeloom.plans.batches import order_batch
+from tradeloom.plans.order_lines import ORDER_COLUMNS, ORDER_KEY
 from tradeloom.plans.rules import DEFAULT_RULES, ShopRules
 from tradeloom.sources.schemas import ORDER_LINKS
 from tradeloom.sources.shop import Shop
@@ -57,7 +59,7 @@ class OrderSync:
     def stage(self, shop: Shop, run: SyncRun, staging: ScratchFolder) -> StagedBatch:
         """Extract, clean and deduplicate the orders changed since the run's mark, and check the batch's keys."""
         touched = changed_since(shop["shop_order"], run.since)
-        if run.mark is not None:
+        if run.since > self.policy.start:
             touched = materialize(touched, staging)
             shop = narrow_to_orders(shop, touched)
         batch = self.check(materialize(order_batch(shop, run.since, self.rules), staging), run, "updated_at")
@@ -112,17 +114,18 @@ class OrderSync:
 
 
 def narrow_to_orders(shop: Shop, orders: DataFrame, max_key_bytes: int = BROADCAST_KEY_BYTES) -> Shop:
-    """The shop with only the given orders.
+    """The shop with only the given orders and the rows that hang off them, so that a batch joins and parses no others.
 
-    If their keys are light enough to broadcast, the large tables are cut down to those orders while they are scanned,
-    so a small batch shuffles and parses only its own rows. A heavier batch goes through the ordinary joins.
+    If the orders' keys are light enough to broadcast, the large tables are cut down while they are scanned. For a
+    heavier batch that takes one shuffle each.
     """
     key_bytes = F.octet_length(F.concat_ws("", "id", "cart_id", "customer_id")) + _ROW_OVERHEAD_BYTES
     (weight,) = orders.agg(sum_or_zero(key_bytes)).first()
-    if weight > max_key_bytes:
-        return shop.replacing(shop_order=orders)
-    linked = {
-        table: shop[table].join(F.broadcast(orders.select(F.col(order_column).alias(column))), column, "left_semi")
-        for table, (column, order_column) in ORDER_LINKS.items()
-    }
-    return shop.replacing(shop_order=orders, **linked)
+
+    def linked(table: str, column: str, order_column: str) -> DataFrame:
+        keys = orders.select(F.col(order_column).alias(column))
+        if weight <= max_key_bytes:
+            return shop[table].join(F.broadcast(keys), column, "left_semi")
+        return skew_join(shop[table], keys.distinct(), column, "left_semi")
+
+    return shop.replacing(shop_order=orders, **{table: linked(table, *link) for table, link in ORDER_LINKS.items()})
