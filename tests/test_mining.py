@@ -47,7 +47,8 @@ def test_no_baskets_give_no_rows(spark, miner):
 
 
 def test_a_huge_basket_is_never_expanded_into_pairs(spark):
-    items = spark.range(50_002).selectExpr("if(id < 2, 'small', 'huge') AS order_id", "string(id % 50000) AS product_id")
+    numbers = spark.range(50_002)
+    items = numbers.selectExpr("if(id < 2, 'small', 'huge') AS order_id", "string(id % 50000) AS product_id")
     baskets = arrange_baskets(items, min_baskets=1, max_huge=2, sizes=BasketSizes())
     assert baskets.huge_sizes == [50_000]
     assert rows_of(pair_members(baskets.members), "partner_id", "product_id", "huge") == [("0", "1", 1)]

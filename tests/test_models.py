@@ -55,7 +55,8 @@ def test_churn_probabilities_separate_the_outcomes(spark, medium_data):
 def test_later_orders_decide_the_outcome_but_not_the_churn_probability(spark):
     later = {"at start": "2024-04-01", "at end": "2024-06-30", "undated": None}
     orders = [order(1, day, customer_id=name) for name in later for day in ("2024-03-01", later[name])]
-    others = [order(1, "2023-01-01", customer_id="lapsed"), order(1, "2024-04-01", customer_id="new"), order(1, "2024-01-01")]
+    only = {"lapsed": "2023-01-01", "new": "2024-04-01", "unknown": "2024-01-01"}
+    others = [order(1, day, customer_id=name) for name, day in only.items()]
     shop = shop_of({"shop_order": orders + others, "shop_customer": [(name,) for name in [*later, "lapsed", "new"]]})
 
     retailers = retailers_at(shop, [at("2024-04-01")])
@@ -73,7 +74,8 @@ def test_recommendations_hit_more_often_than_best_sellers(spark, medium_data):
     WHERE quantity > 0 AND ordered_at IS NOT NULL AND customer_id IN (SELECT id FROM shop_customer)
     """
     bought = run_sql(purchases, medium_data).to_pandas()
-    before, after = (bought[bought.known == known].groupby("customer_id").product_id.agg(set) for known in (True, False))
+    before = bought[bought.known].groupby("customer_id").product_id.agg(set)
+    after = bought[~bought.known].groupby("customer_id").product_id.agg(set)
     buyers = bought[bought.known & bought.live].groupby("product_id").size()
     best_sellers = buyers.sort_values(ascending=False, kind="stable").index
 
@@ -92,7 +94,8 @@ def test_recommendations_hit_more_often_than_best_sellers(spark, medium_data):
 
 def test_a_retailer_gets_the_best_unbought_products_or_all_that_are_left(spark):
     ranges = {"all": "abcdex", "most": "abcx", "some": "ac", "one": "a", "retired only": "x"}
-    purchases = frame("customer_id string, product_id string, lines int", [(c, p, 1) for c in ranges for p in ranges[c]])
+    bought = [(customer, product, 1) for customer in ranges for product in ranges[customer]]
+    purchases = frame("customer_id string, product_id string, lines int", bought)
     products = shop_of({"product": [*((name,) for name in "abcdef"), {"id": "x", "deleted_at": "2024-01-01"}]})
     suggested = rows_of(recommend(purchases, products["product"], top=5, tastes=2))
     found = {customer: "".join(sorted(row[2] for row in suggested if row[0] == customer)) for customer in ranges}
@@ -147,12 +150,13 @@ def test_later_sales_do_not_leak_into_the_forecast(spark):
 def test_an_order_is_unusual_for_its_own_retailer(spark):
     # Orders 0 to 39 are a kiosk's and 40 to 79 a chain's. The kiosk once orders as much as the chain always does.
     pieces = [100, *(2 + number % 2 for number in range(39)), *(100 + number % 5 for number in range(40))]
+    payments = [*(count * 1000 for count in pieces[:-1]), None]
     orders = [order(number, "2024-01-01", customer_id="kiosk" if number < 40 else "chain") for number in range(80)]
     tables = trading_tables(
         *orders,
         order(80, "2024-01-01", customer_id=None),
         line_item=[(f"l{n}", f"o{n}", "v1", "M", count, 1000) for n, count in enumerate(pieces)],
-        payment_session=[(f"s{n}", f"k{n}", "payu", None if n == 79 else count * 1000) for n, count in enumerate(pieces)],
+        payment_session=[(f"s{n}", f"k{n}", "payu", paid) for n, paid in enumerate(payments)],
     )
     ranked = rank_unusual_orders(order_figures(shop_of(tables)))
     assert rows_of(ranked.where("position <= 2"), "id", "reason") == [("o0", "quantity"), ("o79", "payment")]

@@ -64,7 +64,8 @@ def test_a_whole_table_is_numbered_without_gaps(spark, hot_group_rows):
 
 def test_as_of_join_finds_the_state_in_force(hot_group_rows):
     random = Random(2)
-    events = [(n, random.choice(["hot"] * 6 + ["quiet", "new", None]), random.choice([None, *range(30)])) for n in range(150)]
+    keys = ["hot"] * 6 + ["quiet", "new", None]
+    events = [(n, random.choice(keys), random.choice([None, *range(30)])) for n in range(150)]
     states = [(key, time, f"{key} {time}") for key in ("hot", "quiet", None) for time in (None, 3, 4, 20)]
 
     def in_force(key, time):

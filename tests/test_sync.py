@@ -12,7 +12,7 @@ from tradeloom.sync import jobs, queries
 from tradeloom.sync.database_warehouse import DatabaseWarehouse
 from tradeloom.sync.log import FAILED, SUCCESS, SyncRun, fixed_clock, sync_state
 from tradeloom.sync.orders import OrderSync, narrow_to_orders
-from tradeloom.sync.policy import AfterFailure, MarkFrom, Replace, SyncPolicy
+from tradeloom.sync.policy import AfterFailure, MarkFrom, Replace, SyncPolicy, Watch
 from tradeloom.sync.warehouse import ORDERS, PRODUCTS, FileWarehouse
 
 JANUARY, FEBRUARY, MARCH = "2024-01-15", "2024-02-15", "2024-03-15"
@@ -69,6 +69,16 @@ def test_replacing_whole_orders_lets_lines_and_orders_go(target):
     assert (run.rows_removed, run.rows_synced, run.target_rows) == (3, 1, 2)
 
 
+@pytest.mark.parametrize(("watch", "totals"), [(Watch.ORDER, [10, 10]), (Watch.PAYMENTS, [12, 30])])
+def test_late_payments_reach_the_target_only_if_they_are_watched(files, watch, totals):
+    tables = trading_tables(order(1, JANUARY), order(2, JANUARY), order(3, None))
+    sync(tables, files, "2024-02-01")
+    tables["loyalty_ledger"] = [("o1", 200, FEBRUARY), ("o3", 200, FEBRUARY)]
+    tables["payment_session"].append(("t2", "k2", "payu", 3000, None, FEBRUARY))
+    sync(tables, files, "2024-03-01", watch=watch)
+    assert rows_of(files.read(ORDERS), "order_id", "total_amount") == list(enumerate(totals, start=1))
+
+
 def test_an_empty_batch_is_a_success_that_creates_no_table(files):
     run = sync({}, files, "2024-02-01")
     assert (run.status, run.rows_synced, run.since) == (SUCCESS, 0, at("2000-01-01"))
@@ -129,6 +139,14 @@ def test_strict_keys_refuse_the_order_batch_but_not_the_products(spark, tmp_path
     assert products == (PRODUCTS, at("2024-07-01"), 4, SUCCESS, None, 4)
 
 
+def test_an_unreadable_order_log_is_raised_and_the_products_still_load(files):
+    # The damaged record is made up for the test.
+    files.tables[ORDERS].commits.publish_text("0000000001.json", "{damaged")
+    with pytest.raises(ValueError):
+        jobs.sync_all(shop_of(WORKED_EXAMPLE), files)
+    assert files.read(PRODUCTS).count() == 4
+
+
 def test_an_empty_catalogue_empties_the_products_table(target):
     assert jobs.sync_products(shop_of(WORKED_EXAMPLE), target).rows_synced == 4
     run = jobs.sync_products(shop_of({}), target)

@@ -11,7 +11,8 @@ _BUCKET_DIGITS = 3
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Each column's rows, nulls, exact distinct values and, for text, greatest length; in one pass over the table."""
-    cells = rows.select(*(F.col(name).cast("string") for name in rows.columns)).unpivot([], None, "column_name", "value")
+    as_text = rows.select(*(F.col(name).cast("string") for name in rows.columns))
+    cells = as_text.unpivot([], None, "column_name", "value")
     every_column = rows.sparkSession.range(1).select(F.explode(F.lit(rows.columns)).alias("column_name"))
     values = cells.groupBy("column_name", "value").count().unionByName(every_column, allowMissingColumns=True)
     is_text = F.col("column_name").isin([name for name, kind in rows.dtypes if kind == "string"])

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeloom.audits import catalog, changes, profile, source
+from tradeloom.audits import catalog, changes, fact, profile, source
 from tradeloom.functions.money import minor_to_major
 from tradeloom.operators.keyed import upsert_rows
 from tradeloom.plans.order_changes import with_changes_applied
-from tradeloom.plans.order_lines import ORDER_KEY, order_fact
+from tradeloom.plans.order_lines import ORDER_CLEANING, ORDER_KEY, order_fact, order_lines
 from tradeloom.plans.rules import SNAPSHOT_AT
 from tradeloom.plans.sales import with_line_totals
 from tradeloom.sources.shop import open_shop, read_table
@@ -68,6 +68,26 @@ def late_change_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return changes.late_changes(read_table(spark, source_dir, "order_change"))
 
 
+def cleaning_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What cleaning does to each hand-typed column of the order extract, and what it lets through."""
+    return fact.cleaning_impact(order_lines(open_shop(spark, source_dir)), ORDER_CLEANING.texts)
+
+
+def phones_counted_as_web(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each month's ``web`` platform is really a phone."""
+    return fact.phones_counted_as_web(read_table(spark, source_dir, "cart"))
+
+
+def failed_last_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The orders whose total in the fact rests on a payment attempt that failed."""
+    return fact.failed_last_payments(open_shop(spark, source_dir))
+
+
+def late_discounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The orders whose total can go stale because a discount was booked after their last write."""
+    return fact.late_discounts(open_shop(spark, source_dir))
+
+
 def order_fact_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Nulls, distinct values and longest text of every column of the order fact."""
     return profile.profile_columns(order_fact(open_shop(spark, source_dir)))
@@ -76,6 +96,7 @@ def order_fact_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_audit_sample(spark: SparkSession, source_dir: str, one_in: int = 50) -> DataFrame:
     """A repeatable sample of each distributor's orders with their line totals, for checking the sync by hand."""
     shop = open_shop(spark, source_dir)
-    sample = profile.stratified_sample(shop["shop_order"].select("id", "distributor_id"), "distributor_id", "id", one_in)
+    orders = shop["shop_order"].select("id", "distributor_id")
+    sample = profile.stratified_sample(orders, "distributor_id", "id", one_in)
     line_amount = minor_to_major(F.col("line_value")).alias("line_amount")
     return with_line_totals(sample, shop["line_item"]).select(*sample.columns, "line_count", line_amount)

@@ -1,8 +1,8 @@
 """What the queries of this package return, stated in plain DuckDB SQL for the tests."""
 
 from tradeloom.audits.source import FOREIGN_KEYS
-from tradeloom.functions.sql import month_of, units
-from tradeloom.plans.order_lines import ORDER_COLUMNS, ORDER_KEY
+from tradeloom.functions.sql import cleaned, month_of, platform, top_level, units
+from tradeloom.plans.order_lines import ORDER_CLEANING, ORDER_COLUMNS, ORDER_KEY
 from tradeloom.plans.sql import BASE_PRICE_ROWS, CATEGORY_LINKS, COLLAPSE_CATEGORIES, LATER_ORDERS, ORDER_FACT
 from tradeloom.plans.sql import PLACED_ORDERS, PROVIDER_SESSIONS, START, extracted, loadable, newest_prices
 from tradeloom.sync.sql import CHANGED_BATCH, SYNC_ORDERS_INCREMENTAL
@@ -33,7 +33,8 @@ def _referring_values(reference: str) -> str:
 SOURCE_REFERENCE_AUDIT = " UNION ALL ".join(
     f"""
     SELECT '{reference}' AS reference, count(*) AS total_values, count(*) - count(value) AS null_values,
-        count(value) FILTER (id IS NULL) AS dangling_values, count(DISTINCT value) FILTER (id IS NULL) AS dangling_distinct
+        count(value) FILTER (id IS NULL) AS dangling_values,
+        count(DISTINCT value) FILTER (id IS NULL) AS dangling_distinct
     FROM ({_referring_values(reference)}) LEFT JOIN {parent} ON id = value
     """
     for reference, parent in FOREIGN_KEYS.items()
@@ -45,7 +46,8 @@ WITH dropped AS (
     QUALIFY id < max(id) OVER (PARTITION BY order_id, variant_id)
 )
 SELECT variant_id, count(DISTINCT order_id) AS orders_affected, count(*) AS lines_dropped,
-    coalesce(sum(quantity), 0)::BIGINT AS quantity_lost, {units("coalesce(sum(unit_price * quantity), 0)")} AS amount_lost
+    coalesce(sum(quantity), 0)::BIGINT AS quantity_lost,
+    {units("coalesce(sum(unit_price * quantity), 0)")} AS amount_lost
 FROM dropped
 GROUP BY variant_id
 """
@@ -59,7 +61,9 @@ WITH documents AS (
 ), carried AS (
     SELECT *, unnest(list_distinct(CASE WHEN json_valid(body) THEN json_keys(body) END)) AS json_key FROM sized
 )
-SELECT source, created_month, json_key, count(*) AS documents, count(*) / max(all_rows) AS share FROM carried GROUP BY ALL
+SELECT source, created_month, json_key, count(*) AS documents, count(*) / max(all_rows) AS share
+FROM carried
+GROUP BY ALL
 """
 
 PAYMENT_RECONCILIATION = f"""
@@ -88,7 +92,8 @@ WHERE product_id IN (SELECT id FROM product WHERE deleted_at IS NULL)
 AMBIGUOUS_BASE_PRICES = f"""
 SELECT variant_id, winner.id AS price_id, {units("winner.amount")} AS price,
     bool_or(winner.created_at IS NULL AND other.created_at IS NOT NULL) AS undated_wins,
-    bool_or(other.created_at IS NOT DISTINCT FROM winner.created_at AND other.amount IS DISTINCT FROM winner.amount) AS tied,
+    bool_or(other.created_at IS NOT DISTINCT FROM winner.created_at AND other.amount IS DISTINCT FROM winner.amount)
+        AS tied,
     count(DISTINCT other.currency_code) > 1 AS mixed_currency
 FROM ({newest_prices()}) AS winner JOIN ({BASE_PRICE_ROWS}) AS other USING (variant_id)
 GROUP BY ALL
@@ -103,7 +108,8 @@ _COMPARISONS = ", ".join(
 
 UPSERT_CHANGE_FEED = f"""
 WITH compared AS (
-    SELECT order_id, variant_id, CASE WHEN stored.order_id IS NOT NULL THEN concat_ws(',', {_COMPARISONS}) END AS changed
+    SELECT order_id, variant_id,
+        CASE WHEN stored.order_id IS NOT NULL THEN concat_ws(',', {_COMPARISONS}) END AS changed
     FROM ({CHANGED_BATCH}) AS fresh LEFT JOIN ({ORDER_FACT}) AS stored USING (order_id, variant_id)
 )
 SELECT order_id, variant_id, if(changed IS NULL, 'insert', if(changed = '', 'unchanged', 'update')) AS action,
@@ -125,11 +131,13 @@ LATE_CHANGE_REPORT = """
 WITH once AS (SELECT DISTINCT change_id, id, updated_at, arrived_at FROM order_change), judged AS (
     SELECT *, arrived_at::DATE AS arrival_date, arrived_at > arrival_date AND updated_at <= arrival_date AS is_missed,
         EXISTS (
-            FROM once AS later WHERE later.id = own.id AND later.change_id > own.change_id AND later.arrived_at < own.arrived_at
+            FROM once AS later
+            WHERE later.id = own.id AND later.change_id > own.change_id AND later.arrived_at < own.arrived_at
         ) AS is_overtaken
     FROM once AS own
 )
-SELECT arrival_date, count(*) AS changes, count(*) - count(updated_at) AS undated, count(*) FILTER (is_missed) AS missed,
+SELECT arrival_date, count(*) AS changes, count(*) - count(updated_at) AS undated,
+    count(*) FILTER (is_missed) AS missed,
     count(*) FILTER (is_missed AND updated_at <= arrival_date - INTERVAL 72 HOUR) AS beyond_lookback,
     count(*) FILTER (is_overtaken) AS overtaken,
     floor(max(epoch_us(arrived_at) - epoch_us(updated_at)) / 1e6)::BIGINT AS max_delay_seconds
@@ -137,10 +145,55 @@ FROM judged
 GROUP BY arrival_date
 """
 
+CLEANING_IMPACT = f"WITH raw_rows AS MATERIALIZED ({extracted()})" + " UNION ALL ".join(
+    rf"""
+    SELECT '{name}' AS column_name, count(raw) AS filled, count(*) FILTER (tidy <> raw) AS trimmed,
+        count(raw) - count(tidy) AS nulled,
+        count(*) FILTER (lower(tidy) IN ('nan', 'none', 'null') OR regexp_matches(tidy, '^\p{{Cf}}|\p{{Cf}}$'))
+            AS suspect
+    FROM (SELECT {name} AS raw, {cleaned(name)} AS tidy FROM raw_rows)
+    HAVING filled > 0
+    """
+    for name in ORDER_CLEANING.texts
+)
+
+PHONES_COUNTED_AS_WEB = f"""
+WITH agents AS (
+    SELECT created_at, {platform("context")} = 'web' AS is_web, lower({top_level("context", "user_agent")}) AS agent,
+        regexp_matches(agent, 'okhttp|android') AS is_android
+    FROM cart
+)
+SELECT {month_of("created_at")} AS created_month, count(*) FILTER (is_web) AS web_carts,
+    count(*) FILTER (is_web AND is_android) AS on_android,
+    count(*) FILTER (is_web AND NOT is_android AND contains(agent, 'iphone')) AS on_iphone
+FROM agents
+GROUP BY ALL
+"""
+
+FAILED_LAST_PAYMENTS = f"""
+WITH attempts AS (SELECT *, {top_level("data", "status")} AS status FROM ({PROVIDER_SESSIONS})), latest AS (
+    SELECT * FROM attempts QUALIFY id = max(id) OVER (PARTITION BY cart_id)
+), successful AS (
+    SELECT * FROM attempts WHERE status = 'success' QUALIFY id = max(id) OVER (PARTITION BY cart_id)
+)
+SELECT display_id AS order_id, latest.id AS failed_session_id, {units("latest.amount")} AS failed_amount,
+    successful.id AS successful_session_id, {units("successful.amount")} AS successful_amount
+FROM ({PLACED_ORDERS}) JOIN latest USING (cart_id) LEFT JOIN successful USING (cart_id)
+WHERE latest.status = 'failure'
+"""
+
+LATE_DISCOUNTS = f"""
+SELECT display_id AS order_id, updated_at, count(*) AS bookings,
+    {units("coalesce(sum(discount_value), 0)")} AS discount, max(loyalty_ledger.created_at) AS last_booked_at
+FROM ({PLACED_ORDERS}) JOIN loyalty_ledger ON reference_id = id AND loyalty_ledger.created_at > updated_at
+GROUP BY ALL
+"""
+
 ORDER_FACT_PROFILE = f"WITH fact AS MATERIALIZED ({ORDER_FACT})" + " UNION ALL ".join(
     f"""
     SELECT '{name}' AS column_name, count(*) AS row_count, count(*) - count({name}) AS null_count,
-        count(DISTINCT {name}) AS distinct_count, {f"max(length({name}))" if kind == "string" else "NULL"}::INT AS max_length
+        count(DISTINCT {name}) AS distinct_count,
+        {f"max(length({name}))" if kind == "string" else "NULL"}::INT AS max_length
     FROM fact
     """
     for name, kind in ORDER_COLUMNS.items()

@@ -41,7 +41,7 @@ STREAM_JOBS = {
     "cart-payment-match": CartPaymentMatch,
 }
 
-_POLICY_CHOICES = ("mark_from", "after_failure", "on_null_key", "replace")
+_POLICY_CHOICES = ("mark_from", "after_failure", "on_null_key", "replace", "watch")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -151,5 +151,6 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
 def _report(state: DataFrame) -> int:
     tables = sorted(state.collect())
     for table in tables:
-        print(f"{table.table_name}: {table.status} at {table.last_sync_at}, {table.error or f'{table.rows_synced} rows'}")
+        outcome = table.error or f"{table.rows_synced} rows"
+        print(f"{table.table_name}: {table.status} at {table.last_sync_at}, {outcome}")
     return int(any(table.status == FAILED for table in tables))

@@ -1,4 +1,4 @@
-"""What the queries of this package return, stated in plain DuckDB SQL for the tests, and the expressions behind them."""
+"""What the queries of this package return, stated in plain DuckDB SQL for the tests, and their expressions."""
 
 _SPACE = r"[\x{9}-\x{D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 

@@ -68,7 +68,8 @@ def pair_members(members: DataFrame) -> DataFrame:
     shared = [name for name in members.columns if name not in ("product_id", "huge")]
     placed = members.withColumn("block", F.pmod(F.hash("product_id"), F.col("blocks")))
     facing = placed.withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tiles = facing.groupBy(*shared, F.least("block", "facing").alias("low"), F.greatest("block", "facing").alias("high"))
+    low, high = F.least("block", "facing").alias("low"), F.greatest("block", "facing").alias("high")
+    tiles = facing.groupBy(*shared, low, high)
     gathered = tiles.agg(F.collect_list(F.struct("product_id", "huge", "block")).alias("tile"))
     pairs = gathered.withColumn("a", F.explode("tile")).withColumn("b", F.explode("tile"))
     once = pairs.where("a.product_id < b.product_id AND (low = high OR a.block != b.block)")

@@ -48,13 +48,15 @@ def _links(baskets: Baskets) -> DataFrame:
 
 
 def _nodes(baskets: Baskets, links: DataFrame) -> DataFrame:
-    linked = links.groupBy("product_id").agg(F.sum("weight").alias("weight"), F.count_if("outside_pools").alias("count"))
+    linked = links.groupBy("product_id").agg(
+        F.sum("weight").alias("weight"), F.count_if("outside_pools").alias("linked_neighbours")
+    )
     pooled_weight = sum(_is_in_pool(index) * size for index, size in enumerate(baskets.huge_sizes))
     return baskets.products.join(linked, "product_id").select(
         "product_id",
         "huge",
         (F.col("weight") + pooled_weight).alias("total_weight"),
-        (F.col("count") + _pooled_neighbours(baskets)).alias("neighbours"),
+        (F.col("linked_neighbours") + _pooled_neighbours(baskets)).alias("neighbours"),
     )
 
 

@@ -85,5 +85,6 @@ def _departures(measured: DataFrame, names: Sequence[str]) -> Column:
         mean = (F.col("sums")[name] - _trait(name) + _PRIOR_ORDERS * F.lit(shop_mean)) / others
         square = (F.col("squares")[name] - _trait(name) ** 2 + _PRIOR_ORDERS * F.lit(shop_square)) / others
         deviation = (_trait(name) - mean) / F.sqrt(F.greatest(square - mean**2, F.lit(_LEAST_SPREAD**2)))
-        departures.append(F.struct(F.abs(deviation).alias("size"), F.lit(name).alias("reason"), deviation.alias("deviation")))
+        size, reason = F.abs(deviation).alias("size"), F.lit(name).alias("reason")
+        departures.append(F.struct(size, reason, deviation.alias("deviation")))
     return F.array(*departures)

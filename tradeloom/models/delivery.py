@@ -37,7 +37,8 @@ class DeliveryTimeModel:
             (orders,) = cells.agg(F.sum("orders")).first()
             if not orders:
                 return cls(None)
-            ridge = LinearRegression(weightCol="orders", regParam=_PRIOR_ORDERS / orders, standardization=False, tol=1e-4)
+            penalty = _PRIOR_ORDERS / orders
+            ridge = LinearRegression(weightCol="orders", regParam=penalty, standardization=False, tol=1e-4)
             return cls(ridge.fit(_hashed(cells)))
 
     def predict(self, orders: DataFrame) -> DataFrame:

@@ -88,5 +88,6 @@ def _free_places(retailers: DataFrame, taken: DataFrame, top: int) -> DataFrame:
     # The n-th free place is pushed back by every taken place that has fewer than n free ones ahead of it.
     pushes = [F.count_if(F.col("place") - F.col("nth") < position) for position in range(1, top + 1)]
     pushed = numbered.groupBy("customer_id").agg(F.array(*pushes).alias("pushes"))
-    wanted = retailers.join(pushed, "customer_id", "left").withColumn("position", F.expr(f"explode(sequence(1, {top}))"))
+    positions = F.explode(F.sequence(F.lit(1), F.lit(top)))
+    wanted = retailers.join(pushed, "customer_id", "left").withColumn("position", positions)
     return wanted.withColumn("place", F.expr("position + coalesce(pushes[position - 1], 0)")).drop("pushes")

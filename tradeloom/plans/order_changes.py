@@ -1,4 +1,4 @@
-"""The order table as it stands once its change feed is applied."""
+"""The shop as it stands at different times, and which orders have changed in between."""
 
 from datetime import datetime
 
@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.times import utc_literal
 from tradeloom.operators.dedup import latest_per_key
+from tradeloom.operators.filters import changed_since
+from tradeloom.operators.joins import skew_join
 from tradeloom.operators.keyed import match_keys
+from tradeloom.sources.schemas import ORDER_LINKS, PAYMENT_TABLES
 from tradeloom.sources.shop import Shop
 
 
@@ -23,3 +26,20 @@ def with_changes_applied(shop: Shop, arrived_by: datetime | None = None) -> Shop
         changes = changes.where(F.col("arrived_at") <= utc_literal(arrived_by))
     _, unchanged = match_keys(shop["shop_order"], changes.select("id").distinct(), ["id"])
     return shop.replacing(shop_order=unchanged.unionByName(latest_changes(changes).select(unchanged.columns)))
+
+
+def with_payments_until(shop: Shop, moment: datetime) -> Shop:
+    """The shop without the payment attempts and loyalty bookings that were made after ``moment``."""
+    existed = F.isnull("created_at") | (F.col("created_at") <= utc_literal(moment))
+    return shop.replacing(**{table: shop[table].where(existed) for table in PAYMENT_TABLES})
+
+
+def touched_by_payments(shop: Shop, start: datetime, since: datetime) -> Shop:
+    """The orders written after ``start``, with a payment attempt or booking after ``since`` counting as an update."""
+    orders = changed_since(shop["shop_order"], start)
+    for table in PAYMENT_TABLES:
+        column, order_column = ORDER_LINKS[table]
+        recent = changed_since(shop[table], since, "created_at").groupBy(F.col(column).alias(order_column))
+        orders = skew_join(orders, recent.agg(F.max("created_at").alias("touched_at")), order_column, "left")
+        orders = orders.withColumn("updated_at", F.greatest("updated_at", "touched_at")).drop("touched_at")
+    return shop.replacing(shop_order=orders)

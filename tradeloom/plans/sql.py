@@ -5,7 +5,9 @@ from tradeloom.functions.sql import cleaned, levels, platform, top_level, units
 START = "TIMESTAMP '2000-01-01'"
 SNAPSHOT = "TIMESTAMP '2024-07-01'"
 
-PLACED_ORDERS = "SELECT * FROM shop_order WHERE ts_order_status <> 'not placed' AND ts_order_status <> 'payment pending'"
+_IS_PLACED = "ts_order_status <> 'not placed' AND ts_order_status <> 'payment pending'"
+
+PLACED_ORDERS = f"SELECT * FROM shop_order WHERE {_IS_PLACED}"
 PROVIDER_SESSIONS = "SELECT * FROM payment_session WHERE provider_id = 'payu'"
 BASE_PRICE_ROWS = """
 SELECT * FROM money_amount WHERE coalesce(region_id, price_list_id) IS NULL AND coalesce(min_quantity, 1) = 1
@@ -58,7 +60,7 @@ def extracted(orders: str = "FROM shop_order", since: str = START, version: str
             (SELECT context FROM cart WHERE cart.id = cart_id) AS context,
             (SELECT coalesce(sum(discount_value), 0) FROM loyalty_ledger WHERE reference_id = orders.id) AS discount
         FROM ({orders}) AS orders JOIN shop_customer ON shop_customer.id = customer_id AND ts_pincode <> '888888'
-        WHERE updated_at > {since} AND ts_order_status <> 'not placed' AND ts_order_status <> 'payment pending'
+        WHERE updated_at > {since} AND {_IS_PLACED}
     ), payments AS (
         SELECT cart_id, id AS session_id, coalesce(amount, 0) AS paid, {top_level("data", "mode")} AS mode
         FROM ({PROVIDER_SESSIONS})
@@ -85,7 +87,9 @@ def deduplicated(extract: str) -> str:
         {", ".join(f"{cleaned(name)} AS {name}" for name in texts)}
     )
     FROM ({extract})
-    QUALIFY row_number() OVER (PARTITION BY order_id, variant_id ORDER BY version DESC, line_id DESC, session_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY order_id, variant_id ORDER BY version DESC, line_id DESC, session_id DESC
+    ) = 1
     """
 
 

@@ -2,18 +2,20 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.money import minor_to_major
 from tradeloom.functions.times import utc_literal
 from tradeloom.operators.cleaning import clean_strings
 from tradeloom.operators.filters import live_rows
+from tradeloom.operators.joins import skew_join
 from tradeloom.operators.ordered import ordered_table
 from tradeloom.plans.catalog import join_variants
 from tradeloom.plans.order_lines import join_variant_product, placed_orders
 from tradeloom.plans.sales import line_value, product_sales, variant_sales, with_product_id
 from tradeloom.sources.shop import Shop
+from tradeloom.workspace import materialize
 
 # The percentages of all sales at which classes A and B end.
 CLASS_A_PERCENT = 80
@@ -27,15 +29,17 @@ def size_mix_by_style(shop: Shop) -> DataFrame:
     sold = spellings.agg(F.count("*").alias("line_count"), F.sum("quantity").alias("quantity"))
     styled = clean_strings(join_variant_product(sold, shop["product_variant"], shop["product"]), ["style", "size"])
     sizes = styled.where("style IS NOT NULL").groupBy("style", "size")
-    mix = sizes.agg(F.sum("line_count").alias("line_count"), F.sum("quantity").alias("quantity"))
-    return mix.withColumn("share", F.col("quantity") / F.sum("quantity").over(Window.partitionBy("style")))
+    mix = materialize(sizes.agg(F.sum("line_count").alias("line_count"), F.sum("quantity").alias("quantity")))
+    styles = mix.groupBy("style").agg(F.sum("quantity").alias("style_quantity"))
+    return skew_join(mix, styles, "style").selectExpr(*mix.columns, "quantity / style_quantity AS share")
 
 
 def abc_classes(shop: Shop) -> DataFrame:
     """All products with sales, best first, classed by the share of the total that those before them hold."""
     placed = placed_orders(shop["shop_order"]).selectExpr("id AS order_id")
     variants = shop["line_item"].join(placed, "order_id").groupBy("variant_id").agg(F.sum(line_value()).alias("value"))
-    products = with_product_id(variants, shop["product_variant"]).groupBy("product_id").agg(F.sum("value").alias("value"))
+    per_product = with_product_id(variants, shop["product_variant"]).groupBy("product_id")
+    products = per_product.agg(F.sum("value").alias("value"))
     selling = products.where("value > 0").withColumn("best_first", -F.col("value"))
     ranked = (
         ordered_table(selling, ["best_first", "product_id"])

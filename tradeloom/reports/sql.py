@@ -56,7 +56,9 @@ HAVING count(*) > 0
 """
 
 TOP_STYLES_BY_PROVINCE = f"""
-WITH styles AS (SELECT province, {month_of("order_date")} AS order_month, style, {_SALES} FROM ({ORDER_FACT}) GROUP BY ALL)
+WITH styles AS (
+    SELECT province, {month_of("order_date")} AS order_month, style, {_SALES} FROM ({ORDER_FACT}) GROUP BY ALL
+)
 SELECT province, order_month,
     (row_number() OVER (PARTITION BY province, order_month ORDER BY line_amount DESC, style))::INT AS position,
     style, quantity, line_amount
@@ -81,7 +83,8 @@ WITH selling AS (
     SELECT product_id, sum(unit_price * quantity) AS value
     FROM ({PLACED_LINES}) WHERE product_id IS NOT NULL GROUP BY ALL HAVING value > 0
 ), ranked AS (
-    SELECT *, row_number() OVER best_first AS position, sum(value) OVER best_first AS so_far, sum(value) OVER () AS total
+    SELECT *, row_number() OVER best_first AS position, sum(value) OVER best_first AS so_far,
+        sum(value) OVER () AS total
     FROM selling WINDOW best_first AS (ORDER BY value DESC, product_id)
 )
 SELECT product_id, {units("value")} AS line_amount, position, so_far / total AS cumulative_share,
@@ -96,7 +99,8 @@ SELECT product.id AS product_id, created_at AS launch_date,
     coalesce(sum(quantity), 0)::BIGINT AS quantity_total,
     count(DISTINCT customer_id) FILTER (ordered_at < created_at + INTERVAL 90 DAY) AS retailers_90d,
     min(ordered_at) AS first_sale_at
-FROM product LEFT JOIN ({PLACED_LINES}) AS sold ON sold.product_id = product.id AND quantity > 0 AND ordered_at >= created_at
+FROM product
+LEFT JOIN ({PLACED_LINES}) AS sold ON sold.product_id = product.id AND quantity > 0 AND ordered_at >= created_at
 WHERE created_at IS NOT NULL
 GROUP BY product.id, created_at
 """
@@ -121,7 +125,8 @@ WITH steps AS (
     FROM ({_PRICE_POINTS}) WINDOW in_time AS (PARTITION BY variant_id ORDER BY created_at)
     QUALIFY row_number() OVER in_time = 1 OR amount IS DISTINCT FROM lag(amount) OVER in_time
 )
-SELECT variant_id, valid_from, lead(valid_from) OVER in_time AS valid_to, price, lag(price) OVER in_time AS previous_price
+SELECT variant_id, valid_from, lead(valid_from) OVER in_time AS valid_to, price,
+    lag(price) OVER in_time AS previous_price
 FROM steps WINDOW in_time AS (PARTITION BY variant_id ORDER BY valid_from)
 """
 
@@ -139,7 +144,8 @@ def _catalog_at(day: str) -> str:
     SELECT product_variant.id AS variant_id, {units("amount")} AS price
     FROM product_variant JOIN product ON product.id = product_id
     LEFT JOIN ({newest_prices(f"(created_at > '{day}') IS NOT TRUE")}) ON variant_id = product_variant.id
-    WHERE (product.created_at > '{day}' OR product.deleted_at <= '{day}' OR product_variant.deleted_at <= '{day}') IS NOT TRUE
+    WHERE (product.created_at > '{day}' OR product.deleted_at <= '{day}' OR product_variant.deleted_at <= '{day}')
+        IS NOT TRUE
     """
 
 
@@ -159,7 +165,8 @@ WITH valued AS (
     FROM line_item JOIN ({SUM_DISCOUNTS}) ON reference_id = order_id
     WHERE unit_price * quantity > 0 AND discount > 0
 ), shared AS (
-    SELECT *, whole * value // total AS share, whole - sum(whole * value // total) OVER (PARTITION BY order_id) AS spare,
+    SELECT *, whole * value // total AS share,
+        whole - sum(whole * value // total) OVER (PARTITION BY order_id) AS spare,
         row_number() OVER (PARTITION BY order_id ORDER BY whole * value % total DESC, id) AS place
     FROM valued
 )

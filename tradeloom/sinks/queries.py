@@ -57,7 +57,9 @@ def append_by_name(spark: SparkSession, source_dir: str) -> DataFrame:
 def sort_by_change_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """The position of each extracted row in an export that follows the orders' last changes."""
     order, path = ["updated_at", "order_id", "variant_id"], new_location(spark, "order-export")
-    write_sorted(order_lines(open_shop(spark, source_dir), carry=["updated_at"]), order, path)
+    # Rows that tie would all fall to one task, so the sort goes on to the ids that tell them apart.
+    ids = ["line_id", "session_id"]
+    write_sorted(order_lines(open_shop(spark, source_dir), carry=["updated_at", *ids]), [*order, *ids], path)
     return read_sorted(spark, path).select("position", *order)
 
 

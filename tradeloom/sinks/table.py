@@ -81,12 +81,6 @@ class Table:
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in version.folders))
 
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of just those days or months into which ``rows`` fall."""
-        names = {name for (name,) in rows.select(self.partitioning.folder_name).distinct().collect()}
-        version = self.current()
-        return self.read(replace(version, folders=[f for f in version.folders if _last_segment(f) in names]))
-
     def ensure(self, schema: StructType) -> None:
         """Create the table, empty, unless it exists."""
         version = self.current()

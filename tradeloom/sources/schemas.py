@@ -41,3 +41,6 @@ ORDER_LINKS = {
     "cart": ("id", "cart_id"),
     "shop_customer": ("id", "customer_id"),
 }
+
+# The tables whose new rows change an order's total.
+PAYMENT_TABLES = ("payment_session", "loyalty_ledger")

@@ -3,11 +3,13 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tradeloom.folders import ScratchFolder
+from tradeloom.plans.rules import DEFAULT_RULES, ShopRules
 from tradeloom.sources.shop import STREAM_BATCH_BYTES, stream_table
 from tradeloom.workspace import materialize
 
@@ -15,19 +17,20 @@ _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+@dataclass
 class StreamJob(ABC):
     """Follows tables in ``source_dir``, keeping its progress and its results under ``location``.
 
     A new job on the same location carries on where the last one stopped.
     """
 
-    output_mode = "append"
+    spark: SparkSession
+    source_dir: str
+    location: str
+    rules: ShopRules = DEFAULT_RULES
+    batch_bytes: int = STREAM_BATCH_BYTES
 
-    def __init__(self, spark: SparkSession, source_dir: str, location: str, batch_bytes: int = STREAM_BATCH_BYTES):
-        self.spark = spark
-        self.source_dir = source_dir
-        self.location = location
-        self.batch_bytes = batch_bytes
+    output_mode = "append"
 
     @abstractmethod
     def stream(self) -> DataFrame:

@@ -42,7 +42,7 @@ class OrderLineSync(UpsertingJob):
     def prepare(self) -> None:
         last_run = self.warehouse.last_run(ORDERS)
         if last_run is None or last_run.mark is None:
-            require_success(sync_orders(open_shop(self.spark, self.source_dir), self.warehouse))
+            require_success(sync_orders(open_shop(self.spark, self.source_dir), self.warehouse, rules=self.rules))
 
     def stream(self) -> DataFrame:
         return self.follow("order_change")
@@ -50,11 +50,11 @@ class OrderLineSync(UpsertingJob):
     def store(self, batch: DataFrame, batch_id: int, staging: ScratchFolder) -> None:
         if self.warehouse.last_run(ORDERS).stream_batches > batch_id:
             return
-        sync = OrderSync(self.warehouse)
+        sync = OrderSync(self.warehouse, rules=self.rules)
         started = replace(sync.begin(), since=sync.policy.start, stream_batches=batch_id + 1)
         # The other tables are opened anew for every batch, so that it finds the lines and payments of new orders.
         shop = narrow_to_orders(open_shop(self.spark, self.source_dir), batch)
-        rows = materialize(change_batch(shop, started.since, sync.rules), staging)
+        rows = materialize(change_batch(shop, started.since, self.rules), staging)
         run, load = sync.write(sync.check(materialize(self._newer_than_stored(rows), staging), started, "change_id"))
         load.publish(run)
 
@@ -180,7 +180,8 @@ class OverdueDispatches(UpsertingJob):
         in_time = F.isnotnull("closed_at") & (F.col("closed_at") <= deadline)
         fallen_due = self.watched.read_where((deadline >= utc_literal(before)) & (deadline < utc_literal(now)))
         columns = ["id", "placed_at", "deadline", "closed_at", (deadline < utc_literal(now)).alias("overdue")]
-        watched = placed.where(~in_time).select(columns).union(fallen_due.join(batch, "id", "left_anti").select(columns))
+        unmentioned = fallen_due.join(batch, "id", "left_anti")
+        watched = placed.where(~in_time).select(columns).union(unmentioned.select(columns))
         self.watched.apply(batch_id, watched, placed.where(in_time), feed_time=now.isoformat())
 
     def result(self) -> DataFrame:

@@ -31,9 +31,12 @@ class RetryBursts(UpsertingJob):
 
     @cached_property
     def slots(self) -> LayeredTable:
-        keys = "cart_id string, slot bigint, provider_id string, batch_id bigint"
-        schema = f"{keys}, first_at timestamp_ntz, last_at timestamp_ntz, attempts bigint"
-        return LayeredTable(self.spark, f"{self.location}/slots", schema, ["cart_id", "slot", "provider_id", "batch_id"])
+        schema = (
+            "cart_id string, slot bigint, provider_id string, batch_id bigint, "
+            "first_at timestamp_ntz, last_at timestamp_ntz, attempts bigint"
+        )
+        keys = ["cart_id", "slot", "provider_id", "batch_id"]
+        return LayeredTable(self.spark, f"{self.location}/slots", schema, keys)
 
     @cached_property
     def bursts(self) -> LayeredTable:
@@ -95,7 +98,8 @@ class CartPaymentMatch(UpsertingJob):
 
     def stream(self) -> DataFrame:
         carts = self.follow("cart").selectExpr("id AS cart_id", "created_at")
-        attempts = provider_sessions(self.follow("payment_session")).selectExpr("cart_id", "id AS session_id", "created_at")
+        sessions = provider_sessions(self.follow("payment_session"), self.rules)
+        attempts = sessions.selectExpr("cart_id", "id AS session_id", "created_at")
         return attempts.unionByName(carts, allowMissingColumns=True).dropna(subset=["cart_id", "created_at"])
 
     def store(self, batch: DataFrame, batch_id: int, staging: ScratchFolder) -> None:

@@ -40,7 +40,8 @@ GROUP BY ALL
 
 STREAM_HOURLY_PAYMENTS = f"""
 SELECT date_trunc('hour', created_at) AS hour_start, {cleaned(top_level("data", "mode"))} AS mode, count(*) AS sessions,
-    count(*) FILTER ({top_level("data", "status")} = 'failure') AS failures, {units("coalesce(sum(amount), 0)")} AS amount
+    count(*) FILTER ({top_level("data", "status")} = 'failure') AS failures,
+    {units("coalesce(sum(amount), 0)")} AS amount
 FROM ({PROVIDER_SESSIONS})
 WHERE created_at IS NOT NULL
 GROUP BY ALL

@@ -73,7 +73,7 @@ class HourlyPayments(RunningAggregate):
     keys = ("hour_start", "mode")
 
     def stream(self) -> DataFrame:
-        sessions = provider_sessions(self.follow("payment_session")).where("created_at IS NOT NULL")
+        sessions = provider_sessions(self.follow("payment_session"), self.rules).where("created_at IS NOT NULL")
         replies = sessions.withColumn("reply", json_fields(F.col("data"), "mode", "status"))
         hour, mode = hour_start(F.col("created_at")).alias("hour_start"), clean_text(F.col("reply.mode")).alias("mode")
         return replies.groupBy(hour, mode).agg(

@@ -41,8 +41,12 @@ def sync_all(
     clock: Clock = utc_now,
 ) -> DataFrame:
     """Sync orders, then products, and return the sync state. A failure of one does not stop the other."""
-    sync_orders(shop, target, policy, rules, clock)
-    sync_products(shop, target, rules, clock)
+    target.prepare()
+    try:
+        sync_orders(shop, target, policy, rules, clock)
+    finally:
+        # The order sync raises only if its own log is unusable, which need not keep the products from loading.
+        sync_products(shop, target, rules, clock)
     return sync_state(target.history())
 
 
@@ -64,7 +68,7 @@ def sync_orders(
             run, load = sync.write(batch)
             if gate:
                 gate(run, batch.loadable)
-        return sync.publish(batch, run, load)
+            return sync.publish(batch, run, load)
 
     return _attempt(target, sync.begin(), load_batch)
 

@@ -13,13 +13,14 @@ from tradeloom.operators.filters import changed_since
 from tradeloom.operators.joins import skew_join
 from tradeloom.operators.keyed import has_null_key
 from tradeloom.plans.batches import order_batch
-from tradeloom.plans.order_lines import ORDER_COLUMNS, ORDER_KEY
+from tradeloom.plans.order_changes import touched_by_payments
+from tradeloom.plans.order_lines import ORDER_KEY
 from tradeloom.plans.rules import DEFAULT_RULES, ShopRules
 from tradeloom.sources.schemas import ORDER_LINKS
 from tradeloom.sources.shop import Shop
 from tradeloom.sync.log import Clock, SyncRun, utc_now
-from tradeloom.sync.policy import DEFAULT_POLICY, OnNullKey, Replace, SyncPolicy
-from tradeloom.sync.warehouse import ORDERS, PendingLoad, Warehouse
+from tradeloom.sync.policy import DEFAULT_POLICY, OnNullKey, Replace, SyncPolicy, Watch
+from tradeloom.sync.warehouse import ORDERS, TRACED_ORDER_COLUMNS, PendingLoad, Warehouse
 from tradeloom.workspace import materialize
 
 # The most that the keys of a batch's orders may weigh to be broadcast, and what a row adds to its keys' text.
@@ -58,8 +59,11 @@ class OrderSync:
 
     def stage(self, shop: Shop, run: SyncRun, staging: ScratchFolder) -> StagedBatch:
         """Extract, clean and deduplicate the orders changed since the run's mark, and check the batch's keys."""
+        is_incremental = run.since > self.policy.start
+        if is_incremental and self.policy.watch == Watch.PAYMENTS:
+            shop = touched_by_payments(shop, self.policy.start, run.since)
         touched = changed_since(shop["shop_order"], run.since)
-        if run.since > self.policy.start:
+        if is_incremental:
             touched = materialize(touched, staging)
             shop = narrow_to_orders(shop, touched)
         batch = self.check(materialize(order_batch(shop, run.since, self.rules), staging), run, "updated_at")
@@ -89,10 +93,9 @@ class OrderSync:
             rows_synced=kept - null_keys,
         )
         change_id = F.col("change_id") if version == "change_id" else F.lit(None)
-        loadable = staged.where(~null_key).select(
-            *ORDER_COLUMNS, F.lit(run.run_id).cast("bigint").alias("run_id"), change_id.cast("bigint").alias("change_id")
-        )
-        return StagedBatch(counted, loadable, staged.where(null_key), newest)
+        origin = {"run_id": F.lit(run.run_id).cast("bigint"), "change_id": change_id.cast("bigint")}
+        traced = staged.withColumns(origin).select(*TRACED_ORDER_COLUMNS)
+        return StagedBatch(counted, traced.where(~null_key), traced.where(null_key), newest)
 
     def write(self, batch: StagedBatch) -> tuple[SyncRun, PendingLoad]:
         """Write the quarantine and the target's next state. A batch that changes nothing writes no table."""

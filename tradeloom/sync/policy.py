@@ -40,12 +40,21 @@ class Replace(StrEnum):
     ORDERS = "orders"
 
 
+class Watch(StrEnum):
+    """Which writes make an order count as changed."""
+
+    ORDER = "order"
+    # Also a new payment attempt or loyalty booking, which changes the order's total without touching the order.
+    PAYMENTS = "payments"
+
+
 @dataclass(frozen=True)
 class SyncPolicy:
     mark_from: MarkFrom = MarkFrom.RUN_START
     after_failure: AfterFailure = AfterFailure.RELOAD
     on_null_key: OnNullKey = OnNullKey.QUARANTINE
     replace: Replace = Replace.LINES
+    watch: Watch = Watch.ORDER
     # How far before the mark each run starts, to catch writes that were committed late.
     lookback: timedelta = timedelta(0)
     start: datetime = START_OF_HISTORY

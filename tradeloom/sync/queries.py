@@ -15,7 +15,7 @@ from tradeloom.functions.money import sum_money
 from tradeloom.functions.numbers import sum_or_zero
 from tradeloom.functions.times import utc_literal
 from tradeloom.operators.filters import changed_since
-from tradeloom.plans.order_changes import latest_changes, with_changes_applied
+from tradeloom.plans.order_changes import latest_changes, with_changes_applied, with_payments_until
 from tradeloom.plans.rules import SNAPSHOT_AT
 from tradeloom.sinks.table import DatePartitioning, Table
 from tradeloom.sources.shop import Shop, open_shop
@@ -23,7 +23,7 @@ from tradeloom.sync import jobs, log
 from tradeloom.sync.database_warehouse import DatabaseWarehouse
 from tradeloom.sync.log import SyncRun, fixed_clock, require_success
 from tradeloom.sync.orders import OrderSync
-from tradeloom.sync.policy import DEFAULT_POLICY, MarkFrom, OnNullKey, Replace, SyncPolicy
+from tradeloom.sync.policy import DEFAULT_POLICY, MarkFrom, OnNullKey, Replace, SyncPolicy, Watch
 from tradeloom.sync.warehouse import BY_ORDER_MONTH, ORDERS, PRODUCTS, FileWarehouse, Warehouse
 from tradeloom.workspace import new_location
 
@@ -60,6 +60,14 @@ def sync_orders_with_deletes(spark: SparkSession, source_dir: str) -> DataFrame:
     return sync_orders_incremental(spark, source_dir, SyncPolicy(replace=Replace.ORDERS))
 
 
+def sync_orders_with_late_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """An incremental sync that also reloads the orders which got a payment or a discount after the first load."""
+    shop, target = open_shop(spark, source_dir), _new_warehouse(spark)
+    _load_snapshot(with_payments_until(shop, SNAPSHOT_AT), target)
+    _load_changes(shop, target, SyncPolicy(watch=Watch.PAYMENTS))
+    return target.read(ORDERS)
+
+
 def sync_orders_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each month's folder holds after an incremental sync, and how much of it the last run wrote."""
     target = _new_warehouse(spark)
@@ -77,7 +85,8 @@ def sync_orders_scheduled(spark: SparkSession, source_dir: str) -> DataFrame:
     """The logged mark and counts of a run at each time of ``SCHEDULE``, over the changes that had arrived by then."""
     shop, target = open_shop(spark, source_dir), _new_warehouse(spark)
     for moment in SCHEDULE:
-        require_success(jobs.sync_orders(with_changes_applied(shop, arrived_by=moment), target, clock=fixed_clock(moment)))
+        arrived = with_changes_applied(shop, arrived_by=moment)
+        require_success(jobs.sync_orders(arrived, target, clock=fixed_clock(moment)))
     return _run_counts(target)
 
 
@@ -233,7 +242,8 @@ def _load_snapshot(shop: Shop, target: Warehouse, policy: SyncPolicy = DEFAULT_P
 
 
 def _load_changes(shop: Shop, target: Warehouse, policy: SyncPolicy = DEFAULT_POLICY) -> SyncRun:
-    return require_success(jobs.sync_orders(with_changes_applied(shop), target, policy, clock=fixed_clock(FEED_ENDS_AT)))
+    later = with_changes_applied(shop)
+    return require_success(jobs.sync_orders(later, target, policy, clock=fixed_clock(FEED_ENDS_AT)))
 
 
 def _load_snapshot_then_changes(shop: Shop, target: Warehouse, policy: SyncPolicy = DEFAULT_POLICY) -> SyncRun:

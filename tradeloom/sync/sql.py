@@ -7,11 +7,11 @@ from tradeloom.plans.sql import LATER_ORDERS, ORDER_FACT, PRODUCT_CATALOG, SNAPS
 from tradeloom.plans.sql import deduplicated, extracted, loadable, orders_after_changes
 
 
-def upserted(batch: str) -> str:
+def upserted(batch: str, first_load: str = ORDER_FACT) -> str:
     """The first load with a batch upserted into it."""
     return f"""
     WITH batch AS MATERIALIZED ({batch})
-    SELECT * FROM batch UNION ALL SELECT * FROM ({ORDER_FACT}) ANTI JOIN batch USING (order_id, variant_id)
+    SELECT * FROM batch UNION ALL SELECT * FROM ({first_load}) ANTI JOIN batch USING (order_id, variant_id)
     """
 
 
@@ -36,10 +36,26 @@ SYNC_ORDERS_LOOKBACK = upserted(loadable(extracted(LATER_ORDERS, f"{_DATA_MARK}
 SYNC_ORDERS_RELOAD_AFTER_FAILURE = upserted(loadable(extracted(LATER_ORDERS)))
 
 SYNC_ORDERS_WITH_DELETES = f"""
-SELECT * FROM ({ORDER_FACT}) WHERE order_id NOT IN (SELECT display_id FROM ({LATER_ORDERS}) WHERE updated_at > {SNAPSHOT})
+SELECT * FROM ({ORDER_FACT})
+WHERE order_id NOT IN (SELECT display_id FROM ({LATER_ORDERS}) WHERE updated_at > {SNAPSHOT})
 UNION ALL {CHANGED_BATCH}
 """
 
+_TOUCHED_ORDERS = f"""
+SELECT * FROM ({LATER_ORDERS})
+WHERE updated_at > {SNAPSHOT}
+    OR id IN (SELECT reference_id FROM loyalty_ledger WHERE created_at > {SNAPSHOT})
+    OR cart_id IN (SELECT cart_id FROM payment_session WHERE created_at > {SNAPSHOT})
+"""
+
+_FACT_AT_SNAPSHOT = f"""
+WITH loyalty_ledger AS (FROM main.loyalty_ledger WHERE (created_at > {SNAPSHOT}) IS NOT TRUE),
+    payment_session AS (FROM main.payment_session WHERE (created_at > {SNAPSHOT}) IS NOT TRUE)
+{ORDER_FACT}
+"""
+
+SYNC_ORDERS_WITH_LATE_PAYMENTS = upserted(loadable(extracted(_TOUCHED_ORDERS)), _FACT_AT_SNAPSHOT)
+
 SYNC_ORDERS_BY_MONTH = f"""
 SELECT {month_of("order_date")} AS order_month, count(*) AS target_rows, count(in_batch) AS batch_rows,
     count(DISTINCT order_id) AS order_count, {_LINE_AMOUNT}
@@ -65,7 +81,8 @@ def _run_counts(*days: str) -> str:
     )
     return f"""
     WITH runs (run_no, mark) AS (VALUES {", ".join(f"({run_no}, {mark})" for run_no, (mark, _) in runs)}), kept AS (
-        SELECT run_no, variant_id, count(*) AS copies, run_no > min(run_no) OVER (PARTITION BY order_id, variant_id) AS held
+        SELECT run_no, variant_id, count(*) AS copies,
+            run_no > min(run_no) OVER (PARTITION BY order_id, variant_id) AS held
         FROM ({extracts})
         GROUP BY run_no, order_id, variant_id
     ), counts AS (
@@ -107,7 +124,8 @@ SELECT 'orders' AS table_name, 1::BIGINT AS run_id, if(refused, 0, all_rows) AS
     if(refused, 'failed', 'success') AS status, refused AS has_error
 FROM strict
 UNION ALL
-SELECT 'orders', 2, if(refused, all_rows, (SELECT count(*) FROM ({loadable(extracted(since=SNAPSHOT))}))), 'success', false
+SELECT 'orders', 2, if(refused, all_rows, (SELECT count(*) FROM ({loadable(extracted(since=SNAPSHOT))}))),
+    'success', false
 FROM strict
 UNION ALL
 SELECT 'products', 1, {_PRODUCT_ROWS}, 'success', false

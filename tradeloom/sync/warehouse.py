@@ -6,9 +6,9 @@ from dataclasses import asdict, dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tradeloom.folders import Folder, ScratchFolder
+from tradeloom.operators.dedup import latest_per_key
 from tradeloom.plans.catalog import PRODUCT_COLUMNS
 from tradeloom.plans.order_lines import ORDER_COLUMNS, ORDER_KEY
 from tradeloom.sinks.table import DatePartitioning, Table, Version, empty_table
@@ -17,6 +17,8 @@ from tradeloom.sync.log import LOG_COLUMNS, SyncRun
 ORDERS = "orders"
 PRODUCTS = "products"
 TABLE_COLUMNS = {ORDERS: ORDER_COLUMNS, PRODUCTS: PRODUCT_COLUMNS}
+# In files, an order row also names the run that wrote it and, if it was streamed, its change.
+TRACED_ORDER_COLUMNS = {**ORDER_COLUMNS, "run_id": "bigint", "change_id": "bigint"}
 
 BY_ORDER_MONTH = DatePartitioning("order_month", "order_date", "month")
 
@@ -51,15 +53,16 @@ class Warehouse(ABC):
     def set_aside(self, rows: DataFrame) -> str:
         """Write order rows to the quarantine. They count once a logged run carries the returned name."""
         name = f"batch-{uuid4().hex}"
-        rows.select(*ORDER_COLUMNS).write.parquet(f"{self.location}/quarantine/quarantine={name}")
+        rows.write.parquet(f"{self.location}/quarantine/quarantine={name}")
         return name
 
     def quarantine(self) -> DataFrame:
-        """The order rows that runs have set aside, each with its ``run_id``."""
-        path, schema = f"{self.location}/quarantine", f"{schema_of(ORDER_COLUMNS)}, quarantine string"
+        """Each order's row without a variant, as it was last set aside, with the ``run_id`` that did so."""
+        path, schema = f"{self.location}/quarantine", f"{schema_of(TRACED_ORDER_COLUMNS)}, quarantine string"
         written = Folder(self.spark, path).exists()
         rows = self.spark.read.schema(schema).parquet(path) if written else empty_table(self.spark, schema)
-        return rows.join(self.history().select("quarantine", "run_id"), "quarantine").drop("quarantine")
+        logged = rows.join(self.history(), "quarantine", "left_semi")
+        return latest_per_key(logged, ORDER_KEY, ["change_id", "run_id"]).select(*ORDER_COLUMNS, "run_id")
 
     @abstractmethod
     def read(self, table_name: str) -> DataFrame:
@@ -87,12 +90,16 @@ class Warehouse(ABC):
 
 
 class FileWarehouse(Warehouse):
-    """Parquet tables, the orders in one folder per month. A run's log entry is part of its table's commit record."""
+    """Parquet tables. A run's log entry is part of its table's commit record.
 
-    def __init__(self, spark: SparkSession, location: str):
+    Orders lie in one folder per month, or per day if ``partitioning`` says so, and a run rewrites only the folders that
+    it touches.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, partitioning: DatePartitioning = BY_ORDER_MONTH):
         super().__init__(spark, location)
         self.tables = {
-            ORDERS: Table(spark, f"{location}/{ORDERS}", BY_ORDER_MONTH),
+            ORDERS: Table(spark, f"{location}/{ORDERS}", partitioning),
             PRODUCTS: Table(spark, f"{location}/{PRODUCTS}"),
         }
 
@@ -101,7 +108,7 @@ class FileWarehouse(Warehouse):
 
     def orders_with_origin(self) -> DataFrame:
         """The order rows with the ``run_id`` that wrote each and, for a streamed row, its ``change_id``."""
-        return self._read(ORDERS, {**ORDER_COLUMNS, "run_id": "bigint", "change_id": "bigint"})
+        return self._read(ORDERS, TRACED_ORDER_COLUMNS)
 
     def history(self) -> DataFrame:
         logs = [table.commits.path for table in self.tables.values() if table.commits.exists()]
