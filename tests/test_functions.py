@@ -124,3 +124,9 @@ def test_day_after_follows_the_given_calendar():
 
 def test_hour_start_ignores_daylight_saving():
     assert_maps(times.hour_start, "timestamp_ntz", {"2024-03-10 02:30": at("2024-03-10 02:00")})
+
+
+def test_elapsed_time_ignores_daylight_saving():
+    cases = {"2024-03-10 02:30": 3600 * 10**6, "2024-03-10 03:30": 7200 * 10**6, "2024-03-10 01:29:59.999999": -1}
+    start = times.utc_literal(at("2024-03-10 01:30"))
+    assert_maps(lambda end: times.micros_between(start, end), "timestamp_ntz", cases)

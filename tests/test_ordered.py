@@ -34,7 +34,8 @@ def test_every_window_function(hot_group_rows):
         neighbours = [None, *((label,) for label in labels), None]
         for number, row in enumerate(group, start=1):
             known = next(filter(None, reversed(labels[:number])), None)
-            running = (sum(amounts[:number]), min(amounts[:number]), sum(amounts))
+            so_far = amounts[:number]
+            running = (sum(so_far), min(so_far), max(so_far[:-1], default=None), sum(amounts))
             expected.append((*row, number, *running, neighbours[number - 1], neighbours[number + 1], known))
 
     groups = ordered_groups(frame(SCHEMA, rows).repartition(5), ["key"], ["step"])
@@ -42,6 +43,7 @@ def test_every_window_function(hot_group_rows):
         groups.with_row_number("number")
         .with_running_sum("so_far", "amount")
         .with_running_min("least", "amount")
+        .with_max_before("greatest", "amount")
         .with_total("total", "amount")
         .with_previous("previous", "label")
         .with_next("next", "label")

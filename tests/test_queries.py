@@ -1,22 +1,48 @@
-"""Every query that SQL can state, against that SQL."""
+"""Every query that SQL can state, against that SQL: on the sample data, and on a small shop made of edge cases."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from tests.compare import assert_matches_sql
+from tests.odd_shop import odd_tables
+from tests.shops import write_shop
 from tradeloom.cli import QUERY_PACKAGES, package_queries
 
-STATED_QUERIES = [
-    pytest.param(query, sql, id=name)
+STATED_QUERIES = {
+    name: (package, query, sql)
     for package in QUERY_PACKAGES
     if find_spec(f"tradeloom.{package}.sql")
     for name, query in package_queries(package).items()
     if (sql := getattr(import_module(f"tradeloom.{package}.sql"), name.upper(), None))
+}
+
+# The other packages meet their edge cases in test modules of their own.
+ODD_SHOP_PACKAGES = ("plans", "audits", "reports", "streaming")
+
+CASES = [
+    *((name, "sample") for name in STATED_QUERIES),
+    *((name, "odd") for name, (package, _, _) in STATED_QUERIES.items() if package in ODD_SHOP_PACKAGES),
 ]
 
 
-@pytest.mark.parametrize(("query", "sql"), STATED_QUERIES)
-def test_query_matches_its_sql(spark, medium_data, query, sql):
-    assert_matches_sql(query(spark, medium_data), sql, medium_data)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, medium_data, tmp_path_factory):
+    """The selected cases, running side by side, since a query over so little data leaves most cores idle."""
+    sources = {"sample": medium_data, "odd": write_shop(tmp_path_factory.mktemp("odd"), odd_tables(seed=2))}
+
+    def compare(name, source):
+        _, query, sql = STATED_QUERIES[name]
+        assert_matches_sql(query(spark, sources[source]), sql, sources[source])
+
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_matches_its_sql(comparisons, case):
+    comparisons[case].result()

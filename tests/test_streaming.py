@@ -29,7 +29,9 @@ UPSERTING_JOBS = {
 
 
 @pytest.fixture
-def source(spark, tmp_path):
+def source(configure, tmp_path):
+    # Every restart opens one state store per partition.
+    configure({"spark.sql.shuffle.partitions": 2})
     return Path(write_shop(tmp_path / "source", {}))
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from tests.compare import rows_of
 from tests.shops import WORKED_EXAMPLE, at, order, shop_of, trading_tables, write_shop
+from tradeloom.operators.joins import BROADCAST_SETTING
 from tradeloom.sync import jobs, queries
 from tradeloom.sync.database_warehouse import DatabaseWarehouse
 from tradeloom.sync.log import FAILED, SUCCESS, SyncRun, fixed_clock, sync_state
@@ -163,9 +164,10 @@ def test_an_unreachable_source_or_target_stops_the_job_before_it_writes(spark, t
 
 
 @pytest.mark.parametrize("max_key_bytes", [0, 10_000], ids=["shuffled", "broadcast"])
-def test_narrowing_keeps_exactly_the_rows_of_the_given_orders(spark, max_key_bytes):
+def test_narrowing_keeps_exactly_the_rows_of_the_given_orders(configure, max_key_bytes):
+    configure({BROADCAST_SETTING: max_key_bytes})
     shop = shop_of(WORKED_EXAMPLE)
-    narrowed = narrow_to_orders(shop, shop["shop_order"].where("cart_id = 'k1'"), max_key_bytes)
+    narrowed = narrow_to_orders(shop, shop["shop_order"].where("cart_id = 'k1'"))
     assert rows_of(narrowed["line_item"], "id") == [("l1",), ("l2",), ("l3",)]
     assert rows_of(narrowed["payment_session"], "id") == [("s1",)]
 

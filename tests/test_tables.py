@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import rows_of
 from tests.shops import at, frame
 from tradeloom.errors import KeyViolation, SchemaMismatch
+from tradeloom.operators.joins import BROADCAST_SETTING
 from tradeloom.sinks.export import read_sorted, write_sorted
 from tradeloom.sinks.layered import LayeredTable
 from tradeloom.sinks.table import DatePartitioning, Table
@@ -71,7 +72,9 @@ def test_of_two_writers_from_one_version_the_second_is_refused(table):
     assert len(table.unused_folders()) == 2
 
 
-def test_only_months_that_gain_or_lose_a_row_are_rewritten(spark, tmp_path):
+@pytest.mark.parametrize("max_key_bytes", [0, 10_000], ids=["shuffled", "broadcast"])
+def test_only_months_that_gain_or_lose_a_row_are_rewritten(spark, configure, tmp_path, max_key_bytes):
+    configure({BROADCAST_SETTING: max_key_bytes})
     table = Table(spark, str(tmp_path), DatePartitioning("month", "created", "month"))
     table.replace(frame(DATED, [(1, "2024-01-05"), (2, "2024-02-05"), (3, "2024-02-06"), (4, None)]))
     before = set(table.read().inputFiles())

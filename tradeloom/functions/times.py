@@ -59,7 +59,8 @@ def hour_start(time: Column) -> Column:
 
 
 def micros_between(start: Column, end: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", start, end)
+    """Elapsed microseconds. Like ``date_trunc``, ``timestamp_diff`` would detour through the session's zone."""
+    return ((end - start).cast("decimal(18,6)") * 1_000_000).cast("bigint")
 
 
 def days_between(start: Column, end: Column) -> Column:

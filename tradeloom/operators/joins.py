@@ -5,6 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradeloom.functions.numbers import sum_or_zero
+
+BROADCAST_SETTING = "spark.tradeloom.broadcastKeyBytes"
+DEFAULT_BROADCAST_KEY_BYTES = 128 * 2**20
+
+# What a row takes in a hash table, beside the text of its keys.
+_ROW_OVERHEAD_BYTES = 100
+
+
+def fits_broadcast(keys: DataFrame) -> bool:
+    """Weigh a table of keys against the setting ``spark.tradeloom.broadcastKeyBytes``."""
+    limit = int(keys.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_KEY_BYTES)))
+    (weight,) = keys.agg(sum_or_zero(F.octet_length(F.concat_ws("", *keys.columns)) + _ROW_OVERHEAD_BYTES)).first()
+    return weight <= limit
+
 
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join whose hot keys adaptive execution is free to split.

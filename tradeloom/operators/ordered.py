@@ -11,6 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tradeloom.folders import ScratchFolder
 from tradeloom.workspace import materialize
 
 HOT_GROUP_SETTING = "spark.tradeloom.hotGroupRows"
@@ -25,6 +26,7 @@ class OrderedGroups:
     keys: Sequence[str]
     order: Sequence[str]
     sliced: bool
+    scratch: ScratchFolder | None = None
 
     def with_row_number(self, name: str) -> "OrderedGroups":
         """Number each group's rows from 1."""
@@ -41,6 +43,11 @@ class OrderedGroups:
         local = F.min(value).over(self._up_to_row)
         return self._with(name, local, F.min(value), F.min("_summary").over(self._earlier_slices), F.least)
 
+    def with_max_before(self, name: str, value: Column | str) -> "OrderedGroups":
+        """Take the greatest value of the rows before this one; null on a group's first row."""
+        local = F.max(value).over(self._within_slice.rowsBetween(Window.unboundedPreceding, -1))
+        return self._with(name, local, F.max(value), F.max("_summary").over(self._earlier_slices), F.greatest)
+
     def with_total(self, name: str, value: Column | str) -> "OrderedGroups":
         """Sum a value over the whole group."""
         every_row = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -105,27 +112,29 @@ class OrderedGroups:
             return replace(self, rows=rows)
         slice_id = F.struct(*self.keys, "_slice")
         summaries = self.rows.where("_slice > 0").groupBy(*self.keys, "_slice").agg(summary.alias("_summary"))
-        carries = materialize(summaries.select(slice_id.alias("_slice_id"), carried.alias("_carry")))
+        carries = materialize(summaries.select(slice_id.alias("_slice_id"), carried.alias("_carry")), self.scratch)
         rows = rows.join(carries, slice_id == F.col("_slice_id"), "left")
         rows = rows.withColumn(name, combine(F.col(name), F.col("_carry")))
         return replace(self, rows=rows.drop("_slice_id", "_carry"))
 
 
-def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+def ordered_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], scratch: ScratchFolder | None = None
+) -> OrderedGroups:
     """Prepare windows over ``rows``. ``order`` must tell the rows of a group apart.
 
     A group is sliced if it has more rows than the setting ``spark.tradeloom.hotGroupRows``. The input is read more
-    than once, so materialize it first if it is expensive.
+    than once, so materialize it first if it is expensive. Slices are stored in ``scratch``, or else in the workspace.
     """
     limit = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-    hot_keys = materialize(sizes.where(F.col("_size") > limit).select(F.struct(*keys).alias("_hot_key")))
+    hot_keys = materialize(sizes.where(F.col("_size") > limit).select(F.struct(*keys).alias("_hot_key")), scratch)
     if hot_keys.isEmpty():
         return OrderedGroups(rows, keys, order, sliced=False)
     is_hot = F.struct(*keys) == F.col("_hot_key")
-    hot = _slice(rows.join(hot_keys, is_hot, "left_semi"), [*keys, *order])
+    hot = _slice(rows.join(hot_keys, is_hot, "left_semi"), [*keys, *order], scratch)
     ordinary = rows.join(hot_keys, is_hot, "left_anti").withColumn("_slice", F.lit(0))
-    return OrderedGroups(ordinary.unionByName(hot), keys, order, sliced=True)
+    return OrderedGroups(ordinary.unionByName(hot), keys, order, sliced=True, scratch=scratch)
 
 
 def ordered_table(rows: DataFrame, order: Sequence[str]) -> OrderedGroups:
@@ -153,9 +162,9 @@ def as_of_join(events: DataFrame, states: DataFrame, key: str, time: str, event_
     return filled.where(F.col("_state").isNull()).select(*events.columns, "_in_force.*")
 
 
-def _slice(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def _slice(rows: DataFrame, order: Sequence[str], scratch: ScratchFolder | None = None) -> DataFrame:
     # Range borders come from a sample, so the numbering is written down once for all readers to agree on it.
-    return materialize(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id() + 1))
+    return materialize(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id() + 1), scratch)
 
 
 def _add(local: Column, carry: Column) -> Column:

@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting a hot join key is worth the extra shuffle that it sometimes costs.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A stream's batch then uploads only the state that it changed.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A sync needs more generated classes than the default cache holds, and a stream would recompile them every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site per expression makes wide plans several times slower to build.

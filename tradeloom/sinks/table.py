@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from tradeloom.folders import Folder
 from tradeloom.functions.times import month_start
+from tradeloom.operators.joins import fits_broadcast
 from tradeloom.operators.keyed import align_by_name, match_keys, require_primary_key
 from tradeloom.workspace import materialize, new_scratch
 
@@ -127,8 +128,14 @@ class Table:
         losses = dict(changes.groupBy("name").sum("lost").collect())
         untouched = [f for f in base.folders if self.partitioning and _last_segment(f) not in losses]
         touched = replace(base, folders=sorted(set(base.folders) - set(untouched)))
-        _, kept = match_keys(self.read(touched), removed, removed.columns)
-        return replace(base, folders=[*untouched, *self._write(added.unionByName(kept))]), sum(losses.values())
+        if self.partitioning and fits_broadcast(removed):
+            # The kept rows go from file to file without a shuffle, which leaves them grouped by partition.
+            _, kept = match_keys(self.read(touched), F.broadcast(removed), removed.columns)
+            written = self._write(added, already_grouped=kept)
+        else:
+            _, kept = match_keys(self.read(touched), removed, removed.columns)
+            written = self._write(added.unionByName(kept))
+        return replace(base, folders=[*untouched, *written]), sum(losses.values())
 
     def commit(self, draft: Version, **notes: Any) -> None:
         """Publish a draft, with ``notes`` laid over the earlier ones, unless the table has moved on since."""
@@ -145,13 +152,15 @@ class Table:
         version = self.current()
         return replace(version, schema=version.schema or rows.schema.jsonValue())
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, already_grouped: DataFrame | None = None) -> list[str]:
         root = f"data/{uuid4().hex}"
         if self.partitioning:
-            name = self.partitioning.name
+            name, value = self.partitioning.name, self.partitioning.value
             # Rebalancing gives a quiet month one file and spreads a busy one over many tasks.
-            spread = rows.withColumn(name, self.partitioning.value).hint("rebalance", name)
-            spread.write.partitionBy(name).parquet(f"{self.path}/{root}")
+            grouped = rows.withColumn(name, value).hint("rebalance", name)
+            if already_grouped is not None:
+                grouped = grouped.unionByName(already_grouped.withColumn(name, value))
+            grouped.write.partitionBy(name).parquet(f"{self.path}/{root}")
         else:
             rows.write.parquet(f"{self.path}/{root}")
         return self._folders_of(root)

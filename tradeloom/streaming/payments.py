@@ -7,13 +7,14 @@ arrives late. These jobs emit at once instead, and correct the stored rows when
 from datetime import timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.folders import ScratchFolder
 from tradeloom.functions.numbers import floor_divide
 from tradeloom.functions.times import EPOCH, micros_between, utc_literal
 from tradeloom.operators.joins import skew_join
+from tradeloom.operators.ordered import ordered_groups
 from tradeloom.plans.order_lines import provider_sessions
 from tradeloom.sinks.layered import LayeredTable
 from tradeloom.streaming.job import UpsertingJob
@@ -58,19 +59,23 @@ class RetryBursts(UpsertingJob):
         self.slots.apply(batch_id, new_slots)
 
         carts = batch.select("cart_id").distinct()
-        bursts = materialize(self._assemble(self.slots.read(matching=carts)), staging)
+        slots = materialize(self.slots.read(matching=carts), staging)
+        bursts = materialize(self._assemble(slots, staging), staging)
         outdated = self.bursts.read(matching=carts).join(bursts, ["cart_id", "first_at"], "left_anti")
         self.bursts.apply(batch_id, bursts, outdated)
 
     def result(self) -> DataFrame:
         return self.bursts.read()
 
-    def _assemble(self, slots: DataFrame) -> DataFrame:
-        in_time_order = Window.partitionBy("cart_id").orderBy("first_at")
-        latest_before = F.max("last_at").over(in_time_order.rowsBetween(Window.unboundedPreceding, -1))
-        opens = F.when(F.col("first_at") <= latest_before + self.gap, None).otherwise(F.col("first_at"))
-        labelled = slots.withColumn("opens", opens).withColumn("burst_start", F.max("opens").over(in_time_order))
-        bursts = labelled.groupBy("cart_id", F.col("burst_start").alias("first_at")).agg(
+    def _assemble(self, slots: DataFrame, staging: ScratchFolder) -> DataFrame:
+        opens = F.when(F.col("first_at") <= F.col("latest_before") + self.gap, None).otherwise(F.col("first_at"))
+        labelled = (
+            ordered_groups(slots, ["cart_id"], ["first_at", "provider_id", "batch_id"], staging)
+            .with_max_before("latest_before", "last_at")
+            .with_max_before("opened_before", opens)
+            .result()
+        )
+        bursts = labelled.groupBy("cart_id", F.coalesce(opens, "opened_before").alias("first_at")).agg(
             F.max("last_at").alias("last_at"),
             F.sum("attempts").alias("attempts"),
             F.count_distinct("provider_id").alias("providers"),

@@ -10,7 +10,7 @@ from tradeloom.errors import KeyViolation
 from tradeloom.folders import ScratchFolder
 from tradeloom.functions.numbers import sum_or_zero
 from tradeloom.operators.filters import changed_since
-from tradeloom.operators.joins import skew_join
+from tradeloom.operators.joins import fits_broadcast, skew_join
 from tradeloom.operators.keyed import has_null_key
 from tradeloom.plans.batches import order_batch
 from tradeloom.plans.order_changes import touched_by_payments
@@ -23,10 +23,6 @@ from tradeloom.sync.policy import DEFAULT_POLICY, OnNullKey, Replace, SyncPolicy
 from tradeloom.sync.warehouse import ORDERS, TRACED_ORDER_COLUMNS, PendingLoad, Warehouse
 from tradeloom.workspace import materialize
 
-# The most that the keys of a batch's orders may weigh to be broadcast, and what a row adds to its keys' text.
-BROADCAST_KEY_BYTES = 256 * 2**20
-_ROW_OVERHEAD_BYTES = 150
-
 
 @dataclass(frozen=True)
 class StagedBatch:
@@ -116,18 +112,17 @@ class OrderSync:
         return run
 
 
-def narrow_to_orders(shop: Shop, orders: DataFrame, max_key_bytes: int = BROADCAST_KEY_BYTES) -> Shop:
+def narrow_to_orders(shop: Shop, orders: DataFrame) -> Shop:
     """The shop with only the given orders and the rows that hang off them, so that a batch joins and parses no others.
 
     If the orders' keys are light enough to broadcast, the large tables are cut down while they are scanned. For a
     heavier batch that takes one shuffle each.
     """
-    key_bytes = F.octet_length(F.concat_ws("", "id", "cart_id", "customer_id")) + _ROW_OVERHEAD_BYTES
-    (weight,) = orders.agg(sum_or_zero(key_bytes)).first()
+    is_light = fits_broadcast(orders.select("id", "cart_id", "customer_id"))
 
     def linked(table: str, column: str, order_column: str) -> DataFrame:
         keys = orders.select(F.col(order_column).alias(column))
-        if weight <= max_key_bytes:
+        if is_light:
             return shop[table].join(F.broadcast(keys), column, "left_semi")
         return skew_join(shop[table], keys.distinct(), column, "left_semi")
 

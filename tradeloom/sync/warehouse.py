@@ -53,7 +53,7 @@ class Warehouse(ABC):
     def set_aside(self, rows: DataFrame) -> str:
         """Write order rows to the quarantine. They count once a logged run carries the returned name."""
         name = f"batch-{uuid4().hex}"
-        rows.write.parquet(f"{self.location}/quarantine/quarantine={name}")
+        rows.hint("rebalance").write.parquet(f"{self.location}/quarantine/quarantine={name}")
         return name
 
     def quarantine(self) -> DataFrame:
