@@ -14,6 +14,7 @@ def source(spark, monkeypatch, tmp_path):
 
 def test_the_exit_status_tells_whether_a_table_failed(source, tmp_path, capsys):
     target = ["--target", str(tmp_path / "warehouse")]
+    assert cli.main(["state", *target]) == 1
     assert cli.main(["sync", "--source", source, *target, "--on-null-key", "error"]) == 1
     assert cli.main(["state", *target]) == 1
     assert "orders: failed" in capsys.readouterr().out
@@ -41,7 +42,14 @@ def test_every_query_is_listed_once_with_its_purpose(capsys):
     assert len(names) == len(set(names))
 
 
-def test_an_unknown_query_is_refused(capsys):
+@pytest.mark.parametrize(
+    ("arguments", "complaint"),
+    [
+        ("run no_such_report --source anywhere", "no query called no_such_report"),
+        ("sync --source-database missing.toml --target anywhere", "missing.toml"),
+    ],
+)
+def test_a_wrong_argument_is_named(capsys, arguments, complaint):
     with pytest.raises(SystemExit):
-        cli.main(["run", "no_such_report", "--source", "anywhere"])
-    assert "no query called no_such_report" in capsys.readouterr().err
+        cli.main(arguments.split())
+    assert complaint in capsys.readouterr().err

@@ -76,7 +76,7 @@ def test_late_payments_reach_the_target_only_if_they_are_watched(files, watch, t
     sync(tables, files, "2024-02-01")
     tables["loyalty_ledger"] = [("o1", 200, FEBRUARY), ("o3", 200, FEBRUARY)]
     tables["payment_session"].append(("t2", "k2", "payu", 3000, None, FEBRUARY))
-    sync(tables, files, "2024-03-01", watch=watch)
+    assert sync(tables, files, "2024-03-01", watch=watch, mark_from=MarkFrom.DATA).mark == at("2024-02-01")
     assert rows_of(files.read(ORDERS), "order_id", "total_amount") == list(enumerate(totals, start=1))
 
 
@@ -164,10 +164,10 @@ def test_an_unreachable_source_or_target_stops_the_job_before_it_writes(spark, t
 
 
 @pytest.mark.parametrize("max_key_bytes", [0, 10_000], ids=["shuffled", "broadcast"])
-def test_narrowing_keeps_exactly_the_rows_of_the_given_orders(configure, max_key_bytes):
+def test_narrowing_keeps_exactly_the_rows_of_the_given_orders(configure, files, max_key_bytes):
     configure({BROADCAST_SETTING: max_key_bytes})
     shop = shop_of(WORKED_EXAMPLE)
-    narrowed = narrow_to_orders(shop, shop["shop_order"].where("cart_id = 'k1'"))
+    narrowed = narrow_to_orders(shop, shop["shop_order"].where("cart_id = 'k1'"), files.new_staging())
     assert rows_of(narrowed["line_item"], "id") == [("l1",), ("l2",), ("l3",)]
     assert rows_of(narrowed["payment_session"], "id") == [("s1",)]
 

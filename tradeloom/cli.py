@@ -20,7 +20,7 @@ from tradeloom.streaming.totals import CurrentPrices, DiscountTotals, HourlyPaym
 from tradeloom.sync.database_warehouse import DatabaseWarehouse
 from tradeloom.sync.jobs import sync_all
 from tradeloom.sync.live import sync_all_from_database
-from tradeloom.sync.log import FAILED, sync_state
+from tradeloom.sync.log import SUCCESS, sync_state
 from tradeloom.sync.policy import DEFAULT_POLICY, SyncPolicy
 from tradeloom.sync.warehouse import FileWarehouse, Warehouse
 
@@ -46,10 +46,14 @@ _POLICY_CHOICES = ("mark_from", "after_failure", "on_null_key", "replace", "watc
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
-    options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tradeloom").setLevel(logging.INFO)
-    return options.command(options) or 0
+    parser = _parser()
+    try:
+        options = parser.parse_args(arguments)
+        return options.command(options) or 0
+    except FileNotFoundError as missing:
+        parser.error(str(missing))
 
 
 def package_queries(package: str) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -109,7 +113,7 @@ def _sync(options: argparse.Namespace) -> int:
 
 
 def _state(options: argparse.Namespace) -> int:
-    """Show each table's latest sync. Exits with 1 if one failed."""
+    """Show each table's latest sync. Exits with 1 if one failed or there is none."""
     return _report(sync_state(_warehouse(options).history()))
 
 
@@ -149,8 +153,10 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
 
 
 def _report(state: DataFrame) -> int:
-    tables = sorted(state.collect())
-    for table in tables:
-        outcome = table.error or f"{table.rows_synced} rows"
-        print(f"{table.table_name}: {table.status} at {table.last_sync_at}, {outcome}")
-    return int(any(table.status == FAILED for table in tables))
+    runs = sorted(state.collect())
+    for run in runs:
+        outcome = run.error.splitlines()[0] if run.error else f"{run.rows_synced} rows"
+        print(f"{run.table_name}: {run.status} at {run.last_sync_at}, {outcome}")
+    if not runs:
+        print("nothing has been synced to this target")
+    return 0 if {run.status for run in runs} == {SUCCESS} else 1

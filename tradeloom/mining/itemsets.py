@@ -4,15 +4,14 @@ Sets grow by one product per pass, and only from sets that are frequent themselv
 that can spill, whereas MLlib's FP-growth keeps a tree per task on the heap, as deep as the largest basket.
 """
 
-from collections.abc import Iterator
 from functools import reduce
-from itertools import chain, islice, takewhile
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.mining.baskets import BasketSizes, arrange_baskets, count_baskets, pair_members
-from tradeloom.workspace import materialize
+from tradeloom.workspace import materialize, new_scratch
 
 # The bits that a non-negative int has for huge baskets.
 _MAX_HUGE = 31
@@ -20,7 +19,7 @@ _MAX_HUGE = 31
 
 def bought_together(items: DataFrame, min_baskets: int = 3, sizes: BasketSizes = BasketSizes()) -> DataFrame:
     """The pairs of products that share at least ``min_baskets``, with the confidence from a to b and their lift."""
-    singles, pairs = islice(_sets_by_size(items, min_baskets, sizes), 2)
+    singles, pairs = _sets_by_size(items, min_baskets, sizes, max_size=2)
     rules = pairs.selectExpr("prefix[0] AS product_a", "product_id AS product_b", "baskets")
     for side in "ab":
         alone = singles.selectExpr(f"product_id AS product_{side}", f"baskets AS baskets_{side}")
@@ -37,25 +36,27 @@ def frequent_sets(
     items: DataFrame, min_baskets: int = 10, one_in: int = 50_000, sizes: BasketSizes = BasketSizes()
 ) -> DataFrame:
     """Every set of products, of any size, that at least ``min_baskets`` and one in ``one_in`` of all baskets hold."""
-    by_size = _sets_by_size(items, max(min_baskets, -(-count_baskets(items) // one_in)), sizes)
-    found = chain([next(by_size)], takewhile(lambda sets: not sets.isEmpty(), by_size))
+    needed = max(min_baskets, ceil(count_baskets(items) / one_in))
+    found = _sets_by_size(items, needed, sizes, max_size=None)
     products = F.array_append("prefix", F.col("product_id"))
     return reduce(DataFrame.unionByName, found).select(
         F.array_join(products, ",").alias("products"), F.size(products).alias("set_size"), "baskets"
     )
 
 
-def _sets_by_size(items: DataFrame, min_baskets: int, sizes: BasketSizes) -> Iterator[DataFrame]:
+def _sets_by_size(items: DataFrame, min_baskets: int, sizes: BasketSizes, max_size: int | None) -> list[DataFrame]:
     """The frequent sets of size 1, 2 and so on, each as its greatest ``product_id`` and the ``prefix`` before that."""
     # With fewer huge baskets than a set needs, every frequent set shows up in at least one of the others.
     baskets = arrange_baskets(items, min_baskets, min(min_baskets - 1, _MAX_HUGE), sizes)
     no_prefix = F.array().cast("array<string>")
-    yield baskets.products.select(no_prefix.alias("prefix"), "product_id", "baskets")
-
+    found = [baskets.products.select(no_prefix.alias("prefix"), "product_id", "baskets")]
     held = baskets.members.withColumn("prefix", no_prefix)
-    while True:
-        grown = pair_members(held).withColumn("prefix", F.array_append("prefix", F.col("partner_id")))
-        counted = grown.groupBy("prefix", "product_id", "huge").agg(F.expr("count(*) + bit_count(huge) AS baskets"))
-        frequent = materialize(counted.where(F.col("baskets") >= min_baskets).drop("huge"))
-        yield frequent
-        held = materialize(grown.drop("partner_id").join(frequent, ["prefix", "product_id"], "left_semi"))
+    with new_scratch(items.sparkSession) as scratch:
+        while True:
+            grown = pair_members(held).withColumn("prefix", F.array_append("prefix", F.col("partner_id")))
+            per_set = grown.groupBy("prefix", "product_id", "huge")
+            counted = per_set.agg(F.expr("count(*) + bit_count(huge) AS baskets")).drop("huge")
+            found.append(materialize(counted.where(F.col("baskets") >= min_baskets)))
+            if len(found) == max_size or found[-1].isEmpty():
+                return found
+            held = materialize(grown.drop("partner_id").join(found[-1], ["prefix", "product_id"], "left_semi"), scratch)

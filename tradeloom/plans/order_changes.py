@@ -1,5 +1,6 @@
 """The shop as it stands at different times, and which orders have changed in between."""
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -34,12 +35,13 @@ def with_payments_until(shop: Shop, moment: datetime) -> Shop:
     return shop.replacing(**{table: shop[table].where(existed) for table in PAYMENT_TABLES})
 
 
-def touched_by_payments(shop: Shop, start: datetime, since: datetime) -> Shop:
-    """The orders written after ``start``, with a payment attempt or booking after ``since`` counting as an update."""
-    orders = changed_since(shop["shop_order"], start)
-    for table in PAYMENT_TABLES:
+def changed_orders(shop: Shop, since: datetime, touched_by: Iterable[str] = ()) -> DataFrame:
+    """The orders written after ``since``, and those that have since got a row in a table of ``touched_by``."""
+    orders = shop["shop_order"]
+    changed = F.col("updated_at") > utc_literal(since)
+    for table in touched_by:
         column, order_column = ORDER_LINKS[table]
         recent = changed_since(shop[table], since, "created_at").groupBy(F.col(column).alias(order_column))
-        orders = skew_join(orders, recent.agg(F.max("created_at").alias("touched_at")), order_column, "left")
-        orders = orders.withColumn("updated_at", F.greatest("updated_at", "touched_at")).drop("touched_at")
-    return shop.replacing(shop_order=orders)
+        orders = skew_join(orders, recent.agg(F.count("*").alias(table)), order_column, "left")
+        changed |= F.isnotnull(table)
+    return orders.where(changed).select(shop["shop_order"].columns)

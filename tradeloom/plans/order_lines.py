@@ -160,7 +160,7 @@ def sum_discounts(ledger: DataFrame) -> DataFrame:
 
 
 def join_discounts(orders: DataFrame, ledger: DataFrame) -> DataFrame:
-    return orders.join(sum_discounts(ledger).withColumnRenamed("reference_id", "id"), "id", "left")
+    return skew_join(orders, sum_discounts(ledger).withColumnRenamed("reference_id", "id"), "id", "left")
 
 
 def join_customer(orders: DataFrame, customers: DataFrame, rules: ShopRules = DEFAULT_RULES) -> DataFrame:

@@ -11,8 +11,8 @@ from tradeloom.plans.sales import line_value, with_product_id
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 _HLL_BITS = 14
-# A quantile's rank is off by at most the number of values over this.
-_QUANTILE_ACCURACY = 1000
+# A KLL sketch of this size is exact up to as many values, and beyond that off by under 0.1% of them in rank.
+_KLL_SIZE = 4096
 # Frequent-item sketches are merged in this many groups, so that no task has to merge all of them.
 _MERGE_GROUPS = 256
 
@@ -37,12 +37,14 @@ def active_retailers(orders: DataFrame) -> DataFrame:
 def line_amount_quantiles(lines: DataFrame, variants: DataFrame) -> DataFrame:
     """About the median, 90th and 99th percentile of each product's line amounts. Each is an amount that occurs."""
     valued = lines.select("variant_id", line_value().alias("value")).where("value IS NOT NULL")
-    quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    per_product = with_product_id(valued, variants).groupBy("product_id")
-    sketched = per_product.agg(
-        F.count("*").alias("line_count"),
-        F.percentile_approx("value", list(quantiles.values()), _QUANTILE_ACCURACY).alias("values"),
+    # Sketching each variant first leaves the join one row even for the best seller.
+    per_variant = valued.groupBy("variant_id").agg(
+        F.count("*").alias("lines"), F.kll_sketch_agg_bigint("value", _KLL_SIZE).alias("sketch")
     )
+    quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    values = F.kll_sketch_get_quantile_bigint(F.kll_merge_agg_bigint("sketch"), F.lit(list(quantiles.values())))
+    per_product = with_product_id(per_variant, variants).groupBy("product_id")
+    sketched = per_product.agg(F.sum("lines").alias("line_count"), values.alias("values"))
     amounts = [minor_to_major(F.col("values")[index]).alias(name) for index, name in enumerate(quantiles)]
     return sketched.select("product_id", "line_count", *amounts)
 

@@ -62,10 +62,10 @@ def open_catalog_shop(spark: SparkSession, namespace: str) -> Shop:
 
 
 def reach_shop(spark: SparkSession, source_dir: str) -> Shop:
-    """``open_shop``, but raise at once if the folder is not there."""
+    """The checked tables in a folder; raises at once if the folder is not there."""
     if not Folder(spark, source_dir).exists():
         raise FileNotFoundError(f"the source {source_dir} cannot be reached")
-    return open_shop(spark, source_dir)
+    return open_shop(spark, source_dir, checked=True)
 
 
 def stream_table(spark: SparkSession, source_dir: str, name: str, batch_bytes: int = STREAM_BATCH_BYTES) -> DataFrame:

@@ -53,7 +53,7 @@ class OrderLineSync(UpsertingJob):
         sync = OrderSync(self.warehouse, rules=self.rules)
         started = replace(sync.begin(), since=sync.policy.start, stream_batches=batch_id + 1)
         # The other tables are opened anew for every batch, so that it finds the lines and payments of new orders.
-        shop = narrow_to_orders(open_shop(self.spark, self.source_dir), batch)
+        shop = narrow_to_orders(open_shop(self.spark, self.source_dir), batch, staging)
         rows = materialize(change_batch(shop, started.since, self.rules), staging)
         run, load = sync.write(sync.check(materialize(self._newer_than_stored(rows), staging), started, "change_id"))
         load.publish(run)

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +17,11 @@ from tradeloom.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
+_SUMMARY = (
+    "%(table_name)s: run %(run_id)d extracted %(rows_extracted)d rows, dropped %(duplicates_dropped)d as duplicates, "
+    "quarantined %(rows_quarantined)d, and loaded %(rows_synced)d in place of %(rows_removed)d"
+)
+
 # Sees a run's record and its rows after they are written and before they are published; raises to fail the run.
 Gate = Callable[[SyncRun, DataFrame], None]
 
@@ -88,7 +93,7 @@ def sync_products(shop: Shop, target: Warehouse, rules: ShopRules = DEFAULT_RULE
         load.publish(run)
         return run
 
-    return _attempt(target, SyncRun.following(target.last_run(PRODUCTS), PRODUCTS, clock()), load_catalog)
+    return _attempt(target, target.next_run(PRODUCTS, clock()), load_catalog)
 
 
 def _attempt(target: Warehouse, started: SyncRun, load: Callable[[SyncRun], SyncRun]) -> SyncRun:
@@ -99,5 +104,5 @@ def _attempt(target: Warehouse, started: SyncRun, load: Callable[[SyncRun], Sync
         run = replace(started, status=FAILED, error=f"{type(error).__name__}: {error}")
         target.record(run)
     else:
-        logger.info("%s", run)
+        logger.info(_SUMMARY, asdict(run))
     return run

@@ -50,14 +50,6 @@ class SyncRun:
     quarantine: str | None = None
     stream_batches: int = 0
 
-    @classmethod
-    def following(cls, previous: "SyncRun | None", table_name: str, started_at: datetime) -> "SyncRun":
-        """A run that has changed nothing yet."""
-        if previous is None:
-            return cls(table_name, 1, started_at)
-        standing = {name: getattr(previous, name) for name in ("mark", "target_rows", "stream_batches")}
-        return cls(table_name, previous.run_id + 1, started_at, **standing)
-
     @classmethod
     def from_record(cls, record: Mapping[str, Any]) -> "SyncRun":
         """Read a stored run whose times and numbers may be text."""

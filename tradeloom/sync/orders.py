@@ -13,13 +13,13 @@ from tradeloom.operators.filters import changed_since
 from tradeloom.operators.joins import fits_broadcast, skew_join
 from tradeloom.operators.keyed import has_null_key
 from tradeloom.plans.batches import order_batch
-from tradeloom.plans.order_changes import touched_by_payments
+from tradeloom.plans.order_changes import changed_orders
 from tradeloom.plans.order_lines import ORDER_KEY
 from tradeloom.plans.rules import DEFAULT_RULES, ShopRules
 from tradeloom.sources.schemas import ORDER_LINKS
 from tradeloom.sources.shop import Shop
 from tradeloom.sync.log import Clock, SyncRun, utc_now
-from tradeloom.sync.policy import DEFAULT_POLICY, OnNullKey, Replace, SyncPolicy, Watch
+from tradeloom.sync.policy import DEFAULT_POLICY, OnNullKey, Replace, SyncPolicy
 from tradeloom.sync.warehouse import ORDERS, TRACED_ORDER_COLUMNS, PendingLoad, Warehouse
 from tradeloom.workspace import materialize
 
@@ -50,19 +50,17 @@ class OrderSync:
         return self.policy.extract_since(self.target.last_run(ORDERS))
 
     def begin(self) -> SyncRun:
-        last_run = self.target.last_run(ORDERS)
-        return replace(SyncRun.following(last_run, ORDERS, self.clock()), since=self.policy.extract_since(last_run))
+        """The record of a run that has changed nothing yet."""
+        return replace(self.target.next_run(ORDERS, self.clock()), since=self.next_since())
 
     def stage(self, shop: Shop, run: SyncRun, staging: ScratchFolder) -> StagedBatch:
         """Extract, clean and deduplicate the orders changed since the run's mark, and check the batch's keys."""
-        is_incremental = run.since > self.policy.start
-        if is_incremental and self.policy.watch == Watch.PAYMENTS:
-            shop = touched_by_payments(shop, self.policy.start, run.since)
-        touched = changed_since(shop["shop_order"], run.since)
-        if is_incremental:
+        earliest = min(run.since, self.policy.start)
+        touched = changed_since(changed_orders(shop, run.since, self.policy.watched_tables), earliest)
+        if run.since > earliest:
             touched = materialize(touched, staging)
-            shop = narrow_to_orders(shop, touched)
-        batch = self.check(materialize(order_batch(shop, run.since, self.rules), staging), run, "updated_at")
+            shop = narrow_to_orders(shop, touched, staging)
+        batch = self.check(materialize(order_batch(shop, earliest, self.rules), staging), run, "updated_at")
         if self.policy.replace == Replace.ORDERS:
             return replace(batch, whole_orders=touched.select(F.col("display_id").alias("order_id")))
         return batch
@@ -112,11 +110,11 @@ class OrderSync:
         return run
 
 
-def narrow_to_orders(shop: Shop, orders: DataFrame) -> Shop:
+def narrow_to_orders(shop: Shop, orders: DataFrame, staging: ScratchFolder) -> Shop:
     """The shop with only the given orders and the rows that hang off them, so that a batch joins and parses no others.
 
     If the orders' keys are light enough to broadcast, the large tables are cut down while they are scanned. For a
-    heavier batch that takes one shuffle each.
+    heavier batch that takes one shuffle each, and what remains is staged so that it never takes a second.
     """
     is_light = fits_broadcast(orders.select("id", "cart_id", "customer_id"))
 
@@ -124,6 +122,6 @@ def narrow_to_orders(shop: Shop, orders: DataFrame) -> Shop:
         keys = orders.select(F.col(order_column).alias(column))
         if is_light:
             return shop[table].join(F.broadcast(keys), column, "left_semi")
-        return skew_join(shop[table], keys.distinct(), column, "left_semi")
+        return materialize(skew_join(shop[table], keys.distinct(), column, "left_semi"), staging)
 
     return shop.replacing(shop_order=orders, **{table: linked(table, *link) for table, link in ORDER_LINKS.items()})

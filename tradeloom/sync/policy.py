@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from enum import StrEnum
 
 from tradeloom.plans.rules import START_OF_HISTORY
+from tradeloom.sources.schemas import PAYMENT_TABLES
 from tradeloom.sync.log import FAILED, SyncRun
 
 
@@ -59,6 +60,15 @@ class SyncPolicy:
     lookback: timedelta = timedelta(0)
     start: datetime = START_OF_HISTORY
 
+    def __post_init__(self):
+        if self.lookback < timedelta(0):
+            raise ValueError("a negative look-back would skip changes")
+
+    @property
+    def watched_tables(self) -> tuple[str, ...]:
+        """The tables in which a new row counts as a change of its order."""
+        return PAYMENT_TABLES if self.watch == Watch.PAYMENTS else ()
+
     def extract_since(self, last_run: SyncRun | None) -> datetime:
         """The time after which the next run looks for changed orders."""
         if last_run is None or last_run.mark is None:

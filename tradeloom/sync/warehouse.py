@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass
+from datetime import datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +47,14 @@ class Warehouse(ABC):
         """Create what is absent; raise if the target cannot be reached."""
         Folder(self.spark, self.location).create()
 
+    def next_run(self, table_name: str, started_at: datetime) -> SyncRun:
+        """A run that takes over from the last one, or from whatever rows the table held before it had a log."""
+        last = self.last_run(table_name)
+        if last is None:
+            return SyncRun(table_name, 1, started_at, target_rows=self.read(table_name).count())
+        standing = {"mark": last.mark, "target_rows": last.target_rows, "stream_batches": last.stream_batches}
+        return SyncRun(table_name, last.run_id + 1, started_at, **standing)
+
     def new_staging(self) -> ScratchFolder:
         """A folder of the attempt's own, so whatever an earlier attempt left behind plays no part."""
         return ScratchFolder(self.spark, f"{self.location}/staging")
