@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests.compare import rows_of
-from tests.shops import WORKED_EXAMPLE, at, order, shop_of, trading_tables, write_shop
+from tests.shops import WORKED_EXAMPLE, at, frame, order, shop_of, trading_tables, write_shop
 from tradeloom.operators.joins import BROADCAST_SETTING
 from tradeloom.sync import jobs, queries
 from tradeloom.sync.database_warehouse import DatabaseWarehouse
@@ -80,6 +80,16 @@ def test_late_payments_reach_the_target_only_if_they_are_watched(files, watch, t
     assert rows_of(files.read(ORDERS), "order_id", "total_amount") == list(enumerate(totals, start=1))
 
 
+def test_a_reload_rebuilds_only_the_named_orders_and_keeps_the_mark(files):
+    orders = [order(number, JANUARY) for number in (1, 2, 3)]
+    first = sync(trading_tables(*orders, line_item=[line(2, "v1", 1), line(3, "v1", 1)]), files, "2024-02-01")
+
+    later = shop_of(trading_tables(*orders[:2], line_item=[line(1, "v1", 5), line(2, "v1", 5)]))
+    named = files.quarantine().select("order_id").union(frame("order_id bigint", [(3,), (3,)]))
+    assert jobs.reload_orders(later, files, named).mark == first.mark
+    assert stored(files) == [(1, "v1", 5), (2, "v1", 1)]
+
+
 def test_an_empty_batch_is_a_success_that_creates_no_table(files):
     run = sync({}, files, "2024-02-01")
     assert (run.status, run.rows_synced, run.since) == (SUCCESS, 0, at("2000-01-01"))

@@ -5,12 +5,13 @@ from tradeloom.functions.sql import cleaned, levels, platform, top_level, units
 START = "TIMESTAMP '2000-01-01'"
 SNAPSHOT = "TIMESTAMP '2024-07-01'"
 
-_IS_PLACED = "ts_order_status <> 'not placed' AND ts_order_status <> 'payment pending'"
+# The statuses of orders that were never completed.
+_IS_PLACED = "ts_order_status NOT IN ('not placed', 'payment pending')"
 
 PLACED_ORDERS = f"SELECT * FROM shop_order WHERE {_IS_PLACED}"
 PROVIDER_SESSIONS = "SELECT * FROM payment_session WHERE provider_id = 'payu'"
 BASE_PRICE_ROWS = """
-SELECT * FROM money_amount WHERE coalesce(region_id, price_list_id) IS NULL AND coalesce(min_quantity, 1) = 1
+SELECT * FROM money_amount WHERE region_id IS NULL AND price_list_id IS NULL AND coalesce(min_quantity, 1) = 1
 """
 
 JOIN_CUSTOMER = """

@@ -12,7 +12,7 @@ from tradeloom.sources.shop import Shop, reach_shop
 from tradeloom.sync.log import FAILED, Clock, SyncRun, sync_state, utc_now
 from tradeloom.sync.orders import OrderSync
 from tradeloom.sync.policy import DEFAULT_POLICY, SyncPolicy
-from tradeloom.sync.warehouse import PRODUCTS, FileWarehouse, Warehouse
+from tradeloom.sync.warehouse import ORDERS, PRODUCTS, FileWarehouse, Warehouse
 from tradeloom.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -78,6 +78,31 @@ def sync_orders(
     return _attempt(target, sync.begin(), load_batch)
 
 
+def reload_orders(
+    shop: Shop,
+    target: Warehouse,
+    order_ids: DataFrame,
+    policy: SyncPolicy = DEFAULT_POLICY,
+    rules: ShopRules = DEFAULT_RULES,
+    clock: Clock = utc_now,
+) -> SyncRun:
+    """Rebuild the orders named in the column ``order_id``, all or nothing, and leave the mark where it is.
+
+    This repairs what no mark notices: rows that ``table_drift`` reports, quarantined orders whose lines have since
+    arrived, or the orders of a renamed retailer.
+    """
+    target.prepare()
+    sync = OrderSync(target, policy, rules, clock)
+
+    def load_batch(started: SyncRun) -> SyncRun:
+        with target.new_staging() as staging:
+            run, load = sync.write(sync.stage_again(shop, order_ids, started, staging))
+            load.publish(run)
+            return run
+
+    return _attempt(target, target.next_run(ORDERS, clock()), load_batch)
+
+
 def sync_products(shop: Shop, target: Warehouse, rules: ShopRules = DEFAULT_RULES, clock: Clock = utc_now) -> SyncRun:
     """Replace the products table with the cleaned catalogue, all or nothing, even if that is empty."""
     target.prepare()

@@ -65,6 +65,13 @@ class OrderSync:
             return replace(batch, whole_orders=touched.select(F.col("display_id").alias("order_id")))
         return batch
 
+    def stage_again(self, shop: Shop, order_ids: DataFrame, run: SyncRun, staging: ScratchFolder) -> StagedBatch:
+        """Stage the orders with these ``order_id`` values, changed or not, to replace all that is stored of them."""
+        wanted = materialize(order_ids.select("order_id").distinct(), staging)
+        orders = materialize(shop["shop_order"].join(wanted.toDF("display_id"), "display_id", "left_semi"), staging)
+        rows = order_batch(narrow_to_orders(shop, orders, staging), self.policy.start, self.rules)
+        return replace(self.check(materialize(rows, staging), run, "updated_at"), whole_orders=wanted)
+
     def check(self, staged: DataFrame, run: SyncRun, version: str) -> StagedBatch:
         """Count a staged batch and part its loadable rows from those with a null key, or refuse it."""
         null_key = has_null_key(ORDER_KEY)

@@ -10,12 +10,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradeloom.audits.changes import table_drift
 from tradeloom.database import Database
 from tradeloom.functions.money import sum_money
 from tradeloom.functions.numbers import sum_or_zero
 from tradeloom.functions.times import utc_literal
 from tradeloom.operators.filters import changed_since
 from tradeloom.plans.order_changes import latest_changes, with_changes_applied, with_payments_until
+from tradeloom.plans.order_lines import ORDER_KEY, order_fact
 from tradeloom.plans.rules import SNAPSHOT_AT
 from tradeloom.sinks.table import DatePartitioning, Table
 from tradeloom.sources.shop import Shop, open_shop
@@ -68,6 +70,15 @@ def sync_orders_with_late_payments(spark: SparkSession, source_dir: str) -> Data
     return target.read(ORDERS)
 
 
+def sync_orders_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """An incremental sync followed by a reload of just the orders that have drifted, which equals a full rebuild."""
+    shop, target = open_shop(spark, source_dir), _new_warehouse(spark)
+    _load_snapshot_then_changes(shop, target)
+    later = with_changes_applied(shop)
+    require_success(jobs.reload_orders(later, target, table_drift(target.read(ORDERS), order_fact(later), ORDER_KEY)))
+    return target.read(ORDERS)
+
+
 def sync_orders_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each month's folder holds after an incremental sync, and how much of it the last run wrote."""
     target = _new_warehouse(spark)
@@ -224,7 +235,7 @@ def apply_order_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 
     shop = open_shop(spark, source_dir)
     mirror = Table(spark, new_location(spark, "order-mirror"), DatePartitioning("order_month", "created_at", "month"))
-    mirror.replace(flat(shop["shop_order"].withColumn("change_id", F.lit(None).cast("bigint"))))
+    mirror.upsert(flat(shop["shop_order"].withColumn("change_id", F.lit(None).cast("bigint"))), ["id"])
     mirror.upsert(flat(latest_changes(shop["order_change"])), ["id"])
     return mirror.read()
 

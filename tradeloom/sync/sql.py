@@ -56,6 +56,8 @@ WITH loyalty_ledger AS (FROM main.loyalty_ledger WHERE (created_at > {SNAPSHOT})
 
 SYNC_ORDERS_WITH_LATE_PAYMENTS = upserted(loadable(extracted(_TOUCHED_ORDERS)), _FACT_AT_SNAPSHOT)
 
+SYNC_ORDERS_REPAIR = loadable(extracted(LATER_ORDERS))
+
 SYNC_ORDERS_BY_MONTH = f"""
 SELECT {month_of("order_date")} AS order_month, count(*) AS target_rows, count(in_batch) AS batch_rows,
     count(DISTINCT order_id) AS order_count, {_LINE_AMOUNT}
