@@ -86,6 +86,16 @@ def test_only_months_that_gain_or_lose_a_row_are_rewritten(spark, configure, tmp
     assert rows_of(table.read()) == list(enumerate(map(at, days), start=1))
 
 
+def test_only_a_replacement_may_change_the_partitioning(spark, tmp_path):
+    monthly, daily = (Table(spark, str(tmp_path), DatePartitioning("on", "created", unit)) for unit in ("month", "day"))
+    monthly.replace(frame(DATED, [(1, "2024-01-05")]))
+    with pytest.raises(SchemaMismatch, match="month"):
+        daily.upsert(frame(DATED, [(1, None)]), ["key"])
+    daily.replace(daily.read())
+    daily.upsert(frame(DATED, [(1, None)]), ["key"])
+    assert rows_of(daily.read()) == [(1, None)]
+
+
 def test_layers_act_like_a_dictionary_before_and_after_they_are_folded(spark, tmp_path):
     table, model, random = LayeredTable(spark, str(tmp_path), KEYED, ["key"], max_layers=3), {}, Random(3)
     for batch_id in range(6):

@@ -42,6 +42,6 @@ def expand_children(parents: DataFrame, children: DataFrame, key: str, parent_ke
     becomes an inner one. ``parent_keys`` must hold every parent's key and may hold more; taking it from a plain scan
     avoids computing ``parents`` twice.
     """
-    with_children = children.select(key).distinct()
-    childless = parent_keys.select(key).distinct().join(with_children, key, "left_anti")
+    mentions = parent_keys.select(key, F.lit(False).alias("by_child")).union(children.select(key, F.lit(True)))
+    childless = mentions.groupBy(key).agg(F.max("by_child").alias("has_children")).where("NOT has_children").select(key)
     return skew_join(parents, children.unionByName(childless, allowMissingColumns=True), key)

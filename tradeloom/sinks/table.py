@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tradeloom.errors import SchemaMismatch
 from tradeloom.folders import Folder
 from tradeloom.functions.times import month_start
 from tradeloom.operators.joins import fits_broadcast
@@ -48,17 +49,24 @@ class Version:
 
     number: int = 0
     schema: dict | None = None
+    partitioning: dict | None = None
     folders: Sequence[str] = ()
     notes: dict[str, Any] = field(default_factory=dict)
 
 
 class Table:
-    """The table at ``path``. Its ``draft_`` methods write data that readers see only after ``commit``."""
+    """The table at ``path``. Its ``draft_`` methods write data that readers see only after ``commit``.
 
-    def __init__(self, spark: SparkSession, path: str, partitioning: DatePartitioning | None = None):
+    Within each file, rows are sorted by ``sort_by``, so that values which they repeat compress away.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, partitioning: DatePartitioning | None = None, sort_by: Sequence[str] = ()
+    ):
         self.spark = spark
         self.path = path
         self.partitioning = partitioning
+        self.sort_by = sort_by
         self.commits = Folder(spark, f"{path}/commits")
 
     def current(self) -> Version:
@@ -86,7 +94,7 @@ class Table:
         """Create the table, empty, unless it exists."""
         version = self.current()
         if version.schema is None:
-            self.commit(replace(version, schema=schema.jsonValue()))
+            self.commit(self._defined(version, schema))
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Replace the table's columns and rows."""
@@ -94,7 +102,7 @@ class Table:
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows by column name. Columns that they lack are null; columns that the table lacks are refused."""
-        base = self._created_like(rows)
+        base = self._base_for(rows)
         added = self._write(align_by_name(rows, self.read(replace(base, folders=()))))
         self.commit(replace(base, folders=[*base.folders, *added]), **notes)
 
@@ -108,7 +116,8 @@ class Table:
         return replaced
 
     def draft_replace(self, rows: DataFrame) -> Version:
-        return replace(self.current(), schema=rows.schema.jsonValue(), folders=self._write(rows))
+        """Draft the table with nothing but ``rows``. No other change may alter its columns or partitioning."""
+        return replace(self._defined(self.current(), rows.schema), folders=self._write(rows))
 
     def draft_merge(self, added: DataFrame, removed: DataFrame) -> tuple[Version, int]:
         """Draft the table without the rows that match ``removed`` on all of its columns, and with ``added``.
@@ -116,7 +125,7 @@ class Table:
         Only partitions that gain or lose a row are rewritten. Also returns the number of rows removed. Both inputs
         are read twice, so they should be staged.
         """
-        base = self._created_like(added)
+        base = self._base_for(added)
         stored = self.read(base)
         added = align_by_name(added, stored)
         if not base.folders:
@@ -148,21 +157,30 @@ class Table:
         on_disk = {folder for name in writes for folder in self._folders_of(f"data/{name}")}
         return [f"{self.path}/{folder}" for folder in sorted(on_disk - set(self.current().folders))]
 
-    def _created_like(self, rows: DataFrame) -> Version:
+    def _defined(self, version: Version, schema: StructType) -> Version:
+        return replace(version, schema=schema.jsonValue(), partitioning=self.partitioning and asdict(self.partitioning))
+
+    def _base_for(self, rows: DataFrame) -> Version:
+        """The version to which ``rows`` are added: the current one, or an empty one with their columns."""
         version = self.current()
-        return replace(version, schema=version.schema or rows.schema.jsonValue())
+        like_rows = self._defined(version, rows.schema)
+        if version.schema is None:
+            return like_rows
+        if version.partitioning != like_rows.partitioning:
+            raise SchemaMismatch(f"the partitioning of {self.path} is {version.partitioning}")
+        return version
 
     def _write(self, rows: DataFrame, already_grouped: DataFrame | None = None) -> list[str]:
-        root = f"data/{uuid4().hex}"
+        root, folder_columns = f"data/{uuid4().hex}", []
         if self.partitioning:
             name, value = self.partitioning.name, self.partitioning.value
             # Rebalancing gives a quiet month one file and spreads a busy one over many tasks.
-            grouped = rows.withColumn(name, value).hint("rebalance", name)
+            rows, folder_columns = rows.withColumn(name, value).hint("rebalance", name), [name]
             if already_grouped is not None:
-                grouped = grouped.unionByName(already_grouped.withColumn(name, value))
-            grouped.write.partitionBy(name).parquet(f"{self.path}/{root}")
-        else:
-            rows.write.parquet(f"{self.path}/{root}")
+                rows = rows.unionByName(already_grouped.withColumn(name, value))
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*folder_columns, *self.sort_by)
+        rows.write.partitionBy(folder_columns).parquet(f"{self.path}/{root}")
         return self._folders_of(root)
 
     def _folders_of(self, root: str) -> list[str]:

@@ -13,7 +13,6 @@ from tradeloom.sync.log import FAILED, Clock, SyncRun, sync_state, utc_now
 from tradeloom.sync.orders import OrderSync
 from tradeloom.sync.policy import DEFAULT_POLICY, SyncPolicy
 from tradeloom.sync.warehouse import ORDERS, PRODUCTS, FileWarehouse, Warehouse
-from tradeloom.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -108,10 +107,7 @@ def sync_products(shop: Shop, target: Warehouse, rules: ShopRules = DEFAULT_RULE
     target.prepare()
 
     def load_catalog(started: SyncRun) -> SyncRun:
-        with target.new_staging() as staging:
-            catalog = materialize(cleaned_catalog(shop, rules), staging)
-            rows = catalog.count()
-            load = target.replace_products(catalog)
+        rows, load = target.replace_products(cleaned_catalog(shop, rules))
         run = replace(
             started, rows_extracted=rows, rows_synced=rows, rows_removed=started.target_rows, target_rows=rows
         )

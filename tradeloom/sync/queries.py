@@ -4,6 +4,7 @@ The folder's ``shop_order`` is the order table as of ``SNAPSHOT_AT``, and its ``
 ``FEED_ENDS_AT``. A replay runs first on the snapshot, and then on the orders as the feed leaves them.
 """
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import reduce
 
@@ -92,10 +93,10 @@ def sync_orders_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def sync_orders_scheduled(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The logged mark and counts of a run at each time of ``SCHEDULE``, over the changes that had arrived by then."""
+def sync_orders_scheduled(spark: SparkSession, source_dir: str, schedule: Sequence[datetime] = SCHEDULE) -> DataFrame:
+    """The logged mark and counts of a run at each time of ``schedule``, over the changes that had arrived by then."""
     shop, target = open_shop(spark, source_dir), _new_warehouse(spark)
-    for moment in SCHEDULE:
+    for moment in schedule:
         arrived = with_changes_applied(shop, arrived_by=moment)
         require_success(jobs.sync_orders(arrived, target, clock=fixed_clock(moment)))
     return _run_counts(target)

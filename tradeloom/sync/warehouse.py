@@ -94,8 +94,8 @@ class Warehouse(ABC):
         """Prepare to add ``rows`` in place of the stored rows with their keys, or with an id in ``whole_orders``."""
 
     @abstractmethod
-    def replace_products(self, rows: DataFrame) -> PendingLoad:
-        """Prepare to replace the columns and rows of the products table."""
+    def replace_products(self, rows: DataFrame) -> tuple[int, PendingLoad]:
+        """Prepare to replace the columns and rows of the products table. Also returns the number of new rows."""
 
 
 class FileWarehouse(Warehouse):
@@ -108,8 +108,8 @@ class FileWarehouse(Warehouse):
     def __init__(self, spark: SparkSession, location: str, partitioning: DatePartitioning = BY_ORDER_MONTH):
         super().__init__(spark, location)
         self.tables = {
-            ORDERS: Table(spark, f"{location}/{ORDERS}", partitioning),
-            PRODUCTS: Table(spark, f"{location}/{PRODUCTS}"),
+            ORDERS: Table(spark, f"{location}/{ORDERS}", partitioning, sort_by=ORDER_KEY),
+            PRODUCTS: Table(spark, f"{location}/{PRODUCTS}", sort_by=["product_id", "variant_id"]),
         }
 
     def read(self, table_name: str) -> DataFrame:
@@ -138,9 +138,10 @@ class FileWarehouse(Warehouse):
         draft, rows_removed = self.tables[ORDERS].draft_merge(rows, removed)
         return PendingLoad(lambda run: self._commit(draft, run), rows_removed)
 
-    def replace_products(self, rows: DataFrame) -> PendingLoad:
-        draft = self.tables[PRODUCTS].draft_replace(rows)
-        return PendingLoad(lambda run: self._commit(draft, run))
+    def replace_products(self, rows: DataFrame) -> tuple[int, PendingLoad]:
+        table = self.tables[PRODUCTS]
+        draft = table.draft_replace(rows)
+        return table.read(draft).count(), PendingLoad(lambda run: self._commit(draft, run))
 
     def _read(self, table_name: str, columns: Mapping[str, str]) -> DataFrame:
         table = self.tables[table_name]
