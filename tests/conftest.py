@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+        "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.warehouse.dir": str(scratch / "catalog"),

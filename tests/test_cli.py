@@ -1,9 +1,12 @@
+from pathlib import Path
+
 import pytest
 
 from tests.compare import rows_of
 from tests.shops import WORKED_EXAMPLE, write_shop
 from tradeloom import cli
 from tradeloom.streaming.totals import DiscountTotals
+from tradeloom.sync.warehouse import ORDERS, FileWarehouse
 
 
 @pytest.fixture
@@ -22,6 +25,19 @@ def test_the_exit_status_tells_whether_a_table_failed(source, tmp_path, capsys):
     assert "orders: success" in capsys.readouterr().out
 
 
+def test_a_sync_from_a_snapshot_misses_a_later_line_until_its_order_is_reloaded(spark, source, tmp_path):
+    snapshots, target = str(tmp_path / "snapshots"), FileWarehouse(spark, str(tmp_path / "warehouse"))
+    assert cli.main(["snapshot", "--source", source, "--target", snapshots]) == 0
+    write_shop(Path(source), {"line_item": [("l5", "o3", "v1")]})
+    assert cli.main(["sync", "--source-snapshot", snapshots, "--target", target.location]) == 0
+    assert rows_of(target.read(ORDERS), "order_id") == [(1,), (1,), (2,)]
+
+    quarantined = str(tmp_path / "quarantined")
+    target.quarantine().write.parquet(quarantined)
+    assert cli.main(["reload", "--source", source, "--target", target.location, "--orders", quarantined]) == 0
+    assert rows_of(target.read(ORDERS), "order_id") == [(1,), (1,), (2,), (3,)]
+
+
 def test_a_query_writes_its_result(spark, source, tmp_path):
     output = str(tmp_path / "result")
     assert cli.main(["run", "key_violations", "--source", source, "--output", output]) == 0

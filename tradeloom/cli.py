@@ -14,11 +14,12 @@ from tradeloom.plans.rules import DEFAULT_RULES, ShopRules
 from tradeloom.session import build_session
 from tradeloom.sources.database import DatabaseReader
 from tradeloom.sources.shop import reach_shop
+from tradeloom.sources.snapshot import land_snapshot, open_snapshot, snapshot_manifest
 from tradeloom.streaming.orders import ChangeLanding, OrderLineSync, OverdueDispatches, StatusCounts
 from tradeloom.streaming.payments import CartPaymentMatch, RetryBursts
 from tradeloom.streaming.totals import CurrentPrices, DiscountTotals, HourlyPayments
 from tradeloom.sync.database_warehouse import DatabaseWarehouse
-from tradeloom.sync.jobs import sync_all
+from tradeloom.sync.jobs import reload_orders, sync_all
 from tradeloom.sync.live import sync_all_from_database
 from tradeloom.sync.log import SUCCESS, sync_state
 from tradeloom.sync.policy import DEFAULT_POLICY, SyncPolicy
@@ -42,6 +43,8 @@ STREAM_JOBS = {
 }
 
 _POLICY_CHOICES = ("mark_from", "after_failure", "on_null_key", "replace", "watch")
+_SOURCE_FOLDER = {"metavar": "FOLDER", "help": "the source tables as Parquet"}
+_DATABASE_FILE = {"metavar": "FILE", "type": Database.from_file, "help": "a database's connection settings"}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -72,44 +75,81 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    sync, state = add_command("sync", _sync), add_command("state", _state)
-    stream, run = add_command("stream", _stream), add_command("run", _run)
-    add_command("list", _list)
-
+    sync = add_command("sync", _sync)
     source = sync.add_mutually_exclusive_group(required=True)
-    source.add_argument("--source", metavar="FOLDER", help="the source tables as Parquet")
-    source.add_argument("--source-database", metavar="FILE", type=Database.from_file, help="connection settings")
-    for subparser in (sync, state):
-        subparser.add_argument("--target", metavar="FOLDER", required=True, help="tables, log, staging and quarantine")
-        subparser.add_argument(
-            "--target-database", metavar="FILE", type=Database.from_file, help="keep tables and log in this database"
-        )
-    for name in _POLICY_CHOICES:
-        default = getattr(DEFAULT_POLICY, name)
-        kind = type(default)
-        flag = f"--{name.replace('_', '-')}"
-        sync.add_argument(flag, type=kind, choices=kind, default=default, help=f"{kind.__doc__} Default: {default}.")
-    sync.add_argument("--lookback-hours", type=float, default=0, help="start this long before the mark")
-    sync.add_argument("--zone", default=DEFAULT_RULES.zone, help="the zone of dispatch and delivery dates")
+    source.add_argument("--source", **_SOURCE_FOLDER)
+    source.add_argument("--source-snapshot", metavar="FOLDER", help="the latest snapshot in this folder")
+    source.add_argument("--source-database", **_DATABASE_FILE)
+    _add_warehouse_options(sync)
+    _add_policy_options(sync)
+
+    reload = add_command("reload", _reload)
+    reload.add_argument("--source", required=True, **_SOURCE_FOLDER)
+    reload.add_argument("--orders", metavar="FOLDER", required=True, help="Parquet with a column order_id")
+    _add_warehouse_options(reload)
+
+    _add_warehouse_options(add_command("state", _state))
 
+    snapshot = add_command("snapshot", _snapshot)
+    snapshot.add_argument("--source", required=True, **_SOURCE_FOLDER)
+    snapshot.add_argument("--target", metavar="FOLDER", required=True, help="where the snapshots are kept")
+
+    stream = add_command("stream", _stream)
     stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("--source", required=True, **_SOURCE_FOLDER)
     stream.add_argument("--target", metavar="FOLDER", required=True, help="the job's results and progress")
     stream.add_argument("--every", metavar="INTERVAL", help="such as '1 minute'; without it, catch up and stop")
+
+    for loader in (sync, reload, stream):
+        loader.add_argument("--zone", default=DEFAULT_RULES.zone, help="the zone of dispatch and delivery dates")
+
+    run = add_command("run", _run)
     run.add_argument("query", type=_query, help="a name from the list")
+    run.add_argument("--source", required=True, **_SOURCE_FOLDER)
     run.add_argument("--output", metavar="FOLDER", help="a new folder for the result; without it, show some rows")
-    for subparser in (stream, run):
-        subparser.add_argument("--source", metavar="FOLDER", required=True, help="the source tables as Parquet")
+
+    add_command("list", _list)
     return parser
 
 
+def _add_warehouse_options(parser: argparse.ArgumentParser) -> None:
+    where = "staging and quarantine; also tables and log, unless there is a target database"
+    parser.add_argument("--target", metavar="FOLDER", required=True, help=where)
+    parser.add_argument("--target-database", **_DATABASE_FILE)
+
+
+def _add_policy_options(parser: argparse.ArgumentParser) -> None:
+    for name in _POLICY_CHOICES:
+        default = getattr(DEFAULT_POLICY, name)
+        flag, kind = f"--{name.replace('_', '-')}", type(default)
+        parser.add_argument(flag, type=kind, choices=kind, default=default, help=f"{kind.__doc__} Default: {default}.")
+    parser.add_argument("--lookback-hours", type=float, default=0, help="start this long before the mark")
+
+
 def _sync(options: argparse.Namespace) -> int:
     """Sync orders, then products. Exits with 1 if either fails."""
     choices = {name: getattr(options, name) for name in _POLICY_CHOICES}
     policy = SyncPolicy(**choices, lookback=timedelta(hours=options.lookback_hours))
-    target, rules = _warehouse(options), ShopRules(zone=options.zone)
-    if options.source:
-        return _report(sync_all(reach_shop(target.spark, options.source), target, policy, rules))
-    return _report(sync_all_from_database(DatabaseReader(target.spark, options.source_database), target, policy, rules))
+    spark, target, rules = build_session(), _warehouse(options), ShopRules(zone=options.zone)
+    if options.source_database:
+        return _report(sync_all_from_database(DatabaseReader(spark, options.source_database), target, policy, rules))
+    shop = reach_shop(spark, options.source) if options.source else open_snapshot(spark, options.source_snapshot)
+    return _report(sync_all(shop, target, policy, rules))
+
+
+def _reload(options: argparse.Namespace) -> int:
+    """Rebuild some orders in the target, changed or not. Exits with 1 if that fails."""
+    spark = build_session()
+    shop, order_ids = reach_shop(spark, options.source), spark.read.parquet(options.orders)
+    run = reload_orders(shop, _warehouse(options), order_ids, rules=ShopRules(zone=options.zone))
+    return 0 if run.status == SUCCESS else 1
+
+
+def _snapshot(options: argparse.Namespace) -> None:
+    """Take a checked copy of the source tables, for syncs that must not see them change, and show its manifest."""
+    spark = build_session()
+    land_snapshot(spark, reach_shop(spark, options.source), options.target)
+    snapshot_manifest(spark, options.target).show()
 
 
 def _state(options: argparse.Namespace) -> int:
@@ -119,7 +159,8 @@ def _state(options: argparse.Namespace) -> int:
 
 def _stream(options: argparse.Namespace) -> None:
     """Start or resume a streaming job."""
-    STREAM_JOBS[options.job](build_session(), options.source, options.target).start(options.every).awaitTermination()
+    job = STREAM_JOBS[options.job](build_session(), options.source, options.target, ShopRules(zone=options.zone))
+    job.start(options.every).awaitTermination()
 
 
 def _run(options: argparse.Namespace) -> None:
