@@ -24,6 +24,15 @@ def test_an_empty_shop_gives_no_rows(spark, tmp_path, name):
     assert MODELS[name](spark, write_shop(tmp_path, {})).collect() == []
 
 
+@pytest.mark.parametrize("name", MODELS)
+def test_a_shop_without_any_variety_still_gets_answers(spark, tmp_path, name):
+    orders = order(1, "2023-12-01", delivered_at="2023-12-03"), order(2, "2024-05-01", delivered_at="2024-05-03")
+    answers = MODELS[name](spark, write_shop(tmp_path, trading_tables(*orders))).toPandas()
+    assert answers.notna().all(axis=None)
+    # The only retailer has already bought the only product.
+    assert answers.empty == (name == "product_recommendations")
+
+
 def test_delivery_times_beat_the_median(spark, medium_data):
     predicted = queries.delivery_time_model(spark, medium_data).toPandas()
     days = "SELECT epoch(delivered_at - created_at) / 86400 AS days FROM shop_order WHERE delivered_at >= created_at"

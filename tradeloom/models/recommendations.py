@@ -7,13 +7,13 @@ without ever pairing all retailers with all products.
 
 from datetime import datetime
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.times import utc_literal
+from tradeloom.models.clustering import assign_clusters
 from tradeloom.operators.filters import live_rows
 from tradeloom.operators.joins import skew_join
 from tradeloom.operators.ordered import ordered_groups
@@ -60,13 +60,11 @@ def cluster_tastes(purchases: DataFrame, tastes: int, seed: int) -> DataFrame:
     visits = F.flatten(F.collect_list(F.array_repeat("shelf", "weight"))).alias("visits")
     # The constant keeps a profile from vanishing, which would leave it without an angle.
     profiles = materialize(shelves.groupBy("customer_id").agg(visits, F.lit(1e-3).alias("constant")))
-    stages = [
-        HashingTF(numFeatures=4 * _SHELVES, inputCol="visits", outputCol="counts"),
-        IDF(inputCol="counts", outputCol="weights"),
-        VectorAssembler(inputCols=["weights", "constant"], outputCol="features"),
-        KMeans(k=tastes, seed=seed, distanceMeasure="cosine", tol=1e-3, predictionCol="taste"),
-    ]
-    return Pipeline(stages=stages).fit(profiles).transform(profiles).select("customer_id", "taste")
+    counted = HashingTF(numFeatures=4 * _SHELVES, inputCol="visits", outputCol="counts").transform(profiles)
+    weighted = IDF(inputCol="counts", outputCol="weights").fit(counted).transform(counted)
+    points = VectorAssembler(inputCols=["weights", "constant"], outputCol="features").transform(weighted)
+    k_means = KMeans(k=tastes, seed=seed, distanceMeasure="cosine", tol=1e-3, predictionCol="taste")
+    return assign_clusters(points, k_means).select("customer_id", "taste")
 
 
 def _rank_products(bought: DataFrame, sizes: list[int]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradeloom.models.clustering import assign_clusters
 from tradeloom.workspace import materialize
 
 _MEASURES = ("recency_days", "order_count", "line_amount")
@@ -22,5 +23,5 @@ def segment_retailers(activity: DataFrame, segments: int = 5, seed: int = 1) ->
     logarithms = [F.log1p(F.greatest(measure, F.lit(0))) for measure in _MEASURES]
     points = activity.withColumn("point", array_to_vector(F.array(*logarithms)))
     scaled = StandardScaler(withMean=True, inputCol="point", outputCol="features").fit(points).transform(points)
-    clusters = KMeans(k=segments, seed=seed, maxIter=200, tol=1e-3, predictionCol="segment").fit(scaled)
-    return clusters.transform(scaled).select(*activity.columns, "segment")
+    k_means = KMeans(k=segments, seed=seed, maxIter=200, tol=1e-3, predictionCol="segment")
+    return assign_clusters(scaled, k_means).select(*activity.columns, "segment")
