@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder that holds small text files, such as commit records."""
+    """A folder that holds small files, such as commit records."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
@@ -40,11 +40,18 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
-        """Make a new file appear whole or not at all; raise ``FileExistsError`` if the name is taken."""
+        self.publish(name, text.encode())
+
+    def publish(self, name: str, content: bytes) -> None:
+        """Make a new file appear whole or not at all; raise ``FileExistsError`` if the name is taken.
+
+        Two writers that race for a name are told apart only where a rename refuses to overwrite, as on HDFS. On an
+        object store or a local disk both may succeed, so run one writer per folder there.
+        """
         draft = self._entry(f"_draft-{uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._entry(name)):

@@ -137,10 +137,10 @@ def ordered_groups(
     return OrderedGroups(ordinary.unionByName(hot), keys, order, sliced=True, scratch=scratch)
 
 
-def ordered_table(rows: DataFrame, order: Sequence[str]) -> OrderedGroups:
+def ordered_table(rows: DataFrame, order: Sequence[str], scratch: ScratchFolder | None = None) -> OrderedGroups:
     """Prepare windows over a whole table as one group."""
     whole = rows.withColumn("_whole_table", F.lit(True))
-    return OrderedGroups(_slice(whole, order), ["_whole_table"], order, sliced=True)
+    return OrderedGroups(_slice(whole, order, scratch), ["_whole_table"], order, sliced=True, scratch=scratch)
 
 
 def starts_run(previous: str, column: str) -> Column:

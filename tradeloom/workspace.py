@@ -1,6 +1,8 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from functools import cache
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +14,11 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 def workspace_root(spark: SparkSession) -> str:
     """Our part of the folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tradeloom-"))
-        shared = context.getCheckpointDir()
+        shared = _local_folder()
     return f"{shared.rstrip('/')}/tradeloom"
 
 
@@ -46,3 +46,8 @@ def materialize(rows: DataFrame, within: ScratchFolder | None = None, spark: Spa
     path = f"{within.path}/{uuid4().hex}" if within else new_location(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@cache
+def _local_folder() -> str:
+    return Path(tempfile.mkdtemp(prefix="tradeloom-")).as_uri()
