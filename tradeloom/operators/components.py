@@ -7,11 +7,12 @@ neighbours are only ever reduced to their minimum, so neither a long chain nor a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradeloom.folders import ScratchFolder
 from tradeloom.operators.joins import skew_join
 from tradeloom.workspace import materialize, new_scratch
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, within: ScratchFolder | None = None) -> DataFrame:
     """For two columns of linked nodes, each ``node`` that is connected to a lesser one, and the least: its ``root``."""
     one, other = links.columns
     edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root")).where("node > root")
@@ -20,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         while not _only_stars(edges):
             edges = materialize(_small_star(edges), scratch)
             edges = materialize(_large_star(edges).distinct(), scratch)
-        return materialize(edges)
+        return materialize(edges, within)
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
