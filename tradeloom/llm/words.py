@@ -68,6 +68,9 @@ class Words:
         """The ``Kind`` of each byte; white space and the later bytes of a character are uncounted."""
         return self._translate(_kind_table())
 
+    def hashes_of(self, text: int) -> np.ndarray:
+        return self.hashes[self.offsets[text] : self.offsets[text + 1]]
+
     def window_starts(self, width: int) -> np.ndarray:
         """The first word of every run of ``width`` words within one text."""
         return arrays.ranges(self.offsets[:-1], np.maximum(self.counts - width + 1, 0))
