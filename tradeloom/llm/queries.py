@@ -3,7 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeloom.llm import licenses, line_quality, packing, token_files, tokens, url_filter, weak_labels
+from tradeloom.llm import (
+    decontamination,
+    licenses,
+    line_dedup,
+    line_quality,
+    minhash,
+    packing,
+    substrings,
+    token_files,
+    tokens,
+    url_filter,
+    weak_labels,
+)
 from tradeloom.llm.url_filter import ALLOW, BLOCK, Rule
 from tradeloom.workspace import new_location
 
@@ -43,12 +55,27 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return weak_labels.score_documents(docs, label_model, weak_labels.fit_scorer(docs, label_model))
 
 
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group of near-duplicates, and whether it is the one to keep."""
+    return minhash.near_duplicate_groups(read_table(spark, sf_dir, "documents"))
+
+
 def packed_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of at most 2,048 tokens, with a checksum of its ids."""
     pieces = packing.cut_pieces(read_table(spark, sf_dir, "documents"), packing_encoder(spark, tokenizer_dir))
     return packing.pack_pieces(_with_checksum(pieces))
 
 
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's text without the blocks of lines that it has from earlier documents."""
+    return line_dedup.dedup_lines(read_table(spark, sf_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document leaks items of the benchmark, and which."""
+    return decontamination.flag_leaks(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
 def token_file_contents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents as Arrow token files, and read back each one's place, length and checksum."""
     encoder = tokens.Encoder(spark, tokens.tokenizer_file("byte_bpe_50k.json", tokenizer_dir), end_id=2)
@@ -62,5 +89,12 @@ def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     return licenses.scan_licenses(read_table(spark, sf_dir, "documents"))
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words each document loses to passages of 50 that an earlier one has, and a digest of the others."""
+    edited = substrings.remove_repeats(read_table(spark, sf_dir, "documents"))
+    single_spaced = F.trim(F.regexp_replace("text", r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+", " "))
+    return edited.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+
+
 def _with_checksum(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
