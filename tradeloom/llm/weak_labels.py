@@ -24,6 +24,8 @@ BAD, ABSTAIN, GOOD = 0, 1, 2
 # The corpus is reduced to a count per pattern of votes, and there are 3 ** labellers of those.
 MAX_LABELLERS = 12
 
+_MIN_MEASURED_WORDS = 10
+
 
 @dataclass(frozen=True)
 class Labeller:
@@ -73,10 +75,10 @@ class LabelModel:
 
 
 def measures(words: Words) -> dict[str, np.ndarray]:
-    """What labellers can vote on, per text. All are NaN for a text without words, so that every labeller abstains."""
+    """What labellers can vote on, per text. All are NaN for a very short text, so that every labeller abstains."""
     kinds = words.count_kinds(words.text_borders)
-    n_words = np.where(words.counts > 0, words.counts, np.nan)
-    chars = np.where(words.counts > 0, kinds.sum(axis=1), np.nan)
+    n_words = np.where(words.counts >= _MIN_MEASURED_WORDS, words.counts, np.nan)
+    chars = np.where(words.counts >= _MIN_MEASURED_WORDS, kinds.sum(axis=1), np.nan)
     owners, _, uses = _count_slots(words.owners, words.hashes, 2**32)
     most_uses = np.zeros(len(n_words), np.int64)
     np.maximum.at(most_uses, owners, uses)
@@ -101,8 +103,8 @@ def fit_label_model(docs: DataFrame, labellers: Sequence[Labeller] = LABELLERS)
     shape = (3,) * len(labellers)
 
     def patterns(batch: pa.RecordBatch) -> corpus.Columns:
-        words = Words(batch["text"])
-        return {"pattern": np.ravel_multi_index(_votes(words, labellers)[words.counts > 0].T, shape)}
+        votes = _votes(Words(batch["text"]), labellers)
+        return {"pattern": np.ravel_multi_index(votes[(votes != ABSTAIN).any(axis=1)].T, shape)}
 
     counted = corpus.map_portions(corpus.texts_of(docs), patterns, "pattern bigint").groupBy("pattern").count()
     seen = counted.toArrow().sort_by("pattern")
@@ -136,16 +138,17 @@ def fit_scorer(
 ) -> np.ndarray:
     """Fit a logistic regression to the label model's probabilities, on a sample of at most ``max_documents``.
 
-    The result is one weight per hash slot, followed by the intercept.
+    Those that got no vote are left out. The result is one weight per hash slot, followed by the intercept.
     """
 
     def examples(batch: pa.RecordBatch) -> corpus.Columns:
         words = Words(batch["text"])
         owners, used, values = _features(words, slots)
         offsets = np.searchsorted(owners, np.arange(batch.num_rows + 1))
+        votes = _votes(words, label_model.labellers)
         return {
             "doc_id": batch["doc_id"],
-            "target": label_model.posterior(_votes(words, label_model.labellers)),
+            "target": pa.array(label_model.posterior(votes), mask=(votes == ABSTAIN).all(axis=1)),
             "slots": arrays.lists(used.astype(np.int32), offsets),
             "values": arrays.lists(values.astype(np.float32), offsets),
         }
@@ -153,7 +156,7 @@ def fit_scorer(
     texts = corpus.texts_of(docs)
     chosen = texts.join(F.broadcast(corpus.sample_by_id(texts.select("doc_id"), max_documents)), "doc_id")
     rows = corpus.map_portions(chosen, examples, "doc_id bigint, target double, slots array<int>, values array<float>")
-    sample = rows.where(F.size("slots") > 0).toArrow().sort_by("doc_id")
+    sample = rows.dropna(subset="target").toArrow().sort_by("doc_id")
     targets = sample["target"].to_numpy()
     owners = sample["slots"].combine_chunks().value_parent_indices().to_numpy()
     used = sample["slots"].combine_chunks().flatten().to_numpy().astype(np.int64)
@@ -193,8 +196,12 @@ def _votes(words: Words, labellers: Sequence[Labeller]) -> np.ndarray:
 
 
 def _features(words: Words, slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sparse unit vectors: the root of each word's and each word shape's share. A shape is its first and last kind."""
-    shapes = arrays.mix(words.kinds[words.starts] * len(Kind) + words.kinds[words.ends - 1])
+    """Sparse unit vectors: the root of each word's and each word shape's share.
+
+    A shape is the kind of a word's first and last character, and whether it repeats the word before.
+    """
+    outer_kinds = words.kinds[words.starts] * len(Kind) + words.kinds[words.ends - 1]
+    shapes = arrays.mix(2 * outer_kinds + arrays.run_heads(words.owners, words.hashes))
     owners, used, uses = _count_slots(np.tile(words.owners, 2), np.concatenate([words.hashes, shapes]), slots)
     return owners, used, np.sqrt(uses / (2 * words.counts[owners]))
 
