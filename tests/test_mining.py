@@ -3,6 +3,7 @@
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, rows_of
 from tests.shops import frame, shop_of, write_shop
@@ -54,6 +55,15 @@ def test_a_huge_basket_is_never_expanded_into_pairs(spark):
     assert rows_of(pair_members(baskets.members), "partner_id", "product_id", "huge") == [("0", "1", 1)]
 
 
+def test_the_pairs_of_each_further_huge_basket_are_spread_over_many_tasks(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    items = spark.range(3000).selectExpr("string(id % 3) AS order_id", "string(id div 3) AS product_id")
+    pairs = pair_members(arrange_baskets(items, min_baskets=1, max_huge=2, sizes=BasketSizes()).members)
+    per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1000 * 999 / 2
+    assert max(per_task) < sum(per_task) / 4
+
+
 def test_components_follow_long_chains_hubs_and_cycles(spark):
     chain = Random(5).sample(range(200), 200)
     hub, cycle = [(399, spoke) for spoke in range(300, 399)], [(500, 501), (501, 502), (502, 500), (501, 500)]

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradeloom.folders import ScratchFolder
 from tradeloom.operators.joins import skew_join
 from tradeloom.plans.sales import with_product_id
 from tradeloom.workspace import materialize
@@ -36,10 +37,10 @@ class Baskets:
     huge_sizes: Sequence[int]
 
 
-def basket_items(lines: DataFrame, variants: DataFrame) -> DataFrame:
+def basket_items(lines: DataFrame, variants: DataFrame, scratch: ScratchFolder | None = None) -> DataFrame:
     """One stored row per ``order_id`` and ``product_id``, whatever the quantities and sizes."""
     ordered = with_product_id(lines.where("order_id IS NOT NULL"), variants)
-    return materialize(ordered.select("order_id", "product_id").distinct())
+    return materialize(ordered.select("order_id", "product_id").distinct(), scratch)
 
 
 def count_baskets(items: DataFrame) -> int:
@@ -68,9 +69,18 @@ def pair_members(members: DataFrame) -> DataFrame:
     shared = [name for name in members.columns if name not in ("product_id", "huge")]
     placed = members.withColumn("block", F.pmod(F.hash("product_id"), F.col("blocks")))
     facing = placed.withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    low, high = F.least("block", "facing").alias("low"), F.greatest("block", "facing").alias("high")
-    tiles = facing.groupBy(*shared, low, high)
-    gathered = tiles.agg(F.collect_list(F.struct("product_id", "huge", "block")).alias("tile"))
-    pairs = gathered.withColumn("a", F.explode("tile")).withColumn("b", F.explode("tile"))
-    once = pairs.where("a.product_id < b.product_id AND (low = high OR a.block != b.block)")
-    return once.selectExpr(*shared, "a.product_id AS partner_id", "b.product_id", "a.huge & b.huge AS huge")
+    tile = {"low": F.least("block", "facing"), "high": F.greatest("block", "facing")}
+    # Rows that arrive partitioned by basket would satisfy the grouping, and leave all of its tiles to one task.
+    tiles = facing.withColumns(tile).repartition(*shared, *tile).groupBy(*shared, *tile)
+    member, is_low = F.struct("product_id", "huge"), F.col("block") == F.col("low")
+    sides = tiles.agg(
+        F.collect_list(F.when(is_low, member)).alias("lows"), F.collect_list(F.when(~is_low, member)).alias("highs")
+    )
+    ones = sides.select("*", F.posexplode("lows").alias("place", "a"))
+    pairs = ones.withColumn("b", F.expr("explode(if(low = high, slice(lows, 1, place), highs))"))
+    return pairs.selectExpr(
+        *shared,
+        "least(a.product_id, b.product_id) AS partner_id",
+        "greatest(a.product_id, b.product_id) AS product_id",
+        "a.huge & b.huge AS huge",
+    )

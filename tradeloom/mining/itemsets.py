@@ -50,13 +50,16 @@ def _sets_by_size(items: DataFrame, min_baskets: int, sizes: BasketSizes, max_si
     baskets = arrange_baskets(items, min_baskets, min(min_baskets - 1, _MAX_HUGE), sizes)
     no_prefix = F.array().cast("array<string>")
     found = [baskets.products.select(no_prefix.alias("prefix"), "product_id", "baskets")]
-    held = baskets.members.withColumn("prefix", no_prefix)
+    held = baskets.members
     with new_scratch(items.sparkSession) as scratch:
         while True:
-            grown = pair_members(held).withColumn("prefix", F.array_append("prefix", F.col("partner_id")))
-            per_set = grown.groupBy("prefix", "product_id", "huge")
-            counted = per_set.agg(F.expr("count(*) + bit_count(huge) AS baskets")).drop("huge")
-            found.append(materialize(counted.where(F.col("baskets") >= min_baskets)))
+            # Pairs, which are by far the most, have no prefix yet and are counted by plain columns.
+            pairs, stem = pair_members(held), ["prefix"] if len(found) > 1 else []
+            prefix = F.concat(*stem, F.array("partner_id")).alias("prefix")
+            per_set = pairs.groupBy(*stem, "partner_id", "product_id", "huge")
+            counted = per_set.agg(F.expr("count(*) + bit_count(huge) AS baskets")).where(f"baskets >= {min_baskets}")
+            found.append(materialize(counted.select(prefix, "product_id", "baskets")))
             if len(found) == max_size or found[-1].isEmpty():
                 return found
-            held = materialize(grown.drop("partner_id").join(found[-1], ["prefix", "product_id"], "left_semi"), scratch)
+            grown = pairs.withColumn("prefix", prefix).drop("partner_id")
+            held = materialize(grown.join(found[-1], ["prefix", "product_id"], "left_semi"), scratch)

@@ -1,25 +1,28 @@
 """The mining jobs, run over a source folder."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.mining import accounts, centrality, itemsets
 from tradeloom.mining.baskets import basket_items
 from tradeloom.sources.shop import open_shop, read_table
+from tradeloom.workspace import new_scratch
 
 
 def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     """The pairs of products that at least three orders share, with confidence and lift."""
-    return itemsets.bought_together(_items(spark, source_dir))
+    return _mine(itemsets.bought_together, spark, source_dir)
 
 
 def frequent_product_sets(spark: SparkSession, source_dir: str) -> DataFrame:
     """All sets of products that are often ordered together, as candidates for bundles."""
-    return itemsets.frequent_sets(_items(spark, source_dir))
+    return _mine(itemsets.frequent_sets, spark, source_dir)
 
 
 def product_copurchase_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     """How central each product is among the products that are ordered together."""
-    return centrality.copurchase_rank(_items(spark, source_dir))
+    return _mine(centrality.copurchase_rank, spark, source_dir)
 
 
 def duplicate_retailer_groups(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -27,6 +30,8 @@ def duplicate_retailer_groups(spark: SparkSession, source_dir: str) -> DataFrame
     return accounts.duplicate_groups(read_table(spark, source_dir, "shop_customer"))
 
 
-def _items(spark: SparkSession, source_dir: str) -> DataFrame:
+def _mine(miner: Callable[[DataFrame], DataFrame], spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every miner stores what its result rests on, so the baskets can go once it returns."""
     shop = open_shop(spark, source_dir)
-    return basket_items(shop["line_item"], shop["product_variant"])
+    with new_scratch(spark) as scratch:
+        return miner(basket_items(shop["line_item"], shop["product_variant"], scratch))
