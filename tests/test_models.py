@@ -1,5 +1,7 @@
 """Models beat their baselines on held-out data, never see the future, and cope with odd or missing history."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -101,6 +103,26 @@ def test_recommendations_hit_more_often_than_best_sellers(spark, medium_data):
     assert hits > 1.5 * baseline_hits
 
 
+def test_recommendations_beat_best_sellers_in_a_large_catalogue(spark):
+    chance, catalogue = np.random.default_rng(0), 200_000
+
+    def shopping(retailer):
+        """Made-up purchases, mostly from the one eighth of the catalogue that suits the retailer."""
+        ranges = np.where(chance.random(60) < 0.8, retailer % 8, chance.integers(0, 8, 60))
+        return {f"p{product}" for product in ((catalogue // 8) ** chance.random(60) ** 0.5).astype(int) * 8 + ranges}
+
+    known, held_out = ({f"c{retailer}": shopping(retailer) for retailer in range(2000)} for _ in range(2))
+    buyers = Counter(product for products in known.values() for product in products)
+    assert len(buyers) > 40_000
+    rows = [(customer, product, 1) for customer, products in known.items() for product in products]
+    live = frame("id string, deleted_at timestamp_ntz", [(product,) for product in buyers])
+    suggested = recommend(frame("customer_id string, product_id string, lines int", rows), live).collect()
+    best_sellers = [product for product, _ in buyers.most_common(70)]
+    baseline = {customer: [name for name in best_sellers if name not in known[customer]][:10] for customer in known}
+    baseline_hits = sum(len(held_out[customer].intersection(baseline[customer])) for customer in known)
+    assert sum(row.product_id in held_out[row.customer_id] for row in suggested) > 2 * baseline_hits
+
+
 def test_a_retailer_gets_the_best_unbought_products_or_all_that_are_left(spark):
     ranges = {"all": "abcdex", "most": "abcx", "some": "ac", "one": "a", "retired only": "x"}
     bought = [(customer, product, 1) for customer in ranges for product in ranges[customer]]

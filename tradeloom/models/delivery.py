@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +11,7 @@ from tradeloom.functions.text import clean_text
 from tradeloom.functions.times import days_between
 from tradeloom.workspace import materialize, new_scratch
 
-_FACTORS = ["by_distributor", "by_province", "by_weekday"]
-_HASHED_FEATURES = 2**16
+_WHOLE_VOCABULARY = 2**31 - 1
 # The ridge penalty, in orders: a value that has been seen in so few orders counts for little.
 _PRIOR_ORDERS = 1.0
 
@@ -21,7 +20,8 @@ _PRIOR_ORDERS = 1.0
 class DeliveryTimeModel:
     """The distributor, the province and the weekday each stretch or shorten the typical time by a factor."""
 
-    regression: LinearRegressionModel | None
+    index: CountVectorizerModel | None = None
+    regression: LinearRegressionModel | None = None
 
     @classmethod
     def fit(cls, deliveries: DataFrame) -> "DeliveryTimeModel":
@@ -30,22 +30,23 @@ class DeliveryTimeModel:
         Orders that agree in all factors are averaged first. Weighted by their number, the averages give the same fit
         as the orders would, so the orders are read once however many passes the solver makes.
         """
-        per_cell = _with_factors(deliveries).groupBy(_FACTORS)
+        per_cell = _with_factors(deliveries).groupBy("factors")
         averages = per_cell.agg(F.avg(F.log1p("actual_days")).alias("label"), F.count("*").alias("orders"))
         with new_scratch(deliveries.sparkSession) as scratch:
             cells = materialize(averages, scratch)
             (orders,) = cells.agg(F.sum("orders")).first()
             if not orders:
-                return cls(None)
+                return cls()
             penalty = _PRIOR_ORDERS / orders
             ridge = LinearRegression(weightCol="orders", regParam=penalty, standardization=False, tol=1e-4)
-            return cls(ridge.fit(_hashed(cells)))
+            index = CountVectorizer(vocabSize=_WHOLE_VOCABULARY, inputCol="factors", outputCol="features").fit(cells)
+            return cls(index, ridge.fit(index.transform(cells)))
 
     def predict(self, orders: DataFrame) -> DataFrame:
         """Add ``predicted_days``. A null or unseen value changes nothing; a model that saw no order predicts 0."""
         if self.regression is None:
             return orders.withColumn("predicted_days", F.lit(0.0))
-        predicted = self.regression.transform(_hashed(_with_factors(orders)))
+        predicted = self.regression.transform(self.index.transform(_with_factors(orders)))
         return predicted.select(*orders.columns, F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_days"))
 
 
@@ -57,8 +58,6 @@ def completed_deliveries(orders: DataFrame) -> DataFrame:
 
 def _with_factors(orders: DataFrame) -> DataFrame:
     province = F.lower(clean_text(F.col("billing_address.province")))
-    return orders.withColumns(dict(zip(_FACTORS, [F.col("distributor_id"), province, F.dayname("created_at")])))
-
-
-def _hashed(rows: DataFrame) -> DataFrame:
-    return FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=_FACTORS, outputCol="features").transform(rows)
+    values = {"distributor": F.col("distributor_id"), "province": province, "weekday": F.dayname("created_at")}
+    named = (F.concat(F.lit(f"{name}="), value) for name, value in values.items())
+    return orders.withColumn("factors", F.array_compact(F.array(*named)))

@@ -8,21 +8,23 @@ without ever pairing all retailers with all products.
 from datetime import datetime
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, VectorAssembler
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradeloom.folders import ScratchFolder
 from tradeloom.functions.times import utc_literal
 from tradeloom.models.clustering import assign_clusters
 from tradeloom.operators.filters import live_rows
 from tradeloom.operators.joins import skew_join
-from tradeloom.operators.ordered import ordered_groups
+from tradeloom.operators.ordered import ordered_groups, ordered_table
 from tradeloom.plans.sales import product_sales
 from tradeloom.sources.shop import Shop
-from tradeloom.workspace import materialize
+from tradeloom.workspace import materialize, new_scratch
 
-# Products are hashed into this many shelves, which bounds the profile of even a retailer who buys everything.
-_SHELVES = 2**12
+_PURCHASES_PER_BLOCK = 2_000_000
 # A cluster's taste is blended with that of this many average retailers.
 _PRIOR_RETAILERS = 5
 
@@ -40,7 +42,7 @@ def recommend(purchases: DataFrame, products: DataFrame, top: int = 10, tastes:
     ``score`` is the share of like-minded retailers who bought the product.
     """
     purchases = materialize(purchases)
-    retailers = materialize(cluster_tastes(purchases, tastes, seed))
+    retailers = cluster_tastes(purchases, tastes, seed)
     sizes = dict(retailers.groupBy("taste").count().collect())
     live = live_rows(products).selectExpr("id AS product_id")
     bought = materialize(purchases.join(retailers, "customer_id").join(live, "product_id").drop("lines"))
@@ -52,19 +54,30 @@ def recommend(purchases: DataFrame, products: DataFrame, top: int = 10, tastes:
 
 
 def cluster_tastes(purchases: DataFrame, tastes: int, seed: int) -> DataFrame:
-    """Each ``customer_id`` with its ``taste``. What nearly everybody buys, such as carry bags, counts for little."""
+    """Each ``customer_id`` with its ``taste``, stored: a cluster of the factors that implicit ALS finds for retailers.
+
+    Every product has a factor of its own, however large the catalogue. Only a factor's direction counts, so that
+    large and small shops with the same range have one taste.
+    """
     if purchases.isEmpty():
         return purchases.select("customer_id", F.lit(0).alias("taste"))
-    shelf = F.pmod(F.hash("product_id"), F.lit(_SHELVES)).alias("shelf")
-    shelves = purchases.groupBy("customer_id", shelf).agg(F.ceil(F.log1p(F.sum("lines"))).cast("int").alias("weight"))
-    visits = F.flatten(F.collect_list(F.array_repeat("shelf", "weight"))).alias("visits")
-    # The constant keeps a profile from vanishing, which would leave it without an angle.
-    profiles = materialize(shelves.groupBy("customer_id").agg(visits, F.lit(1e-3).alias("constant")))
-    counted = HashingTF(numFeatures=4 * _SHELVES, inputCol="visits", outputCol="counts").transform(profiles)
-    weighted = IDF(inputCol="counts", outputCol="weights").fit(counted).transform(counted)
-    points = VectorAssembler(inputCols=["weights", "constant"], outputCol="features").transform(weighted)
-    k_means = KMeans(k=tastes, seed=seed, distanceMeasure="cosine", tol=1e-3, predictionCol="taste")
-    return assign_clusters(points, k_means).select("customer_id", "taste")
+    with new_scratch(purchases.sparkSession) as scratch:
+        retailers = _numbered(purchases, "customer_id", "user", scratch)
+        ratings = skew_join(purchases, _numbered(purchases, "product_id", "item", scratch), "product_id")
+        ratings = skew_join(ratings, retailers, "customer_id").select("user", "item", F.log1p("lines").alias("rating"))
+        blocks = purchases.count() // _PURCHASES_PER_BLOCK + 2
+        als = ALS(rank=tastes + 1, implicitPrefs=True, maxIter=8, seed=seed).setNumBlocks(blocks)
+        factors = als.fit(materialize(ratings, scratch)).userFactors.toDF("user", "factor")
+        vectors = factors.join(retailers, "user").select("customer_id", array_to_vector("factor").alias("factor"))
+        directions = materialize(Normalizer(inputCol="factor", outputCol="features").transform(vectors), scratch)
+        k_means = KMeans(k=tastes, seed=seed, tol=1e-3, predictionCol="taste")
+        return materialize(assign_clusters(directions, k_means).select("customer_id", "taste"))
+
+
+def _numbered(rows: DataFrame, key: str, number: str, scratch: ScratchFolder) -> DataFrame:
+    """The distinct keys with the consecutive integers that ALS needs in their place."""
+    keys = ordered_table(rows.select(key).distinct(), [key], scratch).with_row_number(number).result()
+    return keys.withColumn(number, F.col(number).cast("int"))
 
 
 def _rank_products(bought: DataFrame, sizes: list[int]) -> DataFrame:
