@@ -45,10 +45,19 @@ def test_json_text_reads_only_the_top_level_of_valid_objects():
     found = {'{"mode": " card"}': " card", '{"mode": "a", "mode": "b"}': "b", '{"mode": "\\u00e9"}': "é"}
     absent = ['{"mode": null}', '{"a": {"mode": "x"}}', '{"Mode": "x"}', '[{"mode": "x"}]', "null", "", None]
     invalid = ['{"mode": "x"', '{"mode": "x"} more', "{'mode': 'x'}", '{"mode": "x",}', '{"mode": "x"}}]']
+    invalid += ['{"mode":"UPI"},"x":1', '{"mode":"a"}},{"body":{"mode":"b"}', '{"mode":"a"},{"mode":"b"}']
+    invalid += ['{"mode":"a"}]', '{"mode":"a"},{"mode":"0"}]', '{"mode":"a"},']
     cases = {**found, **dict.fromkeys(absent + invalid)}
     assert_maps(lambda document: documents.json_text(document, "mode"), "string", cases)
 
 
+def test_a_json_number_keeps_all_its_digits():
+    found = {f'{{"amount" : {number} }}': number for number in ("12345678901234567.891", "-1.50", "1E+2", "0")}
+    found |= {'{"amount": "1,200"}': "1,200", '{"note": "\\"amount\\": 1,", "amount": 2.0}': "2.0"}
+    absent = dict.fromkeys(['{"amount": 01}', '{"amount": 1.}', '{"a": {"amount": 1}}', None])
+    assert_maps(lambda document: documents.json_number_text(document, "amount"), "string", found | absent)
+
+
 def test_json_keys_are_distinct_and_top_level():
     cases = {'{"a": null, "b": {"c": 1}, "a": 2}': ["a", "b"], "{}": [], '[{"a": 1}]': None, '{"a"': None, "3": None}
     assert_maps(documents.json_keys, "string", cases)

@@ -1,5 +1,8 @@
 """Expressions that read the top level of JSON documents held as text."""
 
+import json
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
@@ -13,7 +16,7 @@ def json_fields(document: Column, *keys: str) -> Column:
     A field is null if its key is missing or holds JSON null, or if the document is no valid JSON object.
     Of a repeated key, the last value counts.
     """
-    return _parse_object(document, StructType([StructField(key, StringType()) for key in keys]))
+    return _parse_object(document, StructType([StructField(key, StringType()) for key in keys]), keys[0])
 
 
 def json_text(document: Column, key: str) -> Column:
@@ -21,13 +24,22 @@ def json_text(document: Column, key: str) -> Column:
     return json_fields(document, key).getField(key)
 
 
+def json_number_text(document: Column, key: str) -> Column:
+    """Like ``json_text``, but a number without quotes keeps all its digits instead of passing through a double."""
+    number = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+    member = rf'("{re.escape(key)}"\s*:\s*)({number})(?=\s*[,}}])'
+    return json_text(F.regexp_replace(document, member, '$1"$2"'), key)
+
+
 def json_keys(document: Column) -> Column:
     """The distinct top-level keys, or null if the document is no valid JSON object."""
-    return F.array_distinct(F.map_keys(_parse_object(document, MapType(StringType(), StringType()))))
+    return F.array_distinct(F.map_keys(_parse_object(document, MapType(StringType(), StringType()), "seal")))
 
 
-def _parse_object(document: Column, shape: DataType) -> Column:
-    # Spark's parser ignores whatever follows the first value. Inside an envelope it has to read to the end.
-    envelope = F.concat(F.lit('[{"body":'), document, F.lit("},{}]"))
-    parsed = F.from_json(envelope, ArrayType(StructType([StructField("body", shape)])), _STRICT_JSON)
-    return F.try_element_at(parsed, F.lit(-2)).getField("body")
+def _parse_object(document: Column, shape: DataType, readable_key: str) -> Column:
+    # Spark's parser ignores whatever follows the first value. So the document goes into an array, ahead of an object
+    # with its own hash, which it cannot forge. Only if it is exactly one value does that seal come second.
+    seal = F.xxhash64(document).cast("string")
+    envelope = F.concat(F.lit("["), document, F.lit(f',{{{json.dumps(readable_key)}:"'), seal, F.lit('"}]'))
+    parsed = F.from_json(envelope, ArrayType(shape), _STRICT_JSON)
+    return F.get(parsed, F.when(F.get(parsed, 1)[readable_key] == seal, 0))

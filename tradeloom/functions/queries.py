@@ -55,7 +55,7 @@ def minor_to_major(spark: SparkSession, source_dir: str) -> DataFrame:
 def round_money(spark: SparkSession, source_dir: str) -> DataFrame:
     """The amounts that the gateway reported, to two decimals, against the stored payment amounts."""
     sessions = read_table(spark, source_dir, "payment_session")
-    reported = sessions.withColumn("reported", documents.json_text(F.col("data"), "amount"))
+    reported = sessions.withColumn("reported", documents.json_number_text(F.col("data"), "amount"))
     amounts = reported.where(is_number(F.col("reported"))).select(
         "id",
         money.parse_money(F.col("reported")).alias("gateway_amount"),
