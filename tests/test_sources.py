@@ -36,6 +36,19 @@ def test_a_table_that_departs_from_its_schema_is_refused(spark, tmp_path, stored
     assert not (tmp_path / "copy").exists()
 
 
+@pytest.mark.parametrize("odd_file", [0, 2])
+def test_one_file_without_a_column_refuses_the_table(spark, tmp_path, odd_file):
+    source = tmp_path / "the source"
+    for number in range(3):
+        last_column = "" if number == odd_file else ", ts_pincode string"
+        deliver(source, "shop_customer", arrow_table(f"id string, first_name string, phone string{last_column}", ["c"]))
+        deliver(source, "distributor", arrow_table(f"id string, business_name string{last_column}", ["d"]))
+    shop = open_shop(spark, str(source), checked=True)
+    assert shop["distributor"].count() == 3
+    with pytest.raises(SchemaMismatch, match=f"ts_pincode should be string but is missing in .*part-{odd_file}"):
+        shop["shop_customer"]
+
+
 def test_catalog_tables_take_their_declared_schema(spark):
     spark.sql("SELECT 'Depot One' AS business_name, 7 AS rating, 'd1' AS id").write.saveAsTable("default.distributor")
     assert rows_of(open_catalog_shop(spark, "default")["distributor"]) == [("d1", "Depot One")]

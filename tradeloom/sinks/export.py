@@ -1,4 +1,4 @@
-"""Exports whose files, read in the order of their names, give the rows in one total order."""
+"""Exports whose files, read in the order of their part numbers, give the rows in one total order."""
 
 import json
 from collections.abc import Sequence
@@ -12,7 +12,10 @@ _ROW_BITS = 33
 
 
 def write_sorted(rows: DataFrame, order: Sequence[str], path: str) -> None:
-    """Write ``rows`` to a new folder by a parallel range sort, with a ``sequence`` column that rises along it."""
+    """Write ``rows`` to a new folder by a parallel range sort, with a ``sequence`` column that rises along it.
+
+    Compare part numbers as numbers: beyond 100,000 parts, the files' names no longer sort that way.
+    """
     rows.orderBy(*order).withColumn("sequence", F.monotonically_increasing_id()).write.parquet(path)
 
 

@@ -5,6 +5,8 @@ _ORDER_COLUMNS = (
     "delivered_at timestamp_ntz, customer_id string, billing_address struct<city: string, province: string>, "
     "distributor_id string, cart_id string, ts_order_status string"
 )
+_LINE_COLUMNS = "id string, order_id string, variant_id string, description string, quantity int, unit_price bigint"
+_VARIANT_COLUMNS = "id string, product_id string, title string, deleted_at timestamp_ntz"
 
 SOURCE_SCHEMAS = {
     "shop_order": _ORDER_COLUMNS,
@@ -14,8 +16,8 @@ SOURCE_SCHEMAS = {
     "payment_session": (
         "id string, cart_id string, provider_id string, amount bigint, data string, created_at timestamp_ntz"
     ),
-    "line_item": "id string, order_id string, variant_id string, description string, quantity int, unit_price bigint",
-    "product_variant": "id string, product_id string, title string, deleted_at timestamp_ntz",
+    "line_item": _LINE_COLUMNS,
+    "product_variant": _VARIANT_COLUMNS,
     "product": (
         "id string, ts_style string, title string, created_at timestamp_ntz, deleted_at timestamp_ntz, "
         "category_ids array<string>"
@@ -27,11 +29,19 @@ SOURCE_SCHEMAS = {
         "region_id string, price_list_id string, min_quantity int"
     ),
     "product_category": "id string, handle string",
+    "line_item_change": f"change_id bigint, {_LINE_COLUMNS}, removed boolean, arrived_at timestamp_ntz",
+    "variant_change": f"change_id bigint, {_VARIANT_COLUMNS}, arrived_at timestamp_ntz",
+    "dimension_change": (
+        "change_id bigint, source_table string, id string, first_name string, phone string, ts_pincode string, "
+        "business_name string, ts_style string, title string, created_at timestamp_ntz, deleted_at timestamp_ntz, "
+        "category_ids array<string>, arrived_at timestamp_ntz"
+    ),
 }
 
-# What the two batch syncs read: everything but the change feed. The order sync needs neither prices nor categories.
-SYNCED_TABLES = tuple(name for name in SOURCE_SCHEMAS if name != "order_change")
+# What the two batch syncs read: everything but the change feeds. The order sync needs neither prices nor categories.
+SYNCED_TABLES = tuple(name for name in SOURCE_SCHEMAS if not name.endswith("_change"))
 ORDER_TABLES = tuple(name for name in SYNCED_TABLES if name not in ("money_amount", "product_category"))
+CATALOG_TABLES = ("product", "product_variant", "money_amount", "product_category")
 
 # For each table that hangs off an order: its own column, and the order's column that it must match.
 ORDER_LINKS = {

@@ -2,12 +2,14 @@
 
 from collections.abc import Callable
 from functools import cache
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tradeloom.errors import SchemaMismatch
 from tradeloom.folders import Folder
+from tradeloom.sources.layouts import one_file_per_layout
 from tradeloom.sources.schemas import SOURCE_SCHEMAS
 
 STREAM_BATCH_BYTES = 64 * 2**30
@@ -38,16 +40,19 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def read_checked_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read a source table, refusing it if it lacks a declared column or holds one in another type."""
-    stored = dict(spark.read.parquet(table_path(source_dir, name)).dtypes)
-    faults = [
-        f"{field.name} should be {field.dataType.simpleString()} but is {stored.get(field.name, 'missing')}"
-        for field in StructType.fromDDL(SOURCE_SCHEMAS[name])
-        if stored.get(field.name) != field.dataType.simpleString()
-    ]
-    if faults:
-        raise SchemaMismatch(f"{name}: {'; '.join(faults)}")
-    return read_table(spark, source_dir, name)
+    """Read a source table, refusing it if any of its files lacks a declared column or holds one in another type."""
+    rows = read_table(spark, source_dir, name)
+    for file in one_file_per_layout(spark, rows.inputFiles()):
+        reader = spark.read.option("basePath", table_path(source_dir, name))
+        stored = dict(reader.parquet(unquote(file)).dtypes)
+        faults = [
+            f"{column} should be {kind} but is {stored.get(column, 'missing')}"
+            for column, kind in rows.dtypes
+            if stored.get(column) != kind
+        ]
+        if faults:
+            raise SchemaMismatch(f"{name}: {'; '.join(faults)} in {file}")
+    return rows
 
 
 def open_shop(spark: SparkSession, source_dir: str, checked: bool = False) -> Shop:
