@@ -6,7 +6,9 @@ import pytest
 
 from tradeloom.cli import package_queries
 from tradeloom.operators.joins import expand_children, skew_join
+from tradeloom.plans.batches import counted_headers, last_lines
 from tradeloom.plans.order_lines import cleaned_order_lines, order_lines
+from tradeloom.plans.rules import DEFAULT_RULES, START_OF_HISTORY
 from tradeloom.sources.shop import open_shop
 
 LAZY_QUERIES = {**package_queries("plans"), **package_queries("audits"), **package_queries("reports")}
@@ -36,6 +38,15 @@ def test_filters_and_column_choices_reach_the_scans(spark, small_data, plan_of):
     assert "ReadSchema: struct<id:string,ts_style:string>" in plan
 
 
+def test_lines_meet_their_variants_once_and_no_full_row_is_shuffled(spark, small_data, plan_of):
+    shop = open_shop(spark, small_data)
+    for rows in (order_lines(shop), last_lines(counted_headers(shop, START_OF_HISTORY, DEFAULT_RULES), shop)):
+        plan = plan_of(rows)
+        assert len(re.findall(r"Join \[variant_link", plan)) == 1
+        above_the_last_join = plan[: plan.index("SortMergeJoin")]
+        assert not re.search("Exchange|Aggregate", above_the_last_join)
+
+
 def test_duplicates_are_thinned_out_before_they_are_shuffled(spark, small_data, plan_of):
     plan = plan_of(cleaned_order_lines(open_shop(spark, small_data)))
     assert len(re.findall("WindowGroupLimit .* Partial", plan)) == 2

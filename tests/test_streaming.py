@@ -8,13 +8,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_matches_sql, rows_of
-from tests.shops import arrow_table, at, deliver, order, trading_tables, write_shop
+from tests.shops import arrow_table, at, deliver, frame, order, shop_of, trading_tables, write_shop
+from tests.shuffles import rows_shuffled
+from tradeloom.errors import ProgressLost, SchemaMismatch
 from tradeloom.sinks.table import Table
 from tradeloom.sources.schemas import SOURCE_SCHEMAS
 from tradeloom.streaming import sql
 from tradeloom.streaming.orders import ChangeLanding, OrderLineSync, OverdueDispatches, StatusCounts
 from tradeloom.streaming.payments import CartPaymentMatch, RetryBursts
 from tradeloom.streaming.totals import CurrentPrices, DiscountTotals, HourlyPayments
+from tradeloom.sync.jobs import reload_orders
 
 UPSERTING_JOBS = {
     OrderLineSync: (["order_change"], sql.STREAM_SYNC_ORDERS),
@@ -76,6 +79,44 @@ def test_shuffled_arrival_restarts_and_a_crash_change_nothing(monkeypatch, small
     assert_matches_sql(restart(job).catch_up(), expected, small_data)
 
 
+@pytest.mark.parametrize("job", [StatusCounts, OverdueDispatches, RetryBursts, CartPaymentMatch])
+def test_a_small_batch_shuffles_no_stored_history(spark, configure, medium_data, source, restart, job):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    streamed, expected = UPSERTING_JOBS[job]
+    deliver(source, "shop_order", pq.read_table(f"{medium_data}/shop_order.parquet"))
+    shuffled = []
+    for part in (slice(-10), slice(-10, -5), slice(-5, None)):
+        for name in streamed:
+            deliver(source, name, pq.read_table(f"{medium_data}/{name}.parquet")[part])
+        shuffled.append(rows_shuffled(spark, restart(job).catch_up))
+    # The batch in between may be the one that tips the large batch's layer into being folded in.
+    assert shuffled[0] > 800 and shuffled[-1] < 200
+    assert_matches_sql(restart(job).result(), expected, medium_data)
+
+
+def test_results_refuse_progress_other_than_their_own(restart, arrive, tmp_path):
+    arrive("loyalty_ledger", ("o1", 100))
+    restart(DiscountTotals).catch_up()
+    arrive("loyalty_ledger", ("o1", 100))
+    progress, backup = tmp_path / "job" / "progress", tmp_path / "backup"
+    progress.rename(backup)
+    with pytest.raises(ProgressLost):
+        restart(DiscountTotals).catch_up()
+    backup.rename(progress)
+    assert rows_of(restart(DiscountTotals).catch_up(), "bookings") == [(2,)]
+    # The other query's id is made up for the test.
+    (progress / ".metadata.crc").unlink(missing_ok=True)
+    (progress / "metadata").write_text('{"id": "00000000-0000-0000-0000-000000000000"}')
+    with pytest.raises(ProgressLost):
+        restart(DiscountTotals).catch_up()
+
+
+def test_a_stream_does_not_start_on_a_file_without_a_column(source, restart):
+    deliver(source, "loyalty_ledger", arrow_table("reference_id string, created_at timestamp_ntz", [("o1",)]))
+    with pytest.raises(SchemaMismatch, match="discount_value"):
+        restart(DiscountTotals).catch_up()
+
+
 def test_a_change_lands_once_however_often_it_is_delivered(restart, arrive):
     dated, undated = change(1, 1, "2024-07-01"), change(2, 1, None)
     arrive("order_change", dated, dated, undated)
@@ -98,6 +139,16 @@ def test_neither_an_older_nor_an_unqualified_change_overwrites_a_row(source, res
     assert rows_of(restart(OrderLineSync).catch_up(), "order_id", "order_date") == [(1, at("2024-07-05"))]
 
 
+def test_a_reload_does_not_let_an_older_change_in(source, restart, arrive):
+    write_shop(source, trading_tables(order(1, "2024-06-01")))
+    arrive("order_change", change(5, 1, "2024-07-05"))
+    job = restart(OrderLineSync)
+    job.catch_up()
+    reload_orders(shop_of(trading_tables(order(1, "2024-07-06"))), job.warehouse, frame("order_id bigint", [(1,)]))
+    arrive("order_change", change(4, 1, "2024-07-04"))
+    assert rows_of(restart(OrderLineSync).catch_up(), "order_id", "order_date") == [(1, at("2024-07-06"))]
+
+
 def test_time_alone_raises_a_flag_and_a_late_change_withdraws_it(restart, arrive):
     arrive("order_change", change(1, 1, "2024-07-01"), change(3, 2, "2024-07-04"))
     assert rows_of(restart(OverdueDispatches).catch_up()) == []

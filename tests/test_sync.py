@@ -8,11 +8,13 @@ import pytest
 
 from tests.compare import rows_of
 from tests.shops import WORKED_EXAMPLE, at, frame, order, shop_of, trading_tables, write_shop
+from tests.shuffles import rows_shuffled
 from tradeloom.operators.joins import BROADCAST_SETTING
+from tradeloom.plans.order_changes import narrow_to_orders
 from tradeloom.sync import jobs, queries
 from tradeloom.sync.database_warehouse import DatabaseWarehouse
 from tradeloom.sync.log import FAILED, SUCCESS, SyncRun, fixed_clock, sync_state
-from tradeloom.sync.orders import OrderSync, narrow_to_orders
+from tradeloom.sync.orders import OrderSync
 from tradeloom.sync.policy import AfterFailure, MarkFrom, Replace, SyncPolicy, Watch
 from tradeloom.sync.warehouse import ORDERS, PRODUCTS, FileWarehouse
 
@@ -88,6 +90,59 @@ def test_a_reload_rebuilds_only_the_named_orders_and_keeps_the_mark(files):
     named = files.quarantine().select("order_id").union(frame("order_id bigint", [(3,), (3,)]))
     assert jobs.reload_orders(later, files, named).mark == first.mark
     assert stored(files) == [(1, "v1", 5), (2, "v1", 1)]
+    assert files.quarantine().isEmpty()
+
+
+def test_an_order_leaves_the_quarantine_only_once_all_its_lines_are_loaded(files):
+    orders = [order(number, JANUARY) for number in (1, 2, 3)]
+    sync(trading_tables(*orders, line_item=[]), files, "2024-02-01")
+    lines = [line(1, "v1", 1), line(2, "v1", 1), line(2, "unknown", 1), line(3, "v1", 1)]
+    later = trading_tables(*orders[:2], order(3, FEBRUARY), line_item=lines)
+    sync(later, files, "2024-03-01")
+    assert rows_of(files.quarantine(), "order_id", "run_id") == [(1, 1), (2, 1)]
+    jobs.release_quarantine(shop_of(later), files)
+    assert rows_of(files.quarantine(), "order_id", "run_id") == [(2, 3)]
+    assert stored(files) == [(1, "v1", 1), (2, "v1", 1), (3, "v1", 1)]
+
+
+def test_changed_lines_move_uncover_and_empty_orders_however_often_they_are_applied(files):
+    lines = [line(1, "v1", 1), line(1, "v1", 2), line(2, "v1", 3)]
+    tables = trading_tables(*(order(number, JANUARY) for number in (1, 2, 3)), line_item=lines)
+    first = sync(tables, files, "2024-02-01")
+    removals = [{"change_id": 9, "id": name, "removed": True} for name in (lines[1][0], "never seen")]
+    moves = [(change_id, lines[2][0], "o3", "v2", "M", change_id, 100, False) for change_id in (7, 6)]
+    shop = shop_of({**tables, "line_item_change": removals + moves})
+    for _ in range(2):
+        assert jobs.sync_line_changes(shop, shop["line_item_change"], files).mark == first.mark
+        assert (stored(files), rows_of(files.quarantine(), "order_id")) == ([(1, "v1", 1), (3, "v2", 7)], [(2,)])
+
+
+def test_a_refresh_writes_only_the_rows_whose_dimensions_changed(files):
+    orders = order(1, JANUARY, distributor_id="d1"), order(2, JANUARY, distributor_id="d2")
+    tables = trading_tables(*orders, order(3, JANUARY, customer_id="c2"), distributor=[("d1", "Twin"), ("d2", "Twin")])
+    tables["shop_customer"].append(("c2", "Old Name", "555-0102", "100002"))
+    first = sync(tables, files, "2024-02-01")
+    renamed = {"source_table": "distributor", "id": "d1"}
+    changes = [{**renamed, "change_id": 2, "business_name": " New "}, {**renamed, "change_id": 1, "business_name": "x"}]
+    shop = shop_of({**tables, "dimension_change": [*changes, (3, "shop_customer", "c2", "nan", None, "888888")]})
+    runs = [jobs.refresh_dimensions(shop, shop["dimension_change"], files) for _ in range(2)]
+    assert [(run.rows_synced, run.target_rows, run.mark) for run in runs] == [(2, 3, first.mark), (0, 3, first.mark)]
+    assert rows_of(files.read(ORDERS), "order_id", "distributor", "retailer_name", "contact", "ts_pincode") == [
+        (1, "New", "Corner Shop", "555-0101", "100001"),
+        (2, "Twin", "Corner Shop", "555-0101", "100001"),
+        (3, None, None, None, "888888"),
+    ]
+
+
+def test_changing_an_order_in_every_month_costs_only_the_batch(spark, configure, files):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    orders = [order(number, JANUARY, created_at=f"2023-{number % 12 + 1:02d}-15") for number in range(12_000)]
+    sync(trading_tables(*orders), files, "2024-02-01")
+    before = set(files.read(ORDERS).inputFiles())
+    changed = trading_tables(*({**row, "updated_at": FEBRUARY} for row in orders[:12]))
+    assert rows_shuffled(spark, lambda: sync(changed, files, "2024-03-01")) < 500
+    assert spark.read.parquet(*set(files.read(ORDERS).inputFiles()) - before).count() == 12
+    assert (files.last_run(ORDERS).rows_removed, files.read(ORDERS).count()) == (12, 12_000)
 
 
 def test_an_empty_batch_is_a_success_that_creates_no_table(files):
@@ -101,7 +156,7 @@ def test_a_crash_before_publishing_shows_nothing_and_a_retry_converges(target):
     later = trading_tables(order(1, FEBRUARY), order(2, FEBRUARY), line_item=[line(1, "v1", 5)])
 
     crashed = OrderSync(target, clock=fixed_clock(at("2024-03-01")))
-    batch = crashed.stage(shop_of(later), crashed.begin(), target.new_staging())
+    batch = crashed.stage(shop_of(later), crashed.begin(), target.staging_for(crashed.begin()))
     written = crashed.write(batch)
     assert (stored(target), OrderSync(target).next_since()) == ([(1, "v1", 1)], at("2024-02-01"))
 
@@ -109,6 +164,15 @@ def test_a_crash_before_publishing_shows_nothing_and_a_retry_converges(target):
     with pytest.raises(Exception, match="someone else|duplicate key"):
         crashed.publish(batch, *written)
     assert (stored(target), target.quarantine().count()) == ([(1, "v1", 5)], 1)
+    assert not list(Path(target.location, "staging").iterdir())
+
+
+def test_a_folder_that_the_run_did_not_make_is_never_taken_for_its_staging(files):
+    foreign = Path(files.location, "staging", "orders-1", "notes.txt")
+    foreign.parent.mkdir(parents=True)
+    foreign.touch()
+    assert "not made by the run" in sync({}, files, "2024-02-01").error
+    assert foreign.exists()
 
 
 @pytest.mark.parametrize(
@@ -187,8 +251,8 @@ def test_where_the_next_run_starts():
     failed = replace(loaded, status=FAILED)
     assert SyncPolicy().extract_since(None) == at("2000-01-01")
     assert SyncPolicy().extract_since(loaded) == at(FEBRUARY)
-    assert SyncPolicy().extract_since(failed) == at("2000-01-01")
-    assert SyncPolicy(after_failure=AfterFailure.RESUME).extract_since(failed) == at(FEBRUARY)
+    assert SyncPolicy().extract_since(failed) == at(FEBRUARY)
+    assert SyncPolicy(after_failure=AfterFailure.RELOAD).extract_since(failed) == at("2000-01-01")
     assert SyncPolicy(lookback=timedelta(days=31)).extract_since(loaded) == at(JANUARY)
 
 

@@ -5,10 +5,10 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tests.shops import at, frame
+from tests.shuffles import rows_shuffled
 from tradeloom.errors import KeyViolation, SchemaMismatch
 from tradeloom.operators.joins import BROADCAST_SETTING
 from tradeloom.sinks.export import read_sorted, write_sorted
@@ -97,16 +97,52 @@ def test_only_a_replacement_may_change_the_partitioning(spark, tmp_path):
 
 
 def test_layers_act_like_a_dictionary_before_and_after_they_are_folded(spark, tmp_path):
-    table, model, random = LayeredTable(spark, str(tmp_path), KEYED, ["key"], max_layers=3), {}, Random(3)
+    table, random, depths = LayeredTable(spark, str(tmp_path), KEYED, ["key"]), Random(3), set()
+    model = {key: random.randbytes(8).hex() for key in [None, *range(3000)]}
+    table.apply(-1, frame(KEYED, model.items()))
     for batch_id in range(6):
         gone, *written = random.sample([None, *range(5)], 3)
-        upserts = dict.fromkeys(written, f"batch {batch_id}")
-        table.apply(batch_id, frame(KEYED, upserts.items()), frame(KEYED, [(gone,)]))
+        bulk = range(5, {1: 800, 5: 3000}.get(batch_id, 0))
+        upserts = {key: random.randbytes(8).hex() for key in [*written, *bulk]}
+        table.apply(batch_id, frame(KEYED, upserts.items()).coalesce(1), frame(KEYED, [(gone,)]))
         table.apply(batch_id, frame(KEYED, [(99, "replayed")]))
         model = {key: value for key, value in {**model, **upserts}.items() if key != gone}
         assert dict(table.read().collect()) == model
-    older = {key: value for key, value in model.items() if value < "batch 5"}
-    assert dict(table.read_where(F.col("value") < "batch 5").collect()) == older
+        some = table.read(matching=frame("key int", [(None,), (1,), (2,)]))
+        assert dict(some.collect()) == {key: model[key] for key in model.keys() & {None, 1, 2}}
+        depths.add(len(Table(spark, str(tmp_path)).current().layers))
+    assert depths == {0, 1, 2}
+
+
+def test_a_table_keeps_its_key_against_every_kind_of_write(spark, tmp_path):
+    Table(spark, str(tmp_path)).ensure(frame(KEYED, []).schema, key=["key"])
+    table = Table(spark, str(tmp_path))
+    table.append(frame(KEYED, [(1, "a"), (2, "b")]))
+    refused = [
+        (table.append, [(3, "c"), (2, "c")]),
+        (table.append, [(None, "c")]),
+        (table.replace, [(3, "c"), (3, "d")]),
+        (lambda batch: table.upsert(batch, on=["value"]), [(2, "a")]),
+    ]
+    for write, batch in refused:
+        with pytest.raises(KeyViolation):
+            write(frame(KEYED, batch))
+    assert table.upsert(frame(KEYED, [(2, "a"), (3, "b")]), on=["value"]) == 2
+    assert rows_of(table.read()) == [(2, "a"), (3, "b")]
+
+
+def test_a_small_upsert_neither_rewrites_nor_shuffles_the_table(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    table = Table(spark, str(tmp_path))
+    table.upsert(spark.range(20_000).selectExpr("int(id) AS key", "string(id) AS value"), ["key"])
+    first = table.current()
+    for batch, on in (([(5, "new"), (-1, "new")], []), ([(-2, "5")], ["value"]), ([(-3, "6")], ["value"])):
+        assert rows_shuffled(spark, lambda: table.upsert(frame(KEYED, batch), on)) < 100
+    assert table.current().folders == first.folders
+    expected = [(-3, "6"), (-2, "5"), (-1, "new"), *((key, str(key)) for key in range(5)), (5, "new"), (7, "7")]
+    assert rows_of(table.read().where("key < 8")) == expected
+    table.compact()
+    assert (table.current().layers, rows_of(table.read().where("key < 8"))) == ([], expected)
 
 
 def test_an_export_is_in_order_across_its_files(spark, configure, tmp_path):

@@ -7,3 +7,7 @@ class SchemaMismatch(ValueError):
 
 class KeyViolation(ValueError):
     """Rows would break a table's primary key."""
+
+
+class ProgressLost(RuntimeError):
+    """A stream's stored progress is not the one under which its results were written."""

@@ -29,6 +29,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._root))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        return self._files.getContentSummary(self._root).getLength()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._entry(name))
 
@@ -63,7 +67,7 @@ class Folder:
 
 
 class ScratchFolder(Folder):
-    """A folder under a fresh random name: the only kind that the library ever removes."""
+    """A folder that a run makes for itself, under a fresh random name: the only kind that the library ever removes."""
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/{uuid4().hex}")
@@ -76,3 +80,20 @@ class ScratchFolder(Folder):
 
     def __exit__(self, *exception) -> None:
         self.discard()
+
+
+class RunFolder(ScratchFolder):
+    """The scratch folder of a named run, which every attempt at that run takes over from the one before.
+
+    What an attempt finds there is removed only if the folder carries the mark that the run left on making it.
+    """
+
+    _MARK = "_scratch-of-run"
+
+    def __init__(self, spark: SparkSession, parent: str, run: str):
+        Folder.__init__(self, spark, f"{parent}/{run}")
+        if self.has(self._MARK) and self.read_text(self._MARK) == run:
+            self.discard()
+        elif self.names():
+            raise FileExistsError(f"{self.path} was not made by the run {run}")
+        self.publish_text(self._MARK, run)

@@ -42,6 +42,13 @@ def line_amount(unit_price: Column, quantity: Column) -> Column:
     return _fact_amount(price.cast("bigint") * quantity)
 
 
+def is_corrupt_line(unit_price: Column, quantity: Column) -> Column:
+    """Whether ``line_amount`` would fail the job."""
+    has_wild_price = ~unit_price.between(1 - UNIT_PRICE_LIMIT, UNIT_PRICE_LIMIT - 1)
+    has_wild_value = F.abs(unit_price.cast("decimal(20,0)") * quantity) >= AMOUNT_LIMIT * 100
+    return F.coalesce(has_wild_price | has_wild_value, F.lit(False))
+
+
 def gross_total(paid: Column, discount: Column) -> Column:
     """What an order cost before its loyalty discount, in units; nulls count as zero."""
     return _fact_amount(F.coalesce(paid, F.lit(0)) + F.coalesce(discount, F.lit(0)))

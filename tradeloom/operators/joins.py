@@ -21,6 +21,11 @@ def fits_broadcast(keys: DataFrame) -> bool:
     return weight <= limit
 
 
+def broadcast_if_light(keys: DataFrame) -> DataFrame:
+    """The keys, marked for a broadcast if ``fits_broadcast`` allows it."""
+    return F.broadcast(keys) if fits_broadcast(keys) else keys
+
+
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join whose hot keys adaptive execution is free to split.
 
@@ -35,13 +40,16 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     return left.withColumns(same_keys).join(matchable, keys, how).withColumns(same_keys)
 
 
-def expand_children(parents: DataFrame, children: DataFrame, key: str, parent_keys: DataFrame) -> DataFrame:
+def expand_children(
+    parents: DataFrame, children: DataFrame, key: str, parent_keys: DataFrame, child_keys: DataFrame | None = None
+) -> DataFrame:
     """A left join from parents to their children, for when one parent may own much of the child table.
 
     Spark cannot split the right side of a left join, so each childless parent is given one blank child and the join
-    becomes an inner one. ``parent_keys`` must hold every parent's key and may hold more; taking it from a plain scan
-    avoids computing ``parents`` twice.
+    becomes an inner one. ``parent_keys`` must hold every parent's key and may hold more, and ``child_keys`` just the
+    children's. Taking them from plain scans avoids computing ``parents`` and ``children`` twice.
     """
-    mentions = parent_keys.select(key, F.lit(False).alias("by_child")).union(children.select(key, F.lit(True)))
+    child_keys = children if child_keys is None else child_keys
+    mentions = parent_keys.select(key, F.lit(False).alias("by_child")).union(child_keys.select(key, F.lit(True)))
     childless = mentions.groupBy(key).agg(F.max("by_child").alias("has_children")).where("NOT has_children").select(key)
     return skew_join(parents, children.unionByName(childless, allowMissingColumns=True), key)

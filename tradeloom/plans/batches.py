@@ -1,31 +1,45 @@
-"""The cleaned order-line fact with the bookkeeping that a load needs."""
+"""The cleaned order-line fact with the bookkeeping that a load needs.
+
+Payments, changes and lines are each reduced to their winners while they are narrow, so no full row is ever shuffled.
+"""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.functions.money import gross_total
+from tradeloom.folders import ScratchFolder
+from tradeloom.functions.money import gross_total, is_corrupt_line
 from tradeloom.operators.dedup import latest_with_totals
-from tradeloom.plans.order_lines import ORDER_COLUMNS, ORDER_KEY, order_headers, provider_payments, with_cleaned_lines
+from tradeloom.operators.keyed import match_keys
+from tradeloom.plans.order_lines import (
+    ORDER_COLUMNS,
+    ORDER_KEY,
+    described_lines,
+    order_headers,
+    provider_payments,
+    with_cleaned_lines,
+)
 from tradeloom.plans.rules import ShopRules
 from tradeloom.sources.shop import Shop
+from tradeloom.workspace import materialize
 
 
-def order_batch(shop: Shop, since: datetime, rules: ShopRules) -> DataFrame:
-    """The rows of ``cleaned_order_lines``, with ``updated_at`` and the extracted ``copies`` that each stands for."""
-    return _last_lines(_counted_headers(shop, since, rules), shop, "updated_at")
+def order_batch(shop: Shop, since: datetime, rules: ShopRules, staging: ScratchFolder | None = None) -> DataFrame:
+    """The rows of ``cleaned_order_lines``, staged, with ``updated_at`` and the extracted ``copies`` behind each."""
+    return _stage_unique(last_lines(counted_headers(shop, since, rules), shop), "updated_at", staging)
 
 
-def change_batch(shop: Shop, since: datetime, rules: ShopRules) -> DataFrame:
+def change_batch(shop: Shop, since: datetime, rules: ShopRules, staging: ScratchFolder | None = None) -> DataFrame:
     """``order_batch`` for a shop whose orders are deliveries of the change feed. The greatest ``change_id`` wins."""
     # Only an order's last qualifying change can win, so the others are dropped before they multiply the lines.
-    headers = _counted_headers(shop, since, rules)
+    headers = counted_headers(shop, since, rules)
     last = latest_with_totals(headers, ["id", "order_id"], ["change_id"], {"copies": F.sum("copies")})
-    return _last_lines(last, shop, "change_id")
+    return _stage_unique(last_lines(last, shop), "change_id", staging)
 
 
-def _counted_headers(shop: Shop, since: datetime, rules: ShopRules) -> DataFrame:
+def counted_headers(shop: Shop, since: datetime, rules: ShopRules) -> DataFrame:
+    """Each qualifying order with the last payment of its cart, and the number of those payments as ``copies``."""
     paid = F.coalesce("paid", F.lit(0))
     totals = {"copies": F.count("*"), "least_paid": F.min(paid), "most_paid": F.max(paid)}
     payments = provider_payments(shop["payment_session"], rules)
@@ -35,8 +49,21 @@ def _counted_headers(shop: Shop, since: datetime, rules: ShopRules) -> DataFrame
     return headers.withColumn("copies", F.when(least <= most, F.col("copies")))
 
 
-def _last_lines(headers: DataFrame, shop: Shop, version: str) -> DataFrame:
-    last_by = [version, "line_id", "session_id"]
-    rows = with_cleaned_lines(headers, shop).select(*ORDER_COLUMNS, *last_by, "copies")
-    kept = latest_with_totals(rows, ORDER_KEY, last_by, {"copies": F.sum("copies")})
-    return kept.select(*ORDER_COLUMNS, version, "copies")
+def last_lines(headers: DataFrame, shop: Shop) -> DataFrame:
+    """Expand rows of ``counted_headers`` to the last line of each variant, cleaned."""
+    # A corrupt line beats all others, so that it fails the run if its order qualifies.
+    lines = described_lines(shop).withColumn("is_corrupt", is_corrupt_line(F.col("unit_price"), F.col("quantity")))
+    last = latest_with_totals(lines, ["order_id", "variant_id"], ["is_corrupt", "id"], {"lines": F.count("*")})
+    return with_cleaned_lines(headers, last, shop).withColumn("copies", F.expr("copies * coalesce(lines, 1)"))
+
+
+def _stage_unique(rows: DataFrame, version: str, staging: ScratchFolder | None) -> DataFrame:
+    """Stage rows and check that their keys are unique. Of orders that share a number and a key, the last wins."""
+    last_by, columns = [version, "line_id", "session_id"], [*ORDER_COLUMNS, version, "copies"]
+    staged = materialize(rows.select(*ORDER_COLUMNS, *last_by, "copies"), staging)
+    repeated = staged.groupBy(*ORDER_KEY).count().where("count > 1")
+    if repeated.isEmpty():
+        return staged.select(columns)
+    contested, unique = match_keys(staged, materialize(repeated, staging), ORDER_KEY)
+    settled = materialize(latest_with_totals(contested, ORDER_KEY, last_by, {"copies": F.sum("copies")}), staging)
+    return unique.select(columns).union(settled.select(columns))

@@ -6,27 +6,54 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradeloom.folders import ScratchFolder
 from tradeloom.functions.times import utc_literal
 from tradeloom.operators.dedup import latest_per_key
 from tradeloom.operators.filters import changed_since
-from tradeloom.operators.joins import skew_join
+from tradeloom.operators.joins import fits_broadcast, skew_join
 from tradeloom.operators.keyed import match_keys
 from tradeloom.sources.schemas import ORDER_LINKS, PAYMENT_TABLES
 from tradeloom.sources.shop import Shop
+from tradeloom.workspace import materialize
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:
-    """Each order's last write, whenever and however often it was delivered."""
+    """Each id's last write, whenever and however often it was delivered."""
     return latest_per_key(changes, ["id"], ["change_id"])
 
 
+def apply_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """A table with every id replaced or added by its last change, or gone if the feed marks that as ``removed``."""
+    _, unchanged = match_keys(rows, changes.select("id").distinct(), ["id"])
+    last = latest_changes(changes)
+    written = last.where("NOT removed") if "removed" in changes.columns else last
+    return unchanged.unionByName(written.select(rows.columns))
+
+
 def with_changes_applied(shop: Shop, arrived_by: datetime | None = None) -> Shop:
     """The shop with every order replaced or added by its last change, or its last to arrive by the given time."""
     changes = shop["order_change"]
     if arrived_by:
         changes = changes.where(F.col("arrived_at") <= utc_literal(arrived_by))
-    _, unchanged = match_keys(shop["shop_order"], changes.select("id").distinct(), ["id"])
-    return shop.replacing(shop_order=unchanged.unionByName(latest_changes(changes).select(unchanged.columns)))
+    return shop.replacing(shop_order=apply_changes(shop["shop_order"], changes))
+
+
+def orders_of_changed_lines(shop: Shop, changes: DataFrame) -> DataFrame:
+    """As ``order_id``, the number of every order that the changed lines belong to or have belonged to."""
+    earlier, _ = match_keys(shop["line_item"], changes.select("id").distinct(), ["id"])
+    ids = earlier.select("order_id").union(changes.select("order_id")).distinct().toDF("id")
+    return shop["shop_order"].join(ids, "id", "left_semi").selectExpr("display_id AS order_id")
+
+
+def narrow_to_feed(shop: Shop, staging: ScratchFolder) -> tuple[Shop, Shop]:
+    """The shop before and after its order changes, with only the order numbers on which the two can differ."""
+    changes = shop["order_change"]
+    earlier, _ = match_keys(shop["shop_order"], changes.select("id").distinct(), ["id"])
+    numbers = earlier.select("display_id").union(changes.select("display_id")).distinct()
+    before = materialize(shop["shop_order"].join(numbers, "display_id", "left_semi"), staging)
+    after = materialize(apply_changes(before, changes), staging)
+    narrowed = narrow_to_orders(shop, before.unionByName(after), staging)
+    return narrowed.replacing(shop_order=before), narrowed.replacing(shop_order=after)
 
 
 def with_payments_until(shop: Shop, moment: datetime) -> Shop:
@@ -45,3 +72,20 @@ def changed_orders(shop: Shop, since: datetime, touched_by: Iterable[str] = ())
         orders = skew_join(orders, recent.agg(F.count("*").alias(table)), order_column, "left")
         changed |= F.isnotnull(table)
     return orders.where(changed).select(shop["shop_order"].columns)
+
+
+def narrow_to_orders(shop: Shop, orders: DataFrame, staging: ScratchFolder) -> Shop:
+    """The shop with only the given orders and the rows that hang off them, so that a batch joins and parses no others.
+
+    If the orders' keys are light enough to broadcast, the large tables are cut down while they are scanned. For a
+    heavier batch that takes one shuffle each, and what remains is staged so that it never takes a second.
+    """
+    is_light = fits_broadcast(orders.select("id", "cart_id", "customer_id"))
+
+    def linked(table: str, column: str, order_column: str) -> DataFrame:
+        keys = orders.select(F.col(order_column).alias(column))
+        if is_light:
+            return shop[table].join(F.broadcast(keys), column, "left_semi")
+        return materialize(skew_join(shop[table], keys.distinct(), column, "left_semi"), staging)
+
+    return shop.replacing(shop_order=orders, **{table: linked(table, *link) for table, link in ORDER_LINKS.items()})

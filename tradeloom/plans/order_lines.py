@@ -67,14 +67,15 @@ def order_lines(
     order and repeats on its rows. ``carry`` names further columns to keep, such as ``updated_at`` or ``line_id``.
     """
     headers = order_headers(shop, provider_payments(shop["payment_session"], rules), since, rules)
-    return with_lines(headers, shop).select(*ORDER_COLUMNS, *carry)
+    return with_lines(headers, described_lines(shop), shop).select(*ORDER_COLUMNS, *carry)
 
 
 def cleaned_order_lines(shop: Shop, since: datetime = START_OF_HISTORY, rules: ShopRules = DEFAULT_RULES) -> DataFrame:
     """The extract, cleaned, with the last row of each order and variant. Earlier ones are dropped, not summed."""
     # Only a cart's last payment can win, so the others are dropped before they multiply the lines.
     headers = order_headers(shop, last_payments(shop["payment_session"], rules), since, rules)
-    return latest_per_key(with_cleaned_lines(headers, shop), ORDER_KEY, ORDER_CLEANING.last_by).select(*ORDER_COLUMNS)
+    rows = with_cleaned_lines(headers, described_lines(shop), shop)
+    return latest_per_key(rows, ORDER_KEY, ORDER_CLEANING.last_by).select(*ORDER_COLUMNS)
 
 
 def order_fact(shop: Shop, since: datetime = START_OF_HISTORY, rules: ShopRules = DEFAULT_RULES) -> DataFrame:
@@ -101,20 +102,23 @@ def order_headers(shop: Shop, payments: DataFrame, since: datetime, rules: ShopR
     return joined.withColumns(derived)
 
 
-def with_lines(headers: DataFrame, shop: Shop) -> DataFrame:
-    """Expand rows of ``order_headers`` to their lines, which adds the rest of the fact's columns."""
-    lines = join_variant_product(shop["line_item"], shop["product_variant"], shop["product"])
+def described_lines(shop: Shop) -> DataFrame:
+    return join_variant_product(shop["line_item"], shop["product_variant"], shop["product"])
+
+
+def with_lines(headers: DataFrame, lines: DataFrame, shop: Shop) -> DataFrame:
+    """Expand rows of ``order_headers`` to their ``described_lines``, which adds the rest of the fact's columns."""
     derived = {
         "size": F.col("description"),
         "quantity": F.col("quantity").cast("bigint"),
         "line_item_amount": line_amount(F.col("unit_price"), F.col("quantity")),
     }
-    return join_lines(headers, lines, order_ids=shop["shop_order"]).withColumns(derived)
+    return join_lines(headers, lines, shop).withColumns(derived)
 
 
-def with_cleaned_lines(headers: DataFrame, shop: Shop) -> DataFrame:
+def with_cleaned_lines(headers: DataFrame, lines: DataFrame, shop: Shop) -> DataFrame:
     """``with_lines`` with all values cleaned, those of a header once and not on each of its lines."""
-    rows = with_lines(clean_values(headers, ORDER_CLEANING), shop)
+    rows = with_lines(clean_values(headers, ORDER_CLEANING), lines, shop)
     return clean_strings(rows, set(ORDER_CLEANING.texts) - set(headers.columns))
 
 
@@ -201,7 +205,7 @@ def join_variant_product(lines: DataFrame, variants: DataFrame, products: DataFr
     )
 
 
-def join_lines(orders: DataFrame, lines: DataFrame, order_ids: DataFrame) -> DataFrame:
-    """One row per order and line, and one with null line columns for an order without lines."""
+def join_lines(orders: DataFrame, lines: DataFrame, shop: Shop) -> DataFrame:
+    """One row per order and line, and one with null line columns for an order that has no line in the shop."""
     by_order = lines.withColumnRenamed("id", "line_id").withColumnRenamed("order_id", "id")
-    return expand_children(orders, by_order, "id", order_ids)
+    return expand_children(orders, by_order, "id", shop["shop_order"], shop["line_item"].selectExpr("order_id AS id"))

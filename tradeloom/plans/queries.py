@@ -51,7 +51,7 @@ def join_payments(spark: SparkSession, source_dir: str) -> DataFrame:
 def join_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every order with each of its lines, or with one blank line."""
     shop = open_shop(spark, source_dir)
-    joined = fact.join_lines(shop["shop_order"], shop["line_item"], order_ids=shop["shop_order"])
+    joined = fact.join_lines(shop["shop_order"], shop["line_item"], shop)
     return joined.select("id", "display_id", "line_id", "variant_id", "quantity", "unit_price")
 
 

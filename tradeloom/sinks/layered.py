@@ -1,44 +1,32 @@
-"""A keyed table for frequent small upserts, as a stream makes them."""
+"""A keyed table that takes a stream's numbered batches."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tradeloom.operators.dedup import latest_per_key
+from tradeloom.operators.joins import broadcast_if_light
 from tradeloom.sinks.table import Table, empty_table
 
-# The number of stacked batches at which the next one folds them all into one.
-MAX_LAYERS = 32
-
 
 class LayeredTable:
-    """Each batch adds only its own rows, and readers take every key from the last batch that has it.
+    """Each batch adds a layer of only its own rows. A null is a key value like any other.
 
-    Keys such as variant ids are scattered over all files, so rewriting the touched files would rewrite the table for
-    every batch. Batches are numbered, and one that has been applied is ignored, which makes a replay harmless.
+    A batch that has been applied is ignored, which makes a replay harmless.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_layers: int = MAX_LAYERS):
-        self._table = Table(spark, path)
-        self._blank = empty_table(spark, f"{schema}, _batch bigint, _deleted boolean")
-        self._keys = keys
-        self._max_layers = max_layers
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+        self._table = Table(spark, path, key=keys)
+        self._blank = empty_table(spark, schema)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``matching``, only those that agree with one of its rows on its key columns."""
-        version = self._table.current()
-        layers = self._table.read(version) if version.schema else self._blank
-        if matching is not None:
-            agrees = [F.expr(f"stored.{key} <=> wanted.{key}") for key in matching.columns]
-            layers = layers.alias("stored").join(matching.alias("wanted"), agrees, "left_semi")
-        current = latest_per_key(layers, self._keys, ["_batch"]) if len(version.folders) > 1 else layers
-        return current.where("NOT _deleted").drop("_batch", "_deleted")
+        """The current rows; with ``matching``, only those that agree with one of its rows on its key columns.
 
-    def read_where(self, condition: Column) -> DataFrame:
-        """The current rows that meet a selective condition, which the scan applies before any shuffle."""
-        layers = self._table.read() if self._table.exists() else self._blank
-        return self.read(matching=layers.where(condition).select(*self._keys)).where(condition)
+        Unless those rows are too many to broadcast, no other stored row is shuffled.
+        """
+        version = self._table.current()
+        if version.schema is None:
+            return self._blank
+        return self._table.read(version, None if matching is None else broadcast_if_light(matching))
 
     def note(self, name: str):
         """A value that an earlier ``apply`` stored, or None."""
@@ -50,15 +38,6 @@ class LayeredTable:
 
     def apply(self, batch_id: int, upserts: DataFrame, deletes: DataFrame | None = None, **notes) -> None:
         """Upsert some rows and delete some other keys, all or nothing, and store ``notes`` along with them."""
-        if self.has_applied(batch_id):
-            return
-        changes = self._blank.unionByName(upserts.withColumn("_deleted", F.lit(False)), allowMissingColumns=True)
-        if deletes is not None:
-            changes = changes.unionByName(deletes.select(*self._keys, F.lit(True).alias("_deleted")), True)
-        changes = changes.withColumn("_batch", F.lit(batch_id).cast("bigint"))
-
-        if len(self._table.current().folders) < self._max_layers:
-            self._table.append(changes, batch_id=batch_id, **notes)
-        else:
-            folded = latest_per_key(self._table.read().unionByName(changes), self._keys, ["_batch"])
-            self._table.replace(folded.where("NOT _deleted"), batch_id=batch_id, **notes)
+        if not self.has_applied(batch_id):
+            draft = self._table.draft_layer(self._blank.unionByName(upserts), deletes)
+            self._table.commit(draft, batch_id=batch_id, **notes)

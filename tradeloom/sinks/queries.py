@@ -3,31 +3,39 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.operators.filters import live_rows
+from tradeloom.plans.batches import order_batch
 from tradeloom.plans.catalog import current_prices, product_catalog
 from tradeloom.plans.order_changes import latest_changes
-from tradeloom.plans.order_lines import cleaned_order_lines, order_lines
+from tradeloom.plans.order_lines import ORDER_COLUMNS, order_lines
+from tradeloom.plans.rules import DEFAULT_RULES
 from tradeloom.sinks.export import read_sorted, write_sorted
 from tradeloom.sinks.table import Table
 from tradeloom.sources.shop import open_shop, read_table
+from tradeloom.sync.orders import OrderSync
+from tradeloom.sync.warehouse import FileWarehouse
 from tradeloom.workspace import materialize, new_location
 
 _ORDER_VERSION = ["id", "display_id", "updated_at", "customer_id", "cart_id", "ts_order_status"]
 
 
 def ensure_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A table of current prices that is created, loaded and then asked for again, which leaves its rows alone."""
+    """A keyed table of current prices that is created, loaded and then asked for again, which changes nothing."""
     prices = current_prices(read_table(spark, source_dir, "money_amount").where("variant_id IS NOT NULL"))
     prices = prices.select("variant_id", "amount")
     table = Table(spark, new_location(spark, "prices"))
-    table.ensure(prices.schema)
-    table.upsert(prices, ["variant_id"])
-    table.ensure(prices.schema)
+    table.ensure(prices.schema, key=["variant_id"])
+    table.upsert(prices)
+    table.ensure(prices.schema, key=["variant_id"])
     return table.read()
 
 
 def staged_write(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The cleaned order batch as read back from staging."""
-    return materialize(cleaned_order_lines(open_shop(spark, source_dir)))
+    """The cleaned order batch as copied out of a sync's staging, which replaces leftovers and is then dropped."""
+    target = FileWarehouse(spark, new_location(spark, "warehouse"))
+    run = OrderSync(target).begin()
+    with target.staging_for(run) as staging:
+        staged = order_batch(open_shop(spark, source_dir), run.since, DEFAULT_RULES, staging)
+        return materialize(staged.select(*ORDER_COLUMNS))
 
 
 def upsert_by_key(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,6 +3,10 @@
 Files are never modified. A change first writes new folders under ``data/``, which yields a draft, and then publishes
 one small record under ``commits/`` that lists the folders of the new version. A job that dies in between leaves only
 folders that nobody reads, and of two writers that start from the same version the second is refused.
+
+A table with a key takes an upsert as a *layer* of just the batch's rows, which readers lay over the older ones, so a
+write costs what its batch does. A table in date folders rewrites the folders that a batch touches instead, which
+spares its readers that join.
 """
 
 import json
@@ -19,10 +23,15 @@ from pyspark.sql.types import StructType
 from tradeloom.errors import SchemaMismatch
 from tradeloom.folders import Folder
 from tradeloom.functions.times import month_start
-from tradeloom.operators.joins import fits_broadcast
+from tradeloom.operators.dedup import latest_per_key
+from tradeloom.operators.joins import broadcast_if_light, fits_broadcast
 from tradeloom.operators.keyed import align_by_name, match_keys, require_primary_key
 from tradeloom.workspace import materialize, new_scratch
 
+# Layers are folded into what lies below them once they reach this share of its bytes. So their number, and how often
+# a row is rewritten, grow only with the logarithm of the table's size.
+FOLD_SHARE = 0.5
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -50,23 +59,36 @@ class Version:
     number: int = 0
     schema: dict | None = None
     partitioning: dict | None = None
+    key: Sequence[str] = ()
     folders: Sequence[str] = ()
+    layers: Sequence[str] = ()
     notes: dict[str, Any] = field(default_factory=dict)
 
+    @property
+    def by_date(self) -> DatePartitioning | None:
+        return self.partitioning and DatePartitioning(**self.partitioning)
+
 
 class Table:
-    """The table at ``path``. Its ``draft_`` methods write data that readers see only after ``commit``.
+    """The table at ``path``. Its ``draft_`` methods check no key, and write data that is seen only after ``commit``.
 
-    Within each file, rows are sorted by ``sort_by``, so that values which they repeat compress away.
+    ``partitioning`` and the primary ``key`` are stored when the table is created, and need not be given again. Within
+    each file, rows are sorted by ``sort_by``, so that values which they repeat compress away.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, partitioning: DatePartitioning | None = None, sort_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        partitioning: DatePartitioning | None = None,
+        sort_by: Sequence[str] = (),
+        key: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
         self.partitioning = partitioning
         self.sort_by = sort_by
+        self.key = key
         self.commits = Folder(spark, f"{path}/commits")
 
     def current(self) -> Version:
@@ -80,71 +102,116 @@ class Table:
     def exists(self) -> bool:
         return self.current().schema is not None
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of the current version, or of an earlier one or a draft."""
+    def read(self, version: Version | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The rows of the current version, or of an earlier one or a draft.
+
+        With ``matching``, only those that equal one of its rows in its columns, null being equal to null. They are
+        picked out before anything else, so no other stored row is shuffled if ``matching`` is broadcast.
+        """
         version = version or self.current()
         if version.schema is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        schema = StructType.fromJson(version.schema)
-        if not version.folders:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in version.folders))
 
-    def ensure(self, schema: StructType) -> None:
-        """Create the table, empty, unless it exists."""
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if matching is None else _match_null_safe(rows, matching, "left_semi")
+
+        below = wanted(self._scan(version.folders, StructType.fromJson(version.schema)))
+        if not version.layers:
+            return below
+        # Other columns than the key's can match on a row that has been replaced, so they are compared last.
+        is_by_key = matching is not None and set(matching.columns) <= set(version.key)
+        changes = wanted(self._scan_layers(version)) if is_by_key else self._scan_layers(version)
+        newest = latest_per_key(changes, version.key, ["_layer"]) if len(version.layers) > 1 else changes
+        above = newest.where("NOT _deleted").select(below.columns)
+        unchanged = _match_null_safe(below, changes.select(*version.key), "left_anti")
+        return unchanged.union(above if is_by_key else wanted(above))
+
+    def ensure(self, schema: StructType, key: Sequence[str] = ()) -> None:
+        """Create the table, empty and with this primary key, unless it exists."""
         version = self.current()
         if version.schema is None:
-            self.commit(self._defined(version, schema))
+            self.commit(self._defined(replace(version, key=key), schema))
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
-        """Replace the table's columns and rows."""
-        self.commit(self.draft_replace(rows), **notes)
+        """Replace the table's columns and rows. Its key stays, and must hold for the new rows."""
+        draft = self.draft_replace(rows)
+        if draft.key:
+            require_primary_key(self.read(draft), draft.key)
+        self.commit(draft, **notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add rows by column name. Columns that they lack are null; columns that the table lacks are refused."""
+        """Add rows by column name. Columns that they lack are null; columns that the table lacks are refused.
+
+        So are all the rows, if one has a null in the table's key or would repeat a key.
+        """
         base = self._base_for(rows)
-        added = self._write(align_by_name(rows, self.read(replace(base, folders=()))))
-        self.commit(replace(base, folders=[*base.folders, *added]), **notes)
+        added = replace(base, folders=self._write(self._aligned(rows, base), base), layers=())
+        if base.key:
+            self._require_key_holds(base, self.read(added))
+        if base.layers:
+            self.commit(self._layered(base, self.read(added)), **notes)
+        else:
+            self.commit(replace(base, folders=[*base.folders, *added.folders]), **notes)
+
+    def upsert(self, batch: DataFrame, on: Sequence[str] = (), **notes: Any) -> int:
+        """Remove the stored rows that match the batch ``on`` some columns, add the batch, and return how many went.
 
-    def upsert(self, batch: DataFrame, keys: Sequence[str], **notes: Any) -> int:
-        """Stage a batch, check its keys, and let its rows replace or join the stored ones. Return how many replaced."""
+        Rows match on the table's key by default, and a new table takes ``on`` for its key. A batch that would leave
+        a null or repeated key is refused whole.
+        """
+        base = self._base_for(batch, new_key=on)
+        on = on or base.key
+        if not on:
+            raise ValueError(f"{self.path} has no key, so name the columns to match on")
         with new_scratch(self.spark) as staging:
-            staged = materialize(batch, staging)
-            require_primary_key(staged, keys)
-            draft, replaced = self.draft_merge(staged, staged.select(*keys))
+            staged = materialize(self._aligned(batch, base), staging)
+            is_by_key = set(on) == set(base.key)
+            if is_by_key or not base.key:
+                require_primary_key(staged, on)
+            else:
+                self._require_key_holds(base, staged, replacing_on=on)
+            draft, removed = self.draft_merge(staged, None if is_by_key else staged.select(*on), base)
         self.commit(draft, **notes)
-        return replaced
+        return removed
+
+    def compact(self) -> None:
+        """Fold all layers in now, so that readers need no join until the next upsert."""
+        version = self.current()
+        if version.layers:
+            self.commit(self._flattened(version))
 
     def draft_replace(self, rows: DataFrame) -> Version:
         """Draft the table with nothing but ``rows``. No other change may alter its columns or partitioning."""
-        return replace(self._defined(self.current(), rows.schema), folders=self._write(rows))
+        draft = self._defined(self.current(), rows.schema)
+        return replace(draft, folders=self._write(rows, draft), layers=())
 
-    def draft_merge(self, added: DataFrame, removed: DataFrame) -> tuple[Version, int]:
-        """Draft the table without the rows that match ``removed`` on all of its columns, and with ``added``.
+    def draft_merge(
+        self, added: DataFrame, removed: DataFrame | None = None, base: Version | None = None
+    ) -> tuple[Version, int]:
+        """Draft the table with ``added`` in place of the rows with their keys, or of those that match ``removed``.
 
-        Only partitions that gain or lose a row are rewritten. Also returns the number of rows removed. Both inputs
-        are read twice, so they should be staged.
+        Also returns the number of rows removed. Both inputs are read more than once, so they should be staged.
         """
-        base = self._base_for(added)
-        stored = self.read(base)
-        added = align_by_name(added, stored)
+        base = base or self._base_for(added)
+        added = self._aligned(added, base)
         if not base.folders:
-            return replace(base, folders=self._write(added)), 0
-
-        stale, _ = match_keys(stored, removed, removed.columns)
-        partition = self.partitioning.folder_name if self.partitioning else F.lit("")
-        changes = stale.select(partition, F.lit(1)).union(added.select(partition, F.lit(0))).toDF("name", "lost")
-        losses = dict(changes.groupBy("name").sum("lost").collect())
-        untouched = [f for f in base.folders if self.partitioning and _last_segment(f) not in losses]
-        touched = replace(base, folders=sorted(set(base.folders) - set(untouched)))
-        if self.partitioning and fits_broadcast(removed):
-            # The kept rows go from file to file without a shuffle, which leaves them grouped by partition.
-            _, kept = match_keys(self.read(touched), F.broadcast(removed), removed.columns)
-            written = self._write(added, already_grouped=kept)
-        else:
-            _, kept = match_keys(self.read(touched), removed, removed.columns)
-            written = self._write(added.unionByName(kept))
-        return replace(base, folders=[*untouched, *written]), sum(losses.values())
+            return replace(base, folders=self._write(added, base)), 0
+        leaving = added.select(*base.key) if removed is None else removed.dropna()
+        if base.partitioning or not base.key:
+            return self._rewritten(base, added, leaving)
+        stale = self.read(base, matching=broadcast_if_light(leaving)).select(*base.key)
+        if removed is None:
+            return self._layered(base, added), stale.count()
+        with new_scratch(self.spark) as scratch:
+            stale = materialize(stale, scratch)
+            return self._layered(base, added, match_keys(stale, added, base.key)[1]), stale.count()
+
+    def draft_layer(self, upserts: DataFrame, deletes: DataFrame | None = None) -> Version:
+        """Draft a keyed table with some rows upserted and some other keys deleted, without looking at its rows."""
+        base = self._base_for(upserts)
+        if not base.folders:
+            return replace(base, folders=self._write(self._aligned(upserts, base), base))
+        return self._layered(base, self._aligned(upserts, base), deletes)
 
     def commit(self, draft: Version, **notes: Any) -> None:
         """Publish a draft, with ``notes`` laid over the earlier ones, unless the table has moved on since."""
@@ -153,27 +220,89 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Data folders outside the current version: what a retention job may remove once no job is using them."""
+        version = self.current()
         writes = Folder(self.spark, f"{self.path}/data").names()
-        on_disk = {folder for name in writes for folder in self._folders_of(f"data/{name}")}
-        return [f"{self.path}/{folder}" for folder in sorted(on_disk - set(self.current().folders))]
+        on_disk = {folder for name in writes for folder in self._folders_of(f"data/{name}", version)}
+        return [f"{self.path}/{folder}" for folder in sorted(on_disk - {*version.folders, *version.layers})]
 
     def _defined(self, version: Version, schema: StructType) -> Version:
-        return replace(version, schema=schema.jsonValue(), partitioning=self.partitioning and asdict(self.partitioning))
+        partitioning = self.partitioning and asdict(self.partitioning)
+        return replace(version, schema=schema.jsonValue(), partitioning=partitioning, key=self.key or version.key)
 
-    def _base_for(self, rows: DataFrame) -> Version:
+    def _base_for(self, rows: DataFrame, new_key: Sequence[str] = ()) -> Version:
         """The version to which ``rows`` are added: the current one, or an empty one with their columns."""
         version = self.current()
-        like_rows = self._defined(version, rows.schema)
         if version.schema is None:
-            return like_rows
-        if version.partitioning != like_rows.partitioning:
+            return self._defined(replace(version, key=new_key), rows.schema)
+        if self.partitioning not in (None, version.by_date):
             raise SchemaMismatch(f"the partitioning of {self.path} is {version.partitioning}")
-        return version
+        return replace(version, key=version.key or self.key)
 
-    def _write(self, rows: DataFrame, already_grouped: DataFrame | None = None) -> list[str]:
+    def _aligned(self, rows: DataFrame, version: Version) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
+        is_alike = rows.schema.simpleString() == schema.simpleString()
+        return rows if is_alike else align_by_name(rows, empty_table(self.spark, schema))
+
+    def _require_key_holds(self, base: Version, added: DataFrame, replacing_on: Sequence[str] = ()) -> None:
+        new_keys = added.select(*base.key)
+        rivals = self.read(base, matching=broadcast_if_light(new_keys))
+        if replacing_on:
+            _, rivals = match_keys(rivals, added, replacing_on)
+        require_primary_key(new_keys.union(rivals.select(*base.key)), base.key)
+
+    def _layered(self, base: Version, upserts: DataFrame, deletes: DataFrame | None = None) -> Version:
+        changes = upserts.withColumn("_deleted", F.lit(False))
+        if deletes is not None:
+            gone = deletes.select(*base.key, F.lit(True).alias("_deleted"))
+            changes = changes.unionByName(gone, allowMissingColumns=True)
+        layers = [*base.layers, *self._write(changes.withColumn("_layer", F.lit(base.number).cast("bigint")), base)]
+
+        sizes = [self._bytes_in([layer]) for layer in layers]
+        if sum(sizes) >= FOLD_SHARE * self._bytes_in(base.folders):
+            return self._flattened(replace(base, layers=layers))
+        for lowest in range(len(layers) - 1):
+            if sum(sizes[lowest + 1 :]) >= FOLD_SHARE * sizes[lowest]:
+                folded = latest_per_key(self._scan_layers(replace(base, layers=layers[lowest:])), base.key, ["_layer"])
+                return replace(base, layers=[*layers[:lowest], *self._write(folded, base)])
+        return replace(base, layers=layers)
+
+    def _flattened(self, version: Version) -> Version:
+        changed_keys = broadcast_if_light(self._scan_layers(version).select(*version.key))
+        unchanged = _match_null_safe(self.read(replace(version, layers=())), changed_keys, "left_anti")
+        rows = unchanged.union(self.read(replace(version, folders=())))
+        return replace(version, folders=self._write(rows, version), layers=())
+
+    def _rewritten(self, base: Version, added: DataFrame, removed: DataFrame) -> tuple[Version, int]:
+        """Rewrite the partitions that gain or lose a row; a table without any is one."""
+        is_light = fits_broadcast(removed)
+        removed = F.broadcast(removed) if is_light else removed
+        partition = base.by_date.folder_name if base.partitioning else F.lit("")
+        stale = self.read(base, matching=removed)
+        changes = stale.select(partition, F.lit(1)).union(added.select(partition, F.lit(0))).toDF("name", "lost")
+        losses = dict(changes.groupBy("name").sum("lost").collect())
+        untouched = [f for f in base.folders if base.partitioning and _last_segment(f) not in losses]
+        touched = replace(base, folders=sorted(set(base.folders) - set(untouched)))
+        _, kept = match_keys(self.read(touched), removed, removed.columns)
+        if base.partitioning and is_light:
+            # The kept rows go from file to file without a shuffle, which leaves them grouped by partition.
+            written = self._write(added, base, already_grouped=kept)
+        else:
+            written = self._write(added.unionByName(kept), base)
+        return replace(base, folders=[*untouched, *written]), sum(losses.values())
+
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+
+    def _scan_layers(self, version: Version) -> DataFrame:
+        schema = StructType.fromJson(version.schema).add("_deleted", "boolean").add("_layer", "long")
+        return self._scan(version.layers, schema)
+
+    def _write(self, rows: DataFrame, version: Version, already_grouped: DataFrame | None = None) -> list[str]:
         root, folder_columns = f"data/{uuid4().hex}", []
-        if self.partitioning:
-            name, value = self.partitioning.name, self.partitioning.value
+        if version.partitioning:
+            name, value = version.by_date.name, version.by_date.value
             # Rebalancing gives a quiet month one file and spreads a busy one over many tasks.
             rows, folder_columns = rows.withColumn(name, value).hint("rebalance", name), [name]
             if already_grouped is not None:
@@ -181,19 +310,27 @@ class Table:
         if self.sort_by:
             rows = rows.sortWithinPartitions(*folder_columns, *self.sort_by)
         rows.write.partitionBy(folder_columns).parquet(f"{self.path}/{root}")
-        return self._folders_of(root)
+        return self._folders_of(root, version)
 
-    def _folders_of(self, root: str) -> list[str]:
-        if not self.partitioning:
+    def _folders_of(self, root: str, version: Version) -> list[str]:
+        if not version.partitioning:
             return [root]
         return [f"{root}/{name}" for name in Folder(self.spark, f"{self.path}/{root}").names()]
 
+    def _bytes_in(self, folders: Sequence[str]) -> int:
+        return sum(Folder(self.spark, f"{self.path}/{folder}").size() for folder in folders)
+
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows, in a form that the optimiser knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
 
 
+def _match_null_safe(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    agrees = [F.expr(f"stored.`{name}` <=> other.`{name}`") for name in others.columns]
+    return rows.alias("stored").join(others.alias("other"), agrees, how)
+
+
 def _record_name(number: int) -> str:
     return f"{number:010d}.json"
 

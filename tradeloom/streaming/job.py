@@ -1,5 +1,6 @@
 """What all streaming jobs share: starting, resuming from stored progress, and handing over each batch."""
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -8,11 +9,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tradeloom.folders import ScratchFolder
+from tradeloom.errors import ProgressLost
+from tradeloom.folders import Folder, ScratchFolder
 from tradeloom.plans.rules import DEFAULT_RULES, ShopRules
-from tradeloom.sources.shop import STREAM_BATCH_BYTES, stream_table
+from tradeloom.sources.shop import STREAM_BATCH_BYTES, read_checked_table, stream_table
 from tradeloom.workspace import materialize
 
+_QUERY_ID_FILE = "stream-id"
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -21,7 +24,8 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 class StreamJob(ABC):
     """Follows tables in ``source_dir``, keeping its progress and its results under ``location``.
 
-    A new job on the same location carries on where the last one stopped.
+    A new job on the same location carries on where the last one stopped. Results know their batches by number, so
+    they are tied to the query that numbered them: if its progress is lost or replaced, the job refuses to start.
     """
 
     spark: SparkSession
@@ -49,11 +53,14 @@ class StreamJob(ABC):
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run a batch at an interval such as ``"1 minute"``; without one, work off what has arrived and stop."""
+        self._tie_results_to_progress()
         self.prepare()
         writer = self.stream().writeStream.outputMode(self.output_mode)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         with _state_on_disk(self.spark):
-            return self.sink(writer.option("checkpointLocation", f"{self.location}/progress")).start()
+            query = self.sink(writer.option("checkpointLocation", f"{self.location}/progress")).start()
+        self._tie_results_to_progress()
+        return query
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived and return the result."""
@@ -61,8 +68,19 @@ class StreamJob(ABC):
         return self.result()
 
     def follow(self, table: str) -> DataFrame:
+        """A source table as a stream, once the files that it has so far have been checked against its schema."""
+        read_checked_table(self.spark, self.source_dir, table)
         return stream_table(self.spark, self.source_dir, table, self.batch_bytes)
 
+    def _tie_results_to_progress(self) -> None:
+        results, progress = Folder(self.spark, self.location), Folder(self.spark, f"{self.location}/progress")
+        query_id = json.loads(progress.read_text("metadata"))["id"] if progress.has("metadata") else None
+        if not results.has(_QUERY_ID_FILE):
+            if query_id:
+                results.publish_text(_QUERY_ID_FILE, query_id)
+        elif (owner := results.read_text(_QUERY_ID_FILE)) != query_id:
+            raise ProgressLost(f"{progress.path} is not that of query {owner}: restore it or use a new location")
+
 
 class UpsertingJob(StreamJob):
     """A job that merges each batch into stored tables."""

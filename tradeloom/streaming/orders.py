@@ -12,14 +12,15 @@ from tradeloom.folders import ScratchFolder
 from tradeloom.functions.times import utc_literal
 from tradeloom.operators.dedup import latest_per_key
 from tradeloom.plans.batches import change_batch
+from tradeloom.plans.order_changes import narrow_to_orders
 from tradeloom.plans.order_lines import ORDER_KEY
 from tradeloom.sinks.layered import LayeredTable
 from tradeloom.sources.schemas import SOURCE_SCHEMAS
-from tradeloom.sources.shop import open_shop, read_table
+from tradeloom.sources.shop import reach_shop, read_checked_table
 from tradeloom.streaming.job import StreamJob, UpsertingJob
 from tradeloom.sync.jobs import sync_orders
 from tradeloom.sync.log import require_success
-from tradeloom.sync.orders import OrderSync, narrow_to_orders
+from tradeloom.sync.orders import OrderSync
 from tradeloom.sync.warehouse import ORDERS, FileWarehouse
 from tradeloom.workspace import materialize
 
@@ -42,7 +43,7 @@ class OrderLineSync(UpsertingJob):
     def prepare(self) -> None:
         last_run = self.warehouse.last_run(ORDERS)
         if last_run is None or last_run.mark is None:
-            require_success(sync_orders(open_shop(self.spark, self.source_dir), self.warehouse, rules=self.rules))
+            require_success(sync_orders(reach_shop(self.spark, self.source_dir), self.warehouse, rules=self.rules))
 
     def stream(self) -> DataFrame:
         return self.follow("order_change")
@@ -53,8 +54,8 @@ class OrderLineSync(UpsertingJob):
         sync = OrderSync(self.warehouse, rules=self.rules)
         started = replace(sync.begin(), since=sync.policy.start, stream_batches=batch_id + 1)
         # The other tables are opened anew for every batch, so that it finds the lines and payments of new orders.
-        shop = narrow_to_orders(open_shop(self.spark, self.source_dir), batch, staging)
-        rows = materialize(change_batch(shop, started.since, self.rules), staging)
+        shop = narrow_to_orders(reach_shop(self.spark, self.source_dir), batch, staging)
+        rows = change_batch(shop, started.since, self.rules, staging)
         run, load = sync.write(sync.check(materialize(self._newer_than_stored(rows), staging), started, "change_id"))
         load.publish(run)
 
@@ -62,8 +63,8 @@ class OrderLineSync(UpsertingJob):
         return self.warehouse.read(ORDERS)
 
     def _newer_than_stored(self, rows: DataFrame) -> DataFrame:
-        streamed = self.warehouse.orders_with_origin().where("change_id IS NOT NULL")
-        rivals = streamed.join(rows, list(ORDER_KEY), "left_semi").selectExpr(*ORDER_KEY, "change_id AS stored_id")
+        stored = self.warehouse.orders_with_origin(matching=rows.select(*ORDER_KEY))
+        rivals = stored.where("change_id IS NOT NULL").selectExpr(*ORDER_KEY, "change_id AS stored_id")
         compared = rows.join(rivals, list(ORDER_KEY), "left")
         return compared.where("stored_id IS NULL OR stored_id < change_id").drop("stored_id")
 
@@ -111,7 +112,9 @@ class StatusCounts(UpsertingJob):
         return LayeredTable(self.spark, f"{self.location}/counts", schema, self._GROUP)
 
     def prepare(self) -> None:
-        snapshot = read_table(self.spark, self.source_dir, "shop_order")
+        if self.orders.has_applied(_SEED_BATCH):
+            return
+        snapshot = read_checked_table(self.spark, self.source_dir, "shop_order")
         orders = self._versions(snapshot.withColumn("change_id", F.lit(None).cast("bigint")))
         self.counts.apply(_SEED_BATCH, self._add_up(self._tally(orders, 1)))
         self.orders.apply(_SEED_BATCH, orders)
@@ -122,7 +125,8 @@ class StatusCounts(UpsertingJob):
     def store(self, batch: DataFrame, batch_id: int, staging: ScratchFolder) -> None:
         before = materialize(self.orders.read(matching=batch.select("id").distinct()), staging)
         after = materialize(latest_per_key(before.unionByName(batch), ["id"], ["change_id"]), staging)
-        counts = self._add_up(self.counts.read().union(self._tally(before, -1)).union(self._tally(after, 1)))
+        moves = materialize(self._add_up(self._tally(before, -1).union(self._tally(after, 1))), staging)
+        counts = self._add_up(self.counts.read(matching=moves.select(*self._GROUP)).union(moves))
         # The counts go first: they can only be worked out while the stored orders are still the old ones.
         self.counts.apply(batch_id, counts.where("order_count > 0"), counts.where("order_count = 0"))
         self.orders.apply(batch_id, after)
@@ -148,7 +152,9 @@ class OverdueDispatches(UpsertingJob):
     """Flags the orders that were neither shipped nor cancelled in time after being placed.
 
     Time is the feed's own: the greatest ``updated_at`` so far. An order is flagged when that passes its deadline, even
-    in a batch that does not mention it, and a late change that shows it was closed in time withdraws the flag.
+    in a batch that does not mention it, and a late change that shows it was closed in time withdraws the flag. Each
+    order's times are in Spark's state, and a batch stores those that it changed together with the feed's time, so it
+    never reads the stored rows.
     """
 
     output_mode = "update"
@@ -157,7 +163,7 @@ class OverdueDispatches(UpsertingJob):
     @cached_property
     def watched(self) -> LayeredTable:
         """The placed orders that are not known to have been closed in time."""
-        schema = "id string, placed_at timestamp_ntz, deadline timestamp_ntz, closed_at timestamp_ntz, overdue boolean"
+        schema = "id string, placed_at timestamp_ntz, deadline timestamp_ntz, closed_at timestamp_ntz"
         return LayeredTable(self.spark, f"{self.location}/watched", schema, ["id"])
 
     def stream(self) -> DataFrame:
@@ -171,18 +177,17 @@ class OverdueDispatches(UpsertingJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int, staging: ScratchFolder) -> None:
-        stored_time = self.watched.note("feed_time")
-        before = datetime.fromisoformat(stored_time) if stored_time else datetime.min
-        now = max(before, batch.agg(F.max("last_written")).first()[0] or before)
-
-        deadline = F.col("deadline")
-        placed = batch.where("placed_at IS NOT NULL").withColumn("deadline", F.col("placed_at") + self.time_allowed)
-        in_time = F.isnotnull("closed_at") & (F.col("closed_at") <= deadline)
-        fallen_due = self.watched.read_where((deadline >= utc_literal(before)) & (deadline < utc_literal(now)))
-        columns = ["id", "placed_at", "deadline", "closed_at", (deadline < utc_literal(now)).alias("overdue")]
-        unmentioned = fallen_due.join(batch, "id", "left_anti")
-        watched = placed.where(~in_time).select(columns).union(unmentioned.select(columns))
-        self.watched.apply(batch_id, watched, placed.where(in_time), feed_time=now.isoformat())
+        (newest,) = batch.agg(F.max("last_written")).first()
+        now = max(self._feed_time(), newest or datetime.min)
+        deadline = (F.col("placed_at") + self.time_allowed).alias("deadline")
+        placed = batch.where("placed_at IS NOT NULL").select("id", "placed_at", deadline, "closed_at")
+        in_time = F.expr("(closed_at <= deadline) IS TRUE")
+        self.watched.apply(batch_id, placed.where(~in_time), placed.where(in_time), feed_time=now.isoformat())
 
     def result(self) -> DataFrame:
-        return self.watched.read().where("overdue").drop("overdue")
+        has_passed = F.col("deadline") < utc_literal(self._feed_time())
+        return self.watched.read().where(has_passed)
+
+    def _feed_time(self) -> datetime:
+        stored = self.watched.note("feed_time")
+        return datetime.fromisoformat(stored) if stored else datetime.min

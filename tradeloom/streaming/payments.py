@@ -7,13 +7,12 @@ arrives late. These jobs emit at once instead, and correct the stored rows when
 from datetime import timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.folders import ScratchFolder
 from tradeloom.functions.numbers import floor_divide
 from tradeloom.functions.times import EPOCH, micros_between, utc_literal
-from tradeloom.operators.joins import skew_join
 from tradeloom.operators.ordered import ordered_groups
 from tradeloom.plans.order_lines import provider_sessions
 from tradeloom.sinks.layered import LayeredTable
@@ -49,8 +48,7 @@ class RetryBursts(UpsertingJob):
         return attempts.select("cart_id", "provider_id", "created_at")
 
     def store(self, batch: DataFrame, batch_id: int, staging: ScratchFolder) -> None:
-        slot = floor_divide(micros_between(utc_literal(EPOCH), F.col("created_at")), self.gap // timedelta.resolution)
-        new_slots = batch.groupBy("cart_id", slot.alias("slot"), "provider_id").agg(
+        new_slots = batch.groupBy("cart_id", _slot(F.col("created_at"), self.gap).alias("slot"), "provider_id").agg(
             F.lit(batch_id).alias("batch_id"),
             F.min("created_at").alias("first_at"),
             F.max("created_at").alias("last_at"),
@@ -86,7 +84,8 @@ class RetryBursts(UpsertingJob):
 class CartPaymentMatch(UpsertingJob):
     """Pairs each cart with the provider's attempts that follow within ``window``, or with a null session if none do.
 
-    Either may arrive first: an attempt waits in a table of its own until its cart is known.
+    Either may arrive first, since both wait in the state of a stream-stream join, and no batch reads the stored rows.
+    The join's key includes a time slot as long as the window, which spreads a cart that is tried for weeks.
     """
 
     window = timedelta(hours=2)
@@ -96,34 +95,36 @@ class CartPaymentMatch(UpsertingJob):
         schema = "cart_id string, cart_created_at timestamp_ntz, session_id string, attempted_at timestamp_ntz"
         return LayeredTable(self.spark, f"{self.location}/matches", schema, ["cart_id", "session_id"])
 
-    @cached_property
-    def waiting(self) -> LayeredTable:
-        schema = "cart_id string, session_id string, attempted_at timestamp_ntz"
-        return LayeredTable(self.spark, f"{self.location}/waiting", schema, ["cart_id", "session_id"])
-
     def stream(self) -> DataFrame:
-        carts = self.follow("cart").selectExpr("id AS cart_id", "created_at")
+        carts = self.follow("cart").selectExpr("id AS cart_id", "created_at AS cart_created_at").dropna()
         sessions = provider_sessions(self.follow("payment_session"), self.rules)
-        attempts = sessions.selectExpr("cart_id", "id AS session_id", "created_at")
-        return attempts.unionByName(carts, allowMissingColumns=True).dropna(subset=["cart_id", "created_at"])
+        attempts = sessions.selectExpr("cart_id", "id AS session_id", "created_at AS attempted_at")
+        opened, attempted = F.col("cart_created_at"), F.col("attempted_at")
+        first_slot = _slot(opened, self.window)
+        open_carts = _never_null(carts.withColumn("slot", F.explode(F.array(first_slot, first_slot + 1))))
+        slotted = _never_null(attempts.withColumn("slot", _slot(attempted, self.window)))
+        pairs = open_carts.join(slotted, ["cart_id", "slot"])
+        in_time = pairs.where(attempted.between(opened, opened + self.window)).drop("slot")
+        return in_time.unionByName(carts, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, batch_id: int, staging: ScratchFolder) -> None:
-        new_carts = batch.where("session_id IS NULL").selectExpr("cart_id", "created_at AS cart_created_at")
-        new_attempts = batch.where("session_id IS NOT NULL").withColumnRenamed("created_at", "attempted_at")
-        stored = self.matches.read(matching=new_attempts.select("cart_id").distinct())
-        known_carts = materialize(stored.select(new_carts.columns).distinct(), staging)
-        released = self.waiting.read(matching=new_carts.select("cart_id"))
-
-        carts, opened = new_carts.union(known_carts), F.col("cart_created_at")
-        pairs = skew_join(new_attempts.unionByName(released), carts, "cart_id")
-        pairs = materialize(pairs.where(F.col("attempted_at").between(opened, opened + self.window)), staging)
-        matched_carts = pairs.select("cart_id").distinct()
-        no_session = {"session_id": F.lit(None).cast("string"), "attempted_at": F.lit(None).cast("timestamp_ntz")}
-        unmatched = new_carts.join(matched_carts, "cart_id", "left_anti").withColumns(no_session)
-        matched_at_last = known_carts.join(matched_carts, "cart_id", "left_semi").withColumns(no_session)
-        # The matches go first: they can only be worked out while the released attempts are still waiting.
-        self.matches.apply(batch_id, pairs.unionByName(unmatched), matched_at_last)
-        self.waiting.apply(batch_id, new_attempts.join(carts, "cart_id", "left_anti"), released)
+        # A cart comes no later than its first pair, so its row without a session is written or deleted in good order.
+        pairs, new_carts = batch.where("session_id IS NOT NULL"), batch.where("session_id IS NULL")
+        matched = pairs.select("cart_id", F.lit(None).cast("string").alias("session_id")).distinct()
+        self.matches.apply(batch_id, pairs.unionByName(new_carts.join(matched, "cart_id", "left_anti")), matched)
 
     def result(self) -> DataFrame:
         return self.matches.read()
+
+
+def _never_null(rows: DataFrame) -> DataFrame:
+    """The rows without a null, in columns that are declared so.
+
+    Otherwise Spark infers that only in batches that have rows, and after a restart refuses its own state's schema.
+    """
+    fillers = {"string": F.lit(""), "bigint": F.lit(0), "timestamp_ntz": F.expr("TIMESTAMP_NTZ '1970-01-01'")}
+    return rows.dropna().select([F.coalesce(name, fillers[kind]).alias(name) for name, kind in rows.dtypes])
+
+
+def _slot(time: Column, length: timedelta) -> Column:
+    return floor_divide(micros_between(utc_literal(EPOCH), time), length // timedelta.resolution)

@@ -5,14 +5,18 @@ from collections.abc import Callable
 from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradeloom.plans.catalog import cleaned_catalog
+from tradeloom.plans.dimensions import refreshed_rows
+from tradeloom.plans.order_changes import apply_changes, orders_of_changed_lines
 from tradeloom.plans.rules import DEFAULT_RULES, ShopRules
 from tradeloom.sources.shop import Shop, reach_shop
 from tradeloom.sync.log import FAILED, Clock, SyncRun, sync_state, utc_now
 from tradeloom.sync.orders import OrderSync
 from tradeloom.sync.policy import DEFAULT_POLICY, SyncPolicy
-from tradeloom.sync.warehouse import ORDERS, PRODUCTS, FileWarehouse, Warehouse
+from tradeloom.sync.warehouse import ORDERS, PRODUCTS, FileWarehouse, PendingLoad, Warehouse
+from tradeloom.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -43,14 +47,18 @@ def sync_all(
     policy: SyncPolicy = DEFAULT_POLICY,
     rules: ShopRules = DEFAULT_RULES,
     clock: Clock = utc_now,
+    catalog_shop: Shop | None = None,
 ) -> DataFrame:
-    """Sync orders, then products, and return the sync state. A failure of one does not stop the other."""
+    """Sync orders, then products, and return the sync state. A failure of one does not stop the other.
+
+    Products come from ``catalog_shop``, if there is one.
+    """
     target.prepare()
     try:
         sync_orders(shop, target, policy, rules, clock)
     finally:
         # The order sync raises only if its own log is unusable, which need not keep the products from loading.
-        sync_products(shop, target, rules, clock)
+        sync_products(catalog_shop or shop, target, rules, clock)
     return sync_state(target.history())
 
 
@@ -67,7 +75,7 @@ def sync_orders(
     sync = OrderSync(target, policy, rules, clock)
 
     def load_batch(started: SyncRun) -> SyncRun:
-        with target.new_staging() as staging:
+        with target.staging_for(started) as staging:
             batch = sync.stage(shop, started, staging)
             run, load = sync.write(batch)
             if gate:
@@ -94,7 +102,7 @@ def reload_orders(
     sync = OrderSync(target, policy, rules, clock)
 
     def load_batch(started: SyncRun) -> SyncRun:
-        with target.new_staging() as staging:
+        with target.staging_for(started) as staging:
             run, load = sync.write(sync.stage_again(shop, order_ids, started, staging))
             load.publish(run)
             return run
@@ -102,6 +110,37 @@ def reload_orders(
     return _attempt(target, target.next_run(ORDERS, clock()), load_batch)
 
 
+def release_quarantine(shop: Shop, target: Warehouse, rules: ShopRules = DEFAULT_RULES) -> SyncRun:
+    """Reload the quarantined orders. Those whose lines and variants have arrived leave the quarantine."""
+    return reload_orders(shop, target, target.quarantine(), rules=rules)
+
+
+def sync_line_changes(shop: Shop, changes: DataFrame, target: Warehouse, rules: ShopRules = DEFAULT_RULES) -> SyncRun:
+    """Reload just the orders that a feed of line changes adds lines to, edits or takes lines from."""
+    later = shop.replacing(line_item=apply_changes(shop["line_item"], changes))
+    return reload_orders(later, target, orders_of_changed_lines(shop, changes), rules=rules)
+
+
+def refresh_dimensions(shop: Shop, changes: DataFrame, target: Warehouse, clock: Clock = utc_now) -> SyncRun:
+    """Carry changed retailers, distributors and styles into the stored order rows, all or nothing.
+
+    No order is extracted again, only the rows whose values change are written, and the mark stays where it is.
+    """
+    target.prepare()
+
+    def load_batch(started: SyncRun) -> SyncRun:
+        with target.staging_for(started) as staging:
+            rows = materialize(refreshed_rows(target.read(ORDERS), changes, shop["shop_order"], staging), staging)
+            origin = {"run_id": F.lit(started.run_id).cast("bigint"), "change_id": F.lit(None).cast("bigint")}
+            count = rows.count()
+            run = replace(started, rows_synced=count, rows_removed=count)
+            load = target.merge_orders(rows.withColumns(origin)) if count else PendingLoad(target.record)
+            load.publish(run)
+            return run
+
+    return _attempt(target, target.next_run(ORDERS, clock()), load_batch)
+
+
 def sync_products(shop: Shop, target: Warehouse, rules: ShopRules = DEFAULT_RULES, clock: Clock = utc_now) -> SyncRun:
     """Replace the products table with the cleaned catalogue, all or nothing, even if that is empty."""
     target.prepare()

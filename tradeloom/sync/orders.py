@@ -10,13 +10,11 @@ from tradeloom.errors import KeyViolation
 from tradeloom.folders import ScratchFolder
 from tradeloom.functions.numbers import sum_or_zero
 from tradeloom.operators.filters import changed_since
-from tradeloom.operators.joins import fits_broadcast, skew_join
 from tradeloom.operators.keyed import has_null_key
 from tradeloom.plans.batches import order_batch
-from tradeloom.plans.order_changes import changed_orders
+from tradeloom.plans.order_changes import changed_orders, narrow_to_orders
 from tradeloom.plans.order_lines import ORDER_KEY
 from tradeloom.plans.rules import DEFAULT_RULES, ShopRules
-from tradeloom.sources.schemas import ORDER_LINKS
 from tradeloom.sources.shop import Shop
 from tradeloom.sync.log import Clock, SyncRun, utc_now
 from tradeloom.sync.policy import DEFAULT_POLICY, OnNullKey, Replace, SyncPolicy
@@ -60,7 +58,7 @@ class OrderSync:
         if run.since > earliest:
             touched = materialize(touched, staging)
             shop = narrow_to_orders(shop, touched, staging)
-        batch = self.check(materialize(order_batch(shop, earliest, self.rules), staging), run, "updated_at")
+        batch = self.check(order_batch(shop, earliest, self.rules, staging), run, "updated_at")
         if self.policy.replace == Replace.ORDERS:
             return replace(batch, whole_orders=touched.select(F.col("display_id").alias("order_id")))
         return batch
@@ -69,20 +67,14 @@ class OrderSync:
         """Stage the orders with these ``order_id`` values, changed or not, to replace all that is stored of them."""
         wanted = materialize(order_ids.select("order_id").distinct(), staging)
         orders = materialize(shop["shop_order"].join(wanted.toDF("display_id"), "display_id", "left_semi"), staging)
-        rows = order_batch(narrow_to_orders(shop, orders, staging), self.policy.start, self.rules)
-        return replace(self.check(materialize(rows, staging), run, "updated_at"), whole_orders=wanted)
+        rows = order_batch(narrow_to_orders(shop, orders, staging), self.policy.start, self.rules, staging)
+        return replace(self.check(rows, run, "updated_at"), whole_orders=wanted)
 
     def check(self, staged: DataFrame, run: SyncRun, version: str) -> StagedBatch:
-        """Count a staged batch and part its loadable rows from those with a null key, or refuse it."""
+        """Count a staged batch, whose keys are unique, and part its loadable rows from those with a null key."""
         null_key = has_null_key(ORDER_KEY)
-        per_key = staged.groupBy(*ORDER_KEY).agg(
-            F.count("*").alias("rows"), F.sum("copies").alias("copies"), F.max(version).alias("version")
-        )
-        extracted, kept, keys, null_keys, newest = per_key.agg(
-            sum_or_zero("copies"), sum_or_zero("rows"), F.count("*"), F.count_if(null_key), F.max("version")
-        ).first()
-        if keys != kept:
-            raise KeyViolation(f"the batch repeats {kept - keys} of its keys")
+        totals = staged.agg(sum_or_zero("copies"), F.count("*"), F.count_if(null_key), F.max(version))
+        extracted, kept, null_keys, newest = totals.first()
         if null_keys and self.policy.on_null_key == OnNullKey.ERROR:
             raise KeyViolation(f"{null_keys} of the batch's {kept} rows have a null in ({', '.join(ORDER_KEY)})")
 
@@ -100,9 +92,8 @@ class OrderSync:
 
     def write(self, batch: StagedBatch) -> tuple[SyncRun, PendingLoad]:
         """Write the quarantine and the target's next state. A batch that changes nothing writes no table."""
-        run = batch.run
-        if run.rows_quarantined:
-            run = replace(run, quarantine=self.target.set_aside(batch.null_keyed))
+        rebuilt = batch.loadable if batch.whole_orders is None else batch.whole_orders
+        run = replace(batch.run, quarantine=self.target.set_aside(batch.run, batch.null_keyed, rebuilt))
         may_delete = batch.whole_orders is not None and run.target_rows > 0
         if not run.rows_synced and not may_delete:
             return run, PendingLoad(self.target.record)
@@ -115,20 +106,3 @@ class OrderSync:
         run = replace(run, mark=self.policy.next_mark(run, batch.newest_version, self.clock()))
         load.publish(run)
         return run
-
-
-def narrow_to_orders(shop: Shop, orders: DataFrame, staging: ScratchFolder) -> Shop:
-    """The shop with only the given orders and the rows that hang off them, so that a batch joins and parses no others.
-
-    If the orders' keys are light enough to broadcast, the large tables are cut down while they are scanned. For a
-    heavier batch that takes one shuffle each, and what remains is staged so that it never takes a second.
-    """
-    is_light = fits_broadcast(orders.select("id", "cart_id", "customer_id"))
-
-    def linked(table: str, column: str, order_column: str) -> DataFrame:
-        keys = orders.select(F.col(order_column).alias(column))
-        if is_light:
-            return shop[table].join(F.broadcast(keys), column, "left_semi")
-        return materialize(skew_join(shop[table], keys.distinct(), column, "left_semi"), staging)
-
-    return shop.replacing(shop_order=orders, **{table: linked(table, *link) for table, link in ORDER_LINKS.items()})

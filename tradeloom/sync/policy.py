@@ -52,7 +52,7 @@ class Watch(StrEnum):
 @dataclass(frozen=True)
 class SyncPolicy:
     mark_from: MarkFrom = MarkFrom.RUN_START
-    after_failure: AfterFailure = AfterFailure.RELOAD
+    after_failure: AfterFailure = AfterFailure.RESUME
     on_null_key: OnNullKey = OnNullKey.QUARANTINE
     replace: Replace = Replace.LINES
     watch: Watch = Watch.ORDER

@@ -17,7 +17,7 @@ from tradeloom.functions.money import sum_money
 from tradeloom.functions.numbers import sum_or_zero
 from tradeloom.functions.times import utc_literal
 from tradeloom.operators.filters import changed_since
-from tradeloom.plans.order_changes import latest_changes, with_changes_applied, with_payments_until
+from tradeloom.plans.order_changes import apply_changes, latest_changes, with_changes_applied, with_payments_until
 from tradeloom.plans.order_lines import ORDER_KEY, order_fact
 from tradeloom.plans.rules import SNAPSHOT_AT
 from tradeloom.sinks.table import DatePartitioning, Table
@@ -25,10 +25,10 @@ from tradeloom.sources.shop import Shop, open_shop
 from tradeloom.sync import jobs, log
 from tradeloom.sync.database_warehouse import DatabaseWarehouse
 from tradeloom.sync.log import SyncRun, fixed_clock, require_success
-from tradeloom.sync.orders import OrderSync
-from tradeloom.sync.policy import DEFAULT_POLICY, MarkFrom, OnNullKey, Replace, SyncPolicy, Watch
+from tradeloom.sync.orders import OrderSync, StagedBatch
+from tradeloom.sync.policy import DEFAULT_POLICY, AfterFailure, MarkFrom, OnNullKey, Replace, SyncPolicy, Watch
 from tradeloom.sync.warehouse import BY_ORDER_MONTH, ORDERS, PRODUCTS, FileWarehouse, Warehouse
-from tradeloom.workspace import new_location
+from tradeloom.workspace import materialize, new_location
 
 FEED_ENDS_AT = datetime(2024, 10, 1)
 SCHEDULE = (SNAPSHOT_AT, datetime(2024, 8, 1), datetime(2024, 9, 1), FEED_ENDS_AT, datetime(2024, 10, 2))
@@ -82,7 +82,7 @@ def sync_orders_repair(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sync_orders_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each month's folder holds after an incremental sync, and how much of it the last run wrote."""
-    target = _new_warehouse(spark)
+    target = FileWarehouse(spark, new_location(spark, "warehouse"), BY_ORDER_MONTH)
     last_run = _load_snapshot_then_changes(open_shop(spark, source_dir), target)
     per_month = target.orders_with_origin().groupBy(BY_ORDER_MONTH.value.alias("order_month"))
     return per_month.agg(
@@ -111,7 +111,7 @@ def sync_orders_reload_after_failure(spark: SparkSession, source_dir: str) -> Da
     shop, target = open_shop(spark, source_dir), _new_warehouse(spark)
     _load_snapshot(shop, target)
     jobs.sync_orders(with_changes_applied(shop), target, clock=fixed_clock(FEED_ENDS_AT), gate=refuse)
-    _load_changes(shop, target)
+    _load_changes(shop, target, SyncPolicy(after_failure=AfterFailure.RELOAD))
     return target.read(ORDERS)
 
 
@@ -136,18 +136,71 @@ def sync_orders_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     _load_snapshot(shop, fresh_sync().target)
     views = [reader_view("initial")]
 
-    attempt = fresh_sync()
-    attempt.stage(later, attempt.begin(), attempt.target.new_staging())
+    _stage_and_stop(fresh_sync(), later)
     views.append(reader_view("stopped_after_staging"))
 
     attempt = fresh_sync()
-    attempt.write(attempt.stage(later, attempt.begin(), attempt.target.new_staging()))
+    attempt.write(_stage_and_stop(attempt, later))
     views.append(reader_view("stopped_in_load"))
 
     _load_changes(shop, fresh_sync().target)
     return reduce(DataFrame.union, [*views, reader_view("finished")])
 
 
+def replace_leftover_staging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A crash drill: what staging and target hold after two attempts at a first load die, and a third ends."""
+    shop, location = open_shop(spark, source_dir), new_location(spark, "warehouse")
+    later = with_changes_applied(shop)
+
+    def stored_state(attempt_no: int) -> DataFrame:
+        reader = spark.read.schema("variant_id string").option("recursiveFileLookup", True)
+        staged = reader.parquet(f"{location}/staging").dropna().select(F.lit(True).alias("is_staged"))
+        rows = FileWarehouse(spark, location).read(ORDERS).unionByName(staged, allowMissingColumns=True)
+        counts = rows.agg(
+            F.lit(attempt_no).alias("attempt_no"),
+            F.count("is_staged").alias("staged_rows"),
+            F.count("order_id").alias("target_rows"),
+            sum_money("line_item_amount").alias("line_amount"),
+        )
+        return materialize(counts)
+
+    states = []
+    for attempt_no, source in enumerate([shop, later], start=1):
+        _stage_and_stop(OrderSync(FileWarehouse(spark, location)), source)
+        states.append(stored_state(attempt_no))
+    _load_changes(shop, FileWarehouse(spark, location))
+    return reduce(DataFrame.union, [*states, stored_state(3)])
+
+
+def sync_line_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order table after a first load and a reload of the orders whose lines were added, edited or removed."""
+    shop, target = open_shop(spark, source_dir), _new_warehouse(spark)
+    _load_snapshot(shop, target)
+    require_success(jobs.sync_line_changes(shop, shop["line_item_change"], target))
+    return target.read(ORDERS)
+
+
+def release_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order table and the quarantine once the quarantined orders are retried with the later lines and variants."""
+    shop, target = open_shop(spark, source_dir), _new_warehouse(spark)
+    _load_snapshot(shop, target)
+    later = shop.replacing(
+        line_item=apply_changes(shop["line_item"], shop["line_item_change"]),
+        product_variant=apply_changes(shop["product_variant"], shop["variant_change"]),
+    )
+    require_success(jobs.release_quarantine(later, target))
+    loaded = target.read(ORDERS).withColumn("stored_in", F.lit("target"))
+    return loaded.unionByName(target.quarantine().drop("run_id").withColumn("stored_in", F.lit("quarantine")))
+
+
+def refresh_order_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order table after a first load and a refresh of its retailers' details, distributors' names and styles."""
+    shop, target = open_shop(spark, source_dir), _new_warehouse(spark)
+    _load_snapshot(shop, target)
+    require_success(jobs.refresh_dimensions(shop, shop["dimension_change"], target))
+    return target.read(ORDERS)
+
+
 def sync_orders_to_database(spark: SparkSession, source_dir: str, database: Database | None = None) -> DataFrame:
     """``sync_orders_incremental`` with table and log in a database; by default an embedded one."""
     target = _new_database_warehouse(spark, database)
@@ -249,6 +302,12 @@ def _new_database_warehouse(spark: SparkSession, database: Database | None) -> D
     return DatabaseWarehouse(spark, new_location(spark, "warehouse"), database or Database.embedded(spark))
 
 
+def _stage_and_stop(sync: OrderSync, shop: Shop) -> StagedBatch:
+    """Stage a batch and then neither log nor tidy up, as a run that crashes."""
+    run = sync.begin()
+    return sync.stage(shop, run, sync.target.staging_for(run))
+
+
 def _load_snapshot(shop: Shop, target: Warehouse, policy: SyncPolicy = DEFAULT_POLICY) -> SyncRun:
     return require_success(jobs.sync_orders(shop, target, policy, clock=fixed_clock(SNAPSHOT_AT)))
 

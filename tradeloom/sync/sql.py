@@ -2,7 +2,7 @@
 
 from itertools import pairwise
 
-from tradeloom.functions.sql import month_of
+from tradeloom.functions.sql import cleaned, month_of
 from tradeloom.plans.sql import LATER_ORDERS, ORDER_FACT, PRODUCT_CATALOG, SNAPSHOT, START
 from tradeloom.plans.sql import deduplicated, extracted, loadable, orders_after_changes
 
@@ -154,3 +154,56 @@ SELECT id, display_id, created_at, updated_at, shipped_at, delivered_at, custome
     billing_address.province, distributor_id, cart_id, ts_order_status, change_id
 FROM ({LATER_ORDERS})
 """
+
+
+def _after_feed(table: str, feed: str) -> str:
+    """Each id's last version in a table and its change feed."""
+    return f"""
+    FROM (FROM main.{table} UNION ALL BY NAME FROM {feed})
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY change_id DESC NULLS LAST) = 1
+    """
+
+
+def _refreshed(column: str, change: str, value: str) -> str:
+    return f"if({change}.id IS NULL, fact.{column}, {value}) AS {column}"
+
+
+_LATER_LINES = f"line_item AS (FROM ({_after_feed('line_item', 'line_item_change')}) WHERE removed IS NOT TRUE)"
+
+SYNC_LINE_CHANGES = f"WITH {_LATER_LINES} {ORDER_FACT}"
+
+RELEASE_QUARANTINE = f"""
+WITH first_rows AS MATERIALIZED ({deduplicated(extracted())}),
+retried AS (SELECT order_id FROM first_rows WHERE variant_id IS NULL),
+later_rows AS (
+    WITH {_LATER_LINES}, product_variant AS ({_after_feed("product_variant", "variant_change")})
+    {deduplicated(extracted())}
+)
+SELECT *, if(variant_id IS NULL, 'quarantine', 'target') AS stored_in
+FROM (FROM first_rows ANTI JOIN retried USING (order_id) UNION ALL FROM later_rows SEMI JOIN retried USING (order_id))
+"""
+
+REFRESH_ORDER_DIMENSIONS = f"""
+WITH last_changes AS (
+    FROM dimension_change QUALIFY row_number() OVER (PARTITION BY source_table, id ORDER BY change_id DESC) = 1
+)
+SELECT fact.* REPLACE (
+    {_refreshed("retailer_name", "retailer", cleaned("retailer.first_name"))},
+    {_refreshed("contact", "retailer", "retailer.phone")},
+    {_refreshed("ts_pincode", "retailer", "retailer.ts_pincode")},
+    {_refreshed("style", "item", cleaned("item.ts_style"))},
+    {_refreshed("distributor", "depot", cleaned("depot.business_name"))}
+)
+FROM ({ORDER_FACT}) AS fact
+JOIN shop_order ON display_id = order_id
+LEFT JOIN last_changes AS retailer ON retailer.source_table = 'shop_customer' AND retailer.id = fact.customer_id
+LEFT JOIN last_changes AS item ON item.source_table = 'product' AND item.id = product_id
+LEFT JOIN last_changes AS depot ON depot.source_table = 'distributor' AND depot.id = distributor_id
+"""
+
+REPLACE_LEFTOVER_STAGING = f"""
+WITH later AS (SELECT count(*) AS later_rows, {_LINE_AMOUNT} FROM ({SYNC_ORDERS_REPAIR}))
+SELECT attempt_no, [{_ORDER_ROWS}, later_rows, 0][attempt_no] AS staged_rows,
+    if(attempt_no = 3, later_rows, 0) AS target_rows, if(attempt_no = 3, line_amount, 0) AS line_amount
+FROM later, (VALUES (1), (2), (3)) AS attempts(attempt_no)
+"""

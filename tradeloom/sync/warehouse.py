@@ -7,9 +7,11 @@ from datetime import datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tradeloom.folders import Folder, ScratchFolder
+from tradeloom.folders import Folder, RunFolder, ScratchFolder
 from tradeloom.operators.dedup import latest_per_key
+from tradeloom.operators.joins import broadcast_if_light, skew_join
 from tradeloom.plans.catalog import PRODUCT_COLUMNS
 from tradeloom.plans.order_lines import ORDER_COLUMNS, ORDER_KEY
 from tradeloom.sinks.table import DatePartitioning, Table, Version, empty_table
@@ -56,22 +58,37 @@ class Warehouse(ABC):
         return SyncRun(table_name, last.run_id + 1, started_at, **standing)
 
     def new_staging(self) -> ScratchFolder:
-        """A folder of the attempt's own, so whatever an earlier attempt left behind plays no part."""
+        """A folder for work outside any logged run."""
         return ScratchFolder(self.spark, f"{self.location}/staging")
 
-    def set_aside(self, rows: DataFrame) -> str:
-        """Write order rows to the quarantine. They count once a logged run carries the returned name."""
+    def staging_for(self, run: SyncRun) -> ScratchFolder:
+        """The run's own folder, emptied. A crash logs nothing, so its retry is the same run and takes this over."""
+        return RunFolder(self.spark, f"{self.location}/staging", f"{run.table_name}-{run.run_id}")
+
+    def set_aside(self, run: SyncRun, null_keyed: DataFrame, rebuilt: DataFrame) -> str | None:
+        """Write a run's null-keyed rows to the quarantine, and release what it holds of the orders in ``rebuilt``.
+
+        Both count once a logged run carries the returned name, which is None if there can be nothing to write.
+        """
+        entries = null_keyed.withColumn("is_release", F.lit(False))
+        if self._quarantine_folder.exists():
+            held = self._quarantine_entries().select("order_id").distinct()
+            releases = held.join(rebuilt.select("order_id").distinct(), "order_id", "left_semi")
+            releases = releases.withColumns({"run_id": F.lit(run.run_id).cast("bigint"), "is_release": F.lit(True)})
+            entries = entries.unionByName(releases, allowMissingColumns=True)
+        elif not run.rows_quarantined:
+            return None
         name = f"batch-{uuid4().hex}"
-        rows.hint("rebalance").write.parquet(f"{self.location}/quarantine/quarantine={name}")
+        entries.hint("rebalance").write.parquet(f"{self._quarantine_folder.path}/quarantine={name}")
         return name
 
     def quarantine(self) -> DataFrame:
-        """Each order's row without a variant, as it was last set aside, with the ``run_id`` that did so."""
-        path, schema = f"{self.location}/quarantine", f"{schema_of(TRACED_ORDER_COLUMNS)}, quarantine string"
-        written = Folder(self.spark, path).exists()
-        rows = self.spark.read.schema(schema).parquet(path) if written else empty_table(self.spark, schema)
-        logged = rows.join(self.history(), "quarantine", "left_semi")
-        return latest_per_key(logged, ORDER_KEY, ["change_id", "run_id"]).select(*ORDER_COLUMNS, "run_id")
+        """Each order's row without a variant, with the ``run_id`` that set it aside, until a run finds it repaired."""
+        logged = self._quarantine_entries().join(self.history(), "quarantine", "left_semi")
+        releases = logged.where("is_release").groupBy("order_id").agg(F.max("run_id").alias("released_by"))
+        rows = logged.where("is_release IS NOT TRUE").join(releases, "order_id", "left")
+        held = rows.where("released_by IS NULL OR released_by <= run_id")
+        return latest_per_key(held, ORDER_KEY, ["change_id", "run_id"]).select(*ORDER_COLUMNS, "run_id")
 
     @abstractmethod
     def read(self, table_name: str) -> DataFrame:
@@ -97,27 +114,37 @@ class Warehouse(ABC):
     def replace_products(self, rows: DataFrame) -> tuple[int, PendingLoad]:
         """Prepare to replace the columns and rows of the products table. Also returns the number of new rows."""
 
+    @property
+    def _quarantine_folder(self) -> Folder:
+        return Folder(self.spark, f"{self.location}/quarantine")
+
+    def _quarantine_entries(self) -> DataFrame:
+        schema = f"{schema_of(TRACED_ORDER_COLUMNS)}, is_release boolean, quarantine string"
+        if not self._quarantine_folder.exists():
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(self._quarantine_folder.path)
+
 
 class FileWarehouse(Warehouse):
     """Parquet tables. A run's log entry is part of its table's commit record.
 
-    Orders lie in one folder per month, or per day if ``partitioning`` says so, and a run rewrites only the folders that
-    it touches.
+    A run adds only its own order rows, as a layer. If the warehouse is created with a ``partitioning``, orders lie in
+    one folder per month or day instead, and a run rewrites the folders that it touches.
     """
 
-    def __init__(self, spark: SparkSession, location: str, partitioning: DatePartitioning = BY_ORDER_MONTH):
+    def __init__(self, spark: SparkSession, location: str, partitioning: DatePartitioning | None = None):
         super().__init__(spark, location)
         self.tables = {
-            ORDERS: Table(spark, f"{location}/{ORDERS}", partitioning, sort_by=ORDER_KEY),
+            ORDERS: Table(spark, f"{location}/{ORDERS}", partitioning, sort_by=ORDER_KEY, key=ORDER_KEY),
             PRODUCTS: Table(spark, f"{location}/{PRODUCTS}", sort_by=["product_id", "variant_id"]),
         }
 
     def read(self, table_name: str) -> DataFrame:
         return self._read(table_name, TABLE_COLUMNS[table_name])
 
-    def orders_with_origin(self) -> DataFrame:
-        """The order rows with the ``run_id`` that wrote each and, for a streamed row, its ``change_id``."""
-        return self._read(ORDERS, TRACED_ORDER_COLUMNS)
+    def orders_with_origin(self, matching: DataFrame | None = None) -> DataFrame:
+        """The order rows, or those ``matching`` some keys, with the ``run_id`` and last ``change_id`` behind each."""
+        return self._read(ORDERS, TRACED_ORDER_COLUMNS, None if matching is None else broadcast_if_light(matching))
 
     def history(self) -> DataFrame:
         logs = [table.commits.path for table in self.tables.values() if table.commits.exists()]
@@ -134,8 +161,7 @@ class FileWarehouse(Warehouse):
         self._commit(self.tables[run.table_name].current(), run)
 
     def merge_orders(self, rows: DataFrame, whole_orders: DataFrame | None = None) -> PendingLoad:
-        removed = rows.select(*ORDER_KEY) if whole_orders is None else whole_orders
-        draft, rows_removed = self.tables[ORDERS].draft_merge(rows, removed)
+        draft, rows_removed = self.tables[ORDERS].draft_merge(self._with_stored_changes(rows), whole_orders)
         return PendingLoad(lambda run: self._commit(draft, run), rows_removed)
 
     def replace_products(self, rows: DataFrame) -> tuple[int, PendingLoad]:
@@ -143,10 +169,22 @@ class FileWarehouse(Warehouse):
         draft = table.draft_replace(rows)
         return table.read(draft).count(), PendingLoad(lambda run: self._commit(draft, run))
 
-    def _read(self, table_name: str, columns: Mapping[str, str]) -> DataFrame:
+    def _with_stored_changes(self, rows: DataFrame) -> DataFrame:
+        """Hand an order's last streamed change on to the rows of a batch run, so that no older one overwrites them."""
+        last, untraced = self.last_run(ORDERS), rows.where("change_id IS NULL")
+        if last is None or not last.stream_batches or untraced.isEmpty():
+            return rows
+        stored = self.orders_with_origin(matching=untraced.select("order_id").distinct())
+        newest = stored.groupBy("order_id").agg(F.max("change_id").alias("stored_id"))
+        traced = skew_join(rows, newest, "order_id", "left")
+        return traced.withColumn("change_id", F.coalesce("change_id", "stored_id")).select(rows.columns)
+
+    def _read(self, table_name: str, columns: Mapping[str, str], matching: DataFrame | None = None) -> DataFrame:
         table = self.tables[table_name]
         version = table.current()
-        return table.read(version).select(*columns) if version.schema else empty_table(self.spark, schema_of(columns))
+        if version.schema is None:
+            return empty_table(self.spark, schema_of(columns))
+        return table.read(version, matching).select(*columns)
 
     def _commit(self, draft: Version, run: SyncRun) -> None:
         if draft.notes.get("run", {}).get("run_id", 0) >= run.run_id:
