@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from tradeloom.audits import catalog, changes, fact, profile, source
 from tradeloom.functions.money import minor_to_major
+from tradeloom.operators.filters import changed_since
 from tradeloom.operators.keyed import upsert_rows
-from tradeloom.plans.order_changes import with_changes_applied
-from tradeloom.plans.order_lines import ORDER_CLEANING, ORDER_KEY, order_fact, order_lines
-from tradeloom.plans.rules import SNAPSHOT_AT
+from tradeloom.plans.batches import order_batch
+from tradeloom.plans.order_changes import narrow_to_feed
+from tradeloom.plans.order_lines import ORDER_CLEANING, ORDER_COLUMNS, ORDER_KEY, order_fact, order_lines
+from tradeloom.plans.rules import DEFAULT_RULES, SNAPSHOT_AT, START_OF_HISTORY
 from tradeloom.plans.sales import with_line_totals
 from tradeloom.sources.shop import open_shop, read_table
+from tradeloom.workspace import materialize, new_scratch
 
 
 def order_exclusion_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -51,16 +54,19 @@ def ambiguous_base_prices(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def upsert_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     """What the batch of orders changed since the snapshot does to the first load."""
-    shop = open_shop(spark, source_dir)
-    return changes.upsert_change_feed(order_fact(shop), order_fact(with_changes_applied(shop), SNAPSHOT_AT), ORDER_KEY)
+    with new_scratch(spark) as scratch:
+        before, after = narrow_to_feed(open_shop(spark, source_dir), scratch)
+        return materialize(changes.upsert_change_feed(order_fact(before), order_fact(after, SNAPSHOT_AT), ORDER_KEY))
 
 
 def incremental_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where a first load plus an incremental run differs from a full rebuild out of the changed orders."""
-    shop = open_shop(spark, source_dir)
-    later = with_changes_applied(shop)
-    maintained = upsert_rows(order_fact(shop), order_fact(later, SNAPSHOT_AT), ORDER_KEY)
-    return changes.table_drift(maintained, order_fact(later), ORDER_KEY, show=["line_item_amount"])
+    with new_scratch(spark) as scratch:
+        before, after = narrow_to_feed(open_shop(spark, source_dir), scratch)
+        rebuilt = order_batch(after, START_OF_HISTORY, DEFAULT_RULES, scratch).where("variant_id IS NOT NULL")
+        batch, rebuild = (rows.select(*ORDER_COLUMNS) for rows in (changed_since(rebuilt, SNAPSHOT_AT), rebuilt))
+        maintained = upsert_rows(order_fact(before), batch, ORDER_KEY)
+        return materialize(changes.table_drift(maintained, rebuild, ORDER_KEY, show=["line_item_amount"]))
 
 
 def late_change_report(spark: SparkSession, source_dir: str) -> DataFrame:
