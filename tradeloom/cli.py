@@ -19,11 +19,11 @@ from tradeloom.streaming.orders import ChangeLanding, OrderLineSync, OverdueDisp
 from tradeloom.streaming.payments import CartPaymentMatch, RetryBursts
 from tradeloom.streaming.totals import CurrentPrices, DiscountTotals, HourlyPayments
 from tradeloom.sync.database_warehouse import DatabaseWarehouse
-from tradeloom.sync.jobs import reload_orders, sync_all
+from tradeloom.sync.jobs import refresh_dimensions, release_quarantine, reload_orders, sync_all, sync_line_changes
 from tradeloom.sync.live import sync_all_from_database
 from tradeloom.sync.log import SUCCESS, sync_state
 from tradeloom.sync.policy import DEFAULT_POLICY, SyncPolicy
-from tradeloom.sync.warehouse import FileWarehouse, Warehouse
+from tradeloom.sync.warehouse import BY_ORDER_MONTH, ORDERS, FileWarehouse, Warehouse
 
 QUERY_PACKAGES = (
     *("sync", "streaming", "audits", "reports", "mining", "models"),
@@ -85,9 +85,18 @@ def _parser() -> argparse.ArgumentParser:
 
     reload = add_command("reload", _reload)
     reload.add_argument("--source", required=True, **_SOURCE_FOLDER)
-    reload.add_argument("--orders", metavar="FOLDER", required=True, help="Parquet with a column order_id")
+    which = reload.add_mutually_exclusive_group(required=True)
+    which.add_argument("--orders", metavar="FOLDER", help="Parquet with a column order_id")
+    which.add_argument("--quarantined", action="store_true", help="the orders in the quarantine")
+    which.add_argument("--changed-lines", action="store_true", help="the orders that line_item_change touches")
     _add_warehouse_options(reload)
 
+    refresh = add_command("refresh", _refresh)
+    refresh.add_argument("--source", required=True, **_SOURCE_FOLDER)
+    _add_warehouse_options(refresh)
+
+    add_command("compact", _compact).add_argument("--target", metavar="FOLDER", required=True, help="the warehouse")
+
     _add_warehouse_options(add_command("state", _state))
 
     snapshot = add_command("snapshot", _snapshot)
@@ -115,7 +124,9 @@ def _parser() -> argparse.ArgumentParser:
 def _add_warehouse_options(parser: argparse.ArgumentParser) -> None:
     where = "staging and quarantine; also tables and log, unless there is a target database"
     parser.add_argument("--target", metavar="FOLDER", required=True, help=where)
-    parser.add_argument("--target-database", **_DATABASE_FILE)
+    layout = parser.add_mutually_exclusive_group()
+    layout.add_argument("--target-database", **_DATABASE_FILE)
+    layout.add_argument("--by-month", action="store_true", help="give a new order table one folder per month")
 
 
 def _add_policy_options(parser: argparse.ArgumentParser) -> None:
@@ -140,11 +151,27 @@ def _sync(options: argparse.Namespace) -> int:
 def _reload(options: argparse.Namespace) -> int:
     """Rebuild some orders in the target, changed or not. Exits with 1 if that fails."""
     spark = build_session()
-    shop, order_ids = reach_shop(spark, options.source), spark.read.parquet(options.orders)
-    run = reload_orders(shop, _warehouse(options), order_ids, rules=ShopRules(zone=options.zone))
+    shop, target, rules = reach_shop(spark, options.source), _warehouse(options), ShopRules(zone=options.zone)
+    if options.quarantined:
+        run = release_quarantine(shop, target, rules)
+    elif options.changed_lines:
+        run = sync_line_changes(shop, shop["line_item_change"], target, rules)
+    else:
+        run = reload_orders(shop, target, spark.read.parquet(options.orders), rules=rules)
     return 0 if run.status == SUCCESS else 1
 
 
+def _refresh(options: argparse.Namespace) -> int:
+    """Carry changed retailers, distributors and styles into the stored orders. Exits with 1 if that fails."""
+    shop = reach_shop(build_session(), options.source)
+    return 0 if refresh_dimensions(shop, shop["dimension_change"], _warehouse(options)).status == SUCCESS else 1
+
+
+def _compact(options: argparse.Namespace) -> None:
+    """Fold the order table's layers in, which makes it cheaper to read until the next sync."""
+    FileWarehouse(build_session(), options.target).tables[ORDERS].compact()
+
+
 def _snapshot(options: argparse.Namespace) -> None:
     """Take a checked copy of the source tables, for syncs that must not see them change, and show its manifest."""
     spark = build_session()
@@ -190,7 +217,7 @@ def _query(name: str) -> Callable[[SparkSession, str], DataFrame]:
 def _warehouse(options: argparse.Namespace) -> Warehouse:
     if options.target_database:
         return DatabaseWarehouse(build_session(), options.target, options.target_database)
-    return FileWarehouse(build_session(), options.target)
+    return FileWarehouse(build_session(), options.target, BY_ORDER_MONTH if options.by_month else None)
 
 
 def _report(state: DataFrame) -> int:
