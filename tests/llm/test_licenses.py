@@ -14,7 +14,10 @@ GARBLED_MIT = """// Permission is granted, free of any charge, to any person or
 def test_labels_and_places_on_odd_rows(spark):
     cases = {
         1: ("CC-BY cc_by, cc cc\nby", (7, 3, 0, 5, "cc-by", "cc-by", 1.0)),
-        2: ("ALL RIGHTS RESERVED; Lesser General Public License", (7, 2, 0, 4, "gpl,reserved", "gpl,lgpl,reserved", 1.0)),
+        2: (
+            "ALL RIGHTS RESERVED; Lesser General Public License",
+            (7, 2, 0, 4, "gpl,reserved", "gpl,lgpl,reserved", 1.0),
+        ),
         3: ("all rights reserved©, cc by, general public lİcense, cc", (8, 0, None, None, "", "", 0.0)),
         4: ("Licensed under the Acme License, Version 2.0", (8, 0, None, None, "", "", 0.0)),
         5: ("Licensed under the Apache Software License, Version 2.0", (9, 0, None, None, "", "apache", 8 / 9)),

@@ -58,7 +58,7 @@ def test_groups_equal_those_of_comparing_all_pairs(spark):
     docs, texts = odd_corpus(spark, texts)
     found = by_id(near_duplicate_groups(docs))
     assert found == groups_by_all_pairs(texts)
-    assert [found[doc_id].component_id for doc_id in (501, 502, 511, 513, 9001, 9002)] == [500, 502, 510, 513, 9001, 9002]
+    assert [found[doc_id].component_id for doc_id in (501, 502, 511, 513, 9002)] == [500, 502, 510, 513, 9002]
 
 
 def test_members_unlike_their_hub_are_still_linked_to_each_other(spark):

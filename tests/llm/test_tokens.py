@@ -48,7 +48,8 @@ def test_a_tokenizer_that_marks_its_start_gets_whole_texts(spark, tmp_path):
 
 
 def test_files_give_back_every_document_and_any_sequence(spark, encoder, configure, tmp_path):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.execution.arrow.maxRecordsPerBatch": 3})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 3})
     docs, texts = odd_corpus(spark, {seed: prose(seed, seed) + "#" for seed in range(60)})
     expected = ids_by_the_library("byte_bpe_50k.json", texts, end_id=2)
     write_token_files(docs, encoder, str(tmp_path), sequence_length=64)

@@ -106,11 +106,11 @@ def _longest_ascending(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def _deletions(texts: DataFrame, overlap: Overlap) -> DataFrame:
-    """Per document that loses lines, the ``deleted`` line numbers, their ``source_ids`` and whether it ``is_emptied``."""
+    """Per document that loses lines, the ``deleted`` numbers, their ``source_ids`` and whether it ``is_emptied``."""
     with new_scratch(texts.sparkSession) as scratch:
         outlines = materialize(texts.select("doc_id", _outline().alias("lines")), scratch)
-        pairs = _sources(outlines, overlap).join(outlines, "doc_id")
-        pairs = skew_join(pairs, outlines.select("doc_id", "lines.hash").toDF("source_id", "source_hashes"), "source_id")
+        as_sources = outlines.select("doc_id", "lines.hash").toDF("source_id", "source_hashes")
+        pairs = skew_join(_sources(outlines, overlap).join(outlines, "doc_id"), as_sources, "source_id")
         schema = "doc_id bigint, source_id bigint, first int, last int, numbers array<int>, worded_lines int"
         blocks = corpus.map_portions(pairs, partial(_align, overlap.min_block_bytes), schema)
         gone = F.size(F.array_distinct(F.flatten(F.collect_list("numbers"))))

@@ -46,7 +46,7 @@ class Winnowing:
 
 
 def find_repeats(docs: DataFrame, winnowing: Winnowing = Winnowing()) -> DataFrame:
-    """Maximal repeats: ``length`` words from ``start`` of ``doc_id`` equal those from ``source_start`` of ``source_id``.
+    """Maximal repeats: ``length`` words at ``start`` of ``doc_id`` equal those at ``source_start`` of ``source_id``.
 
     A source has a lesser id. Together the repeats cover exactly the windows of ``min_words`` that an earlier document
     has; they may overlap. Words are cut at ASCII white space and numbered from 0. The corpus rules apply.
@@ -127,7 +127,7 @@ def _seeds(anchors: DataFrame) -> DataFrame:
 
 
 def _with_excerpts(seeds: DataFrame, texts: DataFrame, winnowing: Winnowing) -> DataFrame:
-    """Each document that has seeds, with its text and the ``excerpts`` of its sources, each of which lists its seeds."""
+    """Each document that has seeds, with its text and the ``excerpts`` of its sources, each with its seeds."""
     wanted = seeds.groupBy(F.col("source_id").alias("doc_id")).agg(F.collect_set("block").alias("blocks"))
     sources = corpus.only(texts, wanted).join(wanted, "doc_id")
     excerpts = corpus.map_portions(sources, partial(_excerpt, winnowing), "source_id bigint, block bigint, text string")

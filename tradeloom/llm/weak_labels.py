@@ -7,7 +7,6 @@ which also judges the documents on which the heuristics are silent or split.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 from math import inf
 
 import numpy as np
