@@ -55,14 +55,14 @@ def ambiguous_base_prices(spark: SparkSession, source_dir: str) -> DataFrame:
 def upsert_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     """What the batch of orders changed since the snapshot does to the first load."""
     with new_scratch(spark) as scratch:
-        before, after = narrow_to_feed(open_shop(spark, source_dir), scratch)
+        before, after = narrow_to_feed(open_shop(spark, source_dir), SNAPSHOT_AT, scratch)
         return materialize(changes.upsert_change_feed(order_fact(before), order_fact(after, SNAPSHOT_AT), ORDER_KEY))
 
 
 def incremental_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where a first load plus an incremental run differs from a full rebuild out of the changed orders."""
     with new_scratch(spark) as scratch:
-        before, after = narrow_to_feed(open_shop(spark, source_dir), scratch)
+        before, after = narrow_to_feed(open_shop(spark, source_dir), SNAPSHOT_AT, scratch)
         rebuilt = order_batch(after, START_OF_HISTORY, DEFAULT_RULES, scratch).where("variant_id IS NOT NULL")
         batch, rebuild = (rows.select(*ORDER_COLUMNS) for rows in (changed_since(rebuilt, SNAPSHOT_AT), rebuilt))
         maintained = upsert_rows(order_fact(before), batch, ORDER_KEY)

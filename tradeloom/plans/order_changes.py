@@ -45,11 +45,12 @@ def orders_of_changed_lines(shop: Shop, changes: DataFrame) -> DataFrame:
     return shop["shop_order"].join(ids, "id", "left_semi").selectExpr("display_id AS order_id")
 
 
-def narrow_to_feed(shop: Shop, staging: ScratchFolder) -> tuple[Shop, Shop]:
-    """The shop before and after its order changes, with only the order numbers on which the two can differ."""
+def narrow_to_feed(shop: Shop, since: datetime, staging: ScratchFolder) -> tuple[Shop, Shop]:
+    """The shop before and after its order changes, with only the order numbers that they or a run from a mark touch."""
     changes = shop["order_change"]
     earlier, _ = match_keys(shop["shop_order"], changes.select("id").distinct(), ["id"])
-    numbers = earlier.select("display_id").union(changes.select("display_id")).distinct()
+    touched = earlier.union(changed_since(shop["shop_order"], since))
+    numbers = touched.select("display_id").union(changes.select("display_id")).distinct()
     before = materialize(shop["shop_order"].join(numbers, "display_id", "left_semi"), staging)
     after = materialize(apply_changes(before, changes), staging)
     narrowed = narrow_to_orders(shop, before.unionByName(after), staging)
