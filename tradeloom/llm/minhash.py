@@ -8,6 +8,7 @@ A star can miss two members that are like each other and unlike the hub. So wher
 the members that could still reach another group become hubs in a second round. No bucket is capped or passed over.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache, partial
 from itertools import pairwise
@@ -15,7 +16,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.folders import ScratchFolder
@@ -25,6 +26,12 @@ from tradeloom.operators.components import connected_components
 from tradeloom.operators.joins import skew_join
 from tradeloom.workspace import materialize, new_scratch
 
+# How the work is divided. Neither number affects any result.
+_LINKS_PER_TASK = 1_000_000
+_BLOCK_SHINGLES = 50_000
+
+_STARS = "node bigint, root bigint"
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -53,16 +60,13 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     schema = "doc_id bigint, n_shingles bigint, fingerprint bigint, buckets array<bigint>"
     with new_scratch(docs.sparkSession) as scratch:
         sketches = materialize(corpus.map_portions(texts, partial(_sketch, similarity), schema), scratch)
-        spokes = materialize(_spokes(sketches.where("n_shingles > 0")), scratch)
+        spokes = materialize(_spokes(materialize(_ranked_members(sketches.where("n_shingles > 0")), scratch)), scratch)
         edges = materialize(spokes.select("doc_id", "hub").distinct(), scratch)
         ends = edges.select(F.explode(F.array("doc_id", "hub")).alias("doc_id"))
         involved = materialize(corpus.only(texts, ends), scratch)
-        roots = connected_components(_confirm(edges, involved, similarity), scratch)
-        grouped = _follow(sketches.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")), roots)
-        further_edges = materialize(_edges_between_groups(spokes, roots, involved, similarity, scratch), scratch)
-        if not further_edges.isEmpty():
-            links = _confirm(further_edges, involved, similarity).select("component_id", "hub_component")
-            grouped = _follow(grouped, connected_components(links, scratch))
+        roots = _roots(_confirm(edges, involved, similarity), scratch)
+        further_roots = _roots(_links_between_groups(spokes, roots, involved, similarity, scratch), scratch)
+        grouped = _follow(_follow(sketches.withColumn("component_id", F.col("doc_id")), roots), further_roots)
         kept = F.col("doc_id") == F.col("component_id")
         return materialize(grouped.select("doc_id", "n_shingles", "component_id", kept.alias("kept")))
 
@@ -121,22 +125,28 @@ def _sketch(similarity: Similarity, batch: pa.RecordBatch) -> corpus.Columns:
     }
 
 
-def _spokes(sketches: DataFrame) -> DataFrame:
-    """Each bucket's members but its ``hub``. Documents with equal sets also share a bucket of their own.
+def _ranked_members(sketches: DataFrame) -> DataFrame:
+    """The members of each bucket that has several. Documents with equal sets also share a bucket of their own.
 
-    The hub has the fewest shingles: among documents that share a passage, it is the one most like all the others.
+    They ``rank`` by how much company they have over all their buckets, which puts an original above its edited copies.
     """
     buckets = F.explode(F.array_append("buckets", F.col("fingerprint"))).alias("bucket")
-    members = sketches.select("doc_id", "n_shingles", "fingerprint", buckets)
-    rank = F.shiftleft("n_shingles", 32) + F.hash("doc_id")
-    hubs = members.groupBy("bucket").agg(F.min_by("doc_id", rank).alias("hub"), F.count("*").alias("members"))
+    members = sketches.select("doc_id", "fingerprint", buckets)
     members = members.select("bucket", "doc_id", (F.col("bucket") == F.col("fingerprint")).alias("is_copy"))
-    return skew_join(members, hubs.where("members > 1"), "bucket").where("doc_id != hub")
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+    company = F.sum("members").over(Window.partitionBy("doc_id"))
+    rank = F.shiftleft(company, 20) + F.pmod(F.hash("doc_id"), F.lit(2**20))
+    return skew_join(members, sizes, "bucket").withColumn("rank", rank)
+
+
+def _spokes(ranked: DataFrame) -> DataFrame:
+    """Each bucket's members but the highest ranking, which is its ``hub``."""
+    hubs = ranked.groupBy("bucket").agg(F.max_by("doc_id", "rank").alias("hub"))
+    return skew_join(ranked.drop("rank"), hubs, "bucket").where("doc_id != hub")
 
 
 def _confirm(edges: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The edges from a ``hub`` to a ``doc_id`` whose full sets are similar. Texts travel, being smaller than sets."""
-    names = edges.columns
 
     def confirm(batch: pa.RecordBatch) -> corpus.Columns:
         own, own_offsets = shingle_sets(batch["text"], similarity.shingle_words)
@@ -144,10 +154,30 @@ def _confirm(edges: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
         pairs = zip(np.split(own, own_offsets[1:-1]), np.split(hubs, hub_offsets[1:-1]))
         common = np.array([len(np.intersect1d(*pair, assume_unique=True)) for pair in pairs])
         linked = similarity.is_met(common, np.diff(own_offsets) + np.diff(hub_offsets))
-        return {name: batch[name].filter(linked) for name in names}
+        return {"doc_id": batch["doc_id"].filter(linked), "hub": batch["hub"].filter(linked)}
+
+    paired = skew_join(edges.join(texts, "doc_id"), texts.toDF("hub", "hub_text"), "hub")
+    return corpus.map_portions(paired, confirm, "doc_id bigint, hub bigint")
 
-    paired = skew_join(skew_join(edges, texts, "doc_id"), texts.toDF("hub", "hub_text"), "hub")
-    return corpus.map_portions(paired, confirm, edges.schema.toNullable().toDDL())
+
+def _roots(links: DataFrame, scratch: ScratchFolder) -> DataFrame:
+    """The connected components. Each task first contracts its own share of the links, which saves global rounds."""
+    links = materialize(links.toDF("node", "root"), scratch)
+    shares = links.coalesce(links.count() // _LINKS_PER_TASK + 1)
+    return connected_components(corpus.map_partitions(shares, _contract, _STARS), scratch)
+
+
+def _contract(links: Iterable[corpus.Columns]) -> Iterator[corpus.Columns]:
+    """The same connections as one star per component, around its least node."""
+    pairs = [np.stack([part["node"], part["root"]]) for part in links]
+    nodes, ends = np.unique(np.concatenate([np.empty((2, 0), np.int64), *pairs], axis=1), return_inverse=True)
+    roots, ends = np.arange(len(nodes)), ends.reshape(2, -1)
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    yield {"node": nodes, "root": nodes[roots]}
 
 
 def _follow(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -156,26 +186,21 @@ def _follow(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rooted.withColumn("component_id", F.coalesce("root", "component_id")).drop("root")
 
 
-def _edges_between_groups(
+def _links_between_groups(
     spokes: DataFrame, roots: DataFrame, texts: DataFrame, similarity: Similarity, scratch: ScratchFolder
 ) -> DataFrame:
-    """Stars across the groups that still share a bucket, from each member outside the bucket's largest group.
+    """The links that the first stars missed, between groups that still share a bucket.
 
-    Copies are left to their original, and so are members with too few shingles that any other group has.
+    Copies are left to their original, and members drop out if other groups have too few of their shingles.
     """
-    originals = skew_join(spokes.where("members > 2"), spokes.where("is_copy").select("doc_id"), "doc_id", "left_anti")
+    originals = spokes.where("members > 2").join(spokes.where("is_copy").select("doc_id"), "doc_id", "left_anti")
     members = _follow(originals.select("bucket", "doc_id", F.col("doc_id").alias("component_id")), roots)
-    members = materialize(_across_groups(members, "bucket"), scratch)
-    reach = _reach(members.select("doc_id", "component_id").distinct().join(texts, "doc_id"), similarity, scratch)
-    able = reach.where(similarity.is_met(F.col("reach"), F.col("size") + F.col("reach")))
-    members = materialize(skew_join(members, able, "doc_id"), scratch)
-    largest = members.groupBy("bucket").agg(F.mode("component_id", deterministic=True).alias("largest"))
-    hubs = skew_join(members, largest, "bucket").where("component_id != largest")
-    hubs = hubs.select("bucket", "doc_id", "component_id", "size", "reach")
-    pairs = skew_join(members, hubs.toDF("bucket", "hub", "hub_component", "hub_size", "hub_reach"), "bucket")
-    possible = similarity.is_met(F.least("reach", "hub_reach"), F.col("size") + F.col("hub_size"))
-    across = pairs.where(possible & (F.col("component_id") != F.col("hub_component")))
-    return across.select("doc_id", "hub", "component_id", "hub_component").distinct()
+    members = _across_groups(members, "bucket").groupBy("doc_id", "component_id")
+    members = materialize(members.agg(F.collect_list("bucket").alias("buckets")), scratch)
+    shared = _shared_shingles(members.drop("buckets").join(texts, "doc_id"), similarity, scratch)
+    able = shared.where(similarity.is_met(F.size("shingles"), F.col("size") + F.size("shingles")))
+    tiles = _tiles(materialize(members.join(able, "doc_id"), scratch), similarity)
+    return corpus.map_partitions(tiles, lambda portions: _contract(_compare(portions, similarity)), _STARS)
 
 
 def _across_groups(rows: DataFrame, key: str) -> DataFrame:
@@ -184,15 +209,57 @@ def _across_groups(rows: DataFrame, key: str) -> DataFrame:
     return skew_join(rows, spread.where("is_spread").select(key), key, "left_semi")
 
 
-def _reach(texts: DataFrame, similarity: Similarity, scratch: ScratchFolder) -> DataFrame:
-    """Per document its set's ``size``, and how much of it other groups have: no link out of its group shares more."""
+def _shared_shingles(texts: DataFrame, similarity: Similarity, scratch: ScratchFolder) -> DataFrame:
+    """Per document its set's ``size``, and its ``shingles`` that other groups have, which are all that it can share."""
 
     def spell_out(batch: pa.RecordBatch) -> corpus.Columns:
         shingles, offsets = shingle_sets(batch["text"], similarity.shingle_words)
-        owners = arrays.owners_of(np.diff(offsets))
-        carried = {name: batch[name].take(owners) for name in ("doc_id", "component_id")}
-        return {**carried, "size": np.diff(offsets)[owners], "shingle": shingles.view(np.int64)}
-
-    schema = "doc_id bigint, component_id bigint, size bigint, shingle bigint"
-    shingles = materialize(corpus.map_portions(texts, spell_out, schema), scratch)
-    return _across_groups(shingles, "shingle").groupBy("doc_id", "size").agg(F.count("*").alias("reach"))
+        return {
+            "doc_id": batch["doc_id"],
+            "component_id": batch["component_id"],
+            "size": np.diff(offsets),
+            "shingles": arrays.lists(shingles.view(np.int64), offsets),
+        }
+
+    schema = "doc_id bigint, component_id bigint, size bigint, shingles array<bigint>"
+    sets = materialize(corpus.map_portions(texts, spell_out, schema), scratch)
+    shared = _across_groups(sets.withColumn("shingles", F.explode("shingles")), "shingles")
+    return shared.groupBy("doc_id", "size").agg(F.collect_list("shingles").alias("shingles"))
+
+
+def _tiles(documents: DataFrame, similarity: Similarity) -> DataFrame:
+    """Blocks of each bucket's ``members``, each beside blocks of its new ``hubs``: those outside its largest group."""
+    members = documents.withColumn("bucket", F.explode("buckets")).withColumn("weight", F.size("shingles"))
+    groups = members.groupBy("bucket", "component_id").agg(F.sum("weight").alias("weight"), F.min("size").alias("size"))
+    buckets = groups.groupBy("bucket").agg(
+        F.max_by("component_id", F.struct("weight", "component_id")).alias("largest"),
+        F.min("size").alias("least_size"),
+        F.ceil(F.sum("weight") / _BLOCK_SHINGLES).alias("member_blocks"),
+        F.ceil((F.sum("weight") - F.max("weight")) / _BLOCK_SHINGLES).alias("hub_blocks"),
+    )
+    members = skew_join(members.drop("buckets"), buckets.where("hub_blocks > 0"), "bucket")
+    members = members.where(similarity.is_met(F.col("weight"), F.col("size") + F.col("least_size")))
+
+    def blocks(rows: DataFrame, count: str, name: str) -> DataFrame:
+        gathered = F.collect_list(F.struct("component_id", "size", "shingles")).alias(name)
+        return rows.groupBy("bucket", F.pmod(F.xxhash64("doc_id"), count)).agg(gathered).select("bucket", name)
+
+    hubs = blocks(members.where("component_id != largest"), "hub_blocks", "hubs")
+    return skew_join(blocks(members, "member_blocks", "members"), hubs, "bucket")
+
+
+def _compare(portions: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[corpus.Columns]:
+    """The groups that each tile's hubs are linked to."""
+    for tile in (tile for portion in portions for tile in portion.to_struct_array()):
+        yield from _contract(_links_in(tile["hubs"].values, tile["members"].values, similarity))
+
+
+def _links_in(hubs: pa.StructArray, members: pa.StructArray, similarity: Similarity) -> Iterator[corpus.Columns]:
+    groups, sizes, sets = members.flatten()
+    vocabulary, codes = np.unique(sets.flatten(), return_inverse=True)
+    firsts = arrays.offsets_of(sets.value_lengths().to_numpy())[:-1]
+    for hub in hubs:
+        is_common = arrays.find(np.sort(hub["shingles"].values), vocabulary) >= 0
+        common = np.add.reduceat(is_common[codes], firsts, dtype=np.int64)
+        linked = np.unique(groups.filter(similarity.is_met(common, sizes.to_numpy() + hub["size"].as_py())))
+        yield {"node": linked, "root": np.full(len(linked), hub["component_id"].as_py())}
