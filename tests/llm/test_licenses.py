@@ -23,6 +23,7 @@ def test_labels_and_places_on_odd_rows(spark):
         5: ("Licensed under the Apache Software License, Version 2.0", (9, 0, None, None, "", "apache", 8 / 9)),
         6: (GARBLED_MIT, (30, 0, None, None, "", "mit", 25 / 30)),
         7: (prose(30_000, seed=1) + " all rights reserved", (30_003, 1, 30_000, 30_000, "reserved", "reserved", 1.0)),
+        8: ("cc by " * 50_000, (100_000, 50_000, 0, 99_998, "cc-by", "cc-by", 1.0)),
     }
     docs, texts = odd_corpus(spark, {doc_id: text for doc_id, (text, _) in cases.items()})
     found = by_id(scan_licenses(docs))

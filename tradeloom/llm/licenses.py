@@ -121,28 +121,31 @@ def _merge_diagonals(hits: DataFrame) -> DataFrame:
         F.max_by("diagonal", F.struct("last_hit", -F.col("diagonal"))).alias("last_diagonal"),
         F.max_by("diagonal", F.struct("votes", -F.col("diagonal"))).alias("best_diagonal"),
     )
-    return merged.where("votes >= min_votes").drop("slack", "min_votes", "band", "votes")
+    return merged.where("votes >= min_votes").drop("slack", "min_votes", "votes")
 
 
 def _verify(candidates: DataFrame, texts: DataFrame, known: DataFrame) -> DataFrame:
     """Score each candidate by edit distance: from its first diagonal to its last, or along its best one alone."""
-    per_document = candidates.groupBy("doc_id").agg(F.collect_list(F.struct(*candidates.columns[1:])).alias("found"))
-    worded = corpus.only(texts, candidates).join(per_document, "doc_id").withColumn("text_words", _words("text"))
-    paired = worded.select("doc_id", "text_words", F.inline("found")).join(F.broadcast(known), "template")
 
     def trial(first_diagonal: str, last_diagonal: str) -> Column:
         start = F.greatest(first_diagonal, F.lit(0))
-        end = F.greatest(F.least(F.col(last_diagonal) + F.size("words"), F.size("text_words")), start)
-        edits = F.levenshtein(_spell(F.slice("text_words", start + 1, end - start)), _spell(F.col("words")))
-        longer = F.greatest(end - start, F.size("words"))
-        return F.struct(((longer - edits) / longer).alias("score"), start.alias("start"), end.alias("end"))
-
-    best = F.greatest(trial("first_diagonal", "last_diagonal"), trial("best_diagonal", "best_diagonal"))
-    scored = paired.select("*", F.inline(F.array(best)))
-    span = F.slice("text_words", F.col("start") + 1, F.col("end") - F.col("start"))
-    matches = scored.where((F.col("score") >= F.col("min_score")) & (F.size(F.array_except("key_words", span)) == 0))
-    borders = (F.col(name).cast("bigint") for name in ("start", "end"))
-    return matches.select("doc_id", "template", "label", *borders, "score")
+        length = F.greatest(F.col(last_diagonal) + F.size("words") - start, F.lit(0))
+        return F.struct("template", "band", start.alias("start"), length.alias("length"))
+
+    both = F.array_distinct(F.array(trial("first_diagonal", "last_diagonal"), trial("best_diagonal", "best_diagonal")))
+    trials = candidates.join(F.broadcast(known), "template").groupBy("doc_id")
+    trials = trials.agg(F.flatten(F.collect_list(both)).alias("trials"))
+    worded = corpus.only(texts, candidates).join(trials, "doc_id").withColumn("text_words", _words("text"))
+    spans = worded.select("doc_id", "text_words", F.inline("trials"))
+    spans = spans.withColumn("span", F.expr("slice(text_words, start + 1, length)")).drop("text_words")
+
+    longer = F.greatest(F.size("span"), F.size("words"))
+    score = (longer - F.levenshtein(_spell(F.col("span")), _spell(F.col("words")))) / longer
+    start = F.col("start").cast("bigint")
+    scored = F.struct(score.alias("score"), start.alias("start"), (start + F.size("span")).alias("end"))
+    named = spans.join(F.broadcast(known), "template").where("size(array_except(key_words, span)) = 0")
+    best = named.groupBy("doc_id", "template", "band", "label", "min_score").agg(F.max(scored).alias("best"))
+    return best.where("best.score >= min_score").select("doc_id", "template", "label", "best.*")
 
 
 def _spell(words: Column) -> Column:
