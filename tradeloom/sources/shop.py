@@ -43,8 +43,10 @@ def read_checked_table(spark: SparkSession, source_dir: str, name: str) -> DataF
     """Read a source table, refusing it if any of its files lacks a declared column or holds one in another type."""
     rows = read_table(spark, source_dir, name)
     for file in one_file_per_layout(spark, rows.inputFiles()):
-        reader = spark.read.option("basePath", table_path(source_dir, name))
-        stored = dict(reader.parquet(unquote(file)).dtypes)
+        # A file in a partition's folder has further columns in its path.
+        is_whole_table = file.endswith(table_path("", name))
+        base = {} if is_whole_table else {"basePath": table_path(source_dir, name)}
+        stored = dict(spark.read.options(**base).parquet(unquote(file)).dtypes)
         faults = [
             f"{column} should be {kind} but is {stored.get(column, 'missing')}"
             for column, kind in rows.dtypes
