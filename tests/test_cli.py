@@ -38,6 +38,21 @@ def test_a_sync_from_a_snapshot_misses_a_later_line_until_its_order_is_reloaded(
     assert rows_of(target.read(ORDERS), "order_id") == [(1,), (1,), (2,), (3,)]
 
 
+def test_the_repair_commands_keep_a_warehouses_layout(spark, source, tmp_path):
+    target = FileWarehouse(spark, str(tmp_path / "warehouse"))
+    places = ["--source", source, "--target", target.location]
+    assert cli.main(["sync", *places, "--by-month"]) == 0
+    removal = {"change_id": 1, "id": "l3", "removed": True}
+    restyling = {"change_id": 1, "source_table": "product", "id": "p1", "ts_style": "NEW"}
+    later = {"line_item": [("l5", "o3", "v1")], "line_item_change": [removal], "dimension_change": [restyling]}
+    write_shop(Path(source), later)
+    for command in ("reload --quarantined", "reload --changed-lines", "refresh"):
+        assert cli.main([*command.split(), *places]) == 0
+    assert cli.main(["compact", "--target", target.location]) == 0
+    assert rows_of(target.read(ORDERS), "order_id", "style") == [(1, "NEW"), (2, "NEW"), (3, "NEW")]
+    assert all("order_month=" in file for file in target.read(ORDERS).inputFiles())
+
+
 def test_a_query_writes_its_result(spark, source, tmp_path):
     output = str(tmp_path / "result")
     assert cli.main(["run", "key_violations", "--source", source, "--output", output]) == 0

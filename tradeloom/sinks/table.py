@@ -103,7 +103,7 @@ class Table:
         return self.current().schema is not None
 
     def read(self, version: Version | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The rows of the current version, or of an earlier one or a draft.
+        """The rows of the current version, or of an earlier one or a draft. Light layers cost them no shuffle.
 
         With ``matching``, only those that equal one of its rows in its columns, null being equal to null. They are
         picked out before anything else, so no other stored row is shuffled if ``matching`` is broadcast.
@@ -123,7 +123,8 @@ class Table:
         changes = wanted(self._scan_layers(version)) if is_by_key else self._scan_layers(version)
         newest = latest_per_key(changes, version.key, ["_layer"]) if len(version.layers) > 1 else changes
         above = newest.where("NOT _deleted").select(below.columns)
-        unchanged = _match_null_safe(below, changes.select(*version.key), "left_anti")
+        keys = changes.select(*version.key)
+        unchanged = _match_null_safe(below, broadcast_if_light(keys) if matching is None else keys, "left_anti")
         return unchanged.union(above if is_by_key else wanted(above))
 
     def ensure(self, schema: StructType, key: Sequence[str] = ()) -> None:
@@ -267,10 +268,7 @@ class Table:
         return replace(base, layers=layers)
 
     def _flattened(self, version: Version) -> Version:
-        changed_keys = broadcast_if_light(self._scan_layers(version).select(*version.key))
-        unchanged = _match_null_safe(self.read(replace(version, layers=())), changed_keys, "left_anti")
-        rows = unchanged.union(self.read(replace(version, folders=())))
-        return replace(version, folders=self._write(rows, version), layers=())
+        return replace(version, folders=self._write(self.read(version), version), layers=())
 
     def _rewritten(self, base: Version, added: DataFrame, removed: DataFrame) -> tuple[Version, int]:
         """Rewrite the partitions that gain or lose a row; a table without any is one."""
