@@ -58,13 +58,10 @@ def without(docs: DataFrame, named: DataFrame) -> DataFrame:
 def with_notes(texts: DataFrame, notes: DataFrame) -> DataFrame:
     """A left join to a stored table that has a row for some documents.
 
-    While the ids of those fit a broadcast, the texts of the others are not shuffled.
+    The notes are weighed, and while they fit a broadcast no text is shuffled.
     """
-    ids = notes.select("doc_id")
-    if not fits_broadcast(ids):
-        return texts.join(notes, "doc_id", "left")
-    noted = texts.join(F.broadcast(ids), "doc_id", "left_semi").join(notes, "doc_id")
-    return noted.unionByName(texts.join(F.broadcast(ids), "doc_id", "left_anti"), allowMissingColumns=True)
+    is_light = fits_broadcast(notes.select(F.to_json(F.struct("*")).alias("note")))
+    return texts.join(F.broadcast(notes) if is_light else notes, "doc_id", "left")
 
 
 def map_portions(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:

@@ -62,7 +62,7 @@ def remove_repeats(docs: DataFrame, winnowing: Winnowing = Winnowing()) -> DataF
     """
     texts = corpus.texts_of(docs)
     spans = F.collect_list(F.struct("start", "length")).alias("spans")
-    notes = materialize(_find_repeats(texts, winnowing).groupBy("doc_id").agg(spans))
+    notes = materialize(_merge_spans(_find_repeats(texts, winnowing), ["doc_id"]).groupBy("doc_id").agg(spans))
     schema = "doc_id bigint, text string, n_words bigint, n_removed bigint"
     return corpus.map_portions(corpus.with_notes(texts, notes), _cut_out, schema)
 
@@ -226,16 +226,19 @@ def _match_windows(windows: DataFrame) -> DataFrame:
 
 def _chain(matches: DataFrame) -> DataFrame:
     """Merge the matches that touch or overlap on one diagonal of one pair of documents."""
-    diagonal = ["doc_id", "source_id", "shift"]
-    spans = matches.withColumns(
-        {"shift": F.col("source_start") - F.col("start"), "end": F.col("start") + F.col("length")}
-    )
-    along = Window.partitionBy(*diagonal).orderBy("start", "end")
+    shifted = matches.withColumn("shift", F.col("source_start") - F.col("start"))
+    merged = _merge_spans(shifted, ["doc_id", "source_id", "shift"])
+    return merged.withColumn("source_start", F.col("start") + F.col("shift")).select(_MATCH)
+
+
+def _merge_spans(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``start`` and ``length`` of each stretch that the spans with the same keys cover without a gap."""
+    spans = rows.withColumn("end", F.col("start") + F.col("length"))
+    along = Window.partitionBy(*keys).orderBy("start", "end")
     is_apart = F.col("start") > F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
     numbered = spans.withColumn("is_apart", is_apart).withColumn("repeat", F.count_if("is_apart").over(along))
-    merged = numbered.groupBy(*diagonal, "repeat").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    restored = {"length": F.col("end") - F.col("start"), "source_start": F.col("start") + F.col("shift")}
-    return merged.withColumns(restored).select(_MATCH)
+    length = F.max("end") - F.min("start")
+    return numbered.groupBy(*keys, "repeat").agg(F.min("start").alias("start"), length.alias("length")).drop("repeat")
 
 
 def _cut_out(batch: pa.RecordBatch) -> corpus.Columns:
