@@ -17,17 +17,22 @@ from pyspark.sql import functions as F
 
 from tradeloom.llm import corpus
 from tradeloom.llm.license_templates import BASE_PHRASES, NOTICES, Template
+from tradeloom.llm.words import NOT_ALPHANUMERIC
 from tradeloom.workspace import materialize
 
 # Templates are broadcast, at about a hundred bytes a word.
 MAX_TEMPLATE_WORDS = 500_000
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Listed one by one, the characters become a lookup table, which Java matches twice as fast as ranges.
+_SEPARATORS = "[{}]+".format("".join(f"\\x{ord(char):02x}" for char in NOT_ALPHANUMERIC))
 _TO_LOWER = (string.ascii_uppercase, string.ascii_lowercase)
 
 
 def scan_licenses(
-    docs: DataFrame, phrases: Sequence[Template] = BASE_PHRASES, notices: Sequence[Template] = NOTICES
+    docs: DataFrame,
+    phrases: Sequence[Template] = BASE_PHRASES,
+    notices: Sequence[Template] = NOTICES,
+    gram_words: int = 3,
 ) -> DataFrame:
     """Per document its ``n_words``, the places of the base ``phrases``, and the labels of those and of the ``notices``.
 
@@ -35,10 +40,9 @@ def scan_licenses(
     null. ``base_labels`` and ``labels`` are distinct, sorted and joined by commas. ``score`` is that of the best match,
     or 0. The corpus rules apply: a null or empty text has no words and no labels.
     """
-    texts = corpus.texts_of(docs)
+    counted, spans = _scan(corpus.texts_of(docs), [*phrases, *notices], gram_words)
     is_base = F.col("template") < len(phrases)
-    found = _find_spans(texts, [*phrases, *notices]).groupBy("doc_id")
-    found = found.agg(
+    found = spans.groupBy("doc_id").agg(
         F.count_if(is_base).alias("n_base"),
         F.min(F.when(is_base, F.col("start"))).alias("first_word"),
         F.max(F.when(is_base, F.col("start"))).alias("last_word"),
@@ -46,7 +50,6 @@ def scan_licenses(
         F.array_join(F.array_sort(F.collect_set("label")), ",").alias("labels"),
         F.max("score").alias("score"),
     )
-    counted = texts.select("doc_id", F.regexp_count("text", F.lit(_WORD)).cast("bigint").alias("n_words"))
     return counted.join(found, "doc_id", "left").fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})
 
 
@@ -56,24 +59,28 @@ def find_license_spans(docs: DataFrame, templates: Sequence[Template], gram_word
     A word is a run of ASCII letters and digits and of characters beyond ASCII; A to Z count as lower case. A match
     must share a run of ``gram_words`` with its template, or be all of a shorter one. The corpus rules apply.
     """
-    return _find_spans(corpus.texts_of(docs), templates, gram_words)
+    return _scan(corpus.texts_of(docs), templates, gram_words)[1]
 
 
-def _find_spans(texts: DataFrame, templates: Sequence[Template], gram_words: int = 3) -> DataFrame:
-    lengths = [len(re.findall(_WORD, template.text)) for template in templates]
+def _scan(texts: DataFrame, templates: Sequence[Template], gram_words: int) -> tuple[DataFrame, DataFrame]:
+    """Each document's ``n_words`` and the verified spans, from one pass over all words."""
+    lengths = [sum(map(bool, re.split(_SEPARATORS, template.text))) for template in templates]
     if not lengths or not all(lengths) or sum(lengths) > MAX_TEMPLATE_WORDS:
         raise ValueError(f"give templates with a word each, and at most {MAX_TEMPLATE_WORDS} words to one scan")
     known = _template_table(texts.sparkSession, templates, gram_words)
     widths = sorted({min(length, gram_words) for length in lengths})
-    places = _grams(known, widths).where(F.col("width") == F.col("gram_words"))
-    places = places.select("gram", F.col("place").alias("template_place"), "template", "width", "slack", "min_votes")
-    hits = _grams(texts.select("doc_id", _words("text").alias("words")), widths).drop("width")
-    candidates = materialize(_merge_diagonals(hits.join(F.broadcast(places), "gram")))
-    return _verify(candidates, texts, known)
+    places = _grams(known, widths).where("width = gram_words AND place + width <= n_words")
+    places = places.select("gram", F.col("place").alias("template_place"), "template", "slack", "min_votes")
+    grams = _grams(texts.select("doc_id", _words("text").alias("words")), widths)
+    # A document's first place stays even without a hit, to carry the count of its words.
+    hits = grams.join(F.broadcast(places), "gram", "left").where("template IS NOT NULL OR coalesce(place, 0) = 0")
+    diagonals = materialize(_vote(hits))
+    candidates = materialize(_merge_diagonals(diagonals.where("template IS NOT NULL")))
+    return diagonals.select("doc_id", "n_words").distinct(), _verify(candidates, texts, known)
 
 
 def _words(text: str) -> Column:
-    return F.regexp_extract_all(F.translate(text, *_TO_LOWER), F.lit(_WORD), 0)
+    return F.array_remove(F.split(F.translate(text, *_TO_LOWER), _SEPARATORS), "")
 
 
 def _template_table(spark: SparkSession, templates: Sequence[Template], gram_words: int) -> DataFrame:
@@ -97,25 +104,31 @@ def _template_table(spark: SparkSession, templates: Sequence[Template], gram_wor
 
 
 def _grams(rows: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """A row for each run of ``width`` among the ``words``, with its first ``place`` and its hash as ``gram``."""
-    placed = rows.select("*", F.posexplode("words").alias("place", "word"))
+    """A row per ``width`` and ``place`` among the ``words``, with the hash of the run from there as ``gram``.
+
+    A run that the end of its text cuts short matches no whole one, and a text without words has one null place.
+    """
+    placed = rows.select("*", F.posexplode_outer("words").alias("place", "word"))
     following = [F.get("words", F.col("place") + step) for step in range(1, max(widths))]
     hashes = {width: F.xxhash64(F.lit(width), "word", *following[: width - 1]) for width in widths}
     gram = F.coalesce(*(F.when(F.col("width") == width, hashed) for width, hashed in hashes.items()))
-    runs = placed.withColumn("width", F.explode(F.lit(widths))).where("place + width <= size(words)")
-    return runs.withColumn("gram", gram).drop("words", "word")
+    runs = placed.withColumn("width", F.explode(F.lit(widths)))
+    return runs.withColumns({"gram": gram, "n_words": F.size("words").cast("bigint")}).drop("words", "word")
 
 
-def _merge_diagonals(hits: DataFrame) -> DataFrame:
-    """Count the hits on each diagonal, and merge diagonals no further apart than the slack into candidate spans."""
-    copy = ["doc_id", "template", "slack", "min_votes"]
-    diagonals = hits.groupBy(*copy, (F.col("place") - F.col("template_place")).alias("diagonal")).agg(
+def _vote(hits: DataFrame) -> DataFrame:
+    diagonal = (F.col("place") - F.col("template_place")).alias("diagonal")
+    return hits.groupBy("doc_id", "n_words", "template", "slack", "min_votes", diagonal).agg(
         F.count("*").alias("votes"), F.min("place").alias("first_hit"), F.max("place").alias("last_hit")
     )
+
+
+def _merge_diagonals(diagonals: DataFrame) -> DataFrame:
+    """Merge diagonals no further apart than the slack into candidate spans, and keep those with enough votes."""
     along = Window.partitionBy("doc_id", "template").orderBy("diagonal")
     is_apart = F.col("diagonal") - F.lag("diagonal").over(along) > F.col("slack")
     bands = diagonals.withColumn("is_apart", is_apart).withColumn("band", F.count_if("is_apart").over(along))
-    merged = bands.groupBy(*copy, "band").agg(
+    merged = bands.groupBy("doc_id", "template", "slack", "min_votes", "band").agg(
         F.sum("votes").alias("votes"),
         F.min_by("diagonal", F.struct("first_hit", -F.col("diagonal"))).alias("first_diagonal"),
         F.max_by("diagonal", F.struct("last_hit", -F.col("diagonal"))).alias("last_diagonal"),
