@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeloom.functions.documents import json_number_text
+from tradeloom.functions.documents import json_number_text, json_text
 from tradeloom.operators import cleaning, dedup, filters, keyed
 from tradeloom.plans import catalog, order_lines
 from tradeloom.plans.rules import START_OF_HISTORY
@@ -112,4 +112,5 @@ def conform_types(spark: SparkSession, source_dir: str, table: str = "lineitem")
 
 def _reply_values(spark: SparkSession, source_dir: str, key: str, raw_name: str) -> DataFrame:
     sessions = read_table(spark, source_dir, "payment_session")
-    return sessions.select("id", json_number_text(F.col("data"), key).alias(raw_name)).withColumn(key, F.col(raw_name))
+    read = json_number_text if key == "amount" else json_text
+    return sessions.select("id", read(F.col("data"), key).alias(raw_name)).withColumn(key, F.col(raw_name))
