@@ -61,7 +61,9 @@ def test_groups_equal_those_of_comparing_all_pairs(spark):
     assert [found[doc_id].component_id for doc_id in (501, 502, 511, 513, 9002)] == [500, 502, 510, 513, 9002]
 
 
-def test_members_unlike_their_hub_are_still_linked_to_each_other(spark):
+def test_members_unlike_their_hub_are_linked_across_blocks_and_tasks(spark, monkeypatch):
+    monkeypatch.setattr("tradeloom.llm.minhash._BLOCK_SHINGLES", 30)
+    monkeypatch.setattr("tradeloom.llm.minhash._LINKS_PER_TASK", 1)
     one_bucket = Similarity(shingle_words=1, bands=1, band_bins=1)
     least = int(shingle_sets(pa.array([numbered([number]) for number in range(99)]), 1)[0].argmin())
     others = [number for number in range(99) if number != least]

@@ -198,8 +198,8 @@ def _links_between_groups(
     members = _across_groups(members, "bucket").groupBy("doc_id", "component_id")
     members = materialize(members.agg(F.collect_list("bucket").alias("buckets")), scratch)
     shared = _shared_shingles(members.drop("buckets").join(texts, "doc_id"), similarity, scratch)
-    able = shared.where(similarity.is_met(F.size("shingles"), F.col("size") + F.size("shingles")))
-    tiles = _tiles(materialize(members.join(able, "doc_id"), scratch), similarity)
+    able = shared.where(similarity.is_met(F.col("weight"), F.col("size") + F.col("weight")))
+    tiles = _tiles(materialize(members.join(able, "doc_id"), scratch), similarity, scratch)
     return corpus.map_partitions(tiles, lambda portions: _contract(_compare(portions, similarity)), _STARS)
 
 
@@ -210,7 +210,10 @@ def _across_groups(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _shared_shingles(texts: DataFrame, similarity: Similarity, scratch: ScratchFolder) -> DataFrame:
-    """Per document its set's ``size``, and its ``shingles`` that other groups have, which are all that it can share."""
+    """Per document its set's ``size``, and those ``shingles``, ``weight`` in number, that other groups have too.
+
+    They are all that it can have in common with another group, so comparing them is comparing the full sets.
+    """
 
     def spell_out(batch: pa.RecordBatch) -> corpus.Columns:
         shingles, offsets = shingle_sets(batch["text"], similarity.shingle_words)
@@ -224,12 +227,16 @@ def _shared_shingles(texts: DataFrame, similarity: Similarity, scratch: ScratchF
     schema = "doc_id bigint, component_id bigint, size bigint, shingles array<bigint>"
     sets = materialize(corpus.map_portions(texts, spell_out, schema), scratch)
     shared = _across_groups(sets.withColumn("shingles", F.explode("shingles")), "shingles")
-    return shared.groupBy("doc_id", "size").agg(F.collect_list("shingles").alias("shingles"))
+    gathered = F.collect_list("shingles").alias("shingles")
+    return shared.groupBy("doc_id", "size").agg(F.count("*").alias("weight"), gathered)
 
 
-def _tiles(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    """Blocks of each bucket's ``members``, each beside blocks of its new ``hubs``: those outside its largest group."""
-    members = documents.withColumn("bucket", F.explode("buckets")).withColumn("weight", F.size("shingles"))
+def _tiles(documents: DataFrame, similarity: Similarity, scratch: ScratchFolder) -> DataFrame:
+    """Blocks of each bucket's ``members``, each beside blocks of its new ``hubs``: those outside its largest group.
+
+    Blocks are laid out from sizes alone, so shingles travel only to the buckets that turn out to have such a hub.
+    """
+    members = documents.select("doc_id", "component_id", "size", "weight", F.explode("buckets").alias("bucket"))
     groups = members.groupBy("bucket", "component_id").agg(F.sum("weight").alias("weight"), F.min("size").alias("size"))
     buckets = groups.groupBy("bucket").agg(
         F.max_by("component_id", F.struct("weight", "component_id")).alias("largest"),
@@ -237,15 +244,17 @@ def _tiles(documents: DataFrame, similarity: Similarity) -> DataFrame:
         F.ceil(F.sum("weight") / _BLOCK_SHINGLES).alias("member_blocks"),
         F.ceil((F.sum("weight") - F.max("weight")) / _BLOCK_SHINGLES).alias("hub_blocks"),
     )
-    members = skew_join(members.drop("buckets"), buckets.where("hub_blocks > 0"), "bucket")
-    members = members.where(similarity.is_met(F.col("weight"), F.col("size") + F.col("least_size")))
+    can_link = similarity.is_met(F.col("weight"), F.col("size") + F.col("least_size"))
+    members = materialize(skew_join(members, buckets.where("hub_blocks > 0"), "bucket").where(can_link), scratch)
+    hubs = members.where("component_id != largest")
+    visited = skew_join(members, hubs.select("bucket").distinct(), "bucket", "left_semi")
 
     def blocks(rows: DataFrame, count: str, name: str) -> DataFrame:
         gathered = F.collect_list(F.struct("component_id", "size", "shingles")).alias(name)
-        return rows.groupBy("bucket", F.pmod(F.xxhash64("doc_id"), count)).agg(gathered).select("bucket", name)
+        filled = rows.join(documents.select("doc_id", "shingles"), "doc_id")
+        return filled.groupBy("bucket", F.pmod(F.xxhash64("doc_id"), count)).agg(gathered).select("bucket", name)
 
-    hubs = blocks(members.where("component_id != largest"), "hub_blocks", "hubs")
-    return skew_join(blocks(members, "member_blocks", "members"), hubs, "bucket")
+    return skew_join(blocks(visited, "member_blocks", "members"), blocks(hubs, "hub_blocks", "hubs"), "bucket")
 
 
 def _compare(portions: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[corpus.Columns]:
