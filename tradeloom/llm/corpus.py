@@ -95,6 +95,8 @@ def portions_of(batch: pa.RecordBatch, portion_bytes: int = PORTION_BYTES) -> It
     firsts = np.flatnonzero(arrays.run_heads(arrays.offsets_of(weights)[:-1] // portion_bytes))
     for first, end in pairwise([*firsts, batch.num_rows]):
         yield batch.slice(first, end - first)
+    # Workers outlive their tasks, and Arrow's allocator would otherwise hold on to its peak.
+    pa.default_memory_pool().release_unused()
 
 
 def _ids_to_join(named: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from tradeloom.llm import arrays
 ID_TYPE = np.dtype("<u4")
 
 # The larger a portion of text, the smaller its share of distinct words.
-PORTION_BYTES = 2**22
+PORTION_BYTES = 2**21
 
 _MAX_REMEMBERED_BYTES = 2**26
 _WORDS_PER_CALL = 4096
