@@ -118,6 +118,8 @@ def _cut(texts: pa.Array, by_word: bool) -> tuple[pa.Array, np.ndarray]:
     if by_word:
         spaces = np.flatnonzero((content[:-1] == ord(" ")) | (content[:-1] == ord("\n")))
         is_border[spaces] = ~_MAY_BEGIN_SPACE[content[spaces + 1]]
+        # What follows a text's last byte is another text's word.
+        is_border[text_borders - 1] = False
     is_border[text_borders] = True
     borders = np.flatnonzero(is_border)
     return arrays.binaries(content, borders), np.searchsorted(borders, text_borders)
