@@ -30,7 +30,7 @@ def test_encoding_by_word_equals_encoding_whole_texts(spark, name):
     tokenizer, by_word = Tokenizer.from_file(tokenizer_file(name)), Encoder(spark, tokenizer_file(name), end_id=7)
 
     @given(TEXTS)
-    @example(["ends blank\n\n", "", "next"])
+    @example(["ends blank\n\n", "", "next\n\n<|endoftext|>"])
     @settings(max_examples=500, deadline=None)
     def compare(texts):
         ids, offsets = by_word.encode(pa.array(texts))

@@ -28,7 +28,7 @@ _WORDS_PER_CALL = 4096
 _PROBE = "A probe,  it's 12 345 \n\n lines.\nOf (odd)\t text   é ſ 語 語 !? end "
 
 # The bytes that can begin a character of white space, and the control characters.
-_MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3])
+_MAY_BEGIN_SPACE = [*range(0x21), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -48,15 +48,18 @@ class Encoder:
         tokenizer = _load(definition)
         self.end_id = end_id
         self.max_id = max(end_id, *tokenizer.get_vocab().values())
-        probe_words = _cut(pa.array([_PROBE]), by_word=True)[0].cast(pa.large_string())
+        # An added token is split off first, so the space before it does not go with it as with a word.
+        added = [token.content.encode()[0] for token in tokenizer.get_added_tokens_decoder().values()]
+        begins_word = ~np.isin(np.arange(256), _MAY_BEGIN_SPACE + added)
+        probe_words = _cut(pa.array([_PROBE]), begins_word)[0].cast(pa.large_string())
         same_ids = np.array_equal(_encode(tokenizer, probe_words)[0], _encode(tokenizer, pa.array([_PROBE]))[0])
-        self._by_word = by_word and same_ids
+        self._begins_word = begins_word & (by_word and same_ids)
         self._definition = spark.sparkContext.broadcast(definition)
         self._job = uuid4().hex
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts laid end to end, and the borders between the texts."""
-        words, word_offsets = _cut(texts, self._by_word)
+        words, word_offsets = _cut(texts, self._begins_word)
         coded = words.dictionary_encode()
         known = _memory_of(self._job, self._definition.value).ids_of(coded.dictionary)
         content, borders = arrays.bytes_of(known.take(coded.indices))
@@ -111,15 +114,14 @@ def _load(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def _cut(texts: pa.Array, by_word: bool) -> tuple[pa.Array, np.ndarray]:
+def _cut(texts: pa.Array, begins_word: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """The texts cut before each space or newline that leads a word, and the number of cuts before each text."""
     content, text_borders = arrays.bytes_of(texts)
     is_border = np.zeros(len(content) + 1, bool)
-    if by_word:
-        spaces = np.flatnonzero((content[:-1] == ord(" ")) | (content[:-1] == ord("\n")))
-        is_border[spaces] = ~_MAY_BEGIN_SPACE[content[spaces + 1]]
-        # What follows a text's last byte is another text's word.
-        is_border[text_borders - 1] = False
+    spaces = np.flatnonzero((content[:-1] == ord(" ")) | (content[:-1] == ord("\n")))
+    is_border[spaces] = begins_word[content[spaces + 1]]
+    # What follows a text's last byte is another text's word.
+    is_border[text_borders - 1] = False
     is_border[text_borders] = True
     borders = np.flatnonzero(is_border)
     return arrays.binaries(content, borders), np.searchsorted(borders, text_borders)
