@@ -5,7 +5,7 @@ optimal densification (Shrivastava, 2017). Documents that agree on a band of bin
 star, with an edge from its hub to each other member, and every edge is confirmed on the two full shingle sets.
 
 A star can miss two members that are like each other and unlike the hub. So where a bucket is left with several groups,
-the members that could still reach another group become hubs in a second round. No bucket is capped or passed over.
+the members that could still reach another group become hubs in a second pass. No bucket is capped or passed over.
 """
 
 from collections.abc import Iterable, Iterator
@@ -23,7 +23,7 @@ from tradeloom.folders import ScratchFolder
 from tradeloom.llm import arrays, corpus
 from tradeloom.llm.words import Words
 from tradeloom.operators.components import connected_components
-from tradeloom.operators.joins import skew_join
+from tradeloom.operators.joins import broadcast_if_light, skew_join
 from tradeloom.workspace import materialize, new_scratch
 
 # How the work is divided. Neither number affects any result.
@@ -156,12 +156,12 @@ def _confirm(edges: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
         linked = similarity.is_met(common, np.diff(own_offsets) + np.diff(hub_offsets))
         return {"doc_id": batch["doc_id"].filter(linked), "hub": batch["hub"].filter(linked)}
 
-    paired = skew_join(edges.join(texts, "doc_id"), texts.toDF("hub", "hub_text"), "hub")
+    paired = skew_join(texts.join(broadcast_if_light(edges), "doc_id"), texts.toDF("hub", "hub_text"), "hub")
     return corpus.map_portions(paired, confirm, "doc_id bigint, hub bigint")
 
 
 def _roots(links: DataFrame, scratch: ScratchFolder) -> DataFrame:
-    """The connected components. Each task first contracts its own share of the links, which saves global rounds."""
+    """The connected components. Each task first contracts its own share of the links, which saves global steps."""
     links = materialize(links.toDF("node", "root"), scratch)
     shares = links.coalesce(links.count() // _LINKS_PER_TASK + 1)
     return connected_components(corpus.map_partitions(shares, _contract, _STARS), scratch)
@@ -197,7 +197,7 @@ def _links_between_groups(
     members = _follow(originals.select("bucket", "doc_id", F.col("doc_id").alias("component_id")), roots)
     members = _across_groups(members, "bucket").groupBy("doc_id", "component_id")
     members = materialize(members.agg(F.collect_list("bucket").alias("buckets")), scratch)
-    shared = _shared_shingles(members.drop("buckets").join(texts, "doc_id"), similarity, scratch)
+    shared = _shared_shingles(texts.join(broadcast_if_light(members.drop("buckets")), "doc_id"), similarity, scratch)
     able = shared.where(similarity.is_met(F.col("weight"), F.col("size") + F.col("weight")))
     tiles = _tiles(materialize(members.join(able, "doc_id"), scratch), similarity, scratch)
     return corpus.map_partitions(tiles, lambda portions: _contract(_compare(portions, similarity)), _STARS)
