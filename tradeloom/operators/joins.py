@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.functions.numbers import sum_or_zero
@@ -16,9 +16,13 @@ _ROW_OVERHEAD_BYTES = 100
 
 def fits_broadcast(keys: DataFrame) -> bool:
     """Weigh a table of keys against the setting ``spark.tradeloom.broadcastKeyBytes``."""
-    limit = int(keys.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_KEY_BYTES)))
     (weight,) = keys.agg(sum_or_zero(F.octet_length(F.concat_ws("", *keys.columns)) + _ROW_OVERHEAD_BYTES)).first()
-    return weight <= limit
+    return weight <= _broadcast_limit(keys.sparkSession)
+
+
+def max_broadcast_rows(spark: SparkSession, row_bytes: int) -> int:
+    """How many rows of a fixed size the same setting allows."""
+    return _broadcast_limit(spark) // (row_bytes + _ROW_OVERHEAD_BYTES)
 
 
 def broadcast_if_light(keys: DataFrame) -> DataFrame:
@@ -53,3 +57,7 @@ def expand_children(
     mentions = parent_keys.select(key, F.lit(False).alias("by_child")).union(child_keys.select(key, F.lit(True)))
     childless = mentions.groupBy(key).agg(F.max("by_child").alias("has_children")).where("NOT has_children").select(key)
     return skew_join(parents, children.unionByName(childless, allowMissingColumns=True), key)
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_KEY_BYTES)))
