@@ -1,4 +1,4 @@
-"""Counting the rows that Spark's jobs shuffle, from the session's own bookkeeping."""
+"""Counting the rows that Spark's jobs read and shuffle, from the session's own bookkeeping."""
 
 from collections.abc import Callable
 
@@ -7,9 +7,18 @@ from pyspark.sql import SparkSession
 
 def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows all stages write to shuffles while ``action`` runs."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
+
+
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows all stages read from files while ``action`` runs."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, action))
+
+
+def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context = spark.sparkContext._jsc.sc()
     first = context.dagScheduler().nextStageId()
     action()
     context.listenerBus().waitUntilEmpty()
     stages = filter(spark.sparkContext.statusTracker().getStageInfo, range(first, context.dagScheduler().nextStageId()))
-    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return [context.statusStore().lastStageAttempt(stage) for stage in stages]

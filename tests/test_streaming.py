@@ -1,5 +1,6 @@
 """Streaming jobs end up where a batch over all rows does, however the rows arrive and the jobs are interrupted."""
 
+from datetime import timedelta
 from pathlib import Path
 from random import Random
 
@@ -9,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_matches_sql, rows_of
 from tests.shops import arrow_table, at, deliver, frame, order, shop_of, trading_tables, write_shop
-from tests.shuffles import rows_shuffled
+from tests.shuffles import rows_read, rows_shuffled
 from tradeloom.errors import ProgressLost, SchemaMismatch
 from tradeloom.sinks.table import Table
 from tradeloom.sources.schemas import SOURCE_SCHEMAS
@@ -169,6 +170,16 @@ def test_a_late_attempt_merges_two_bursts(restart, arrive):
     assert rows_of(restart(RetryBursts).catch_up()) == [("k1", at("2024-03-10 01:50"), at("2024-03-10 02:20"), 5, 2)]
 
 
+def test_a_new_attempt_does_not_read_the_bursts_that_ended_long_before(spark, restart, arrive):
+    history = 200_000
+    times = (at("2024-03-10") - timedelta(minutes=age) for age in range(history))
+    arrive("payment_session", *((f"old{n}", f"k{n + 1}", "payu", 1, None, time) for n, time in enumerate(times)))
+    restart(RetryBursts).catch_up()
+    arrive("payment_session", attempt(1, "00:10"))
+    assert rows_read(spark, restart(RetryBursts).catch_up) < history / 2
+    assert rows_of(restart(RetryBursts).result()) == [("k1", at("2024-03-10"), at("2024-03-10 00:10"), 2, 1)]
+
+
 def test_a_late_attempt_replaces_the_row_of_an_unmatched_cart(restart, arrive):
     arrive("cart", ("k1", None, "2024-03-10 01:00"))
     arrive("payment_session", attempt(1, "00:59"), attempt(2, "03:00:01"), attempt(3, "01:30", "manual"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tradeloom.operators.joins import broadcast_if_light
 from tradeloom.sinks.table import Table, empty_table
@@ -14,19 +14,20 @@ class LayeredTable:
     A batch that has been applied is ignored, which makes a replay harmless.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        self._table = Table(spark, path, key=keys)
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], sort_by: Sequence[str] = ()):
+        self._table = Table(spark, path, sort_by=sort_by, key=keys)
         self._blank = empty_table(spark, schema)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, matching: DataFrame | None = None, key_filter: Column | str = "true") -> DataFrame:
         """The current rows; with ``matching``, only those that agree with one of its rows on its key columns.
 
-        Unless those rows are too many to broadcast, no other stored row is shuffled.
+        Unless those rows are too many to broadcast, no other stored row is shuffled. A ``key_filter`` on a key column
+        that the files are sorted by lets Parquet skip the rows that fail it.
         """
         version = self._table.current()
         if version.schema is None:
             return self._blank
-        return self._table.read(version, None if matching is None else broadcast_if_light(matching))
+        return self._table.read(version, None if matching is None else broadcast_if_light(matching), key_filter)
 
     def note(self, name: str):
         """A value that an earlier ``apply`` stored, or None."""

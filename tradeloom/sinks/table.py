@@ -102,11 +102,14 @@ class Table:
     def exists(self) -> bool:
         return self.current().schema is not None
 
-    def read(self, version: Version | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, version: Version | None = None, matching: DataFrame | None = None, key_filter: Column | str = "true"
+    ) -> DataFrame:
         """The rows of the current version, or of an earlier one or a draft. Light layers cost them no shuffle.
 
         With ``matching``, only those that equal one of its rows in its columns, null being equal to null. They are
         picked out before anything else, so no other stored row is shuffled if ``matching`` is broadcast.
+        ``key_filter`` is a condition on key columns alone, which reaches the scan of every layer.
         """
         version = version or self.current()
         if version.schema is None:
@@ -115,12 +118,13 @@ class Table:
         def wanted(rows: DataFrame) -> DataFrame:
             return rows if matching is None else _match_null_safe(rows, matching, "left_semi")
 
-        below = wanted(self._scan(version.folders, StructType.fromJson(version.schema)))
+        below = wanted(self._scan(version.folders, StructType.fromJson(version.schema)).where(key_filter))
         if not version.layers:
             return below
         # Other columns than the key's can match on a row that has been replaced, so they are compared last.
         is_by_key = matching is not None and set(matching.columns) <= set(version.key)
-        changes = wanted(self._scan_layers(version)) if is_by_key else self._scan_layers(version)
+        layers = self._scan_layers(version).where(key_filter)
+        changes = wanted(layers) if is_by_key else layers
         newest = latest_per_key(changes, version.key, ["_layer"]) if len(version.layers) > 1 else changes
         above = newest.where("NOT _deleted").select(below.columns)
         keys = changes.select(*version.key)

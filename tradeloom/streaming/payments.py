@@ -24,61 +24,64 @@ class RetryBursts(UpsertingJob):
     """Finds bursts: two or more attempts on one cart, each at most ``gap`` after the one before.
 
     Attempts are first summed into time slots as long as the gap. A slot cannot straddle two bursts, so bursts are
-    assembled from slots, and even a cart that is hammered with attempts has only a few rows per slot.
+    assembled from slots, and even a cart that is hammered with attempts has one row per slot. The stored bursts, lone
+    attempts among them, are sorted by their last slot, and a batch skips those that ended before its earliest attempt.
     """
 
     gap = timedelta(minutes=10)
 
-    @cached_property
-    def slots(self) -> LayeredTable:
-        schema = (
-            "cart_id string, slot bigint, provider_id string, batch_id bigint, "
-            "first_at timestamp_ntz, last_at timestamp_ntz, attempts bigint"
-        )
-        keys = ["cart_id", "slot", "provider_id", "batch_id"]
-        return LayeredTable(self.spark, f"{self.location}/slots", schema, keys)
+    _KEY = ["cart_id", "last_slot"]
 
     @cached_property
     def bursts(self) -> LayeredTable:
-        schema = "cart_id string, first_at timestamp_ntz, last_at timestamp_ntz, attempts bigint, providers bigint"
-        return LayeredTable(self.spark, f"{self.location}/bursts", schema, ["cart_id", "first_at"])
+        schema = (
+            "cart_id string, last_slot bigint, first_at timestamp_ntz, last_at timestamp_ntz, "
+            "attempts bigint, provider_ids array<string>"
+        )
+        return LayeredTable(self.spark, f"{self.location}/bursts", schema, self._KEY, sort_by=["last_slot"])
 
     def stream(self) -> DataFrame:
         attempts = self.follow("payment_session").where("cart_id IS NOT NULL AND created_at IS NOT NULL")
         return attempts.select("cart_id", "provider_id", "created_at")
 
     def store(self, batch: DataFrame, batch_id: int, staging: ScratchFolder) -> None:
-        new_slots = batch.groupBy("cart_id", _slot(F.col("created_at"), self.gap).alias("slot"), "provider_id").agg(
-            F.lit(batch_id).alias("batch_id"),
+        slots = materialize(self._summed_into_slots(batch), staging)
+        (earliest,) = slots.agg(F.min("last_slot")).first()
+        if earliest is None:
+            return
+        carts, is_in_reach = slots.select("cart_id").distinct(), F.col("last_slot") >= earliest - 1
+        stored = materialize(self.bursts.read(carts, is_in_reach), staging)
+        parts = stored.withColumn("is_new", F.lit(False)).unionByName(slots.withColumn("is_new", F.lit(True)))
+        bursts = materialize(self._assemble(parts, staging), staging)
+        self.bursts.apply(batch_id, bursts, stored.join(bursts, self._KEY, "left_anti"))
+
+    def result(self) -> DataFrame:
+        providers = F.size("provider_ids").cast("bigint").alias("providers")
+        return self.bursts.read().where("attempts >= 2").select("cart_id", "first_at", "last_at", "attempts", providers)
+
+    def _summed_into_slots(self, attempts: DataFrame) -> DataFrame:
+        return attempts.groupBy("cart_id", _slot(F.col("created_at"), self.gap).alias("last_slot")).agg(
             F.min("created_at").alias("first_at"),
             F.max("created_at").alias("last_at"),
             F.count("*").alias("attempts"),
+            F.collect_set("provider_id").alias("provider_ids"),
         )
-        self.slots.apply(batch_id, new_slots)
-
-        carts = batch.select("cart_id").distinct()
-        slots = materialize(self.slots.read(matching=carts), staging)
-        bursts = materialize(self._assemble(slots, staging), staging)
-        outdated = self.bursts.read(matching=carts).join(bursts, ["cart_id", "first_at"], "left_anti")
-        self.bursts.apply(batch_id, bursts, outdated)
-
-    def result(self) -> DataFrame:
-        return self.bursts.read()
 
-    def _assemble(self, slots: DataFrame, staging: ScratchFolder) -> DataFrame:
+    def _assemble(self, parts: DataFrame, staging: ScratchFolder) -> DataFrame:
+        """Merge a cart's stored bursts and new slots wherever they overlap or lie within the gap of each other."""
         opens = F.when(F.col("first_at") <= F.col("latest_before") + self.gap, None).otherwise(F.col("first_at"))
         labelled = (
-            ordered_groups(slots, ["cart_id"], ["first_at", "provider_id", "batch_id"], staging)
+            ordered_groups(parts, ["cart_id"], ["first_at", "is_new"], staging)
             .with_max_before("latest_before", "last_at")
             .with_max_before("opened_before", opens)
             .result()
         )
-        bursts = labelled.groupBy("cart_id", F.coalesce(opens, "opened_before").alias("first_at")).agg(
+        return labelled.groupBy("cart_id", F.coalesce(opens, "opened_before").alias("first_at")).agg(
+            F.max("last_slot").alias("last_slot"),
             F.max("last_at").alias("last_at"),
             F.sum("attempts").alias("attempts"),
-            F.count_distinct("provider_id").alias("providers"),
+            F.array_distinct(F.flatten(F.collect_set("provider_ids"))).alias("provider_ids"),
         )
-        return bursts.where("attempts >= 2")
 
 
 class CartPaymentMatch(UpsertingJob):
