@@ -53,6 +53,17 @@ def test_the_repair_commands_keep_a_warehouses_layout(spark, source, tmp_path):
     assert all("order_month=" in file for file in target.read(ORDERS).inputFiles())
 
 
+def test_a_reload_of_changed_orders_takes_every_feed_unless_tables_are_named(spark, source, tmp_path):
+    target = FileWarehouse(spark, str(tmp_path / "warehouse"))
+    removal = {"change_id": 1, "id": "l3", "removed": True}
+    write_shop(Path(source), {"line_item_change": [removal], "payment_change": [(1, "s3", "k2", "payu", 900)]})
+    reload = ["reload", "--source", source, "--target", target.location, "--changed"]
+    assert cli.main([*reload, "payment_session"]) == 0
+    assert rows_of(target.read(ORDERS), "order_id", "total_amount") == [(2, 9)]
+    assert cli.main(reload) == 0
+    assert rows_of(target.read(ORDERS), "order_id", "variant_id") == [(1, "v1"), (2, "v2")]
+
+
 def test_a_query_writes_its_result(spark, source, tmp_path):
     output = str(tmp_path / "result")
     assert cli.main(["run", "key_violations", "--source", source, "--output", output]) == 0

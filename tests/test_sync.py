@@ -10,6 +10,7 @@ from tests.compare import rows_of
 from tests.shops import WORKED_EXAMPLE, at, frame, order, shop_of, trading_tables, write_shop
 from tests.shuffles import rows_shuffled
 from tradeloom.operators.joins import BROADCAST_SETTING
+from tradeloom.plans.feeds import feeds_of, orders_touched_by
 from tradeloom.plans.order_changes import narrow_to_orders
 from tradeloom.sync import jobs, queries
 from tradeloom.sync.database_warehouse import DatabaseWarehouse
@@ -117,6 +118,34 @@ def test_changed_lines_move_uncover_and_empty_orders_however_often_they_are_appl
         assert (stored(files), rows_of(files.quarantine(), "order_id")) == ([(1, "v1", 1), (3, "v2", 7)], [(2,)])
 
 
+def test_a_payment_that_moves_to_another_cart_takes_one_order_out_and_brings_another_in(files):
+    payments = [("s1", "k1", "payu", 1000), ("s3", "k3", "payu", 3000)]
+    tables = trading_tables(*(order(number, JANUARY) for number in (1, 2, 3)), payment_session=payments)
+    first = sync(tables, files, "2024-02-01")
+    shop = shop_of({**tables, "payment_change": [(2, "s1", "k2", "payu", 2000), (1, "s1", "k1", "payu", 1)]})
+    run = jobs.sync_feeds(shop, feeds_of(shop, ["payment_session"]), files)
+    assert rows_of(files.read(ORDERS), "order_id", "total_amount") == [(2, 20), (3, 30)]
+    assert (run.rows_removed, run.rows_synced, run.mark) == (1, 1, first.mark)
+
+
+@pytest.mark.parametrize(
+    ("changes", "touched"),
+    [
+        ({}, []),
+        ({"dimension_change": [(1, "product", "p2")]}, [2]),
+        ({"dimension_change": [(1, "distributor", "d1"), (2, "shop_customer", "p2")]}, [3]),
+        ({"variant_change": [(1, "late", "p1")], "line_item_change": [(1, "l1-v1-1", "o2")]}, [1, 2, 3]),
+        ({"order_change": [order(1, FEBRUARY, change_id=1, display_id=7)]}, [1, 7]),
+    ],
+    ids=["nothing", "product", "distributor", "late variant and moved line", "renumbered order"],
+)
+def test_a_change_is_traced_to_just_the_orders_that_draw_on_it(spark, changes, touched):
+    orders = order(1, JANUARY), order(2, JANUARY), order(3, JANUARY, distributor_id="d1"), order(4, JANUARY)
+    lines = [line(1, "v1", 1), line(2, "v2", 1), line(3, "late", 1), line(4, "v1", 1)]
+    shop = shop_of(trading_tables(*orders, line_item=lines, product_variant=[("v1", "p1"), ("v2", "p2")], **changes))
+    assert rows_of(orders_touched_by(shop, feeds_of(shop))) == [(number,) for number in touched]
+
+
 def test_a_refresh_writes_only_the_rows_whose_dimensions_changed(files):
     orders = order(1, JANUARY, distributor_id="d1"), order(2, JANUARY, distributor_id="d2")
     tables = trading_tables(*orders, order(3, JANUARY, customer_id="c2"), distributor=[("d1", "Twin"), ("d2", "Twin")])

@@ -10,16 +10,18 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.database import Database
+from tradeloom.plans.feeds import feeds_of
 from tradeloom.plans.rules import DEFAULT_RULES, ShopRules
 from tradeloom.session import build_session
 from tradeloom.sources.database import DatabaseReader
+from tradeloom.sources.schemas import CHANGE_FEEDS
 from tradeloom.sources.shop import reach_shop
 from tradeloom.sources.snapshot import land_snapshot, open_snapshot, snapshot_manifest
 from tradeloom.streaming.orders import ChangeLanding, OrderLineSync, OverdueDispatches, StatusCounts
 from tradeloom.streaming.payments import CartPaymentMatch, RetryBursts
 from tradeloom.streaming.totals import CurrentPrices, DiscountTotals, HourlyPayments
 from tradeloom.sync.database_warehouse import DatabaseWarehouse
-from tradeloom.sync.jobs import refresh_dimensions, release_quarantine, reload_orders, sync_all, sync_line_changes
+from tradeloom.sync.jobs import refresh_dimensions, release_quarantine, reload_orders, sync_all, sync_feeds
 from tradeloom.sync.live import sync_all_from_database
 from tradeloom.sync.log import SUCCESS, sync_state
 from tradeloom.sync.policy import DEFAULT_POLICY, SyncPolicy
@@ -88,7 +90,10 @@ def _parser() -> argparse.ArgumentParser:
     which = reload.add_mutually_exclusive_group(required=True)
     which.add_argument("--orders", metavar="FOLDER", help="Parquet with a column order_id")
     which.add_argument("--quarantined", action="store_true", help="the orders in the quarantine")
-    which.add_argument("--changed-lines", action="store_true", help="the orders that line_item_change touches")
+    touched = "the orders that these tables' change feeds touch; without a table, those of all feeds"
+    which.add_argument("--changed", nargs="*", choices=CHANGE_FEEDS, help=touched)
+    lines_only = {"dest": "changed", "action": "store_const", "const": ["line_item"]}
+    which.add_argument("--changed-lines", **lines_only, help="the same as --changed line_item")
     _add_warehouse_options(reload)
 
     refresh = add_command("refresh", _refresh)
@@ -154,8 +159,8 @@ def _reload(options: argparse.Namespace) -> int:
     shop, target, rules = reach_shop(spark, options.source), _warehouse(options), ShopRules(zone=options.zone)
     if options.quarantined:
         run = release_quarantine(shop, target, rules)
-    elif options.changed_lines:
-        run = sync_line_changes(shop, shop["line_item_change"], target, rules)
+    elif options.changed is not None:
+        run = sync_feeds(shop, feeds_of(shop, options.changed or CHANGE_FEEDS), target, rules)
     else:
         run = reload_orders(shop, target, spark.read.parquet(options.orders), rules=rules)
     return 0 if run.status == SUCCESS else 1

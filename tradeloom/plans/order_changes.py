@@ -38,13 +38,6 @@ def with_changes_applied(shop: Shop, arrived_by: datetime | None = None) -> Shop
     return shop.replacing(shop_order=apply_changes(shop["shop_order"], changes))
 
 
-def orders_of_changed_lines(shop: Shop, changes: DataFrame) -> DataFrame:
-    """As ``order_id``, the number of every order that the changed lines belong to or have belonged to."""
-    earlier, _ = match_keys(shop["line_item"], changes.select("id").distinct(), ["id"])
-    ids = earlier.select("order_id").union(changes.select("order_id")).distinct().toDF("id")
-    return shop["shop_order"].join(ids, "id", "left_semi").selectExpr("display_id AS order_id")
-
-
 def narrow_to_feed(shop: Shop, since: datetime, staging: ScratchFolder) -> tuple[Shop, Shop]:
     """The shop before and after its order changes, with only the order numbers that they or a run from a mark touch."""
     changes = shop["order_change"]

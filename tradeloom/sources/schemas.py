@@ -6,6 +6,7 @@ _ORDER_COLUMNS = (
     "distributor_id string, cart_id string, ts_order_status string"
 )
 _LINE_COLUMNS = "id string, order_id string, variant_id string, description string, quantity int, unit_price bigint"
+_PAYMENT_COLUMNS = "id string, cart_id string, provider_id string, amount bigint, data string, created_at timestamp_ntz"
 _VARIANT_COLUMNS = "id string, product_id string, title string, deleted_at timestamp_ntz"
 
 SOURCE_SCHEMAS = {
@@ -13,9 +14,7 @@ SOURCE_SCHEMAS = {
     "order_change": f"change_id bigint, {_ORDER_COLUMNS}, arrived_at timestamp_ntz",
     "shop_customer": "id string, first_name string, phone string, ts_pincode string",
     "distributor": "id string, business_name string",
-    "payment_session": (
-        "id string, cart_id string, provider_id string, amount bigint, data string, created_at timestamp_ntz"
-    ),
+    "payment_session": _PAYMENT_COLUMNS,
     "line_item": _LINE_COLUMNS,
     "product_variant": _VARIANT_COLUMNS,
     "product": (
@@ -30,6 +29,7 @@ SOURCE_SCHEMAS = {
     ),
     "product_category": "id string, handle string",
     "line_item_change": f"change_id bigint, {_LINE_COLUMNS}, removed boolean, arrived_at timestamp_ntz",
+    "payment_change": f"change_id bigint, {_PAYMENT_COLUMNS}, arrived_at timestamp_ntz",
     "variant_change": f"change_id bigint, {_VARIANT_COLUMNS}, arrived_at timestamp_ntz",
     "dimension_change": (
         "change_id bigint, source_table string, id string, first_name string, phone string, ts_pincode string, "
@@ -43,6 +43,17 @@ SYNCED_TABLES = tuple(name for name in SOURCE_SCHEMAS if not name.endswith("_cha
 ORDER_TABLES = tuple(name for name in SYNCED_TABLES if name not in ("money_amount", "product_category"))
 CATALOG_TABLES = ("product", "product_variant", "money_amount", "product_category")
 
+# The feed that brings each table's changes. One that several share names the table in its column source_table.
+CHANGE_FEEDS = {
+    "shop_order": "order_change",
+    "line_item": "line_item_change",
+    "payment_session": "payment_change",
+    "product_variant": "variant_change",
+    "shop_customer": "dimension_change",
+    "distributor": "dimension_change",
+    "product": "dimension_change",
+}
+
 # For each table that hangs off an order: its own column, and the order's column that it must match.
 ORDER_LINKS = {
     "line_item": ("order_id", "id"),

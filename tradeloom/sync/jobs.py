@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.plans.catalog import cleaned_catalog
 from tradeloom.plans.dimensions import refreshed_rows
-from tradeloom.plans.order_changes import apply_changes, orders_of_changed_lines
+from tradeloom.plans.feeds import Feeds, orders_touched_by, with_feeds_applied
 from tradeloom.plans.rules import DEFAULT_RULES, ShopRules
 from tradeloom.sources.shop import Shop, reach_shop
 from tradeloom.sync.log import FAILED, Clock, SyncRun, sync_state, utc_now
@@ -115,10 +115,17 @@ def release_quarantine(shop: Shop, target: Warehouse, rules: ShopRules = DEFAULT
     return reload_orders(shop, target, target.quarantine(), rules=rules)
 
 
+def sync_feeds(shop: Shop, feeds: Feeds, target: Warehouse, rules: ShopRules = DEFAULT_RULES) -> SyncRun:
+    """Reload just the orders that the feeds touch, after which the target equals a rebuild from the changed tables.
+
+    Those orders are built from ``shop`` and these feeds alone, so give every feed whose changes they are to keep.
+    """
+    return reload_orders(with_feeds_applied(shop, feeds), target, orders_touched_by(shop, feeds), rules=rules)
+
+
 def sync_line_changes(shop: Shop, changes: DataFrame, target: Warehouse, rules: ShopRules = DEFAULT_RULES) -> SyncRun:
     """Reload just the orders that a feed of line changes adds lines to, edits or takes lines from."""
-    later = shop.replacing(line_item=apply_changes(shop["line_item"], changes))
-    return reload_orders(later, target, orders_of_changed_lines(shop, changes), rules=rules)
+    return sync_feeds(shop, {"line_item": changes}, target, rules)
 
 
 def refresh_dimensions(shop: Shop, changes: DataFrame, target: Warehouse, clock: Clock = utc_now) -> SyncRun:

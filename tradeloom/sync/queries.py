@@ -4,7 +4,7 @@ The folder's ``shop_order`` is the order table as of ``SNAPSHOT_AT``, and its ``
 ``FEED_ENDS_AT``. A replay runs first on the snapshot, and then on the orders as the feed leaves them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
 from functools import reduce
 
@@ -17,10 +17,12 @@ from tradeloom.functions.money import sum_money
 from tradeloom.functions.numbers import sum_or_zero
 from tradeloom.functions.times import utc_literal
 from tradeloom.operators.filters import changed_since
-from tradeloom.plans.order_changes import apply_changes, latest_changes, with_changes_applied, with_payments_until
+from tradeloom.plans.feeds import feeds_of, with_feeds_applied
+from tradeloom.plans.order_changes import latest_changes, with_changes_applied, with_payments_until
 from tradeloom.plans.order_lines import ORDER_KEY, order_fact
 from tradeloom.plans.rules import SNAPSHOT_AT
 from tradeloom.sinks.table import DatePartitioning, Table
+from tradeloom.sources.schemas import CHANGE_FEEDS
 from tradeloom.sources.shop import Shop, open_shop
 from tradeloom.sync import jobs, log
 from tradeloom.sync.database_warehouse import DatabaseWarehouse
@@ -172,22 +174,34 @@ def replace_leftover_staging(spark: SparkSession, source_dir: str) -> DataFrame:
     return reduce(DataFrame.union, [*states, stored_state(3)])
 
 
-def sync_line_changes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The order table after a first load and a reload of the orders whose lines were added, edited or removed."""
+def sync_change_feeds(spark: SparkSession, source_dir: str, tables: Iterable[str] = CHANGE_FEEDS) -> DataFrame:
+    """The order table after a first load and one reload of the orders that any table's change feed touches."""
     shop, target = open_shop(spark, source_dir), _new_warehouse(spark)
     _load_snapshot(shop, target)
-    require_success(jobs.sync_line_changes(shop, shop["line_item_change"], target))
+    require_success(jobs.sync_feeds(shop, feeds_of(shop, tables), target))
     return target.read(ORDERS)
 
 
+def sync_line_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order table after a first load and a reload of the orders whose lines were added, edited or removed."""
+    return sync_change_feeds(spark, source_dir, ["line_item"])
+
+
+def sync_payment_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order table after a first load and a reload of the orders with new or corrected payment attempts."""
+    return sync_change_feeds(spark, source_dir, ["payment_session"])
+
+
+def sync_variant_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order table after a first load and a reload of the orders whose variants arrived late or changed product."""
+    return sync_change_feeds(spark, source_dir, ["product_variant"])
+
+
 def release_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """The order table and the quarantine once the quarantined orders are retried with the later lines and variants."""
     shop, target = open_shop(spark, source_dir), _new_warehouse(spark)
     _load_snapshot(shop, target)
-    later = shop.replacing(
-        line_item=apply_changes(shop["line_item"], shop["line_item_change"]),
-        product_variant=apply_changes(shop["product_variant"], shop["variant_change"]),
-    )
+    later = with_feeds_applied(shop, feeds_of(shop, ["line_item", "product_variant"]))
     require_success(jobs.release_quarantine(later, target))
     loaded = target.read(ORDERS).withColumn("stored_in", F.lit("target"))
     return loaded.unionByName(target.quarantine().drop("run_id").withColumn("stored_in", F.lit("quarantine")))

@@ -156,6 +156,13 @@ FROM ({LATER_ORDERS})
 """
 
 
+_DIMENSION_COLUMNS = {
+    "shop_customer": ("id", "first_name", "phone", "ts_pincode"),
+    "distributor": ("id", "business_name"),
+    "product": ("id", "ts_style"),
+}
+
+
 def _after_feed(table: str, feed: str) -> str:
     """Each id's last version in a table and its change feed."""
     return f"""
@@ -164,19 +171,36 @@ def _after_feed(table: str, feed: str) -> str:
     """
 
 
+def _later_dimension(table: str) -> str:
+    feed = f"(FROM dimension_change WHERE source_table = '{table}')"
+    own_columns = f"SELECT {', '.join(_DIMENSION_COLUMNS[table])} FROM ({_after_feed(table, feed)})"
+    return f"{table} AS ({own_columns})"
+
+
 def _refreshed(column: str, change: str, value: str) -> str:
     return f"if({change}.id IS NULL, fact.{column}, {value}) AS {column}"
 
 
 _LATER_LINES = f"line_item AS (FROM ({_after_feed('line_item', 'line_item_change')}) WHERE removed IS NOT TRUE)"
+_LATER_PAYMENTS = f"payment_session AS ({_after_feed('payment_session', 'payment_change')})"
+_LATER_VARIANTS = f"product_variant AS ({_after_feed('product_variant', 'variant_change')})"
 
 SYNC_LINE_CHANGES = f"WITH {_LATER_LINES} {ORDER_FACT}"
 
+SYNC_PAYMENT_CHANGES = f"WITH {_LATER_PAYMENTS} {ORDER_FACT}"
+
+SYNC_VARIANT_CHANGES = f"WITH {_LATER_VARIANTS} {ORDER_FACT}"
+
+SYNC_CHANGE_FEEDS = f"""
+WITH {_LATER_LINES}, {_LATER_PAYMENTS}, {_LATER_VARIANTS}, {", ".join(map(_later_dimension, _DIMENSION_COLUMNS))}
+{SYNC_ORDERS_REPAIR}
+"""
+
 RELEASE_QUARANTINE = f"""
 WITH first_rows AS MATERIALIZED ({deduplicated(extracted())}),
 retried AS (SELECT order_id FROM first_rows WHERE variant_id IS NULL),
 later_rows AS (
-    WITH {_LATER_LINES}, product_variant AS ({_after_feed("product_variant", "variant_change")})
+    WITH {_LATER_LINES}, {_LATER_VARIANTS}
     {deduplicated(extracted())}
 )
 SELECT *, if(variant_id IS NULL, 'quarantine', 'target') AS stored_in
