@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tradeloom.llm import arrays
+from tradeloom.llm.sieve import sift
 from tradeloom.operators.joins import fits_broadcast
 from tradeloom.shipping import ship_library
 
@@ -45,23 +46,32 @@ def sample_by_id(rows: DataFrame, size: int) -> DataFrame:
 
 
 def only(docs: DataFrame, named: DataFrame) -> DataFrame:
-    """The documents whose ids a stored table names."""
-    return docs.join(_ids_to_join(named), "doc_id", "left_semi")
+    """The documents whose ids a stored table names.
+
+    The ids are weighed. If they fit a broadcast no text is shuffled, and otherwise hardly any but the named ones.
+    """
+    ids = named.select("doc_id")
+    if fits_broadcast(ids):
+        return _match_ids(docs, F.broadcast(ids), "left_semi")
+    suspected, _ = sift(docs, ids)
+    return _match_ids(suspected, ids.distinct(), "left_semi")
 
 
 def without(docs: DataFrame, named: DataFrame) -> DataFrame:
-    """The documents whose ids a stored table does not name, with their columns in the same order."""
-    ids = _ids_to_join(named).alias("named")
-    return docs.alias("docs").join(ids, F.col("docs.doc_id") == F.col("named.doc_id"), "left_anti")
+    """The documents whose ids a stored table does not name. This shuffles no more than ``only`` does."""
+    ids = named.select("doc_id")
+    if fits_broadcast(ids):
+        return _match_ids(docs, F.broadcast(ids), "left_anti")
+    suspected, cleared = sift(docs, ids)
+    return _match_ids(suspected, ids.distinct(), "left_anti").union(cleared)
 
 
 def with_notes(texts: DataFrame, notes: DataFrame) -> DataFrame:
-    """A left join to a stored table that has a row for some documents.
-
-    The notes are weighed, and while they fit a broadcast no text is shuffled.
-    """
-    is_light = fits_broadcast(notes.select(F.to_json(F.struct("*")).alias("note")))
-    return texts.join(F.broadcast(notes) if is_light else notes, "doc_id", "left")
+    """A left join to a stored table that has a row for some documents. This shuffles no more than ``only`` does."""
+    if fits_broadcast(notes.select(F.to_json(F.struct("*")).alias("note"))):
+        return texts.join(F.broadcast(notes), "doc_id", "left")
+    suspected, cleared = sift(texts, notes)
+    return suspected.join(notes, "doc_id", "left").unionByName(cleared, allowMissingColumns=True)
 
 
 def map_portions(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
@@ -99,6 +109,5 @@ def portions_of(batch: pa.RecordBatch, portion_bytes: int = PORTION_BYTES) -> It
     pa.default_memory_pool().release_unused()
 
 
-def _ids_to_join(named: DataFrame) -> DataFrame:
-    ids = named.select("doc_id")
-    return F.broadcast(ids) if fits_broadcast(ids) else ids.distinct()
+def _match_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    return docs.alias("docs").join(ids.alias("named"), F.col("docs.doc_id") == F.col("named.doc_id"), how)
