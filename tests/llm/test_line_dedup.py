@@ -4,11 +4,16 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpora import by_id, frame, odd_corpus, prose
-from tradeloom.llm.line_dedup import Overlap, dedup_lines, drop_copied_lines, patience_matches
+from tradeloom.llm.line_dedup import Overlap, dedup_lines, drop_copied_lines
+from tradeloom.llm.patience import IndexedLines, align
 
 LINES = st.lists(st.integers(0, 9), max_size=15)
 
 
+def patience_matches(left, right):
+    return align(IndexedLines(left), IndexedLines(right))
+
+
 def longest_common_subsequence(left, right):
     lengths = [0] * (len(right) + 1)
     for item in left:
@@ -38,6 +43,15 @@ def test_unique_lines_anchor_the_alignment_and_repeated_ones_follow():
     assert patience_matches("}}}a}x", "ya}}}}") == [(3, 1), (4, 2)]
 
 
+def test_a_long_text_is_consulted_only_for_the_lines_of_a_short_one(monkeypatch):
+    long, asked = IndexedLines([*range(10_000), *"}" * 10_000]), []
+    single_place = long.single_place
+    monkeypatch.setattr(long, "single_place", lambda *question: asked.append(question) or single_place(*question))
+    short = IndexedLines(["}", 70, 71, "own"])
+    assert (align(short, long), align(long, short)) == ([(1, 70), (2, 71)], [(70, 1), (71, 2)])
+    assert len(asked) <= 16
+
+
 def test_common_blocks_leave_the_later_document(spark):
     cases = {
         1: (text_of(1, 2, "}", 3, 4, "Short."), None),
@@ -68,5 +82,15 @@ def test_a_frequent_line_stays_but_a_frequent_passage_goes(spark):
     assert {doc_id: row.text for doc_id, row in found.items()} == expected
 
 
+def test_long_documents_with_thousands_of_readers_and_of_sources(spark):
+    count = 4000
+    readers = {1 + line: text_of(line, count + line) for line in range(count)}
+    quoted, quoting = text_of(*range(count)), text_of(*range(count, 2 * count + 1))
+    found = by_id(dedup_lines(frame(spark, {0: quoted, **readers, count + 1: quoting})))
+    assert found[0].text == quoted
+    assert all(found[1 + line][1:] == (text_of(count + line), 2, 1, [0]) for line in range(count))
+    assert found[count + 1][1:] == (text_of(2 * count), count + 1, count, list(readers))
+
+
 def test_an_empty_table(spark):
     assert dedup_lines(frame(spark, {})).collect() == []

@@ -2,25 +2,27 @@
 
 A rare line that a document shares with earlier ones points to the first of them as a source. The two documents' line
 hashes are aligned by patience diff, and their common blocks are deleted from the later one. A line names one source
-however many documents hold it, so pairs never outnumber lines, and no text is shuffled until it is edited.
+however many documents hold it, so pairs never outnumber lines, and no text is shuffled until it is edited. A pair
+costs what its shorter document does, so a long one may have any number of sources or readers.
 """
 
-from bisect import bisect_left
-from collections import Counter
-from collections.abc import Hashable, Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeloom.llm import corpus
+from tradeloom.llm import corpus, patience
 from tradeloom.llm.words import WHITE_SPACE
 from tradeloom.operators.joins import skew_join
 from tradeloom.workspace import materialize, new_scratch
 
+# Even the shortest document meets this many of its partners' lines at a time. The number affects no result.
+_MIN_PARTY_LINES = 64
+
 
 @dataclass(frozen=True)
 class Overlap:
@@ -64,55 +66,14 @@ def drop_copied_lines(docs: DataFrame, overlap: Overlap = Overlap()) -> DataFram
     return kept.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def patience_matches(left: Sequence[Hashable], right: Sequence[Hashable]) -> list[tuple[int, int]]:
-    """The pairs of places that patience diff aligns, ascending on both sides.
-
-    Equal ends match. Between them, the longest ascending chain of lines that each side holds once is matched, and the
-    same is done in each of its gaps.
-    """
-    matches, gaps = [], [(range(len(left)), range(len(right)))]
-    while gaps:
-        here, there = gaps.pop()
-        for end, rest in ((0, slice(1, None)), (-1, slice(-1))):
-            while here and there and left[here[end]] == right[there[end]]:
-                matches.append((here[end], there[end]))
-                here, there = here[rest], there[rest]
-        once_there = _single_places(right, there)
-        once_in_both = [(at, once_there[line]) for line, at in _single_places(left, here).items() if line in once_there]
-        if anchors := _longest_ascending(once_in_both):
-            matches.extend(anchors)
-            posts = [(here.start - 1, there.start - 1), *anchors, (here.stop, there.stop)]
-            gaps.extend((range(a + 1, next_a), range(b + 1, next_b)) for (a, b), (next_a, next_b) in pairwise(posts))
-    return sorted(matches)
-
-
-def _single_places(lines: Sequence[Hashable], places: range) -> dict[Hashable, int]:
-    uses = Counter(lines[places.start : places.stop])
-    return {lines[place]: place for place in places if uses[lines[place]] == 1}
-
-
-def _longest_ascending(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The longest subsequence whose second members ascend, by patience sorting."""
-    tops, chains = [], []
-    for pair in pairs:
-        pile = bisect_left(tops, pair[1])
-        tops[pile : pile + 1] = [pair[1]]
-        chains[pile : pile + 1] = [(pair, chains[pile - 1] if pile else None)]
-    longest, link = [], chains[-1] if chains else None
-    while link:
-        pair, link = link
-        longest.append(pair)
-    return longest[::-1]
-
-
 def _deletions(texts: DataFrame, overlap: Overlap) -> DataFrame:
     """Per document that loses lines, the ``deleted`` numbers, their ``source_ids`` and whether it ``is_emptied``."""
     with new_scratch(texts.sparkSession) as scratch:
-        outlines = materialize(texts.select("doc_id", _outline().alias("lines")), scratch)
-        as_sources = outlines.select("doc_id", "lines.hash").toDF("source_id", "source_hashes")
-        pairs = skew_join(_sources(outlines, overlap).join(outlines, "doc_id"), as_sources, "source_id")
+        outlines = texts.select("doc_id", _outline().alias("lines")).withColumn("length", F.size("lines"))
+        outlines = materialize(outlines, scratch)
+        pairs = materialize(_by_length(_sources(outlines, overlap), outlines), scratch)
         schema = "doc_id bigint, source_id bigint, first int, last int, numbers array<int>, worded_lines int"
-        blocks = corpus.map_portions(pairs, partial(_align, overlap.min_block_bytes), schema)
+        blocks = corpus.map_portions(_parties(pairs, outlines), partial(_align, overlap.min_block_bytes), schema)
         gone = F.size(F.array_distinct(F.flatten(F.collect_list("numbers"))))
         deletions = blocks.groupBy("doc_id").agg(
             F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last")))).alias("deleted"),
@@ -154,23 +115,63 @@ def _sources(outlines: DataFrame, overlap: Overlap) -> DataFrame:
     return runs.where(F.col("size") >= overlap.min_block_bytes).select("doc_id", named).dropna().distinct()
 
 
-def _align(min_block_bytes: int, pairs: pa.RecordBatch) -> corpus.Columns:
+def _by_length(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Each pair's longer document as its host and the other as its guest, with their lengths in lines."""
+    sized = outlines.select("doc_id", F.struct("length", "doc_id"))
+    both = skew_join(pairs, sized.toDF("doc_id", "later"), "doc_id")
+    both = skew_join(both, sized.toDF("source_id", "earlier"), "source_id")
+    ranked = both.select(F.greatest("later", "earlier").alias("host"), F.least("later", "earlier").alias("guest"))
+    return ranked.select("host.*", "guest.*").toDF("host_length", "host_id", "guest_length", "guest_id")
+
+
+def _parties(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Each ``host``'s outline beside those of some of its ``guests``, which together are about as long as it is.
+
+    So a host with very many guests is spread over many rows, and yet no more of its lines travel than of theirs.
+    """
+    room = F.greatest(F.max("host_length"), F.lit(_MIN_PARTY_LINES))
+    counts = pairs.groupBy("host_id").agg(F.ceil(F.sum("guest_length") / room).alias("parties"))
+    party = F.pmod(F.xxhash64("guest_id"), "parties").alias("party")
+    invited = skew_join(pairs, counts, "host_id").select("host_id", "guest_id", party)
+    packed = outlines.select("doc_id", "lines.number", "lines.hash", "lines.size").select("doc_id", F.struct("*"))
+    guests = skew_join(invited, packed.toDF("guest_id", "guest"), "guest_id")
+    parties = guests.groupBy("host_id", "party").agg(F.collect_list("guest").alias("guests"))
+    return skew_join(parties, packed.toDF("host_id", "host"), "host_id").select("host", "guests")
+
+
+class _Outline:
+    """A document's lines that are not blank, indexed by their hashes."""
+
+    def __init__(self, packed: pa.StructScalar):
+        self.doc_id = packed["doc_id"].as_py()
+        self.numbers, self.sizes, hashes = (packed[name].values.to_numpy() for name in ("number", "size", "hash"))
+        self.hashes = patience.IndexedLines(hashes.tolist())
+
+
+def _align(min_block_bytes: int, parties: pa.RecordBatch) -> corpus.Columns:
     rows = [
-        (pair["doc_id"], pair["source_id"], numbers[0], numbers[-1], numbers, len(pair["lines"]))
-        for pair in pairs.to_pylist()
-        for numbers in _common_blocks(pair["lines"], pair["source_hashes"], min_block_bytes)
+        (later.doc_id, earlier.doc_id, numbers[0], numbers[-1], numbers, len(later.numbers))
+        for earlier, later in _pairs_in(parties)
+        for numbers in _common_blocks(later, earlier, min_block_bytes)
     ]
     names = ("doc_id", "source_id", "first", "last", "numbers", "worded_lines")
     return {name: [row[place] for row in rows] for place, name in enumerate(names)}
 
 
-def _common_blocks(lines: list[dict], source_hashes: list[int], min_bytes: int) -> Iterator[list[int]]:
-    """The line numbers of each long enough block that is unbroken in both documents."""
-    matches = enumerate(patience_matches([line["hash"] for line in lines], source_hashes))
+def _pairs_in(parties: pa.RecordBatch) -> Iterator[tuple[_Outline, _Outline]]:
+    """Each host with each of its guests, the earlier of the two first."""
+    for host, guests in zip(map(_Outline, parties["host"]), parties["guests"]):
+        for guest in map(_Outline, guests.values):
+            yield (host, guest) if host.doc_id < guest.doc_id else (guest, host)
+
+
+def _common_blocks(later: _Outline, earlier: _Outline, min_bytes: int) -> Iterator[list[int]]:
+    """The later document's line numbers in each long enough block that is unbroken in both."""
+    matches = enumerate(patience.align(later.hashes, earlier.hashes))
     for _, block in groupby(matches, key=lambda match: (match[1][0] - match[0], match[1][1] - match[0])):
-        members = [lines[place] for _, (place, _) in block]
-        if sum(line["size"] for line in members) >= min_bytes:
-            yield [line["number"] for line in members]
+        places = [place for _, (place, _) in block]
+        if later.sizes[places].sum() >= min_bytes:
+            yield later.numbers[places].tolist()
 
 
 def _remaining(text: Column) -> Column:
