@@ -13,6 +13,7 @@ from tests.llm.test_minhash import groups_by_all_pairs
 from tests.llm.test_tokens import ids_by_the_library
 from tradeloom.llm import line_quality, queries, sql
 from tradeloom.llm.queries import read_table
+from tradeloom.operators.joins import BROADCAST_SETTING
 from tradeloom.workspace import materialize
 
 STATED = {
@@ -55,6 +56,12 @@ def test_a_query_matches_its_sql(spark, medium_data, query):
     assert_matches_sql(query(spark, medium_data).select(columns), STATED[query], medium_data)
 
 
+@pytest.mark.parametrize("query", [queries.license_labels, queries.repeated_passages], ids=lambda query: query.__name__)
+def test_ids_beyond_the_broadcast_limit_change_no_result(spark, configure, medium_data, query):
+    configure({BROADCAST_SETTING: 1000})
+    test_a_query_matches_its_sql(spark, medium_data, query)
+
+
 def test_quality_verdicts_agree_with_held_out_labels(spark, large_data):
     docs, labels = (read_table(spark, large_data, name) for name in ("documents", "labels"))
     by_lines = line_quality.judge_documents(docs, line_quality.fit_line_model(docs, labels.where("doc_id % 2 = 0")))
