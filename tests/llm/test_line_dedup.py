@@ -27,6 +27,10 @@ def text_of(*lines):
     return "\n".join(prose(16, line) if isinstance(line, int) else line for line in lines)
 
 
+def texts_by_id(result):
+    return {doc_id: row.text for doc_id, row in by_id(result).items()}
+
+
 @given(LINES, LINES)
 def test_an_alignment_pairs_equal_lines_in_order(left, right):
     matches = patience_matches(left, right)
@@ -82,6 +86,21 @@ def test_a_frequent_line_stays_but_a_frequent_passage_goes(spark):
     assert {doc_id: row.text for doc_id, row in found.items()} == expected
 
 
+def test_many_copies_are_emptied_though_an_earlier_document_has_their_longest_line(spark):
+    longest = prose(64, seed=50, line_words=64)
+    copies = {doc_id: text_of(1, 2, longest, 3) for doc_id in range(1, 151)}
+    docs = frame(spark, {0: text_of(10, longest, 11), **copies})
+    survivors = {0: text_of(10, longest, 11), 1: text_of(1, 2, 3)}
+    assert texts_by_id(dedup_lines(docs)) == dict.fromkeys(copies, "") | survivors
+    assert texts_by_id(drop_copied_lines(docs)) == survivors
+
+
+def test_adjacent_frequent_passages_go_though_their_first_holders_differ(spark):
+    quoting = {doc_id: text_of(1, 2, 3, 4, doc_id) for doc_id in range(10, 160)}
+    found = by_id(dedup_lines(frame(spark, {0: text_of(1, 2), 1: text_of(3, 4), **quoting})))
+    assert all(found[doc_id][1:] == (text_of(doc_id), 5, 4, [0, 1]) for doc_id in quoting)
+
+
 def test_long_documents_with_thousands_of_readers_and_of_sources(spark):
     count = 4000
     readers = {1 + line: text_of(line, count + line) for line in range(count)}

@@ -30,7 +30,7 @@ class Overlap:
 
     A line is rare if it occurs at most ``max_rare_uses`` times in the corpus, and a common block is deleted if it has
     ``min_block_bytes``. Frequent lines, such as a licence line, do not show that two documents are related, unless
-    ``min_passage_bytes`` of them stand together, as in a text copied thousands of times. Then their longest names the
+    ``min_passage_bytes`` of them stand together, as in a text copied thousands of times. Then each of them names its
     source.
     """
 
@@ -107,12 +107,12 @@ def _sources(outlines: DataFrame, overlap: Overlap) -> DataFrame:
             F.sum("size").alias("size"),
             F.collect_set(F.when(is_rare, F.col("source_id"))).alias("of_rare"),
             F.sum(F.when(~is_rare, F.col("size"))).alias("frequent_size"),
-            F.max(F.when(~is_rare, F.struct("size", "source_id")))["source_id"].alias("of_frequent"),
+            F.collect_set("source_id").alias("of_all"),
         )
     )
-    of_passage = F.when(F.col("frequent_size") >= overlap.min_passage_bytes, F.col("of_frequent"))
-    named = F.explode(F.array_append("of_rare", of_passage)).alias("source_id")
-    return runs.where(F.col("size") >= overlap.min_block_bytes).select("doc_id", named).dropna().distinct()
+    is_passage = F.col("frequent_size") >= overlap.min_passage_bytes
+    named = F.explode(F.when(is_passage, F.col("of_all")).otherwise(F.col("of_rare"))).alias("source_id")
+    return runs.where(F.col("size") >= overlap.min_block_bytes).select("doc_id", named).distinct()
 
 
 def _by_length(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
