@@ -1,10 +1,11 @@
 from itertools import pairwise
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpora import by_id, frame, odd_corpus, prose
-from tradeloom.llm.line_dedup import Overlap, dedup_lines, drop_copied_lines
+from tradeloom.llm.line_dedup import dedup_lines, drop_copied_lines
 from tradeloom.llm.patience import IndexedLines, align
 
 LINES = st.lists(st.integers(0, 9), max_size=15)
@@ -78,11 +79,11 @@ def test_common_blocks_leave_the_later_document(spark):
     assert {doc_id: row.text for doc_id, row in by_id(kept).items()} == survivors
 
 
-def test_a_frequent_line_stays_but_a_frequent_passage_goes(spark):
-    footed = {doc_id: text_of(doc_id, 100) for doc_id in range(20)}
-    quoting = {doc_id: text_of(101, 102, 103, doc_id) for doc_id in range(20, 40)}
-    found = by_id(dedup_lines(frame(spark, footed | quoting), Overlap(max_rare_uses=5)))
-    expected = footed | {20: quoting[20]} | {doc_id: text_of(doc_id) for doc_id in range(21, 40)}
+def test_a_frequent_line_and_a_frequent_passage_stay_only_in_their_first_holders(spark):
+    footed = {doc_id: text_of(doc_id, 1000) for doc_id in range(200)}
+    quoting = {doc_id: text_of(1001, 1002, 1003, doc_id) for doc_id in range(200, 400)}
+    found = by_id(dedup_lines(frame(spark, footed | quoting)))
+    expected = {doc_id: text_of(doc_id) for doc_id in range(400)} | {0: footed[0], 200: quoting[200]}
     assert {doc_id: row.text for doc_id, row in found.items()} == expected
 
 
@@ -101,6 +102,14 @@ def test_adjacent_frequent_passages_go_though_their_first_holders_differ(spark):
     assert all(found[doc_id][1:] == (text_of(doc_id), 5, 4, [0, 1]) for doc_id in quoting)
 
 
+@pytest.mark.parametrize("uses", [100, 101])
+def test_the_size_that_a_block_needs_does_not_depend_on_its_uses(spark, uses):
+    enough, too_short = "e" * 50, "s" * 49
+    docs = {doc_id: text_of(enough, doc_id, too_short) for doc_id in range(uses)}
+    expected = {doc_id: text_of(doc_id, too_short) for doc_id in docs} | {0: docs[0]}
+    assert texts_by_id(dedup_lines(frame(spark, docs))) == expected
+
+
 def test_long_documents_with_thousands_of_readers_and_of_sources(spark):
     count = 4000
     readers = {1 + line: text_of(line, count + line) for line in range(count)}

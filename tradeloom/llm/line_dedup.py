@@ -1,6 +1,6 @@
 """Line deduplication by aligning documents that overlap.
 
-A rare line that a document shares with earlier ones points to the first of them as a source. The two documents' line
+A line that a document shares with earlier ones points to the first of them as a source. The two documents' line
 hashes are aligned by patience diff, and their common blocks are deleted from the later one. A line names one source
 however many documents hold it, so pairs never outnumber lines, and no text is shuffled until it is edited. A pair
 costs what its shorter document does, so a long one may have any number of sources or readers.
@@ -28,15 +28,10 @@ _MIN_PARTY_LINES = 64
 class Overlap:
     """What counts as copied.
 
-    A line is rare if it occurs at most ``max_rare_uses`` times in the corpus, and a common block is deleted if it has
-    ``min_block_bytes``. Frequent lines, such as a licence line, do not show that two documents are related, unless
-    ``min_passage_bytes`` of them stand together, as in a text copied thousands of times. Then each of them names its
-    source.
+    A common block is deleted if it has ``min_block_bytes``, however many documents hold it.
     """
 
-    max_rare_uses: int = 100
     min_block_bytes: int = 50
-    min_passage_bytes: int = 200
 
 
 def dedup_lines(docs: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
@@ -99,19 +94,12 @@ def _sources(outlines: DataFrame, overlap: Overlap) -> DataFrame:
     holders = lines.groupBy("hash").agg(F.min("doc_id").alias("source_id"), F.count("*").alias("uses"))
     seen_before = skew_join(lines, holders.where("uses > 1"), "hash").where("source_id < doc_id")
     run = F.col("place") - F.row_number().over(Window.partitionBy("doc_id").orderBy("place"))
-    is_rare = F.col("uses") <= overlap.max_rare_uses
     runs = (
         seen_before.withColumn("run", run)
         .groupBy("doc_id", "run")
-        .agg(
-            F.sum("size").alias("size"),
-            F.collect_set(F.when(is_rare, F.col("source_id"))).alias("of_rare"),
-            F.sum(F.when(~is_rare, F.col("size"))).alias("frequent_size"),
-            F.collect_set("source_id").alias("of_all"),
-        )
+        .agg(F.sum("size").alias("size"), F.collect_set("source_id").alias("source_ids"))
     )
-    is_passage = F.col("frequent_size") >= overlap.min_passage_bytes
-    named = F.explode(F.when(is_passage, F.col("of_all")).otherwise(F.col("of_rare"))).alias("source_id")
+    named = F.explode("source_ids").alias("source_id")
     return runs.where(F.col("size") >= overlap.min_block_bytes).select("doc_id", named).distinct()
 
 
