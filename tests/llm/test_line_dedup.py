@@ -48,6 +48,19 @@ def test_unique_lines_anchor_the_alignment_and_repeated_ones_follow():
     assert patience_matches("}}}a}x", "ya}}}}") == [(3, 1), (4, 2)]
 
 
+@given(LINES, LINES)
+def test_no_gap_of_an_alignment_has_a_common_line(left, right):
+    posts = [(-1, -1), *patience_matches(left, right), (len(left), len(right))]
+    for (here, there), (next_here, next_there) in pairwise(posts):
+        assert set(left[here + 1 : next_here]).isdisjoint(right[there + 1 : next_there])
+
+
+def test_without_unique_lines_the_longest_runs_anchor_the_alignment():
+    assert patience_matches("(abc)", "a.b.c.abc.abc") == [(1, 6), (2, 7), (3, 8)]
+    assert patience_matches("(z-a-b)", "aabbzz..") == [(3, 0), (5, 2)]
+    assert patience_matches("(}" * 10_000, "})" * 10_000) == [(place + 1, place) for place in range(0, 20_000, 2)]
+
+
 def test_a_long_text_is_consulted_only_for_the_lines_of_a_short_one(monkeypatch):
     long, asked = IndexedLines([*range(10_000), *"}" * 10_000]), []
     single_place = long.single_place
@@ -110,6 +123,25 @@ def test_the_size_that_a_block_needs_does_not_depend_on_its_uses(spark, uses):
     assert texts_by_id(dedup_lines(frame(spark, docs))) == expected
 
 
+def test_a_passage_goes_though_its_first_holder_has_it_twice(spark):
+    short = [letter * 20 for letter in "abc"]
+    holders = {
+        0: text_of(10, 1, 2, 11, 1, 2, 12),
+        1: text_of(short[0], 13, short[1], 14, short[2], 15, *short, 16, *short, 17),
+    }
+    quoting = {2: text_of(20, 1, 2, 21), 3: text_of(22, 1, 2, 23, 1, 2, 24), 4: text_of(25, *short, 26)}
+    left = {2: text_of(20, 21), 3: text_of(22, 23, 24), 4: text_of(25, 26)}
+    assert texts_by_id(dedup_lines(frame(spark, holders | quoting))) == holders | left
+
+
+def test_a_block_goes_though_none_of_its_lines_first_holders_has_it_whole(spark):
+    a, b, c = (letter * 20 for letter in "abc")
+    holders = {0: a, 1: b, 2: c, 3: text_of(1), 4: text_of(10, a, b, c, 11)}
+    quoting = {5: text_of(20, a, b, c, 21), 6: text_of(1, a, 22), 7: text_of(23, 1, a), 8: text_of(24, a, b)}
+    left = {5: text_of(20, 21), 6: text_of(a, 22), 7: text_of(23), 8: quoting[8]}
+    assert texts_by_id(dedup_lines(frame(spark, holders | quoting))) == holders | left
+
+
 def test_long_documents_with_thousands_of_readers_and_of_sources(spark):
     count = 4000
     readers = {1 + line: text_of(line, count + line) for line in range(count)}

@@ -1,9 +1,9 @@
 """Line deduplication by aligning documents that overlap.
 
-A line that a document shares with earlier ones points to the first of them as a source. The two documents' line
-hashes are aligned by patience diff, and their common blocks are deleted from the later one. A line names one source
-however many documents hold it, so pairs never outnumber lines, and no text is shuffled until it is edited. A pair
-costs what its shorter document does, so a long one may have any number of sources or readers.
+Each smallest block that a document shares with earlier ones points to the first of them as a source. The two documents'
+line hashes are aligned by patience diff, and their common blocks are deleted from the later one. A line names at most
+two sources however many documents hold it, and no text is shuffled until it is edited. A pair is aligned by looking up
+the lines of its shorter document, so a long one may have any number of sources or readers.
 """
 
 from collections.abc import Iterator
@@ -90,17 +90,28 @@ def _outline() -> Column:
 
 def _sources(outlines: DataFrame, overlap: Overlap) -> DataFrame:
     """Each ``doc_id`` with the ``source_id`` of the documents to align it with."""
-    lines = outlines.select("doc_id", F.posexplode("lines").alias("place", "line")).select("doc_id", "place", "line.*")
-    holders = lines.groupBy("hash").agg(F.min("doc_id").alias("source_id"), F.count("*").alias("uses"))
-    seen_before = skew_join(lines, holders.where("uses > 1"), "hash").where("source_id < doc_id")
-    run = F.col("place") - F.row_number().over(Window.partitionBy("doc_id").orderBy("place"))
-    runs = (
-        seen_before.withColumn("run", run)
-        .groupBy("doc_id", "run")
-        .agg(F.sum("size").alias("size"), F.collect_set("source_id").alias("source_ids"))
-    )
-    named = F.explode("source_ids").alias("source_id")
-    return runs.where(F.col("size") >= overlap.min_block_bytes).select("doc_id", named).distinct()
+    seeds = _seeds(outlines, overlap.min_block_bytes)
+    holders = seeds.groupBy("seed").agg(F.min("doc_id").alias("source_id"), F.count("*").alias("uses"))
+    seen_before = skew_join(seeds, holders.where("uses > 1"), "seed").where("source_id < doc_id")
+    return seen_before.select("doc_id", "source_id").distinct()
+
+
+def _seeds(outlines: DataFrame, min_bytes: int) -> DataFrame:
+    """Per line, a hash as ``seed`` of the shortest blocks of ``min_bytes`` that begin and that end with it.
+
+    They cover every longer block. A short line alone would not do: its first holder may lack the lines around it.
+    """
+    lines = outlines.select("doc_id", F.inline("lines"))
+    in_document, reach = Window.partitionBy("doc_id"), max(min_bytes - 1, 0)
+    lines = lines.withColumn("end", F.sum("size").over(in_document.orderBy("number")))
+    lines = lines.withColumn("start", F.col("end") - F.col("size"))
+    blocks = (in_document.orderBy("start").rangeBetween(0, reach), in_document.orderBy("end").rangeBetween(-reach, 0))
+    hashes = [
+        F.when(F.sum("size").over(block) >= min_bytes, F.xxhash64(F.collect_list("hash").over(block)))
+        for block in blocks
+    ]
+    seeded = lines.select("doc_id", F.array(*hashes).alias("seeds"))
+    return seeded.select("doc_id", F.explode(F.array_distinct("seeds")).alias("seed")).dropna()
 
 
 def _by_length(pairs: DataFrame, outlines: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Hashable, Sequence
+from functools import cached_property
 from itertools import pairwise
 
 
@@ -21,12 +22,27 @@ class IndexedLines:
         first, end = bisect_left(places, within.start), bisect_left(places, within.stop)
         return places[first] if end - first == 1 else None
 
+    def first_place(self, line: Hashable, within: range) -> int | None:
+        """The first of the line's places ``within`` these."""
+        places = self._places.get(line, ())
+        first = bisect_left(places, within.start)
+        return places[first] if first < len(places) and places[first] < within.stop else None
+
+    def spell(self, lines: Sequence[Hashable]) -> str:
+        """Two characters a line, from disjoint ranges, so that a string search finds only runs of whole lines."""
+        codes = (self._places.get(line, (len(self.lines),))[0] for line in lines)
+        return "".join(chr(0x10000 + (code >> 16)) + chr(code & 0xFFFF) for code in codes)
+
+    @cached_property
+    def spelling(self) -> str:
+        return self.spell(self.lines)
+
 
 def align(left: IndexedLines, right: IndexedLines) -> list[tuple[int, int]]:
     """The pairs of places that patience diff matches, ascending on both sides.
 
     Equal ends match. Between them, the longest ascending chain of lines that each side holds once is matched, and the
-    same is done in each of its gaps.
+    same is done in each of its gaps. A gap without such lines is anchored on its longest common runs instead.
     """
     matches, gaps = [], [(range(len(left.lines)), range(len(right.lines)))]
     while gaps:
@@ -37,13 +53,52 @@ def align(left: IndexedLines, right: IndexedLines) -> list[tuple[int, int]]:
                 here, there = here[rest], there[rest]
         fewer = left.lines[here.start : here.stop] if len(here) < len(there) else right.lines[there.start : there.stop]
         singles = ((left.single_place(line, here), right.single_place(line, there)) for line in fewer)
-        if anchors := _longest_ascending(sorted(pair for pair in singles if None not in pair)):
+        chain = _longest_ascending(sorted(pair for pair in singles if None not in pair))
+        if anchors := chain or _longest_runs(left, here, right, there):
             matches.extend(anchors)
             posts = [(here.start - 1, there.start - 1), *anchors, (here.stop, there.stop)]
             gaps.extend((range(a + 1, next_a), range(b + 1, next_b)) for (a, b), (next_a, next_b) in pairwise(posts))
     return sorted(matches)
 
 
+def _longest_runs(left: IndexedLines, here: range, right: IndexedLines, there: range) -> list[tuple[int, int]]:
+    """Ascending pairs of places at which the longest unbroken runs that both sides hold begin.
+
+    Whole runs are sought because a line's first use may stand apart from the passage that it belongs to.
+    """
+    if len(here) > len(there):
+        return [pair[::-1] for pair in _longest_runs(right, there, left, here)]
+    shared = [place for place in here if right.first_place(left.lines[place], there) is not None]
+    if not shared:
+        return []
+    spelling, room = right.spell(left.lines[here.start : here.stop]), {}
+    for place in reversed(shared):
+        room[place] = room.get(place + 1, 0) + 1
+
+    def find(place: int, length: int, start: int = there.start) -> int | None:
+        if length > room[place] or (first := right.first_place(left.lines[place], range(start, there.stop))) is None:
+            return None
+        offset = 2 * (place - here.start)
+        found = right.spelling.find(spelling[offset : offset + 2 * length], 2 * first, 2 * there.stop)
+        return found // 2 if found >= 0 else None
+
+    longest = 1
+    for place in shared:
+        if find(place, longest + 1) is not None:
+            longest = bisect_left(range(1, room[place] + 1), True, key=lambda length: find(place, length) is None)
+
+    # Runs that recur need their uses in turn, but then one that has moved would shut out all that it has passed.
+    first_uses, in_turn, next_here, next_there = [], [], here.start, there.start
+    for place in shared:
+        if place >= next_here and (first_use := find(place, longest)) is not None:
+            first_uses.append((place, first_use))
+            next_here = place + longest
+            if (next_use := find(place, longest, next_there)) is not None:
+                in_turn.append((place, next_use))
+                next_there = next_use + longest
+    return max(in_turn, _longest_ascending(first_uses), key=len)
+
+
 def _longest_ascending(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """The longest subsequence whose second members ascend, by patience sorting."""
     tops, chains = [], []
