@@ -15,6 +15,7 @@ from tradeloom.llm import latent
 from tradeloom.llm.decontamination import (
     common_run_lengths,
     common_subsequence_lengths,
+    drop_leaks,
     find_leaks,
     flag_leaks,
     match_masks,
@@ -93,6 +94,20 @@ def test_recall_with_several_blocks_of_far_more_passages_than_dimensions(spark):
     assert len(found) >= 0.99 * len(planted)
 
 
+@pytest.mark.parametrize("operator", [flag_leaks, drop_leaks])
+def test_the_latent_space_is_fitted_to_every_document(spark, monkeypatch, operator):
+    seen, multiply = [], latent._times_gram_matrix
+
+    def counting(texts, *others):
+        seen.append(texts.count())
+        return multiply(texts, *others)
+
+    monkeypatch.setattr(latent, "_times_gram_matrix", counting)
+    docs = spark.range(2500).selectExpr("id AS doc_id", "concat('an item of text ', id) AS text")
+    operator(docs, spark.createDataFrame([(1, "An item of its own", None)], ITEMS))
+    assert seen[-1] == 2501
+
+
 def test_empty_tables(spark):
     docs, benchmark = frame(spark, {1: prose(40, seed=1)}), spark.createDataFrame([(1, "An item", None)], ITEMS)
     assert flag_leaks(docs.limit(0), benchmark).collect() == []

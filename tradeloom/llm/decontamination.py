@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.folders import ScratchFolder
+from tradeloom.functions.numbers import sum_or_zero
 from tradeloom.llm import corpus, latent
 from tradeloom.llm.latent import PASSAGE_WORDS, STRIDE, Passages, TermSpace
 from tradeloom.workspace import materialize, new_scratch
@@ -23,7 +24,6 @@ _LEAK = "doc_id bigint, item_id bigint, first_word bigint, cosine double, overla
 _ITEM = pa.schema({"item_id": pa.int64(), "text": pa.string(), "answer": pa.string()})
 _PASSAGES_PER_PRODUCT = 512
 _PAIRS_PER_CHECK = 4096
-_DOCUMENTS_PER_TASK = 250
 
 
 @dataclass(frozen=True)
@@ -31,8 +31,7 @@ class LeakSearch:
     """How leaks are looked for.
 
     The latent space has ``rank`` dimensions. It is fitted to a block of the benchmark, of ``block_chars`` or one item,
-    and to at most ``sample_documents`` of the corpus; all documents are then searched. Passages are close from
-    ``min_cosine``, which is lowered for an item too short to fill one.
+    and to all documents. Passages are close from ``min_cosine``, which is lowered for an item too short to fill one.
 
     A close passage leaks if it quotes ``min_quoted_words`` in a row, or all of a shorter item. It also does if it has
     ``min_common_words`` in the same order that make up ``min_overlap`` of the benchmark's passage, or make up
@@ -41,7 +40,6 @@ class LeakSearch:
 
     rank: int = 256
     block_chars: int = 500_000
-    sample_documents: int = 2000
     min_cosine: float = 0.2
     min_quoted_words: int = 10
     min_overlap: float = 0.7
@@ -59,10 +57,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     spark = docs.sparkSession
     texts = corpus.texts_of(docs)
     idf = latent.inverse_frequencies(texts)
+    (text_bytes,) = texts.agg(sum_or_zero(F.octet_length("text"))).first()
     with new_scratch(spark) as scratch:
-        chosen = F.broadcast(corpus.sample_by_id(texts.select("doc_id"), search.sample_documents))
-        sample = materialize(texts.join(chosen, "doc_id").select("text"), scratch)
-        indexes = (_Index(items, idf, sample, search) for items in _blocks(benchmark, search.block_chars))
+        indexes = (_Index(items, idf, texts, text_bytes, search) for items in _blocks(benchmark, search.block_chars))
         found = [_search(texts, index, scratch) for index in indexes]
         by_pair = reduce(DataFrame.union, found or [spark.createDataFrame([], _LEAK)]).groupBy("doc_id", "item_id")
         best = (F.max(name).alias(name) for name in ("cosine", "overlap"))
@@ -118,13 +115,14 @@ def common_run_lengths(masks: np.ndarray) -> np.ndarray:
 class _Index:
     """A block of the benchmark, ready to be searched for."""
 
-    def __init__(self, items: pa.RecordBatch, idf: np.ndarray, sample: DataFrame, search: LeakSearch):
+    def __init__(self, items: pa.RecordBatch, idf: np.ndarray, texts: DataFrame, text_bytes: int, search: LeakSearch):
         self._search = search
         self._item_ids = items["item_id"]
         self._passages = Passages(items["text"])
         self._answers = latent.plain_words(items["answer"])
         self._space = TermSpace(idf, np.unique(self._passages.term_counts()[1]))
-        self._basis = latent.randomised_svd(_weighted_texts(items, sample, search), self._space, search.rank)
+        item_texts, documents = _weighted_texts(items, texts, text_bytes)
+        self._basis = latent.randomised_svd(documents.union(item_texts), self._space, search.rank, guide=item_texts)
         projected = self._space.vectors(self._passages).times(self._basis)
         # Dividing by the share of a passage that the space retains keeps its cosine with itself at 1.
         self._probes = projected / np.maximum((projected**2).sum(axis=1, keepdims=True), 1e-12)
@@ -191,13 +189,13 @@ def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(block, _ITEM)
 
 
-def _weighted_texts(items: pa.RecordBatch, sample: DataFrame, search: LeakSearch) -> DataFrame:
-    """The block's texts and the corpus sample, which is weighted down so that it cannot crowd the items out."""
-    item_chars = sum(map(len, items["text"].to_pylist()))
-    (sample_chars,) = sample.agg(F.sum(F.length("text"))).first()
-    item_texts = sample.sparkSession.createDataFrame(pa.table({"text": items["text"]})).withColumn("weight", F.lit(1.0))
-    weighted = sample.withColumn("weight", F.lit(item_chars / max(sample_chars or 0, item_chars)))
-    return weighted.union(item_texts).repartition(search.sample_documents // _DOCUMENTS_PER_TASK or 1)
+def _weighted_texts(items: pa.RecordBatch, texts: DataFrame, text_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The block's texts, and the corpus, which is weighted down so that it cannot crowd the items out."""
+    item_bytes = sum(len(text.encode()) for text in items["text"].to_pylist())
+    item_texts = texts.sparkSession.createDataFrame(pa.table({"text": items["text"]})).withColumn("weight", F.lit(1.0))
+    documents = texts.select("text", F.lit(item_bytes / max(text_bytes, item_bytes)).alias("weight"))
+    # Each task emits a whole product, and a block is no more than one portion of text.
+    return item_texts.coalesce(1), documents
 
 
 def _search(texts: DataFrame, index: _Index, scratch: ScratchFolder) -> DataFrame:

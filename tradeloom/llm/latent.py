@@ -19,7 +19,11 @@ STRIDE = PASSAGE_WORDS // 2
 TERM_BITS = 20
 
 _CELLS_PER_PRODUCT = 1024
-_TERMS_PER_STRIPE = 256
+_TERMS_PER_STRIPE = 16
+_STRIPE = "stripe bigint, values array<float>"
+
+# Directions with less than this share of the greatest eigenvalue are rounding noise.
+_NOISE = 1e-6
 
 
 def plain_words(texts: pa.Array) -> Words:
@@ -124,16 +128,24 @@ def inverse_frequencies(texts: DataFrame) -> np.ndarray:
     return np.log((holders[total_slot] + 2) / (holders[:total_slot] + 1)).astype(np.float32)
 
 
-def randomised_svd(texts: DataFrame, space: TermSpace, rank: int, power_steps: int = 1, spare: int = 16) -> np.ndarray:
+def randomised_svd(
+    texts: DataFrame, space: TermSpace, rank: int, power_steps: int = 1, spare: int = 16, guide: DataFrame | None = None
+) -> np.ndarray:
     """The leading right singular vectors of the passages of texts, each of which counts ``weight`` times.
 
-    The matrix of passages stays with the executors. Only terms by ``rank`` + ``spare`` numbers go to and fro.
+    Power steps aim random directions at the texts of ``guide``, by default at all. One more pass, always over all
+    texts, gives the vectors by Nyström's method. The matrix of passages stays with the executors. Only terms by
+    ``rank`` + ``spare`` numbers go to and fro.
     """
     basis = np.random.default_rng(0).standard_normal((space.size, min(rank + spare, space.size)), np.float32)
     for _ in range(power_steps + 1):
-        basis = np.linalg.qr(_times_gram_matrix(texts, space, basis)).Q
-    rotation = np.linalg.eigh(basis.T @ _times_gram_matrix(texts, space, basis)).eigenvectors
-    return basis @ rotation[:, ::-1][:, :rank].copy()
+        basis = np.linalg.qr(_times_gram_matrix(texts if guide is None else guide, space, basis)).Q
+    sketch = _times_gram_matrix(texts, space, basis)
+    values, rotation = np.linalg.eigh(basis.T @ sketch)
+    is_real = values > _NOISE * values[-1]
+    factor = sketch @ (rotation[:, is_real] / np.sqrt(values[is_real]))
+    leading = factor @ np.linalg.eigh(factor.T @ factor).eigenvectors[:, ::-1][:, :rank].copy()
+    return np.ascontiguousarray(np.linalg.qr(leading).Q)
 
 
 def _times_gram_matrix(texts: DataFrame, space: TermSpace, dense: np.ndarray) -> np.ndarray:
@@ -151,12 +163,17 @@ def _times_gram_matrix(texts: DataFrame, space: TermSpace, dense: np.ndarray) ->
         borders = np.append(np.arange(0, total.size, _TERMS_PER_STRIPE * total.shape[1]), total.size)
         yield {"stripe": np.arange(len(borders) - 1), "values": arrays.lists(total.ravel(), borders)}
 
-    parts = corpus.map_partitions(texts, multiply, "stripe bigint, values array<float>")
-    stripes = parts.groupBy("stripe").applyInArrow(_add_up, parts.schema).toArrow().sort_by("stripe")
+    parts = corpus.map_partitions(texts, multiply, _STRIPE)
+    stripes = corpus.map_partitions(parts.repartition("stripe"), _add_up, _STRIPE).toArrow().sort_by("stripe")
     shared.destroy()
     return stripes["values"].combine_chunks().flatten().to_numpy().reshape(dense.shape)
 
 
-def _add_up(parts: pa.Table) -> pa.Table:
-    total = parts["values"].combine_chunks().flatten().to_numpy().reshape(parts.num_rows, -1).sum(axis=0)
-    return pa.table({"stripe": parts["stripe"][:1], "values": arrays.lists(total, np.array([0, len(total)]))})
+def _add_up(portions: Iterator[pa.RecordBatch]) -> Iterator[corpus.Columns]:
+    """Each stripe's sum, kept as a running total however many tasks contribute to it."""
+    totals = {}
+    for portion in portions:
+        for stripe, part in zip(portion["stripe"].to_pylist(), portion["values"]):
+            totals[stripe] = totals.get(stripe, 0) + part.values.to_numpy().astype(np.float64)
+    for stripe, total in totals.items():
+        yield {"stripe": [stripe], "values": arrays.lists(total.astype(np.float32), np.array([0, len(total)]))}
