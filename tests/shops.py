@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from pathlib import Path
+from random import Random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -34,6 +35,11 @@ def frame(schema: str, rows: Rows) -> DataFrame:
     return SparkSession.active().createDataFrame(arrow_table(schema, rows), StructType.fromDDL(schema))
 
 
+def bulky(seed: int) -> str:
+    """Made-up text of 10 kB that does not compress, so that a shuffle of it shows."""
+    return Random(seed).randbytes(5000).hex()
+
+
 def shop_of(tables: Mapping[str, Rows]) -> Shop:
     """A shop in memory, whose other tables are empty."""
     return Shop(lambda name: frame(SOURCE_SCHEMAS[name], tables.get(name, [])))

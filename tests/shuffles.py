@@ -10,6 +10,11 @@ def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
     return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
 
 
+def bytes_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many bytes all stages write to shuffles while ``action`` runs."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, action))
+
+
 def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows all stages read from files while ``action`` runs."""
     return sum(stage.inputRecords() for stage in _stages_of(spark, action))

@@ -1,19 +1,13 @@
-"""A split-block Bloom filter of document ids (Putze, Sanders and Singler, 2007), in Spark's own functions alone.
+"""A Bloom filter of document ids.
 
 It stands in for a table of ids that is too heavy to broadcast, so that only the documents which may be in that table
-have to be shuffled to it. Each row is one block, and an id sets one bit in each of its block's lanes.
+have to be shuffled to it.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.operators.joins import max_broadcast_rows
-
-_LANES = 8
-_PLACE_BITS = 6
-
-# So full a block lets about one in a thousand other ids through.
-_IDS_PER_BLOCK = 32
+from tradeloom.operators import sieve
 
 
 def sift(docs: DataFrame, named: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -21,20 +15,4 @@ def sift(docs: DataFrame, named: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Neither part is shuffled. The filter never outgrows the broadcast limit: more ids only make the first part larger.
     """
-    blocks = max(min(named.count() // _IDS_PER_BLOCK, max_broadcast_rows(named.sparkSession, 8 * _LANES)), 1)
-    block, places = _address(F.col("doc_id"), blocks)
-    bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
-    lanes = named.groupBy(block.alias("block")).agg(F.array(*map(F.bit_or, bits)).alias("lanes"))
-
-    block, places = _address(F.col("docs.doc_id"), blocks)
-    is_set = [F.getbit(F.col("sieve.lanes")[lane], place) == 1 for lane, place in enumerate(places)]
-    passes = [F.col("sieve.block") == block, *is_set]
-    docs, sieve = docs.alias("docs"), F.broadcast(lanes.alias("sieve"))
-    return docs.join(sieve, passes, "left_semi"), docs.join(sieve, passes, "left_anti")
-
-
-def _address(doc_id: Column, blocks: int) -> tuple[Column, list[Column]]:
-    """An id's block, and the place of its bit in each lane."""
-    first = F.xxhash64(doc_id.cast("bigint"))
-    slices = (F.shiftright(F.xxhash64(first), lane * _PLACE_BITS) for lane in range(_LANES))
-    return F.pmod(first, F.lit(blocks)), [bits.bitwiseAND(2**_PLACE_BITS - 1).cast("int") for bits in slices]
+    return sieve.sift(docs, named.select(F.col("doc_id").cast("bigint")))

@@ -1,6 +1,7 @@
 """The cleaned order-line fact with the bookkeeping that a load needs.
 
 Payments, changes and lines are each reduced to their winners while they are narrow, so no full row is ever shuffled.
+Headers are staged first, so that the lines of orders which do not qualify are dropped as they are scanned.
 """
 
 from datetime import datetime
@@ -12,6 +13,7 @@ from tradeloom.folders import ScratchFolder
 from tradeloom.functions.money import gross_total, is_corrupt_line
 from tradeloom.operators.dedup import latest_with_totals
 from tradeloom.operators.keyed import match_keys
+from tradeloom.operators.sieve import sift, split_by_keys
 from tradeloom.plans.order_lines import (
     ORDER_COLUMNS,
     ORDER_KEY,
@@ -22,12 +24,21 @@ from tradeloom.plans.order_lines import (
 )
 from tradeloom.plans.rules import ShopRules
 from tradeloom.sources.shop import Shop
-from tradeloom.workspace import materialize
+from tradeloom.workspace import DENSE_CODEC, materialize
+
+# An order with more lines is shared by several tasks, at the price of one more shuffle of those lines.
+MAX_LINES_TOGETHER = 100_000
+
+# What a header no longer needs once the fact's columns have been derived.
+_SPENT_COLUMNS = (
+    *("display_id", "created_at", "shipped_at", "delivered_at", "billing_address", "distributor_id", "cart_id"),
+    *("ts_order_status", "discount", "paid", "least_paid", "most_paid"),
+)
 
 
 def order_batch(shop: Shop, since: datetime, rules: ShopRules, staging: ScratchFolder | None = None) -> DataFrame:
     """The rows of ``cleaned_order_lines``, staged, with ``updated_at`` and the extracted ``copies`` behind each."""
-    return _stage_unique(last_lines(counted_headers(shop, since, rules), shop), "updated_at", staging)
+    return _stage_unique(counted_headers(shop, since, rules), shop, "updated_at", staging)
 
 
 def change_batch(shop: Shop, since: datetime, rules: ShopRules, staging: ScratchFolder | None = None) -> DataFrame:
@@ -35,7 +46,7 @@ def change_batch(shop: Shop, since: datetime, rules: ShopRules, staging: Scratch
     # Only an order's last qualifying change can win, so the others are dropped before they multiply the lines.
     headers = counted_headers(shop, since, rules)
     last = latest_with_totals(headers, ["id", "order_id"], ["change_id"], {"copies": F.sum("copies")})
-    return _stage_unique(last_lines(last, shop), "change_id", staging)
+    return _stage_unique(last, shop, "change_id", staging)
 
 
 def counted_headers(shop: Shop, since: datetime, rules: ShopRules) -> DataFrame:
@@ -46,21 +57,43 @@ def counted_headers(shop: Shop, since: datetime, rules: ShopRules) -> DataFrame:
     headers = order_headers(shop, latest_with_totals(payments, ["cart_id"], ["session_id"], totals), since, rules)
     # A corrupt amount must fail the run even if its payment loses, so both extremes go through the range check.
     least, most = (gross_total(F.col(name), F.col("discount")) for name in ("least_paid", "most_paid"))
-    return headers.withColumn("copies", F.when(least <= most, F.col("copies")))
+    return headers.withColumn("copies", F.when(least <= most, F.col("copies"))).drop(*_SPENT_COLUMNS)
 
 
-def last_lines(headers: DataFrame, shop: Shop) -> DataFrame:
-    """Expand rows of ``counted_headers`` to the last line of each variant, cleaned."""
+def last_lines(headers: DataFrame, shop: Shop, spread: bool = False) -> DataFrame:
+    """Expand rows of ``counted_headers`` to the last line of each variant, cleaned.
+
+    One shuffle by order serves both to choose the lines and to join them, unless orders are to be ``spread``.
+    """
+    lines = described_lines(shop) if spread else described_lines(shop).repartition("order_id")
     # A corrupt line beats all others, so that it fails the run if its order qualifies.
-    lines = described_lines(shop).withColumn("is_corrupt", is_corrupt_line(F.col("unit_price"), F.col("quantity")))
+    lines = lines.withColumn("is_corrupt", is_corrupt_line(F.col("unit_price"), F.col("quantity")))
     last = latest_with_totals(lines, ["order_id", "variant_id"], ["is_corrupt", "id"], {"lines": F.count("*")})
-    return with_cleaned_lines(headers, last, shop).withColumn("copies", F.expr("copies * coalesce(lines, 1)"))
+    return with_cleaned_lines(headers, last, shop, spread).withColumn("copies", F.expr("copies * coalesce(lines, 1)"))
+
+
+def _expanded(headers: DataFrame, shop: Shop, staging: ScratchFolder | None) -> DataFrame:
+    """``last_lines`` of staged headers. Hardly any other order's lines are shuffled, and huge orders are spread."""
+    lines, _ = sift(shop["line_item"].dropna(subset="order_id"), headers.selectExpr("id AS order_id"), staging)
+    huge = lines.groupBy("order_id").count().where(F.col("count") > MAX_LINES_TOGETHER).select("order_id")
+    if huge.isEmpty():
+        return last_lines(headers, shop.replacing(line_item=lines))
+    huge = materialize(huge, staging)
+    huge_headers, other_headers = split_by_keys(headers, huge.toDF("id"), staging)
+    huge_lines, other_lines = split_by_keys(lines, huge, staging)
+    spread = last_lines(huge_headers, shop.replacing(shop_order=huge_headers, line_item=huge_lines), spread=True)
+    return last_lines(other_headers, shop.replacing(line_item=other_lines)).unionByName(spread)
 
 
-def _stage_unique(rows: DataFrame, version: str, staging: ScratchFolder | None) -> DataFrame:
-    """Stage rows and check that their keys are unique. Of orders that share a number and a key, the last wins."""
+def _stage_unique(headers: DataFrame, shop: Shop, version: str, staging: ScratchFolder | None) -> DataFrame:
+    """Stage the headers' rows and check that their keys are unique. Of orders that share a key, the last wins."""
     last_by, columns = [version, "line_id", "session_id"], [*ORDER_COLUMNS, version, "copies"]
-    staged = materialize(rows.select(*ORDER_COLUMNS, *last_by, "copies"), staging)
+    headers = materialize(headers, staging, codec=DENSE_CODEC)
+    rows = _expanded(headers, shop, staging)
+    # A header has one row per variant, so a key can repeat only where an order number does.
+    if headers.groupBy("order_id").count().where("count > 1").isEmpty():
+        return materialize(rows.select(columns), staging, codec=DENSE_CODEC)
+    staged = materialize(rows.select(*ORDER_COLUMNS, *last_by, "copies"), staging, codec=DENSE_CODEC)
     repeated = staged.groupBy(*ORDER_KEY).count().where("count > 1")
     if repeated.isEmpty():
         return staged.select(columns)

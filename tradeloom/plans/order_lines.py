@@ -106,19 +106,19 @@ def described_lines(shop: Shop) -> DataFrame:
     return join_variant_product(shop["line_item"], shop["product_variant"], shop["product"])
 
 
-def with_lines(headers: DataFrame, lines: DataFrame, shop: Shop) -> DataFrame:
+def with_lines(headers: DataFrame, lines: DataFrame, shop: Shop, spread: bool = True) -> DataFrame:
     """Expand rows of ``order_headers`` to their ``described_lines``, which adds the rest of the fact's columns."""
     derived = {
         "size": F.col("description"),
         "quantity": F.col("quantity").cast("bigint"),
         "line_item_amount": line_amount(F.col("unit_price"), F.col("quantity")),
     }
-    return join_lines(headers, lines, shop).withColumns(derived)
+    return join_lines(headers, lines, shop, spread).withColumns(derived)
 
 
-def with_cleaned_lines(headers: DataFrame, lines: DataFrame, shop: Shop) -> DataFrame:
+def with_cleaned_lines(headers: DataFrame, lines: DataFrame, shop: Shop, spread: bool = True) -> DataFrame:
     """``with_lines`` with all values cleaned, those of a header once and not on each of its lines."""
-    rows = with_lines(clean_values(headers, ORDER_CLEANING), lines, shop)
+    rows = with_lines(clean_values(headers, ORDER_CLEANING), lines, shop, spread)
     return clean_strings(rows, set(ORDER_CLEANING.texts) - set(headers.columns))
 
 
@@ -205,7 +205,12 @@ def join_variant_product(lines: DataFrame, variants: DataFrame, products: DataFr
     )
 
 
-def join_lines(orders: DataFrame, lines: DataFrame, shop: Shop) -> DataFrame:
-    """One row per order and line, and one with null line columns for an order that has no line in the shop."""
+def join_lines(orders: DataFrame, lines: DataFrame, shop: Shop, spread: bool = True) -> DataFrame:
+    """One row per order and line, and one with null line columns for an order that has no line in the shop.
+
+    With ``spread``, several tasks can share one order. Without it, lines partitioned by order need no further shuffle.
+    """
     by_order = lines.withColumnRenamed("id", "line_id").withColumnRenamed("order_id", "id")
+    if not spread:
+        return orders.dropna(subset="id").join(by_order, "id", "left")
     return expand_children(orders, by_order, "id", shop["shop_order"], shop["line_item"].selectExpr("order_id AS id"))

@@ -26,7 +26,7 @@ from tradeloom.functions.times import month_start
 from tradeloom.operators.dedup import latest_per_key
 from tradeloom.operators.joins import broadcast_if_light, fits_broadcast
 from tradeloom.operators.keyed import align_by_name, match_keys, require_primary_key
-from tradeloom.workspace import materialize, new_scratch
+from tradeloom.workspace import DENSE_CODEC, materialize, new_scratch
 
 # Layers are folded into what lies below them once they reach this share of its bytes. So their number, and how often
 # a row is rewritten, grow only with the logarithm of the table's size.
@@ -311,7 +311,7 @@ class Table:
                 rows = rows.unionByName(already_grouped.withColumn(name, value))
         if self.sort_by:
             rows = rows.sortWithinPartitions(*folder_columns, *self.sort_by)
-        rows.write.partitionBy(folder_columns).parquet(f"{self.path}/{root}")
+        rows.write.partitionBy(folder_columns).parquet(f"{self.path}/{root}", compression=DENSE_CODEC)
         return self._folders_of(root, version)
 
     def _folders_of(self, root: str, version: Version) -> list[str]:
