@@ -46,3 +46,10 @@ def test_spreading_huge_orders_changes_no_row(monkeypatch, scratch):
     together = rows_of(staged(WORKED_EXAMPLE, scratch))
     monkeypatch.setattr(batches, "MAX_LINES_TOGETHER", 2)
     assert rows_of(staged(WORKED_EXAMPLE, scratch)) == together
+
+
+def test_a_feed_shuffles_only_the_rows_that_it_changes(spark, scratch):
+    shop = shop_of({"line_item": bulky_lines(), "line_item_change": [{"change_id": 1, "id": "l1", "removed": True}]})
+    lines = with_feeds_applied(shop, feeds_of(shop, ["line_item"]))["line_item"]
+    assert bytes_shuffled(spark, lines.collect) < FEW_BYTES
+    assert lines.count() == ROWS - 1

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.operators.joins import skew_join
+from tradeloom.operators.sieve import sift
 from tradeloom.plans.order_changes import apply_changes
 from tradeloom.sources.schemas import CHANGE_FEEDS
 from tradeloom.sources.shop import Shop
@@ -38,8 +39,13 @@ def feeds_of(shop: Shop, tables: Iterable[str] = CHANGE_FEEDS) -> Feeds:
 
 
 def with_feeds_applied(shop: Shop, feeds: Feeds) -> Shop:
-    """The shop with every changed row replaced, added or removed by its last change."""
-    return shop.replacing(**{table: apply_changes(shop[table], changes) for table, changes in feeds.items()})
+    """The shop with every changed row replaced, added or removed by its last change. Hardly any other is shuffled."""
+
+    def applied(rows: DataFrame, changes: DataFrame) -> DataFrame:
+        suspected, cleared = sift(rows, changes.select("id"))
+        return cleared.unionByName(apply_changes(suspected, changes))
+
+    return shop.replacing(**{table: applied(shop[table], changes) for table, changes in feeds.items()})
 
 
 def orders_touched_by(shop: Shop, feeds: Feeds) -> DataFrame:
@@ -57,6 +63,9 @@ def _touched_values(shop: Shop, feeds: Feeds, table: str, column: str) -> DataFr
 
     def in_rows_with(link: str, values: DataFrame) -> DataFrame:
         rows = shop[table].select(F.col(link).alias("link"), column)
+        if table == "line_item":
+            # Lines far outnumber the values that are sought in them.
+            rows, _ = sift(rows, values.toDF("link"))
         return skew_join(rows, values.toDF("link"), "link", "left_semi").select(column)
 
     found = []
