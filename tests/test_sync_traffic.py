@@ -53,3 +53,29 @@ def test_a_feed_shuffles_only_the_rows_that_it_changes(spark, scratch):
     lines = with_feeds_applied(shop, feeds_of(shop, ["line_item"]))["line_item"]
     assert bytes_shuffled(spark, lines.collect) < FEW_BYTES
     assert lines.count() == ROWS - 1
+
+
+def test_narrowing_to_a_heavy_batch_shuffles_keys_alone(spark, scratch):
+    shop = shop_of(trading_tables(*(order(number, "2024-01-15") for number in range(100)), line_item=bulky_lines()))
+
+    def narrow():
+        assert len(narrow_to_orders(shop, shop["shop_order"], scratch)["line_item"].collect()) == 100
+
+    assert bytes_shuffled(spark, narrow) < FEW_BYTES
+
+
+def bytes_shuffled_by_a_heavy_upsert(table):
+    schema = "key int, created timestamp_ntz, value string"
+    table.replace(frame(schema, [(key, "2024-01-15", bulky(key)) for key in range(ROWS)]))
+
+    def upsert_and_read():
+        assert table.upsert(frame(schema, [(key, "2024-01-15", "new") for key in range(100)])) == 100
+        values = {row.key: row.value for row in table.read().collect()}
+        assert values == {key: "new" if key < 100 else bulky(key) for key in range(ROWS)}
+        assert table.read().count() == ROWS
+
+    return bytes_shuffled(table.spark, upsert_and_read)
+
+
+def test_the_rows_below_a_heavy_layer_are_not_shuffled(spark, scratch):
+    assert bytes_shuffled_by_a_heavy_upsert(Table(spark, scratch.path, key=["key"])) < FEW_BYTES

@@ -12,6 +12,7 @@ from tradeloom.operators.dedup import latest_per_key
 from tradeloom.operators.filters import changed_since
 from tradeloom.operators.joins import fits_broadcast, skew_join
 from tradeloom.operators.keyed import match_keys
+from tradeloom.operators.sieve import split_by_keys
 from tradeloom.sources.schemas import ORDER_LINKS, PAYMENT_TABLES
 from tradeloom.sources.shop import Shop
 from tradeloom.workspace import materialize
@@ -71,8 +72,8 @@ def changed_orders(shop: Shop, since: datetime, touched_by: Iterable[str] = ())
 def narrow_to_orders(shop: Shop, orders: DataFrame, staging: ScratchFolder) -> Shop:
     """The shop with only the given orders and the rows that hang off them, so that a batch joins and parses no others.
 
-    If the orders' keys are light enough to broadcast, the large tables are cut down while they are scanned. For a
-    heavier batch that takes one shuffle each, and what remains is staged so that it never takes a second.
+    The large tables are cut down while they are scanned: by the orders' keys if those are light enough to broadcast,
+    and otherwise by a staged filter and the list of its mistakes, which take a shuffle of keys alone.
     """
     is_light = fits_broadcast(orders.select("id", "cart_id", "customer_id"))
 
@@ -80,6 +81,6 @@ def narrow_to_orders(shop: Shop, orders: DataFrame, staging: ScratchFolder) -> S
         keys = orders.select(F.col(order_column).alias(column))
         if is_light:
             return shop[table].join(F.broadcast(keys), column, "left_semi")
-        return materialize(skew_join(shop[table], keys.distinct(), column, "left_semi"), staging)
+        return split_by_keys(shop[table], keys.dropna(), staging)[0]
 
     return shop.replacing(shop_order=orders, **{table: linked(table, *link) for table, link in ORDER_LINKS.items()})

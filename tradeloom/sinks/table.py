@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradeloom.errors import SchemaMismatch
-from tradeloom.folders import Folder
+from tradeloom.folders import Folder, ScratchFolder
 from tradeloom.functions.times import month_start
 from tradeloom.operators.dedup import latest_per_key
 from tradeloom.operators.joins import broadcast_if_light, fits_broadcast
 from tradeloom.operators.keyed import align_by_name, match_keys, require_primary_key
+from tradeloom.operators.sieve import match_null_safe, split_by_keys
 from tradeloom.workspace import DENSE_CODEC, materialize, new_scratch
 
 # Layers are folded into what lies below them once they reach this share of its bytes. So their number, and how often
@@ -103,20 +104,25 @@ class Table:
         return self.current().schema is not None
 
     def read(
-        self, version: Version | None = None, matching: DataFrame | None = None, key_filter: Column | str = "true"
+        self,
+        version: Version | None = None,
+        matching: DataFrame | None = None,
+        key_filter: Column | str = "true",
+        scratch: ScratchFolder | None = None,
     ) -> DataFrame:
-        """The rows of the current version, or of an earlier one or a draft. Light layers cost them no shuffle.
+        """The rows of the current version, or of an earlier one or a draft. Heavy layers cost a shuffle of keys.
 
         With ``matching``, only those that equal one of its rows in its columns, null being equal to null. They are
         picked out before anything else, so no other stored row is shuffled if ``matching`` is broadcast.
-        ``key_filter`` is a condition on key columns alone, which reaches the scan of every layer.
+        ``key_filter`` is a condition on key columns alone, which reaches the scan of every layer. With a
+        ``scratch`` folder, which must outlive the result, the keys of heavy layers are matched only once.
         """
         version = version or self.current()
         if version.schema is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
 
         def wanted(rows: DataFrame) -> DataFrame:
-            return rows if matching is None else _match_null_safe(rows, matching, "left_semi")
+            return rows if matching is None else match_null_safe(rows, matching, "left_semi")
 
         below = wanted(self._scan(version.folders, StructType.fromJson(version.schema)).where(key_filter))
         if not version.layers:
@@ -128,7 +134,10 @@ class Table:
         newest = latest_per_key(changes, version.key, ["_layer"]) if len(version.layers) > 1 else changes
         above = newest.where("NOT _deleted").select(below.columns)
         keys = changes.select(*version.key)
-        unchanged = _match_null_safe(below, broadcast_if_light(keys) if matching is None else keys, "left_anti")
+        if matching is None:
+            _, unchanged = split_by_keys(below, keys, scratch)
+        else:
+            unchanged = match_null_safe(below, keys, "left_anti")
         return unchanged.union(above if is_by_key else wanted(above))
 
     def ensure(self, schema: StructType, key: Sequence[str] = ()) -> None:
@@ -272,7 +281,8 @@ class Table:
         return replace(base, layers=layers)
 
     def _flattened(self, version: Version) -> Version:
-        return replace(version, folders=self._write(self.read(version), version), layers=())
+        with ScratchFolder(self.spark, self.path) as scratch:
+            return replace(version, folders=self._write(self.read(version, scratch=scratch), version), layers=())
 
     def _rewritten(self, base: Version, added: DataFrame, removed: DataFrame) -> tuple[Version, int]:
         """Rewrite the partitions that gain or lose a row; a table without any is one."""
@@ -328,11 +338,6 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def _match_null_safe(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-    agrees = [F.expr(f"stored.`{name}` <=> other.`{name}`") for name in others.columns]
-    return rows.alias("stored").join(others.alias("other"), agrees, how)
-
-
 def _record_name(number: int) -> str:
     return f"{number:010d}.json"
 
