@@ -79,3 +79,8 @@ def bytes_shuffled_by_a_heavy_upsert(table):
 
 def test_the_rows_below_a_heavy_layer_are_not_shuffled(spark, scratch):
     assert bytes_shuffled_by_a_heavy_upsert(Table(spark, scratch.path, key=["key"])) < FEW_BYTES
+
+
+def test_the_rows_that_a_heavy_batch_leaves_in_a_month_are_not_shuffled(spark, scratch):
+    table = Table(spark, scratch.path, DatePartitioning("month", "created", "month"), key=["key"])
+    assert bytes_shuffled_by_a_heavy_upsert(table) < FEW_BYTES

@@ -24,7 +24,7 @@ from tradeloom.errors import SchemaMismatch
 from tradeloom.folders import Folder, ScratchFolder
 from tradeloom.functions.times import month_start
 from tradeloom.operators.dedup import latest_per_key
-from tradeloom.operators.joins import broadcast_if_light, fits_broadcast
+from tradeloom.operators.joins import broadcast_if_light
 from tradeloom.operators.keyed import align_by_name, match_keys, require_primary_key
 from tradeloom.operators.sieve import match_null_safe, split_by_keys
 from tradeloom.workspace import DENSE_CODEC, materialize, new_scratch
@@ -212,7 +212,8 @@ class Table:
             return replace(base, folders=self._write(added, base)), 0
         leaving = added.select(*base.key) if removed is None else removed.dropna()
         if base.partitioning or not base.key:
-            return self._rewritten(base, added, leaving)
+            with ScratchFolder(self.spark, self.path) as scratch:
+                return self._rewritten(base, added, leaving, scratch)
         stale = self.read(base, matching=broadcast_if_light(leaving)).select(*base.key)
         if removed is None:
             return self._layered(base, added), stale.count()
@@ -284,18 +285,18 @@ class Table:
         with ScratchFolder(self.spark, self.path) as scratch:
             return replace(version, folders=self._write(self.read(version, scratch=scratch), version), layers=())
 
-    def _rewritten(self, base: Version, added: DataFrame, removed: DataFrame) -> tuple[Version, int]:
+    def _rewritten(
+        self, base: Version, added: DataFrame, removed: DataFrame, scratch: ScratchFolder
+    ) -> tuple[Version, int]:
         """Rewrite the partitions that gain or lose a row; a table without any is one."""
-        is_light = fits_broadcast(removed)
-        removed = F.broadcast(removed) if is_light else removed
         partition = base.by_date.folder_name if base.partitioning else F.lit("")
-        stale = self.read(base, matching=removed)
+        stale = self.read(base, matching=broadcast_if_light(removed))
         changes = stale.select(partition, F.lit(1)).union(added.select(partition, F.lit(0))).toDF("name", "lost")
         losses = dict(changes.groupBy("name").sum("lost").collect())
         untouched = [f for f in base.folders if base.partitioning and _last_segment(f) not in losses]
         touched = replace(base, folders=sorted(set(base.folders) - set(untouched)))
-        _, kept = match_keys(self.read(touched), removed, removed.columns)
-        if base.partitioning and is_light:
+        _, kept = split_by_keys(self.read(touched), removed.dropna(), scratch)
+        if base.partitioning:
             # The kept rows go from file to file without a shuffle, which leaves them grouped by partition.
             written = self._write(added, base, already_grouped=kept)
         else:
