@@ -84,3 +84,18 @@ def test_the_rows_below_a_heavy_layer_are_not_shuffled(spark, scratch):
 def test_the_rows_that_a_heavy_batch_leaves_in_a_month_are_not_shuffled(spark, scratch):
     table = Table(spark, scratch.path, DatePartitioning("month", "created", "month"), key=["key"])
     assert bytes_shuffled_by_a_heavy_upsert(table) < FEW_BYTES
+
+
+def bulky_fact(**columns):
+    rows = [{"order_id": number, "variant_id": "v1", "size": bulky(number), **columns} for number in range(ROWS)]
+    return frame(schema_of(TRACED_ORDER_COLUMNS), rows)
+
+
+def test_streamed_rows_meet_their_stored_versions_without_being_shuffled(spark, scratch):
+    job = OrderLineSync(spark, scratch.path, scratch.path)
+    job.warehouse.tables[ORDERS].replace(bulky_fact(change_id=5).where("order_id < 3"))
+
+    def compare():
+        assert len(job._newer_than_stored(bulky_fact(change_id=5), scratch).collect()) == ROWS - 3
+
+    assert bytes_shuffled(spark, compare) < FEW_BYTES

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tradeloom.folders import ScratchFolder
 from tradeloom.functions.times import utc_literal
 from tradeloom.operators.dedup import latest_per_key
+from tradeloom.operators.sieve import split_by_keys
 from tradeloom.plans.batches import change_batch
 from tradeloom.plans.order_changes import narrow_to_orders
 from tradeloom.plans.order_lines import ORDER_KEY
@@ -56,17 +57,19 @@ class OrderLineSync(UpsertingJob):
         # The other tables are opened anew for every batch, so that it finds the lines and payments of new orders.
         shop = narrow_to_orders(reach_shop(self.spark, self.source_dir), batch, staging)
         rows = change_batch(shop, started.since, self.rules, staging)
-        run, load = sync.write(sync.check(materialize(self._newer_than_stored(rows), staging), started, "change_id"))
+        run, load = sync.write(sync.check(self._newer_than_stored(rows, staging), started, "change_id"))
         load.publish(run)
 
     def result(self) -> DataFrame:
         return self.warehouse.read(ORDERS)
 
-    def _newer_than_stored(self, rows: DataFrame) -> DataFrame:
+    def _newer_than_stored(self, rows: DataFrame, staging: ScratchFolder) -> DataFrame:
+        """The staged rows without those that a stored change outdates, found from keys and versions alone."""
         stored = self.warehouse.orders_with_origin(matching=rows.select(*ORDER_KEY))
         rivals = stored.where("change_id IS NOT NULL").selectExpr(*ORDER_KEY, "change_id AS stored_id")
-        compared = rows.join(rivals, list(ORDER_KEY), "left")
-        return compared.where("stored_id IS NULL OR stored_id < change_id").drop("stored_id")
+        compared = rows.select(*ORDER_KEY, "change_id").join(rivals, list(ORDER_KEY))
+        outdated = materialize(compared.where("(stored_id < change_id) IS NOT TRUE").select(*ORDER_KEY), staging)
+        return split_by_keys(rows, outdated, staging)[1]
 
 
 class ChangeLanding(StreamJob):
