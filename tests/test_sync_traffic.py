@@ -99,3 +99,14 @@ def test_streamed_rows_meet_their_stored_versions_without_being_shuffled(spark,
         assert len(job._newer_than_stored(bulky_fact(change_id=5), scratch).collect()) == ROWS - 3
 
     assert bytes_shuffled(spark, compare) < FEW_BYTES
+
+
+def test_light_dimension_changes_come_to_the_stored_rows(spark, scratch):
+    shop = shop_of({"dimension_change": [(1, "shop_customer", "c1", "New Name"), (2, "product", "p1")]})
+    stored = bulky_fact(customer_id="c1", product_id="p1")
+
+    def refresh():
+        rows = refreshed_rows(stored, shop["dimension_change"], shop["shop_order"], scratch).collect()
+        assert [row.retailer_name for row in rows] == ["New Name"] * ROWS
+
+    assert bytes_shuffled(spark, refresh) < FEW_BYTES

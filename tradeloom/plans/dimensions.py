@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tradeloom.folders import ScratchFolder
 from tradeloom.functions.text import clean_text
 from tradeloom.operators.dedup import latest_per_key
-from tradeloom.operators.joins import skew_join
+from tradeloom.operators.joins import broadcast_if_light, skew_join
 from tradeloom.plans.order_lines import ORDER_CLEANING
 from tradeloom.workspace import materialize
 
@@ -28,14 +28,20 @@ def refreshed_rows(stored: DataFrame, changes: DataFrame, orders: DataFrame, sta
     def changed(table: str, key: str) -> DataFrame:
         values = (_as_in_the_fact(name, F.col(source)) for name, source in _LINEAGE[table].items())
         of_table = current.where(F.col("source_table") == table)
-        return of_table.select(F.col("id").alias(key), F.struct(*values).alias(f"new_{table}"))
+        return of_table.select(F.col("id").alias(key), *values)
+
+    def with_news(rows: DataFrame, table: str, news: DataFrame, key: str) -> DataFrame:
+        # Stored rows are wide, so they stay where they are if the changes are light enough to come to them.
+        packed = broadcast_if_light(news).select(key, F.struct(*_LINEAGE[table]).alias(f"new_{table}"))
+        return skew_join(rows, packed, key, "left")
 
     numbered = latest_per_key(orders, ["display_id"], ["updated_at", "id"])
     by_order = numbered.selectExpr("display_id AS order_id", "distributor_id")
     by_order = by_order.join(changed("distributor", "distributor_id"), "distributor_id").drop("distributor_id")
-    rows = skew_join(stored, changed("shop_customer", "customer_id"), "customer_id", "left")
-    rows = skew_join(rows, changed("product", "product_id"), "product_id", "left")
-    rows = skew_join(rows, by_order, "order_id", "left")
+    # An order's rows lie together and compress well in a shuffle by order, but not after one by anything else.
+    rows = with_news(stored, "distributor", materialize(by_order, staging), "order_id")
+    rows = with_news(rows, "shop_customer", changed("shop_customer", "customer_id"), "customer_id")
+    rows = with_news(rows, "product", changed("product", "product_id"), "product_id")
     values = {
         name: F.when(F.isnull(f"new_{table}"), F.col(name)).otherwise(F.col(f"new_{table}")[name]).alias(name)
         for table, names in _LINEAGE.items()
