@@ -39,7 +39,7 @@ def geography_rollup(fact: DataFrame) -> DataFrame:
     """Sales per city (``depth`` 2), per province (1) and in all (0)."""
     places = ["province", "city"]
     orders = fact.groupBy(*places, "order_id", "customer_id").agg(*_sales())
-    return _rollup(orders, places, [*_orders_and_retailers(), *_sales("line_amount")])
+    return _rollup(orders, places, "customer_id", "retailers", "line_amount")
 
 
 def category_rollup(fact: DataFrame, products: DataFrame) -> DataFrame:
@@ -48,8 +48,7 @@ def category_rollup(fact: DataFrame, products: DataFrame) -> DataFrame:
     Variants that have left the catalogue count under null levels.
     """
     lines = fact.join(products.select("variant_id", *CATEGORY_LEVELS), "variant_id", "left")
-    counts = [F.count_distinct("order_id").alias("order_count"), F.count_distinct("variant_id").alias("variants")]
-    return _rollup(lines, CATEGORY_LEVELS, [*counts, *_sales()])
+    return _rollup(lines, CATEGORY_LEVELS, "variant_id", "variants", "line_item_amount")
 
 
 def top_styles_by_province(fact: DataFrame, top: int = 5) -> DataFrame:
@@ -69,8 +68,23 @@ def _orders_and_retailers() -> list[Column]:
     return [F.count_distinct("order_id").alias("order_count"), F.count_distinct("customer_id").alias("retailers")]
 
 
-def _rollup(rows: DataFrame, levels: Sequence[str], measures: Sequence[Column]) -> DataFrame:
-    """A rollup whose ``depth`` tells a subtotal from a group whose name is null."""
-    depth = (len(levels) - F.bit_count(F.grouping_id())).alias("depth")
-    totals = rows.rollup(*levels).agg(depth, *measures)
+def _rollup(rows: DataFrame, levels: Sequence[str], member: str, members: str, amount: str) -> DataFrame:
+    """Orders, distinct values of ``member`` and sales. ``depth`` tells a subtotal from a group whose name is null.
+
+    An order counts on its first row in each group. Such counts add up, so the rows are reduced to one per member
+    before they are repeated for each depth, and no task keeps a set of orders.
+    """
+    in_order = Window.partitionBy("order_id").orderBy(*levels)
+    groups = {f"orders_{depth}": F.struct("order_id", *levels[:depth]) for depth in range(len(levels) + 1)}
+    firsts = {name: ~F.lag(group).over(in_order).eqNullSafe(group) for name, group in groups.items()}
+    orders = (F.count_if(F.col(name) & F.isnotnull("order_id")).alias(name) for name in groups)
+    reduced = rows.withColumns(firsts).groupBy(*levels, member).agg(*orders, *_sales(amount))
+
+    depth = len(levels) - F.bit_count(F.grouping_id())
+    totals = reduced.rollup(*levels).agg(
+        depth.alias("depth"),
+        F.get(F.array(*map(F.sum, groups)), depth).alias("order_count"),
+        F.count_distinct(member).alias(members),
+        *_sales("line_amount"),
+    )
     return totals.select("depth", *(name for name in totals.columns if name != "depth"))
