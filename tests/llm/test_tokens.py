@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import by_id, frame, odd_corpus, prose
+from tradeloom.llm import tokens
 from tradeloom.llm.token_files import Sequences, read_documents, write_token_files
 from tradeloom.llm.tokens import ID_TYPE, Encoder, tokenizer_file
 
@@ -40,6 +41,23 @@ def test_encoding_by_word_equals_encoding_whole_texts(spark, name):
     compare()
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_new_words_are_encoded_many_to_a_string_and_once_whatever_their_punctuation(spark, monkeypatch, name):
+    by_word, sent, encode = Encoder(spark, tokenizer_file(name), end_id=7), [], tokens._encode
+    monkeypatch.setattr(tokens, "_encode", lambda model, texts: sent.extend(texts.to_pylist()) or encode(model, texts))
+    by_word.encode(pa.array(["".join(f" {number}kiwi{mark}" for number in range(1000) for mark in ".,!")]))
+    assert len(sent) < 100 and "".join(sent).count("kiwi") == 1000
+
+    @given(st.lists(st.sampled_from([*FRAGMENTS, *'aZ,!="#_\0\u0338', "'ll"]), max_size=25).map("".join))
+    @settings(max_examples=500, deadline=None)
+    def compare(text):
+        expected = tokenizer.encode(text, add_special_tokens=False).ids
+        assert by_word.encode(pa.array([text]))[0].tolist() == [*expected, 7]
+
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    compare()
+
+
 def test_a_tokenizer_that_marks_its_start_gets_whole_texts(spark, tmp_path):
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     tokenizer.pre_tokenizer.add_prefix_space = True

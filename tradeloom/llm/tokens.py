@@ -1,20 +1,22 @@
 """Token ids of whole documents, from a file of the ``tokenizers`` library.
 
-Most tokenizers never merge across the space before a word, and most words recur. So texts are cut at those spaces,
-and a worker sends only the words that it has not met before through the tokenizer.
+Most tokenizers never merge across the space before a word, and most words recur. So texts are cut at those spaces
+and before a word's closing punctuation, and a worker sends only the words that it has not met before through the
+tokenizer, many to a string.
 """
 
 import os
+import string
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import chain
+from functools import cached_property, lru_cache
+from itertools import batched, chain
 from pathlib import Path
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from tradeloom.llm import arrays
 
@@ -25,10 +27,13 @@ PORTION_BYTES = 2**21
 
 _MAX_REMEMBERED_BYTES = 2**26
 _WORDS_PER_CALL = 4096
+_WORDS_PER_STRING = 64
+_SEPARATOR = "\0"
 _PROBE = "A probe,  it's 12 345 \n\n lines.\nOf (odd)\t text   é ſ 語 語 !? end "
 
 # The bytes that can begin a character of white space, and the control characters.
 _MAY_BEGIN_SPACE = [*range(0x21), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3]
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -51,15 +56,17 @@ class Encoder:
         # An added token is split off first, so the space before it does not go with it as with a word.
         added = [token.content.encode()[0] for token in tokenizer.get_added_tokens_decoder().values()]
         begins_word = ~np.isin(np.arange(256), _MAY_BEGIN_SPACE + added)
-        probe_words = _cut(pa.array([_PROBE]), begins_word)[0].cast(pa.large_string())
+        marks = _closing_marks(tokenizer)
+        probe_words = _cut(pa.array([_PROBE]), begins_word, marks)[0].cast(pa.large_string())
         same_ids = np.array_equal(_encode(tokenizer, probe_words)[0], _encode(tokenizer, pa.array([_PROBE]))[0])
         self._begins_word = begins_word & (by_word and same_ids)
+        self._marks = marks if by_word and same_ids else b""
         self._definition = spark.sparkContext.broadcast(definition)
         self._job = uuid4().hex
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts laid end to end, and the borders between the texts."""
-        words, word_offsets = _cut(texts, self._begins_word)
+        words, word_offsets = _cut(texts, self._begins_word, self._marks)
         coded = words.dictionary_encode()
         known = _memory_of(self._job, self._definition.value).ids_of(coded.dictionary)
         content, borders = arrays.bytes_of(known.take(coded.indices))
@@ -67,10 +74,42 @@ class Encoder:
         return np.insert(content.view(ID_TYPE), offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
 
+class _BulkTokenizer:
+    """Encodes many words in one string, since a string of its own costs the tokenizer about as much as a word does.
+
+    An added token stands between them, which the tokenizer splits off before it does anything else.
+    """
+
+    def __init__(self, definition: str):
+        self._definition = definition
+        self._joining = _load(definition)
+        probe = pa.array([*_PROBE.split(" "), _PROBE])
+        expected = _encode(self._joining, probe)
+        is_free = self._joining.token_to_id(_SEPARATOR) is None
+        self._joining.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
+        self._can_join = is_free and all(map(np.array_equal, self._encode_joined(probe), expected))
+
+    def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids that each word has by itself, laid end to end, and the borders between the words."""
+        if self._can_join and ord(_SEPARATOR) not in arrays.bytes_of(words)[0]:
+            return self._encode_joined(words)
+        return _encode(self._plain, words)
+
+    @cached_property
+    def _plain(self) -> Tokenizer:
+        return _load(self._definition)
+
+    def _encode_joined(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        groups = batched(words.to_pylist(), _WORDS_PER_STRING)
+        ids, _ = _encode(self._joining, pa.array([_SEPARATOR.join([*group, ""]) for group in groups], words.type))
+        ends = np.flatnonzero(ids == self._joining.token_to_id(_SEPARATOR))
+        return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
+
+
 class _WordMemory:
     """The ids of the words that a worker has met, by the words' hashes. It starts afresh when it is full."""
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: _BulkTokenizer):
         self._tokenizer = tokenizer
         self._forget()
 
@@ -88,7 +127,7 @@ class _WordMemory:
         return arrays.binaries(self._ids, self._offsets).take(entries)
 
     def _learn(self, sorted_hashes: np.ndarray, words: pa.Array) -> None:
-        ids, offsets = _encode(self._tokenizer, words)
+        ids, offsets = self._tokenizer.encode(words)
         places = np.searchsorted(self._hashes, sorted_hashes)
         self._entries = np.insert(self._entries, places, len(self._entries) + np.arange(len(words)))
         self._hashes = np.insert(self._hashes, places, sorted_hashes)
@@ -104,7 +143,7 @@ class _WordMemory:
 def _memory_of(job: str, definition: str) -> _WordMemory:
     """One memory per worker, which serves all the tasks of a job that run there."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return _WordMemory(_load(definition))
+    return _WordMemory(_BulkTokenizer(definition))
 
 
 def _load(definition: str) -> Tokenizer:
@@ -114,14 +153,36 @@ def _load(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def _cut(texts: pa.Array, begins_word: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before each space or newline that leads a word, and the number of cuts before each text."""
+def _closing_marks(tokenizer: Tokenizer) -> bytes:
+    """The punctuation that the tokenizer parts from a letter before it, and then encodes as it does by itself."""
+    if tokenizer.pre_tokenizer is None:
+        return b""
+    added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+
+    def stands_apart(mark: str) -> bool:
+        parts = [span for _, span in tokenizer.pre_tokenizer.pre_tokenize_str(f"word{mark}")]
+        pieces = ["word", f"{mark}s", mark * 2]
+        cut, whole = (_encode(tokenizer, pa.array(texts))[0] for texts in (pieces, ["".join(pieces)]))
+        return parts == [(0, 4), (4, 5)] and np.array_equal(cut, whole)
+
+    # Some tokenizers keep an apostrophe with its word before certain endings only.
+    return "".join(mark for mark in string.punctuation if mark not in f"'{added}" and stands_apart(mark)).encode()
+
+
+def _cut(texts: pa.Array, begins_word: np.ndarray, marks: bytes) -> tuple[pa.Array, np.ndarray]:
+    """The texts in pieces, and the number of pieces before each text.
+
+    A piece begins at each space or newline that leads a word, and at each of the ``marks`` that follows a letter.
+    """
     content, text_borders = arrays.bytes_of(texts)
     is_border = np.zeros(len(content) + 1, bool)
     spaces = np.flatnonzero((content[:-1] == ord(" ")) | (content[:-1] == ord("\n")))
     is_border[spaces] = begins_word[content[spaces + 1]]
     # What follows a text's last byte is another text's word.
     is_border[text_borders - 1] = False
+    is_mark = content[1:].tobytes().translate(bytes(byte in marks for byte in range(256)))
+    before_marks = np.flatnonzero(np.frombuffer(is_mark, bool))
+    is_border[before_marks + 1] = _IS_LETTER[content[before_marks]]
     is_border[text_borders] = True
     borders = np.flatnonzero(is_border)
     return arrays.binaries(content, borders), np.searchsorted(borders, text_borders)
