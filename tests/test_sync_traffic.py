@@ -1,15 +1,19 @@
 """Rows that a sync has no use for, or only passes on, stay out of its shuffles."""
 
+from functools import partial
+
 import pytest
 
 from tests.compare import rows_of
 from tests.shops import WORKED_EXAMPLE, bulky, frame, order, shop_of, trading_tables
 from tests.shuffles import bytes_shuffled
+from tradeloom.audits.changes import table_drift
 from tradeloom.operators.joins import BROADCAST_SETTING
 from tradeloom.plans import batches
 from tradeloom.plans.dimensions import refreshed_rows
 from tradeloom.plans.feeds import feeds_of, with_feeds_applied
 from tradeloom.plans.order_changes import narrow_to_orders
+from tradeloom.plans.order_lines import ORDER_KEY, order_fact
 from tradeloom.plans.rules import DEFAULT_RULES, START_OF_HISTORY
 from tradeloom.sinks.table import DatePartitioning, Table
 from tradeloom.streaming.orders import OrderLineSync
@@ -110,3 +114,38 @@ def test_light_dimension_changes_come_to_the_stored_rows(spark, scratch):
         assert [row.retailer_name for row in rows] == ["New Name"] * ROWS
 
     assert bytes_shuffled(spark, refresh) < FEW_BYTES
+
+
+def test_drift_is_found_without_shuffling_the_values(spark, scratch):
+    def compare():
+        drift = table_drift(bulky_fact(quantity=1), bulky_fact(quantity=2), ORDER_KEY)
+        assert rows_of(drift, "drift") == [("stale",)] * ROWS
+
+    assert bytes_shuffled(spark, compare) < FEW_BYTES
+
+
+def test_drift_sees_values_that_change_columns_but_not_a_wider_type(spark):
+    stored = [(1, "a", None, 5), (2, "ab", "c", 5), (3, "", "c", 5), (4, "a", None, 5)]
+    rebuilt = [(1, None, "a", 5), (2, "a", "bc", 5), (3, None, "c", 5), (4, "a", None, 5)]
+    target = frame("key int, city string, province string, quantity int", stored)
+    rebuild = frame("key int, city string, province string, quantity bigint", rebuilt)
+    assert rows_of(table_drift(target, rebuild, ["key"])) == [(1, "stale"), (2, "stale"), (3, "stale")]
+
+
+def test_a_staged_fact_equals_the_unstaged_one(scratch):
+    shop = shop_of(WORKED_EXAMPLE)
+    assert rows_of(order_fact(shop, extract=partial(batches.order_batch, staging=scratch))) == rows_of(order_fact(shop))
+
+
+def test_the_lowest_of_several_layers_is_not_shuffled(spark, scratch):
+    table, expected = Table(spark, scratch.path, key=["key"]), {}
+    for size in (3 * ROWS, ROWS, 10, 1):
+        batch = {key: bulky(size * 1000 + key) for key in range(size)}
+        table.upsert(frame("key int, value string", list(batch.items())))
+        expected |= batch
+    assert len(table.current().layers) == 3
+
+    def read():
+        assert sorted(table.read().collect()) == sorted(expected.items())
+
+    assert bytes_shuffled(spark, read) < FEW_BYTES

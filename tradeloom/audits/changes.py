@@ -22,8 +22,16 @@ def upsert_change_feed(target: DataFrame, batch: DataFrame, keys: Sequence[str])
 def table_drift(target: DataFrame, rebuild: DataFrame, keys: Sequence[str], show: Sequence[str] = ()) -> DataFrame:
     """The keys that a maintained table is ``missing``, has ``extra`` or holds ``stale``, compared with a rebuild.
 
-    The columns in ``show`` come from the rebuild, or from the target for an extra key.
+    The columns in ``show`` come from the rebuild, or from the target for an extra key. The others travel as a
+    fingerprint of two 64-bit hashes, so the comparison costs the same however wide the rows are.
     """
+    compared = sorted(set(rebuild.columns) - set(keys))
+    # Equal values hash alike only within one type, and a hash skips nulls, so their places are hashed too.
+    common_types = target.select(compared).union(rebuild.select(compared)).schema
+    parts = [part for field in common_types for part in (F.isnull(field.name), F.col(field.name).cast(field.dataType))]
+    hashes = [F.xxhash64(F.lit(seed), *parts).alias(f"_hash_{seed}") for seed in range(2)]
+    target, rebuild = (side.select(*keys, *show, *hashes) for side in (target, rebuild))
+
     drift = F.when(F.isnull("before"), "missing").when(F.isnull("after"), "extra").when(F.size("changed") > 0, "stale")
     values = [F.coalesce("after", "before")[name].alias(name) for name in show]
     return compare_by_key(target, rebuild, keys).select(*keys, drift.alias("drift"), *values).dropna(subset="drift")

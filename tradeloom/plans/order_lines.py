@@ -4,7 +4,7 @@ Everything known per order, its header, is joined, computed and cleaned before t
 known per line is joined before the header widens them. JSON is reduced to the one wanted value before any shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -78,9 +78,17 @@ def cleaned_order_lines(shop: Shop, since: datetime = START_OF_HISTORY, rules: S
     return latest_per_key(rows, ORDER_KEY, ORDER_CLEANING.last_by).select(*ORDER_COLUMNS)
 
 
-def order_fact(shop: Shop, since: datetime = START_OF_HISTORY, rules: ShopRules = DEFAULT_RULES) -> DataFrame:
-    """The rows that a sync from ``since`` would load, without storing anything."""
-    return cleaned_order_lines(shop, since, rules).where("variant_id IS NOT NULL")
+def order_fact(
+    shop: Shop,
+    since: datetime = START_OF_HISTORY,
+    rules: ShopRules = DEFAULT_RULES,
+    extract: Callable[[Shop, datetime, ShopRules], DataFrame] = cleaned_order_lines,
+) -> DataFrame:
+    """The rows that a sync from ``since`` would load, by default without storing anything.
+
+    A reader of all columns shuffles far less with a staged ``extract`` of the same rows, such as ``order_batch``.
+    """
+    return extract(shop, since, rules).where("variant_id IS NOT NULL").select(*ORDER_COLUMNS)
 
 
 def order_headers(shop: Shop, payments: DataFrame, since: datetime, rules: ShopRules) -> DataFrame:

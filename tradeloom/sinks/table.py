@@ -131,7 +131,12 @@ class Table:
         is_by_key = matching is not None and set(matching.columns) <= set(version.key)
         layers = self._scan_layers(version).where(key_filter)
         changes = wanted(layers) if is_by_key else layers
-        newest = latest_per_key(changes, version.key, ["_layer"]) if len(version.layers) > 1 else changes
+        if len(version.layers) == 1:
+            newest = changes
+        elif matching is None:
+            newest = self._newest_changes(version, key_filter, scratch)
+        else:
+            newest = latest_per_key(changes, version.key, ["_layer"])
         above = newest.where("NOT _deleted").select(below.columns)
         keys = changes.select(*version.key)
         if matching is None:
@@ -312,6 +317,15 @@ class Table:
         schema = StructType.fromJson(version.schema).add("_deleted", "boolean").add("_layer", "long")
         return self._scan(version.layers, schema)
 
+    def _newest_changes(self, version: Version, key_filter: Column | str, scratch: ScratchFolder | None) -> DataFrame:
+        """Each key's last change in several layers. The lowest outweighs all others, and is not shuffled."""
+        lowest, upper = (
+            self._scan_layers(replace(version, layers=layers)).where(key_filter)
+            for layers in (version.layers[:1], version.layers[1:])
+        )
+        _, unchanged = split_by_keys(lowest, upper.select(*version.key), scratch)
+        return unchanged.union(latest_per_key(upper, version.key, ["_layer"]) if len(version.layers) > 2 else upper)
+
     def _write(self, rows: DataFrame, version: Version, already_grouped: DataFrame | None = None) -> list[str]:
         root, folder_columns = f"data/{uuid4().hex}", []
         if version.partitioning:

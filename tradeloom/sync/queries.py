@@ -6,7 +6,7 @@ The folder's ``shop_order`` is the order table as of ``SNAPSHOT_AT``, and its ``
 
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from tradeloom.functions.money import sum_money
 from tradeloom.functions.numbers import sum_or_zero
 from tradeloom.functions.times import utc_literal
 from tradeloom.operators.filters import changed_since
+from tradeloom.plans.batches import order_batch
 from tradeloom.plans.feeds import feeds_of, with_feeds_applied
 from tradeloom.plans.order_changes import latest_changes, with_changes_applied, with_payments_until
 from tradeloom.plans.order_lines import ORDER_KEY, order_fact
@@ -78,7 +79,9 @@ def sync_orders_repair(spark: SparkSession, source_dir: str) -> DataFrame:
     shop, target = open_shop(spark, source_dir), _new_warehouse(spark)
     _load_snapshot_then_changes(shop, target)
     later = with_changes_applied(shop)
-    require_success(jobs.reload_orders(later, target, table_drift(target.read(ORDERS), order_fact(later), ORDER_KEY)))
+    with target.new_staging() as staging:
+        rebuild = order_fact(later, extract=partial(order_batch, staging=staging))
+        require_success(jobs.reload_orders(later, target, table_drift(target.read(ORDERS), rebuild, ORDER_KEY)))
     return target.read(ORDERS)
 
 
