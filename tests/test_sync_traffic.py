@@ -12,7 +12,7 @@ from tradeloom.operators.joins import BROADCAST_SETTING
 from tradeloom.plans import batches
 from tradeloom.plans.dimensions import refreshed_rows
 from tradeloom.plans.feeds import feeds_of, with_feeds_applied
-from tradeloom.plans.order_changes import narrow_to_orders
+from tradeloom.plans.order_changes import narrow_to_orders, with_changes_applied
 from tradeloom.plans.order_lines import ORDER_KEY, order_fact
 from tradeloom.plans.rules import DEFAULT_RULES, START_OF_HISTORY
 from tradeloom.sinks.table import DatePartitioning, Table
@@ -149,3 +149,30 @@ def test_the_lowest_of_several_layers_is_not_shuffled(spark, scratch):
         assert sorted(table.read().collect()) == sorted(expected.items())
 
     assert bytes_shuffled(spark, read) < FEW_BYTES
+
+
+def numbered(spark, first, end, value):
+    return spark.range(first, end).selectExpr("id AS key", "id DIV 2 AS pair", f"'{value}' AS value")
+
+
+def test_a_heavy_batch_as_large_as_its_table_is_written_once(spark, scratch):
+    table = Table(spark, scratch.path, key=["key"])
+    table.replace(numbered(spark, 0, 300, "old"))
+    first_load = [f"{table.path}/{folder}" for folder in table.current().folders]
+    assert table.upsert(numbered(spark, 100, 400, "new")) == 200
+    assert table.unused_folders() == first_load
+    assert rows_of(table.read()) == rows_of(numbered(spark, 0, 100, "old").union(numbered(spark, 100, 400, "new")))
+
+
+def bulky_orders():
+    return [
+        {"id": f"o{number}", "display_id": number, "cart_id": f"k{number}", "ts_order_status": bulky(number)}
+        for number in range(ROWS)
+    ]
+
+
+def test_orders_without_a_change_are_not_shuffled(spark, scratch):
+    shop = shop_of({"shop_order": bulky_orders(), "order_change": [{"change_id": 1, "id": "o0", "display_id": ROWS}]})
+    orders = with_changes_applied(shop)["shop_order"]
+    assert bytes_shuffled(spark, orders.collect) < FEW_BYTES
+    assert sorted(row.display_id for row in orders.collect()) == list(range(1, ROWS + 1))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.operators.joins import skew_join
 from tradeloom.operators.sieve import sift
-from tradeloom.plans.order_changes import apply_changes
+from tradeloom.plans.order_changes import apply_changes_in_place
 from tradeloom.sources.schemas import CHANGE_FEEDS
 from tradeloom.sources.shop import Shop
 
@@ -40,12 +40,7 @@ def feeds_of(shop: Shop, tables: Iterable[str] = CHANGE_FEEDS) -> Feeds:
 
 def with_feeds_applied(shop: Shop, feeds: Feeds) -> Shop:
     """The shop with every changed row replaced, added or removed by its last change. Hardly any other is shuffled."""
-
-    def applied(rows: DataFrame, changes: DataFrame) -> DataFrame:
-        suspected, cleared = sift(rows, changes.select("id"))
-        return cleared.unionByName(apply_changes(suspected, changes))
-
-    return shop.replacing(**{table: applied(shop[table], changes) for table, changes in feeds.items()})
+    return shop.replacing(**{table: apply_changes_in_place(shop[table], changes) for table, changes in feeds.items()})
 
 
 def orders_touched_by(shop: Shop, feeds: Feeds) -> DataFrame:

@@ -12,7 +12,7 @@ from tradeloom.operators.dedup import latest_per_key
 from tradeloom.operators.filters import changed_since
 from tradeloom.operators.joins import fits_broadcast, skew_join
 from tradeloom.operators.keyed import match_keys
-from tradeloom.operators.sieve import split_by_keys
+from tradeloom.operators.sieve import sift, split_by_keys
 from tradeloom.sources.schemas import ORDER_LINKS, PAYMENT_TABLES
 from tradeloom.sources.shop import Shop
 from tradeloom.workspace import materialize
@@ -31,12 +31,22 @@ def apply_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
     return unchanged.unionByName(written.select(rows.columns))
 
 
-def with_changes_applied(shop: Shop, arrived_by: datetime | None = None) -> Shop:
-    """The shop with every order replaced or added by its last change, or its last to arrive by the given time."""
+def apply_changes_in_place(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """``apply_changes`` for a large table, of which hardly any row is shuffled unless it changes."""
+    suspected, cleared = sift(rows, changes.select("id"))
+    return cleared.unionByName(apply_changes(suspected, changes))
+
+
+def with_changes_applied(shop: Shop, arrived_by: datetime | None = None, in_place: bool = True) -> Shop:
+    """The shop with every order replaced or added by its last change, or its last to arrive by the given time.
+
+    ``in_place`` keeps the other orders out of the shuffle. That takes a filter, which a reader of few can do without.
+    """
     changes = shop["order_change"]
     if arrived_by:
         changes = changes.where(F.col("arrived_at") <= utc_literal(arrived_by))
-    return shop.replacing(shop_order=apply_changes(shop["shop_order"], changes))
+    apply = apply_changes_in_place if in_place else apply_changes
+    return shop.replacing(shop_order=apply(shop["shop_order"], changes))
 
 
 def narrow_to_feed(shop: Shop, since: datetime, staging: ScratchFolder) -> tuple[Shop, Shop]:

@@ -19,7 +19,7 @@ def order_lines_extract(spark: SparkSession, source_dir: str, since: datetime =
 
 def order_lines(spark: SparkSession, source_dir: str, since: datetime = SNAPSHOT_AT) -> DataFrame:
     """The raw extract that an incremental run sees once the change feed has been applied to the orders."""
-    return fact.order_lines(with_changes_applied(open_shop(spark, source_dir)), since)
+    return fact.order_lines(with_changes_applied(open_shop(spark, source_dir), in_place=False), since)
 
 
 def project_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from tradeloom.errors import SchemaMismatch
 from tradeloom.folders import Folder, ScratchFolder
 from tradeloom.functions.times import month_start
 from tradeloom.operators.dedup import latest_per_key
-from tradeloom.operators.joins import broadcast_if_light
+from tradeloom.operators.joins import broadcast_if_light, fits_broadcast
 from tradeloom.operators.keyed import align_by_name, match_keys, require_primary_key
 from tradeloom.operators.sieve import match_null_safe, split_by_keys
 from tradeloom.workspace import DENSE_CODEC, materialize, new_scratch
@@ -219,7 +219,10 @@ class Table:
         if base.partitioning or not base.key:
             with ScratchFolder(self.spark, self.path) as scratch:
                 return self._rewritten(base, added, leaving, scratch)
-        stale = self.read(base, matching=broadcast_if_light(leaving)).select(*base.key)
+        is_light = fits_broadcast(leaving)
+        if removed is None and not is_light and self._would_fold(base, added):
+            return self._overwritten(base, added)
+        stale = self.read(base, matching=F.broadcast(leaving) if is_light else leaving).select(*base.key)
         if removed is None:
             return self._layered(base, added), stale.count()
         with new_scratch(self.spark) as scratch:
@@ -290,6 +293,15 @@ class Table:
         with ScratchFolder(self.spark, self.path) as scratch:
             return replace(version, folders=self._write(self.read(version, scratch=scratch), version), layers=())
 
+    def _would_fold(self, base: Version, upserts: DataFrame) -> bool:
+        return upserts.count() >= FOLD_SHARE * self.read(replace(base, layers=())).count()
+
+    def _overwritten(self, base: Version, upserts: DataFrame) -> tuple[Version, int]:
+        """Fold a batch in without making a layer of it first, so that it is matched and written only once."""
+        with ScratchFolder(self.spark, self.path) as scratch:
+            stale, kept = split_by_keys(self.read(base, scratch=scratch), upserts.select(*base.key), scratch)
+            return replace(base, folders=self._write(kept.unionByName(upserts), base), layers=()), stale.count()
+
     def _rewritten(
         self, base: Version, added: DataFrame, removed: DataFrame, scratch: ScratchFolder
     ) -> tuple[Version, int]:
