@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import rows_of
 from tests.shops import WORKED_EXAMPLE, bulky, frame, order, shop_of, trading_tables
-from tests.shuffles import bytes_shuffled
+from tests.shuffles import bytes_shuffled, rows_read
 from tradeloom.audits.changes import table_drift
 from tradeloom.operators.joins import BROADCAST_SETTING
 from tradeloom.plans import batches
@@ -17,8 +17,9 @@ from tradeloom.plans.order_lines import ORDER_KEY, order_fact
 from tradeloom.plans.rules import DEFAULT_RULES, START_OF_HISTORY
 from tradeloom.sinks.table import DatePartitioning, Table
 from tradeloom.streaming.orders import OrderLineSync
-from tradeloom.sync.warehouse import ORDERS, TRACED_ORDER_COLUMNS, schema_of
-from tradeloom.workspace import new_scratch
+from tradeloom.sync.orders import OrderSync
+from tradeloom.sync.warehouse import ORDERS, TRACED_ORDER_COLUMNS, FileWarehouse, schema_of
+from tradeloom.workspace import materialize, new_scratch
 
 ROWS = 300
 # A tenth of what so many bulky rows take.
@@ -176,3 +177,23 @@ def test_orders_without_a_change_are_not_shuffled(spark, scratch):
     orders = with_changes_applied(shop)["shop_order"]
     assert bytes_shuffled(spark, orders.collect) < FEW_BYTES
     assert sorted(row.display_id for row in orders.collect()) == list(range(1, ROWS + 1))
+
+
+def lines_of_one_order_each(spark, count):
+    columns = ["concat('l', id) AS id", "concat('o', id) AS order_id", "'v1' AS variant_id", "'M' AS description"]
+    return spark.range(count).selectExpr(*columns, "1 AS quantity", "100L AS unit_price")
+
+
+def stage_first_order_again(spark, shop, scratch):
+    sync = OrderSync(FileWarehouse(spark, scratch.path))
+    return sync.stage_again(shop, frame("order_id bigint", [(1,), (None,)]), sync.begin(), scratch)
+
+
+def test_a_reload_reads_the_table_of_lines_once(spark, scratch):
+    lines = materialize(lines_of_one_order_each(spark, 10_000), scratch)
+    shop = shop_of(trading_tables(order(1, "2024-01-15"))).replacing(line_item=lines)
+
+    def reload():
+        assert stage_first_order_again(spark, shop, scratch).run.rows_synced == 1
+
+    assert rows_read(spark, reload) < 11_000

@@ -19,7 +19,7 @@ from tradeloom.sources.shop import Shop
 from tradeloom.sync.log import Clock, SyncRun, utc_now
 from tradeloom.sync.policy import DEFAULT_POLICY, OnNullKey, Replace, SyncPolicy
 from tradeloom.sync.warehouse import ORDERS, TRACED_ORDER_COLUMNS, PendingLoad, Warehouse
-from tradeloom.workspace import materialize
+from tradeloom.workspace import DENSE_CODEC, materialize
 
 
 @dataclass(frozen=True)
@@ -67,7 +67,10 @@ class OrderSync:
         """Stage the orders with these ``order_id`` values, changed or not, to replace all that is stored of them."""
         wanted = materialize(order_ids.select("order_id").distinct(), staging)
         orders = materialize(shop["shop_order"].join(wanted.toDF("display_id"), "display_id", "left_semi"), staging)
-        rows = order_batch(narrow_to_orders(shop, orders, staging), self.policy.start, self.rules, staging)
+        shop = narrow_to_orders(shop, orders, staging)
+        # A batch reads its lines several times, and each time would apply their feed anew.
+        lines = materialize(shop["line_item"], staging, codec=DENSE_CODEC)
+        rows = order_batch(shop.replacing(line_item=lines), self.policy.start, self.rules, staging)
         return replace(self.check(rows, run, "updated_at"), whole_orders=wanted)
 
     def check(self, staged: DataFrame, run: SyncRun, version: str) -> StagedBatch:
