@@ -6,9 +6,9 @@ import pytest
 
 from tests.compare import rows_of
 from tests.shops import WORKED_EXAMPLE, bulky, frame, order, shop_of, trading_tables
-from tests.shuffles import bytes_shuffled, rows_read
+from tests.shuffles import bytes_shuffled, rows_read, rows_shuffled
 from tradeloom.audits.changes import table_drift
-from tradeloom.operators.joins import BROADCAST_SETTING
+from tradeloom.operators.joins import BROADCAST_SETTING, join_lookup
 from tradeloom.plans import batches
 from tradeloom.plans.dimensions import refreshed_rows
 from tradeloom.plans.feeds import feeds_of, with_feeds_applied
@@ -197,3 +197,22 @@ def test_a_reload_reads_the_table_of_lines_once(spark, scratch):
         assert stage_first_order_again(spark, shop, scratch).run.rows_synced == 1
 
     assert rows_read(spark, reload) < 11_000
+
+
+def test_a_batch_shuffles_its_lines_once(spark, scratch):
+    lines = [(f"l{number}", "o1", "v1", "M", 1, 100) for number in range(1000)]
+    tables = trading_tables(order(1, "2024-01-15"), line_item=lines)
+    assert rows_shuffled(spark, lambda: staged(tables, scratch)) < 1200
+
+
+@pytest.mark.parametrize("entries, named", [(5, 10), (100, 5), (100, 110)])
+def test_rows_that_name_a_popular_entry_of_a_lookup_are_not_shuffled(spark, scratch, entries, named):
+    lookup = frame("key int, label string", [(key, "first") for key in [None, *range(entries)]] + [(0, "b"), (3, "b")])
+    popular = [(number % 2, bulky(number)) for number in range(ROWS)]
+    rows = frame("key int, value string", popular + [(key, "rare") for key in [None, *range(named)]])
+    expected = rows_of(rows.join(lookup, "key", "left"))
+
+    def join():
+        assert rows_of(join_lookup(rows, lookup, "key", scratch)) == expected
+
+    assert bytes_shuffled(spark, join) < FEW_BYTES

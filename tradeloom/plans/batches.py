@@ -60,12 +60,12 @@ def counted_headers(shop: Shop, since: datetime, rules: ShopRules) -> DataFrame:
     return headers.withColumn("copies", F.when(least <= most, F.col("copies"))).drop(*_SPENT_COLUMNS)
 
 
-def last_lines(headers: DataFrame, shop: Shop, spread: bool = False) -> DataFrame:
+def last_lines(headers: DataFrame, shop: Shop, spread: bool = False, staging: ScratchFolder | None = None) -> DataFrame:
     """Expand rows of ``counted_headers`` to the last line of each variant, cleaned.
 
     One shuffle by order serves both to choose the lines and to join them, unless orders are to be ``spread``.
     """
-    lines = described_lines(shop) if spread else described_lines(shop).repartition("order_id")
+    lines = described_lines(shop, staging, partition_by=None if spread else "order_id")
     # A corrupt line beats all others, so that it fails the run if its order qualifies.
     lines = lines.withColumn("is_corrupt", is_corrupt_line(F.col("unit_price"), F.col("quantity")))
     last = latest_with_totals(lines, ["order_id", "variant_id"], ["is_corrupt", "id"], {"lines": F.count("*")})
@@ -77,12 +77,12 @@ def _expanded(headers: DataFrame, shop: Shop, staging: ScratchFolder | None) ->
     lines, _ = sift(shop["line_item"].dropna(subset="order_id"), headers.selectExpr("id AS order_id"), staging)
     huge = lines.groupBy("order_id").count().where(F.col("count") > MAX_LINES_TOGETHER).select("order_id")
     if huge.isEmpty():
-        return last_lines(headers, shop.replacing(line_item=lines))
+        return last_lines(headers, shop.replacing(line_item=lines), staging=staging)
     huge = materialize(huge, staging)
     huge_headers, other_headers = split_by_keys(headers, huge.toDF("id"), staging)
     huge_lines, other_lines = split_by_keys(lines, huge, staging)
     spread = last_lines(huge_headers, shop.replacing(shop_order=huge_headers, line_item=huge_lines), spread=True)
-    return last_lines(other_headers, shop.replacing(line_item=other_lines)).unionByName(spread)
+    return last_lines(other_headers, shop.replacing(line_item=other_lines), staging=staging).unionByName(spread)
 
 
 def _stage_unique(headers: DataFrame, shop: Shop, version: str, staging: ScratchFolder | None) -> DataFrame:

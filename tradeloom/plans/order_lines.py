@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradeloom.folders import ScratchFolder
 from tradeloom.functions.documents import json_text
 from tradeloom.functions.money import gross_total, line_amount
 from tradeloom.functions.text import classify_platform
@@ -17,7 +18,7 @@ from tradeloom.functions.times import day_after
 from tradeloom.operators.cleaning import CleaningProfile, clean_strings, clean_values
 from tradeloom.operators.dedup import latest_per_key
 from tradeloom.operators.filters import changed_since, exclude_values, keep_value
-from tradeloom.operators.joins import expand_children, skew_join
+from tradeloom.operators.joins import expand_children, join_lookup, skew_join
 from tradeloom.plans.rules import DEFAULT_RULES, START_OF_HISTORY, ShopRules
 from tradeloom.sources.shop import Shop
 
@@ -110,8 +111,8 @@ def order_headers(shop: Shop, payments: DataFrame, since: datetime, rules: ShopR
     return joined.withColumns(derived)
 
 
-def described_lines(shop: Shop) -> DataFrame:
-    return join_variant_product(shop["line_item"], shop["product_variant"], shop["product"])
+def described_lines(shop: Shop, staging: ScratchFolder | None = None, partition_by: str | None = None) -> DataFrame:
+    return join_variant_product(shop["line_item"], shop["product_variant"], shop["product"], staging, partition_by)
 
 
 def with_lines(headers: DataFrame, lines: DataFrame, shop: Shop, spread: bool = True) -> DataFrame:
@@ -201,16 +202,22 @@ def join_place(orders: DataFrame, distributors: DataFrame) -> DataFrame:
     return orders.join(names, "distributor_id", "left").select("*", "billing_address.*")
 
 
-def join_variant_product(lines: DataFrame, variants: DataFrame, products: DataFrame) -> DataFrame:
-    """Attach product and style to lines, deleted or not. An id that names no row becomes null."""
+def join_variant_product(
+    lines: DataFrame,
+    variants: DataFrame,
+    products: DataFrame,
+    staging: ScratchFolder | None = None,
+    partition_by: str | None = None,
+) -> DataFrame:
+    """Attach product and style to lines, deleted or not. An id that names no row becomes null.
+
+    With a ``staging`` folder, the lines of the most ordered variants are shuffled only to ``partition_by``.
+    """
     styles = products.selectExpr("id AS product_link", "id AS product_id", "ts_style AS style")
     known = variants.selectExpr("id AS variant_link", "id AS variant_id", "product_id AS product_link")
     described = known.join(styles, "product_link", "left").drop("product_link")
-    return (
-        lines.withColumnRenamed("variant_id", "variant_link")
-        .join(described, "variant_link", "left")
-        .drop("variant_link")
-    )
+    linked = lines.withColumnRenamed("variant_id", "variant_link")
+    return join_lookup(linked, described, "variant_link", staging, partition_by).drop("variant_link")
 
 
 def join_lines(orders: DataFrame, lines: DataFrame, shop: Shop, spread: bool = True) -> DataFrame:
