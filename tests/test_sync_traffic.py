@@ -12,10 +12,11 @@ from tradeloom.operators.joins import BROADCAST_SETTING, join_lookup
 from tradeloom.plans import batches
 from tradeloom.plans.dimensions import refreshed_rows
 from tradeloom.plans.feeds import feeds_of, with_feeds_applied
-from tradeloom.plans.order_changes import narrow_to_orders, with_changes_applied
+from tradeloom.plans.order_changes import changed_orders, narrow_to_orders, with_changes_applied
 from tradeloom.plans.order_lines import ORDER_KEY, order_fact
 from tradeloom.plans.rules import DEFAULT_RULES, START_OF_HISTORY
 from tradeloom.sinks.table import DatePartitioning, Table
+from tradeloom.sources.schemas import PAYMENT_TABLES
 from tradeloom.streaming.orders import OrderLineSync
 from tradeloom.sync.orders import OrderSync
 from tradeloom.sync.warehouse import ORDERS, TRACED_ORDER_COLUMNS, FileWarehouse, schema_of
@@ -216,3 +217,15 @@ def test_rows_that_name_a_popular_entry_of_a_lookup_are_not_shuffled(spark, scra
         assert rows_of(join_lookup(rows, lookup, "key", scratch)) == expected
 
     assert bytes_shuffled(spark, join) < FEW_BYTES
+
+
+def test_orders_with_late_payments_are_found_without_shuffling_any(spark, scratch):
+    payments = [{"id": f"s{number}", "cart_id": f"k{number % 50}", "created_at": "2024-01-15"} for number in range(60)]
+    bookings = [(reference, 100, "2024-01-15") for reference in ("o49", "o50", "o50", None)]
+    shop = shop_of({"shop_order": bulky_orders(), "payment_session": payments, "loyalty_ledger": bookings})
+
+    def find():
+        found = changed_orders(shop, START_OF_HISTORY, PAYMENT_TABLES).collect()
+        assert sorted(row.display_id for row in found) == list(range(51))
+
+    assert bytes_shuffled(spark, find) < FEW_BYTES

@@ -10,7 +10,7 @@ from tradeloom.folders import ScratchFolder
 from tradeloom.functions.times import utc_literal
 from tradeloom.operators.dedup import latest_per_key
 from tradeloom.operators.filters import changed_since
-from tradeloom.operators.joins import fits_broadcast, skew_join
+from tradeloom.operators.joins import fits_broadcast
 from tradeloom.operators.keyed import match_keys
 from tradeloom.operators.sieve import sift, split_by_keys
 from tradeloom.sources.schemas import ORDER_LINKS, PAYMENT_TABLES
@@ -67,16 +67,18 @@ def with_payments_until(shop: Shop, moment: datetime) -> Shop:
     return shop.replacing(**{table: shop[table].where(existed) for table in PAYMENT_TABLES})
 
 
-def changed_orders(shop: Shop, since: datetime, touched_by: Iterable[str] = ()) -> DataFrame:
+def changed_orders(
+    shop: Shop, since: datetime, touched_by: Iterable[str] = (), staging: ScratchFolder | None = None
+) -> DataFrame:
     """The orders written after ``since``, and those that have since got a row in a table of ``touched_by``."""
-    orders = shop["shop_order"]
-    changed = F.col("updated_at") > utc_literal(since)
+    is_written = F.col("updated_at") > utc_literal(since)
+    changed, others = shop["shop_order"].where(is_written), shop["shop_order"].where(~is_written.eqNullSafe(True))
     for table in touched_by:
         column, order_column = ORDER_LINKS[table]
-        recent = changed_since(shop[table], since, "created_at").groupBy(F.col(column).alias(order_column))
-        orders = skew_join(orders, recent.agg(F.count("*").alias(table)), order_column, "left")
-        changed |= F.isnotnull(table)
-    return orders.where(changed).select(shop["shop_order"].columns)
+        recent = changed_since(shop[table], since, "created_at").select(F.col(column).alias(order_column))
+        touched, others = split_by_keys(others, recent.dropna(), staging)
+        changed = changed.union(touched)
+    return changed
 
 
 def narrow_to_orders(shop: Shop, orders: DataFrame, staging: ScratchFolder) -> Shop:

@@ -54,7 +54,7 @@ class OrderSync:
     def stage(self, shop: Shop, run: SyncRun, staging: ScratchFolder) -> StagedBatch:
         """Extract, clean and deduplicate the orders changed since the run's mark, and check the batch's keys."""
         earliest = min(run.since, self.policy.start)
-        touched = changed_since(changed_orders(shop, run.since, self.policy.watched_tables), earliest)
+        touched = changed_since(changed_orders(shop, run.since, self.policy.watched_tables, staging), earliest)
         if run.since > earliest:
             touched = materialize(touched, staging)
             shop = narrow_to_orders(shop, touched, staging)
