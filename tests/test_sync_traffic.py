@@ -229,3 +229,13 @@ def test_orders_with_late_payments_are_found_without_shuffling_any(spark, scratc
         assert sorted(row.display_id for row in found) == list(range(51))
 
     assert bytes_shuffled(spark, find) < FEW_BYTES
+
+
+def test_a_heavy_upsert_shuffles_hardly_any_stored_key_but_its_own(spark, scratch):
+    table = Table(spark, scratch.path, key=["key"])
+    table.replace(numbered(spark, 0, 20_000, "old"))
+
+    def upsert():
+        assert table.upsert(numbered(spark, 19_950, 20_050, "new")) == 50
+
+    assert rows_shuffled(spark, upsert) < 2000

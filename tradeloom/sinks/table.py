@@ -26,7 +26,7 @@ from tradeloom.functions.times import month_start
 from tradeloom.operators.dedup import latest_per_key
 from tradeloom.operators.joins import broadcast_if_light, fits_broadcast
 from tradeloom.operators.keyed import align_by_name, match_keys, require_primary_key
-from tradeloom.operators.sieve import match_null_safe, split_by_keys
+from tradeloom.operators.sieve import match_null_safe, sift, split_by_keys
 from tradeloom.workspace import DENSE_CODEC, materialize, new_scratch
 
 # Layers are folded into what lies below them once they reach this share of its bytes. So their number, and how often
@@ -222,11 +222,15 @@ class Table:
         is_light = fits_broadcast(leaving)
         if removed is None and not is_light and self._would_fold(base, added):
             return self._overwritten(base, added)
-        stale = self.read(base, matching=F.broadcast(leaving) if is_light else leaving).select(*base.key)
-        if removed is None:
-            return self._layered(base, added), stale.count()
         with new_scratch(self.spark) as scratch:
-            stale = materialize(stale, scratch)
+            if is_light:
+                stale = self.read(base, matching=F.broadcast(leaving))
+            else:
+                suspected, _ = sift(self.read(base, scratch=scratch), leaving, scratch)
+                stale = match_null_safe(suspected, leaving, "left_semi")
+            if removed is None:
+                return self._layered(base, added), stale.count()
+            stale = materialize(stale.select(*base.key), scratch)
             return self._layered(base, added, match_keys(stale, added, base.key)[1]), stale.count()
 
     def draft_layer(self, upserts: DataFrame, deletes: DataFrame | None = None) -> Version:
