@@ -239,3 +239,11 @@ def test_a_heavy_upsert_shuffles_hardly_any_stored_key_but_its_own(spark, scratc
         assert table.upsert(numbered(spark, 19_950, 20_050, "new")) == 50
 
     assert rows_shuffled(spark, upsert) < 2000
+
+
+def test_light_retailers_spare_the_orders_a_shuffle(spark, scratch):
+    tables = trading_tables(*(order(number, "2024-01-15") for number in range(ROWS)), line_item=bulky_lines()[:1])
+    idle = [(f"idle{number}", "Idle Shop", None, "110001") for number in range(30)]
+    crowded = {**tables, "shop_customer": [*tables["shop_customer"], *idle]}
+    light, heavy = (rows_shuffled(spark, partial(staged, source, scratch)) for source in (tables, crowded))
+    assert light <= heavy - ROWS

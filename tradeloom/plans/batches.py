@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tradeloom.folders import ScratchFolder
 from tradeloom.functions.money import gross_total, is_corrupt_line
 from tradeloom.operators.dedup import latest_with_totals
+from tradeloom.operators.joins import broadcast_if_light
 from tradeloom.operators.keyed import match_keys
 from tradeloom.operators.sieve import sift, split_by_keys
 from tradeloom.plans.order_lines import (
@@ -38,6 +39,7 @@ _SPENT_COLUMNS = (
 
 def order_batch(shop: Shop, since: datetime, rules: ShopRules, staging: ScratchFolder | None = None) -> DataFrame:
     """The rows of ``cleaned_order_lines``, staged, with ``updated_at`` and the extracted ``copies`` behind each."""
+    shop = shop.replacing(shop_customer=broadcast_if_light(shop["shop_customer"]))
     return _stage_unique(counted_headers(shop, since, rules), shop, "updated_at", staging)
 
 
