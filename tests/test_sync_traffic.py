@@ -247,3 +247,8 @@ def test_light_retailers_spare_the_orders_a_shuffle(spark, scratch):
     crowded = {**tables, "shop_customer": [*tables["shop_customer"], *idle]}
     light, heavy = (rows_shuffled(spark, partial(staged, source, scratch)) for source in (tables, crowded))
     assert light <= heavy - ROWS
+
+
+def test_orders_that_are_not_reloaded_are_not_shuffled(spark, scratch):
+    shop = shop_of({"shop_order": bulky_orders()})
+    assert bytes_shuffled(spark, lambda: stage_first_order_again(spark, shop, scratch)) < FEW_BYTES

@@ -11,6 +11,7 @@ from tradeloom.folders import ScratchFolder
 from tradeloom.functions.numbers import sum_or_zero
 from tradeloom.operators.filters import changed_since
 from tradeloom.operators.keyed import has_null_key
+from tradeloom.operators.sieve import split_by_keys
 from tradeloom.plans.batches import order_batch
 from tradeloom.plans.order_changes import changed_orders, narrow_to_orders
 from tradeloom.plans.order_lines import ORDER_KEY
@@ -66,8 +67,8 @@ class OrderSync:
     def stage_again(self, shop: Shop, order_ids: DataFrame, run: SyncRun, staging: ScratchFolder) -> StagedBatch:
         """Stage the orders with these ``order_id`` values, changed or not, to replace all that is stored of them."""
         wanted = materialize(order_ids.select("order_id").distinct(), staging)
-        orders = materialize(shop["shop_order"].join(wanted.toDF("display_id"), "display_id", "left_semi"), staging)
-        shop = narrow_to_orders(shop, orders, staging)
+        orders, _ = split_by_keys(shop["shop_order"], wanted.dropna().toDF("display_id"), staging)
+        shop = narrow_to_orders(shop, materialize(orders, staging), staging)
         # A batch reads its lines several times, and each time would apply their feed anew.
         lines = materialize(shop["line_item"], staging, codec=DENSE_CODEC)
         rows = order_batch(shop.replacing(line_item=lines), self.policy.start, self.rules, staging)
