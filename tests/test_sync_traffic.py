@@ -252,3 +252,14 @@ def test_light_retailers_spare_the_orders_a_shuffle(spark, scratch):
 def test_orders_that_are_not_reloaded_are_not_shuffled(spark, scratch):
     shop = shop_of({"shop_order": bulky_orders()})
     assert bytes_shuffled(spark, lambda: stage_first_order_again(spark, shop, scratch)) < FEW_BYTES
+
+
+def test_replacing_many_whole_groups_shuffles_hardly_any_other_stored_key(spark, scratch):
+    table = Table(spark, scratch.path, key=["key"])
+    table.replace(numbered(spark, 0, 20_000, "old"))
+
+    def upsert():
+        assert table.upsert(numbered(spark, 0, 200, "new").where("key % 2 = 0"), on=["pair"]) == 200
+
+    assert rows_shuffled(spark, upsert) < 2000
+    assert dict(table.read().groupBy("value").count().collect()) == {"new": 100, "old": 19_800}

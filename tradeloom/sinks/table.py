@@ -223,11 +223,7 @@ class Table:
         if removed is None and not is_light and self._would_fold(base, added):
             return self._overwritten(base, added)
         with new_scratch(self.spark) as scratch:
-            if is_light:
-                stale = self.read(base, matching=F.broadcast(leaving))
-            else:
-                suspected, _ = sift(self.read(base, scratch=scratch), leaving, scratch)
-                stale = match_null_safe(suspected, leaving, "left_semi")
+            stale = self._rows_with(base, leaving, is_light, scratch)
             if removed is None:
                 return self._layered(base, added), stale.count()
             stale = materialize(stale.select(*base.key), scratch)
@@ -272,10 +268,18 @@ class Table:
 
     def _require_key_holds(self, base: Version, added: DataFrame, replacing_on: Sequence[str] = ()) -> None:
         new_keys = added.select(*base.key)
-        rivals = self.read(base, matching=broadcast_if_light(new_keys))
-        if replacing_on:
-            _, rivals = match_keys(rivals, added, replacing_on)
-        require_primary_key(new_keys.union(rivals.select(*base.key)), base.key)
+        with ScratchFolder(self.spark, self.path) as scratch:
+            rivals = self._rows_with(base, new_keys, fits_broadcast(new_keys), scratch)
+            if replacing_on:
+                _, rivals = match_keys(rivals, added, replacing_on)
+            require_primary_key(new_keys.union(rivals.select(*base.key)), base.key)
+
+    def _rows_with(self, base: Version, keys: DataFrame, is_light: bool, scratch: ScratchFolder) -> DataFrame:
+        """The stored rows that match ``keys``. Hardly any other is shuffled, even if those cannot be broadcast."""
+        if is_light:
+            return self.read(base, matching=F.broadcast(keys))
+        suspected, _ = sift(self.read(base, scratch=scratch), keys, scratch)
+        return match_null_safe(suspected, keys, "left_semi")
 
     def _layered(self, base: Version, upserts: DataFrame, deletes: DataFrame | None = None) -> Version:
         changes = upserts.withColumn("_deleted", F.lit(False))
