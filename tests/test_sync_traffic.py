@@ -263,3 +263,14 @@ def test_replacing_many_whole_groups_shuffles_hardly_any_other_stored_key(spark,
 
     assert rows_shuffled(spark, upsert) < 2000
     assert dict(table.read().groupBy("value").count().collect()) == {"new": 100, "old": 19_800}
+
+
+def test_orders_meet_their_discounts_and_their_lines_in_one_shuffle(spark, scratch):
+    orders = (order(number, "2024-01-15", billing_address={"city": bulky(number)}) for number in range(ROWS))
+    tables = trading_tables(*orders, loyalty_ledger=[(f"o{number}", 500) for number in range(ROWS)])
+
+    def stage():
+        assert [row.total_amount for row in staged(tables, scratch).collect()] == [15] * ROWS
+
+    # Once by cart and once by order.
+    assert bytes_shuffled(spark, stage) < 2.5 * ROWS * len(bulky(0))

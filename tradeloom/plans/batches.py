@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tradeloom.folders import ScratchFolder
 from tradeloom.functions.money import gross_total, is_corrupt_line
 from tradeloom.operators.dedup import latest_with_totals
+from tradeloom.operators.filters import changed_since
 from tradeloom.operators.joins import broadcast_if_light
 from tradeloom.operators.keyed import match_keys
 from tradeloom.operators.sieve import sift, split_by_keys
@@ -19,8 +20,10 @@ from tradeloom.plans.order_lines import (
     ORDER_COLUMNS,
     ORDER_KEY,
     described_lines,
-    order_headers,
+    described_orders,
+    placed_orders,
     provider_payments,
+    sum_discounts,
     with_cleaned_lines,
 )
 from tradeloom.plans.rules import ShopRules
@@ -33,7 +36,7 @@ MAX_LINES_TOGETHER = 100_000
 # What a header no longer needs once the fact's columns have been derived.
 _SPENT_COLUMNS = (
     *("display_id", "created_at", "shipped_at", "delivered_at", "billing_address", "distributor_id", "cart_id"),
-    *("ts_order_status", "discount", "paid", "least_paid", "most_paid"),
+    "ts_order_status",
 )
 
 
@@ -47,7 +50,8 @@ def change_batch(shop: Shop, since: datetime, rules: ShopRules, staging: Scratch
     """``order_batch`` for a shop whose orders are deliveries of the change feed. The greatest ``change_id`` wins."""
     # Only an order's last qualifying change can win, so the others are dropped before they multiply the lines.
     headers = counted_headers(shop, since, rules)
-    last = latest_with_totals(headers, ["id", "order_id"], ["change_id"], {"copies": F.sum("copies")})
+    totals = {"copies": F.sum("copies"), "least_paid": F.min("least_paid"), "most_paid": F.max("most_paid")}
+    last = latest_with_totals(headers, ["id", "order_id"], ["change_id"], totals)
     return _stage_unique(last, shop, "change_id", staging)
 
 
@@ -56,10 +60,19 @@ def counted_headers(shop: Shop, since: datetime, rules: ShopRules) -> DataFrame:
     paid = F.coalesce("paid", F.lit(0))
     totals = {"copies": F.count("*"), "least_paid": F.min(paid), "most_paid": F.max(paid)}
     payments = provider_payments(shop["payment_session"], rules)
-    headers = order_headers(shop, latest_with_totals(payments, ["cart_id"], ["session_id"], totals), since, rules)
+    last = latest_with_totals(payments, ["cart_id"], ["session_id"], totals)
+    orders = placed_orders(changed_since(shop["shop_order"], since), rules)
+    return described_orders(orders, shop, last, rules).drop(*_SPENT_COLUMNS)
+
+
+def _with_totals(headers: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Give rows of ``counted_headers`` their ``total_amount``. They stay partitioned by order, as their lines are."""
+    discounted = headers.join(sum_discounts(ledger).withColumnRenamed("reference_id", "id"), "id", "left")
     # A corrupt amount must fail the run even if its payment loses, so both extremes go through the range check.
-    least, most = (gross_total(F.col(name), F.col("discount")) for name in ("least_paid", "most_paid"))
-    return headers.withColumn("copies", F.when(least <= most, F.col("copies"))).drop(*_SPENT_COLUMNS)
+    amounts = ("paid", "least_paid", "most_paid")
+    total, least, most = (gross_total(F.col(name), F.col("discount")) for name in amounts)
+    checked = discounted.withColumns({"total_amount": total, "copies": F.when(least <= most, F.col("copies"))})
+    return checked.drop("discount", *amounts)
 
 
 def last_lines(headers: DataFrame, shop: Shop, spread: bool = False, staging: ScratchFolder | None = None) -> DataFrame:
@@ -71,6 +84,7 @@ def last_lines(headers: DataFrame, shop: Shop, spread: bool = False, staging: Sc
     # A corrupt line beats all others, so that it fails the run if its order qualifies.
     lines = lines.withColumn("is_corrupt", is_corrupt_line(F.col("unit_price"), F.col("quantity")))
     last = latest_with_totals(lines, ["order_id", "variant_id"], ["is_corrupt", "id"], {"lines": F.count("*")})
+    headers = _with_totals(headers, shop["loyalty_ledger"])
     return with_cleaned_lines(headers, last, shop, spread).withColumn("copies", F.expr("copies * coalesce(lines, 1)"))
 
 

@@ -94,10 +94,15 @@ def order_fact(
 
 def order_headers(shop: Shop, payments: DataFrame, since: datetime, rules: ShopRules) -> DataFrame:
     """One row per qualifying order and payment of its cart, with the fact's columns that no line affects."""
+    orders = join_discounts(placed_orders(changed_since(shop["shop_order"], since), rules), shop["loyalty_ledger"])
+    total = gross_total(F.col("paid"), F.col("discount"))
+    return described_orders(orders, shop, payments, rules).withColumn("total_amount", total)
+
+
+def described_orders(orders: DataFrame, shop: Shop, payments: DataFrame, rules: ShopRules) -> DataFrame:
+    """The ``order_headers`` of some placed orders, with what was ``paid`` but without discount and total."""
     joined = (
-        placed_orders(changed_since(shop["shop_order"], since), rules)
-        .transform(join_discounts, shop["loyalty_ledger"])
-        .transform(join_payments, join_platform(payments, shop["cart"], rules))
+        join_payments(orders, join_platform(payments, shop["cart"], rules))
         .transform(join_customer, shop["shop_customer"], rules)
         .transform(join_place, shop["distributor"])
     )
@@ -106,7 +111,6 @@ def order_headers(shop: Shop, payments: DataFrame, since: datetime, rules: ShopR
         "order_date": F.col("created_at"),
         "dispatch_date": day_after(F.col("shipped_at"), rules.zone),
         "delivered_date": day_after(F.col("delivered_at"), rules.zone),
-        "total_amount": gross_total(F.col("paid"), F.col("discount")),
     }
     return joined.withColumns(derived)
 
