@@ -5,7 +5,7 @@ from functools import partial
 import pytest
 
 from tests.compare import rows_of
-from tests.shops import WORKED_EXAMPLE, bulky, frame, order, shop_of, trading_tables
+from tests.shops import WORKED_EXAMPLE, bulky, frame, order, shop_of, trading_tables, write_shop
 from tests.shuffles import bytes_shuffled, rows_read, rows_shuffled
 from tradeloom.audits.changes import table_drift
 from tradeloom.operators.joins import BROADCAST_SETTING, join_lookup
@@ -18,6 +18,7 @@ from tradeloom.plans.rules import DEFAULT_RULES, START_OF_HISTORY
 from tradeloom.sinks.table import DatePartitioning, Table
 from tradeloom.sources.schemas import PAYMENT_TABLES
 from tradeloom.streaming.orders import OrderLineSync
+from tradeloom.sync import queries
 from tradeloom.sync.orders import OrderSync
 from tradeloom.sync.warehouse import ORDERS, TRACED_ORDER_COLUMNS, FileWarehouse, schema_of
 from tradeloom.workspace import materialize, new_scratch
@@ -274,3 +275,10 @@ def test_orders_meet_their_discounts_and_their_lines_in_one_shuffle(spark, scrat
 
     # Once by cart and once by order.
     assert bytes_shuffled(spark, stage) < 2.5 * ROWS * len(bulky(0))
+
+
+@pytest.mark.parametrize("query", [queries.record_sync])
+def test_two_runs_over_a_quarantined_order_shuffle_its_lines_once_each(spark, scratch, tmp_path, query):
+    lines = [(f"l{number}", "o1", "v1" if number else "unknown", "M", 1, 100) for number in range(2000)]
+    source = write_shop(tmp_path, trading_tables(order(1, "2024-01-15"), line_item=lines))
+    assert 2 * len(lines) <= rows_shuffled(spark, lambda: query(spark, source).collect()) < 2.2 * len(lines)
