@@ -277,7 +277,7 @@ def test_orders_meet_their_discounts_and_their_lines_in_one_shuffle(spark, scrat
     assert bytes_shuffled(spark, stage) < 2.5 * ROWS * len(bulky(0))
 
 
-@pytest.mark.parametrize("query", [queries.record_sync, queries.sync_state])
+@pytest.mark.parametrize("query", [queries.record_sync, queries.sync_state, queries.release_quarantine])
 def test_two_runs_over_a_quarantined_order_shuffle_its_lines_once_each(spark, scratch, tmp_path, query):
     lines = [(f"l{number}", "o1", "v1" if number else "unknown", "M", 1, 100) for number in range(2000)]
     source = write_shop(tmp_path, trading_tables(order(1, "2024-01-15"), line_item=lines))
